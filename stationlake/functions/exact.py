@@ -2,7 +2,7 @@
 
 ``round(avg(x), 2)`` depends on the order of the additions: the mean of 0.01 and 0.02 may round either
 way, so a retried task can change a mart. Sums of wide decimals are exact but several times slower, and
-they overflow on huge values. A *total* therefore keeps a sum in parts that add up without loss:
+they overflow on huge values. A *total* therefore keeps a sum as whole numbers, which doubles add without loss:
 
 ``count``
     the number of finite values; null, NaN and infinities are skipped;
@@ -11,9 +11,9 @@ they overflow on huge values. A *total* therefore keeps a sum in parts that add
 ``fine``
     what rounding to thousandths left over, in whole units of 1e-18;
 ``large``
-    the integer parts of values from a million up, scaled down by a power of two so that no sum
-    overflows. Beyond 1e15, where a double cannot show hundredths, the mean has a double's precision.
+    the integer parts of values from a million up, scaled down by a power of two so that no sum overflows.
 
+Results are exact while a group's sum stays below 1e12, and have a double's precision beyond that.
 Totals are built with ``totals``, combined with ``merged_totals`` and read with the other functions.
 """
 
@@ -36,9 +36,9 @@ def _total(name: str) -> Column:
     return F.expr(
         f"""named_struct(
             'count', count({small}),
-            'thousandths', sum(bigint(rint({small} * 1000))),
+            'thousandths', sum(rint({small} * 1000)),
             'fine', sum(CASE WHEN abs({value}) < 1e6 AND rint({value} * 1000) / 1000 = {value} THEN 0
-                             WHEN abs({value}) < 1e15 THEN rint(double({leftover}) * 1e18)
+                             WHEN abs({value}) < 1e15 THEN double(({leftover}) * 1000000000000000000)
                              ELSE 0 END),
             'large', sum(({value} - {small}) / {_LARGE_SCALE}))"""
     )
@@ -51,36 +51,29 @@ def totals(*names: str) -> list[Column]:
 
 def merged_totals(*names: str) -> list[Column]:
     """Aggregates: the total of each named column of totals, under the same name."""
-    return [F.struct(*(F.sum(f"{name}.{part}").alias(part) for part in _PARTS)).alias(name) for name in names]
-
-
-def _mean(total: str) -> str:
-    return (
-        f"(({total}.thousandths + {total}.fine / 1e15) / ({total}.count * 1000)"
-        f" + {total}.large / {total}.count * {_LARGE_SCALE})"
-    )
-
-
-def _whole_thousandths(total: str, direction: str) -> str:
-    return f"(bigint({total}.large * {_LARGE_SCALE}) * 1000 + {total}.thousandths + {direction}({total}.fine / 1e15))"
-
-
-def _beyond_hundredths(total: str) -> str:
-    return f"abs({total}.large) >= 1e15 / {_LARGE_SCALE}"
+    sums = {name: ", ".join(f"sum({name}.{part}) AS {part}" for part in _PARTS) for name in names}
+    return [F.expr(f"struct({parts}) AS {name}") for name, parts in sums.items()]
 
 
 def mean(total: str) -> Column:
     """The unrounded mean of a total, null without values."""
-    return F.expr(_mean(total))
+    small = f"({total}.thousandths + {total}.fine / 1e15) / ({total}.count * 1e3)"
+    return F.expr(f"{small} + {total}.large / {total}.count * {_LARGE_SCALE}")
+
+
+def _in_thousandths(total: str) -> str:
+    """The sum in thousandths. Any fraction becomes a half, so it stays on its side of every whole number."""
+    fine = f"(double(floor({total}.fine / 1e15)) + ceil({total}.fine / 1e15)) * 5e-1"
+    return f"({total}.large * (1e3 * {_LARGE_SCALE}) + {total}.thousandths + {fine})"
 
 
 def rounded_mean(total: str) -> Column:
     """The mean of a total to two places, halves away from zero."""
-    down, up = _whole_thousandths(total, "floor"), _whole_thousandths(total, "ceil")
-    half, step = f"5 * {total}.count", f"(10 * {total}.count)"
+    exact_sum = _in_thousandths(total)
+    away_from_ties = f"{exact_sum} + signum({exact_sum}) * 25e-2"
     return F.expr(
-        f"""CASE WHEN {_beyond_hundredths(total)} THEN round({_mean(total)}, 2)
-                 ELSE (if({down} >= 0, {down} + {half}, {up} - {half}) div {step}) / 100 END"""
+        f"""if(abs({total}.large) > 1e10, {total}.large / {total}.count * {_LARGE_SCALE},
+               rint(({away_from_ties}) / ({total}.count * 1e1)) / 100 + 0)"""
     )
 
 
@@ -89,7 +82,4 @@ def banding_mean(total: str) -> Column:
 
     The mean as a double may land on a bound that the true mean misses by a hair.
     """
-    return F.expr(
-        f"""CASE WHEN {_beyond_hundredths(total)} THEN {_mean(total)}
-                 ELSE {_whole_thousandths(total, "ceil")} / ({total}.count * 1000) END"""
-    )
+    return F.expr(f"{_in_thousandths(total)} / ({total}.count * 1e3)")

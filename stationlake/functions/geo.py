@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlake.functions.json_values import decimal_number_sql, parse_value_sql
+from stationlake.functions.json_values import decimal_number_sql, let_sql, parse_value_sql
 from stationlake.functions.measures import finite_sql
 
 EARTH_RADIUS_KM = 6371.0
@@ -25,13 +25,17 @@ def coordinate_sql(point: str, key: str) -> str:
     """
     after_key = f"""substring_index({point}, '"{key}":', -1)"""
     plain = f"double(substring_index(substring_index({after_key}, ',', 1), '}}', 1))"
-    parsed = decimal_number_sql(f"try_variant_get({parse_value_sql(point)}, '$.{key}', 'string')")
-    return f"CASE WHEN {point} RLIKE r'{_PLAIN_POINT}' THEN {plain} ELSE {finite_sql(parsed)} END"
+    spelled = f"try_variant_get({parse_value_sql(point)}, '$.{key}', 'string')"
+    parsed = let_sql("spelled", spelled, finite_sql(decimal_number_sql("spelled")))
+    return f"CASE WHEN {point} RLIKE r'{_PLAIN_POINT}' THEN {plain} ELSE {parsed} END"
 
 
-def coordinates(point: str) -> dict[str, Column]:
-    """``lat`` and ``lon`` of the named column of JSON text, for ``withColumns``."""
-    return {key: F.expr(coordinate_sql(point, key)) for key in ("lat", "lon")}
+def coordinates(point: str) -> Column:
+    """The columns ``lat`` and ``lon`` of the named column of JSON text.
+
+    They come out of a generator, so that a filter on them is not pushed down to parse the text once more.
+    """
+    return F.expr(f"inline(array(struct({coordinate_sql(point, 'lat')} lat, {coordinate_sql(point, 'lon')} lon)))")
 
 
 def is_on_earth(lat: Column, lon: Column) -> Column:
@@ -54,9 +58,3 @@ def cartesian(lat: Column, lon: Column) -> Column:
 def chord_km(arc_km: float) -> float:
     """The straight distance between two points that are ``arc_km`` apart on the great circle."""
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
-
-
-def within_km(one: Column, other: Column, arc_km: float) -> Column:
-    """Whether two cartesian positions are at most ``arc_km`` apart on the great circle."""
-    dx, dy, dz = (one[axis] - other[axis] for axis in AXES)
-    return dx * dx + dy * dy + dz * dz <= chord_km(arc_km) ** 2

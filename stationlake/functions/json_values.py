@@ -1,8 +1,8 @@
-"""Strict reading of JSON text into variants, and of variants into typed values.
+"""Strict reading of JSON text, and of the numbers and times in it.
 
-``from_json`` accepts the bare ``NaN`` that the feeds send, which ``parse_json`` does not. Both stop
-after the first value and overlook what follows it. So the text is parsed as the first element of an
-array whose second is an end mark: the mark is found in its place only if the text is exactly one value.
+``from_json`` accepts the bare ``NaN`` that the feeds send, which ``parse_json`` does not. Both stop after
+the first value and overlook what follows it. So the text is parsed inside a wrapper that ends with a
+mark, and the wrapper comes back in its own shape only if the text is exactly one value.
 
 Functions whose names end in ``_sql`` take and give SQL text, so that views can use them.
 """
@@ -13,65 +13,60 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "<end of value>"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true', 'columnNameOfCorruptRecord', 'fault')"
 
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*$"
+_DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
 _ISO_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _QUOTED_NON_FINITE = r'(?<![^:,\[])"(NaN|-?Infinity)"(?![^,\]}])'
 
-# JSON types by the first letters of the type that Spark reports for a variant.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-    "BOO": "boolean",
-}
+# JSON types by the first letters of the type that Spark reports for a variant. All others are numbers.
+_JSON_TYPES = {"STR": "string", "VOI": "null", "OBJ": "object", "ARR": "array", "BOO": "boolean"}
 
 
-def parse_value_sql(text: str) -> str:
-    """The variant that ``text`` holds, or null unless it is exactly one valid JSON value."""
-    parsed = f"""from_json(concat('[', {text}, ',"{_END_MARK}"]'), 'array<variant>', {_STRICT})"""
-    complete = f"try_cast(get(parsed, 1) AS string) = '{_END_MARK}'"
-    return f"transform(array({parsed}), parsed -> CASE WHEN {complete} THEN parsed[0] END)[0]"
+def let_sql(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. However often it is named, the value is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_elements(name: str) -> Column:
-    """The elements of the JSON array in the named column, as variants; any other value stands alone.
+def parse_value_sql(text: str, shape: str = "variant") -> str:
+    """The value that ``text`` holds, or null unless it is exactly one valid JSON value that fits ``shape``."""
+    wrapped = f"""concat('{{"parts":{{"value":[', {text}, '],"{_END_MARK}":[]}}}}')"""
+    parsed = f"from_json({wrapped}, 'parts map<string, array<{shape}>>, fault string', {_STRICT})"
+    intact = f"map_keys(parsed.parts) = array('value', '{_END_MARK}') AND size(parsed.parts.value) = 1"
+    return let_sql("parsed", parsed, f"CASE WHEN parsed.fault IS NULL AND {intact} THEN parsed.parts.value[0] END")
 
-    Null unless the text is exactly one valid JSON value.
+
+def parse_elements_sql(text: str, shape: str = "variant") -> str:
+    """The elements of the JSON array in ``text``; any other value stands alone.
+
+    Null unless the text is exactly one valid JSON value and every element fits ``shape``.
     """
-    is_array = rf"{name} RLIKE r'^[ \t\r\n]*\['"
-    listed = f"if({is_array}, {name}, concat('[', {name}, ']'))"
-    parsed = f"""from_json(concat('[', {listed}, ',["{_END_MARK}"]]'), 'array<array<variant>>', {_STRICT})"""
-    complete = f"try_cast(get(get(parsed, 1), 0) AS string) = '{_END_MARK}' AND (size(parsed[0]) = 1 OR {is_array})"
-    return F.expr(f"transform(array({parsed}), parsed -> CASE WHEN {complete} THEN parsed[0] END)[0]")
+    is_array = rf"startswith(ltrim(' \t\r\n', {text}), '[')"
+    elements = parse_value_sql(f"if({is_array}, {text}, concat('[', {text}, ']'))", f"array<{shape}>")
+    return let_sql("elements", elements, f"CASE WHEN size(elements) = 1 OR {is_array} THEN elements END")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant, or null if there is no variant."""
-    names = F.expr("map(" + ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items()) + ")")
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+def json_type_sql(value: str) -> str:
+    """The JSON type of a variant, or ``absent`` if there is no variant."""
+    names = "map(" + ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items()) + ")"
+    named = f"try_element_at({names}, left(schema_of_variant({value}), 3))"
+    return f"if({value} IS NULL, 'absent', coalesce({named}, 'number'))"
 
 
-def json_text(value: Column) -> Column:
+def json_text_sql(value: str) -> str:
     """A variant as JSON text.
 
     ``to_json`` puts NaN and infinities in quotes. They are unquoted where the value holds floating-point numbers.
     """
-    text = F.to_json(value)
-    has_floats = F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
-    return F.when(text.rlike("NaN|Infinity") & has_floats, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1")).otherwise(
-        text
-    )
+    suspect = "contains(printed, 'NaN') OR contains(printed, 'Infinity')"
+    has_floats = f"schema_of_variant({value}) RLIKE 'DOUBLE|VARIANT'"
+    unquoted = f"regexp_replace(printed, r'{_QUOTED_NON_FINITE}', '$1')"
+    return let_sql("printed", f"to_json({value})", f"if(({suspect}) AND {has_floats}, {unquoted}, printed)")
 
 
 def decimal_number_sql(text: str) -> str:
     """The double that ``text`` spells as a decimal number, else null. A decimal comma does not count."""
-    return f"try_cast(regexp_extract({text}, r'{_DECIMAL_NUMBER}', 0) AS double)"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
 
 
 def iso_timestamp(text: Column) -> Column:

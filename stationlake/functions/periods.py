@@ -52,11 +52,14 @@ def week_number(day: Column | str) -> Column:
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7).cast("int")
 
 
+def slot_mask(slot: Column) -> Column:
+    """Aggregate: one bit for each value of ``slot`` that occurs. The values lie from 0 to 63."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int")))
+
+
 def count_slots(slot: Column) -> Column:
     """Aggregate: the number of distinct values of ``slot``, which lie from 0 to 63.
 
-    Hours of a day or days of a week fit in a bit mask. Unlike ``count_distinct``, that needs no
-    further shuffle and works on streams.
+    Hours of a day or days of a week fit in a bit mask. Unlike ``count_distinct``, that needs no further shuffle.
     """
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int")))
-    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
+    return F.coalesce(F.bit_count(slot_mask(slot)), F.lit(0)).cast("long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -21,6 +21,18 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_salt: int = 1000) -> DataFrame:
+    """An inner join for keys that repeat on both sides. A key gets as many salts as its left rows need.
+
+    Adaptive execution splits a key by the size of its input, and so overlooks one whose output is large.
+    """
+    key = list(key)
+    salts = left.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    spread = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), "_salts"))
+    copied = right.join(salts, key).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+    return spread.join(copied, [*key, "_salts", "_salt"]).drop("_salts", "_salt")
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, whose repeats are removed before the shuffle."""
     return join_on(rows, others.select(*key).distinct(), key, "left_semi")
@@ -36,16 +48,25 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], count_as: str = "copies")
     return rows.groupBy(*key).agg(F.count("*").alias(count_as)).where(F.col(count_as) > 1)
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row of each key that is greatest in the ``order`` columns, null lowest.
-
-    Unlike a ranking window, the aggregate reduces a hot key within each task before the shuffle.
-    """
+def _extreme_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
+    """An aggregate picks the row, so a hot key is reduced within each task before the shuffle."""
     others = [name for name in rows.columns if name not in (*key, *order)]
-    best = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_best"))
+    best = rows.groupBy(*key).agg(extreme(F.struct(*order, *others)).alias("_best"))
     return best.select(*key, "_best.*").select(*rows.columns)
 
 
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row of each key that is greatest in the ``order`` columns, null lowest."""
+    return _extreme_per_key(rows, key, order, F.max)
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row of each key that is least in the ``order`` columns, null lowest."""
+    return _extreme_per_key(rows, key, order, F.min)
+
+
 def replace_matched(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge rule: the incoming rows of a key, however many, replace all its stored rows."""
     return with_key_not_in(stored, updates, key).unionByName(updates)

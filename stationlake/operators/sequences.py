@@ -106,17 +106,22 @@ def equal_value_runs(
     )
 
 
-def exact_percentiles(counts: DataFrame, series: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
-    """Per series, the value at each percent of its ranks, rounded up, without interpolation.
+def with_ranks(counts: DataFrame, series: Sequence[str], value: str, slices: Column) -> DataFrame:
+    """Add ``below``, the number of smaller values in the series, and ``size``, the number of all its values.
 
-    ``counts`` has one row per series and integer ``value``, with its number of occurrences in ``count``.
+    ``counts`` has one row per series and ``value``, with its number of occurrences in ``count``.
+    ``slices`` must never decrease as the value grows.
     """
-    slices = F.shiftright(value, 16)
-    ranked = with_earlier(counts, "_below", F.sum, F.col("count"), series=series, order=[value], slices=slices)
-    sizes = counts.groupBy(*series).agg(F.sum("count").alias("_size"))
-    reached = F.coalesce("_below", F.lit(0)) + F.col("count")
-    picks = [
-        F.min(F.when(reached * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return ranked.join(sizes, list(series)).groupBy(*series).agg(*picks)
+    sliced = counts.withColumn("_slice", slices)
+    whole = Window.partitionBy(*series)
+    per_slice = sliced.groupBy(*series, "_slice").agg(
+        (F.sum(F.sum("count")).over(whole.orderBy("_slice")) - F.sum("count")).alias("below"),
+        F.sum(F.sum("count")).over(whole).alias("size"),
+    )
+    within_slice = F.sum("count").over(Window.partitionBy(*series, "_slice").orderBy(value)) - F.col("count")
+    return sliced.join(per_slice, [*series, "_slice"]).withColumn("below", F.col("below") + within_slice).drop("_slice")
+
+
+def exact_percentile(value: str, percent: int) -> Column:
+    """Aggregate over ``with_ranks``: the value at ``percent`` of the ranks, rounded up, without interpolation."""
+    return F.expr(f"min(CASE WHEN (below + count) * 100 >= size * {percent} THEN {value} END)")

@@ -25,6 +25,9 @@ def _columns(**types: DataType) -> list[StructField]:
 
 MEASURES = ("so2", "no2", "o3", "co", "pm10", "pm25")
 
+# The partition column of tables that are split by the date of a timestamp.
+DAY = "dia"
+
 # The 18 fields of a record, named and ordered as the feeds declare them.
 DECLARED = StructType(
     [

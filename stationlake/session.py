@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results depend on these, so they are always set.
@@ -25,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Raw snapshots weigh a few kilobytes; the default cost would pack only 32 of them into a task.
     "spark.sql.files.openCostInBytes": "128k",
+    # The JVM never compiles a method above this size, so a wider stage is faster in several pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No stream waits for a watermark to emit, and the next batch with data evicts old state anyway.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -64,13 +65,13 @@ def start(name: str = "stationlake") -> SparkSession:
     return configure(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` on all items at once, so that one job's idle executors serve the others.
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs at once, so that one job's idle executors serve the others, and return their results.
 
     Every job runs to its end even if another fails. The failures are then raised together.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     failures = [future.exception() for future in futures if future.exception()]
     if failures:
         raise ExceptionGroup(f"{len(failures)} of {len(futures)} jobs failed", failures)

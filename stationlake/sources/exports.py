@@ -1,38 +1,68 @@
-"""An export: a folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""An export: a folder with one Parquet file or folder per table, named ``<table>.parquet``.
+
+Functions named ``*_query`` throughout the library take a session and such a folder. They never write to it.
+"""
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake import schema
 from stationlake.session import configure
+from stationlake.sources.tables import BOUNDED_BATCHES, NO_FILE_IS_TOO_OLD
+
+# Incremental jobs replay an export in two runs. By default the first sees what was loaded before this
+# moment, and the second sees everything and takes place on this date.
+FIRST_RUN_AT = datetime(2025, 1, 5, 13, tzinfo=UTC)
+SECOND_RUN_ON = date(2025, 1, 7)
+
+
+def _read(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    return configure(spark).read.schema(columns).parquet(path)
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, columns: StructType) -> DataFrame:
-    return configure(spark).read.schema(columns).parquet(f"{data_dir}/{table}.parquet")
+def readings_path(data_dir: str) -> str:
+    """Where an export keeps its bronze rows."""
+    return f"{data_dir}/bronze_readings.parquet"
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows, each with the time of its load."""
-    return _read(spark, data_dir, "bronze_readings", schema.READINGS)
+    return _read(spark, readings_path(data_dir), schema.READINGS)
+
+
+def readings_around(spark: SparkSession, data_dir: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows loaded before ``moment``, and all the others."""
+    rows, earlier = readings(spark, data_dir), F.col("loaded_at") < moment
+    return rows.where(earlier), rows.where(~earlier)
+
+
+def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows as a stream of bounded batches, read in place and in no particular order."""
+    reader = configure(spark).readStream.schema(schema.READINGS).options(**NO_FILE_IS_TOO_OLD, **BOUNDED_BATCHES)
+    # A stream cannot name a single file, but a pattern matches a file as well as a folder.
+    return reader.parquet(readings_path(data_dir).removesuffix("parquet") + "{parquet}")
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files, one row per line of text."""
-    return _read(spark, data_dir, "raw_lines", schema.RAW_LINES)
+    return _read(spark, f"{data_dir}/raw_lines.parquet", schema.RAW_LINES)
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feeds answered, one row per attempt."""
-    return _read(spark, data_dir, "api_responses", schema.RESPONSES)
+    return _read(spark, f"{data_dir}/api_responses.parquet", schema.RESPONSES)
 
 
 def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launches of the hourly bronze load and mart build."""
-    return _read(spark, data_dir, "job_runs", schema.JOB_RUNS)
+    return _read(spark, f"{data_dir}/job_runs.parquet", schema.JOB_RUNS)
 
 
 def declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data tests that users declared on the bronze table."""
-    return _read(spark, data_dir, "declared_tests", schema.DECLARED_TESTS)
+    return _read(spark, f"{data_dir}/declared_tests.parquet", schema.DECLARED_TESTS)

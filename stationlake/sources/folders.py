@@ -11,6 +11,8 @@ class Folder:
     """A path on a Hadoop file system. It handles names and markers only; rows move through Spark."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if not path:
+            raise ValueError("a location is required")
         self.spark = spark
         self.path = path.rstrip("/")
         self._parse = spark._jvm.org.apache.hadoop.fs.Path
@@ -33,11 +35,10 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
-    def names(self, relative: str = "") -> list[str]:
-        """The names directly below a folder, none if it is missing."""
-        if not self.exists(relative):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(relative)))
+    def names(self, relative: str = "", pattern: str = "*") -> list[str]:
+        """The matching names directly below a folder, none if it is missing."""
+        entries = self._files.globStatus(self._parse(self._at(relative), pattern)) or ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._at(pattern)))

@@ -1,23 +1,32 @@
-"""The layout of one environment: its raw zone, its three layers and its stream checkpoints."""
+"""The layout of one environment: its raw zone, its layers and its stream checkpoints."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake import schema
+from stationlake.functions.periods import as_utc
 from stationlake.session import configure
-from stationlake.sources import scratch
+from stationlake.sources import exports, scratch
 from stationlake.sources.folders import Folder
-from stationlake.sources.tables import DatedTable, LoadTable, sql_text
+from stationlake.sources.tables import DatedTable, LoadTable, register_folder, sql_text
 
 DEFAULT_ENVIRONMENT = "dev"
 
 
+def bronze_table(spark: SparkSession, path: str) -> LoadTable:
+    """The bronze table at ``path``."""
+    return LoadTable(configure(spark), path, schema.BRONZE, dated_by="fecha_carg")
+
+
 @dataclass(frozen=True)
 class Lake:
     """All tables of one environment.
@@ -29,7 +38,7 @@ class Lake:
     spark: SparkSession
     root: str
     environment: str = DEFAULT_ENVIRONMENT
-    name: str = "stationlake"
+    name: str = "air_quality"
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -39,16 +48,11 @@ class Lake:
                 raise ValueError(f"{word!r} cannot be part of a namespace: use letters, digits and underscores")
         configure(self.spark)
 
-    @classmethod
-    def sandbox(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared scratch folder, under names that no real environment has."""
-        lake = cls(spark, scratch.new_folder(spark, "sandbox").path, name=f"sandbox_{uuid.uuid4().hex[:12]}")
-        return lake.create()
-
-    def create(self) -> Lake:
-        """Make the raw zone and the bronze table, unless they exist. No job does that by itself."""
+    def create(self) -> Self:
+        """Make the raw zone and the bronze and quarantine tables, unless they exist. No job does that by itself."""
         Folder(self.spark, self.raw_zone).make()
         self.bronze.create()
+        self.quarantine.create()
         return self
 
     def path(self, *names: str) -> str:
@@ -62,11 +66,11 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
         return self.namespace(layer)
 
-    def load_table(self, layer: str, table: str, columns: StructType) -> LoadTable:
-        return LoadTable(self.spark, self.path(layer, table), columns, f"{self.namespace(layer)}.{table}")
+    def load_table(self, layer: str, table: str, columns: StructType, dated_by: str | None = None) -> LoadTable:
+        return LoadTable(self.spark, self.path(layer, table), columns, dated_by)
 
     def dated_table(self, layer: str, table: str, columns: StructType, dated_by: str) -> DatedTable:
-        return DatedTable(self.spark, self.path(layer, table), columns, dated_by, f"{self.namespace(layer)}.{table}")
+        return DatedTable(self.spark, self.path(layer, table), columns, dated_by)
 
     def checkpoint(self, stream: str) -> str:
         return self.path("checkpoints", stream)
@@ -77,8 +81,55 @@ class Lake:
 
     @property
     def bronze(self) -> LoadTable:
-        return self.load_table("bronze", "readings", schema.BRONZE)
+        return bronze_table(self.spark, self.path("bronze", "readings"))
 
     @property
     def quarantine(self) -> LoadTable:
         return self.load_table("bronze", "quarantine", schema.QUARANTINE)
+
+    def register_bronze(self) -> str:
+        """Make all bronze rows known to SQL, and return the name under which to read them."""
+        name = f"{self.create_namespace('bronze')}.readings"
+        self.bronze.register(name)
+        return name
+
+    def append_readings(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Add one load to bronze, stamped with the present time, and show it to the views over the table."""
+        load = self.bronze.append(rows.withColumn("loaded_at", F.current_timestamp()), load_id)
+        if self.spark.catalog.databaseExists(self.namespace("bronze")):
+            self.register_bronze()
+        return load
+
+
+@dataclass(frozen=True)
+class Sandbox(Lake):
+    """A lake in the shared scratch folder, in which jobs run on an export without touching a real environment.
+
+    With ``history``, SQL sees those readings before the sandbox's own loads, as far as they were loaded
+    before ``as_of``. They are read in place, never copied.
+    """
+
+    history: str | None = None
+    as_of: datetime | None = None
+
+    def register_bronze(self) -> str:
+        own_loads = super().register_bronze()
+        if self.history is None:
+            return own_loads
+        history, combined = (f"{self.namespace('bronze')}.{table}" for table in ("history", "all_readings"))
+        register_folder(history, Folder(self.spark, self.history), schema.READINGS)
+        columns = ", ".join(schema.READINGS.names)
+        visible = f"loaded_at < TIMESTAMP '{as_utc(self.as_of).isoformat()}'" if self.as_of else "true"
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {combined} AS
+                SELECT {columns}, to_date(fecha_carg) AS {schema.DAY} FROM {history} WHERE {visible}
+                UNION ALL SELECT {columns}, {schema.DAY} FROM {own_loads}"""
+        )
+        return combined
+
+
+def sandbox(spark: SparkSession, data_dir: str | None = None) -> Sandbox:
+    """A new sandbox that lasts until the application ends. Its bronze starts as the export's, or else empty."""
+    root = scratch.new_folder(spark, "sandbox").path
+    history = exports.readings_path(data_dir) if data_dir else None
+    return Sandbox(spark, root, name=f"sandbox_{uuid.uuid4().hex[:12]}", history=history).create()

@@ -1,6 +1,7 @@
 """The two kinds of Parquet table that the jobs keep: appended load by load, or merged date by date.
 
-Both can be stopped at any point of a write and started again. Each table has one writer at a time.
+Both are plain partitioned folders that any Parquet reader understands. A write can be stopped at any
+point and started again. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,18 +11,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from stationlake.operators.merge import MergeRule, replace_matched, with_key_in
+from stationlake.schema import DAY
 from stationlake.sources.folders import Folder, WorkFolder
 
 # By default a file stream overlooks files that are a week older than the newest one.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+# A backlog is worked off in steps, each of which is committed on its own.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty frame that the planner knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in columns)).limit(0)
+    nulls = [f"cast(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def sql_text(text: str) -> str:
@@ -29,17 +34,46 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def register_folder(name: str, folder: Folder, columns: StructType, partitions: Sequence[str] = ()) -> None:
+    """Make a Parquet folder, with the partitions that it has now, known to SQL as an external table."""
+    layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    location = sql_text(folder.location())
+    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet {layout} LOCATION {location}")
+    if partitions:
+        folder.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[str]:
+    """The dates that occur in a column, in ascending order. The calendar bounds the list, not the data."""
+    days = rows.select(F.to_date(column).alias("day")).dropna().distinct()
+    return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the plain table at ``path`` with ``rows`` and return what it then holds."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _by_date(rows: DataFrame, partition: str, dated_by: str, rebalance: bool = True) -> DataFrameWriter:
+    """Rebalancing gathers a small date in one file and spreads a large one over many tasks."""
+    dated = rows.withColumn(partition, F.to_date(dated_by))
+    return (dated.hint("rebalance", partition) if rebalance else dated).write.partitionBy(partition)
+
+
 class LoadTable:
-    """An append-only table. Each load is a folder that appears at once and whole, or not at all."""
+    """An append-only table. Each load is a folder that appears at once and whole, or not at all.
+
+    With ``dated_by``, each load is partitioned by the date of that column.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, name: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, dated_by: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
-        self.name = name
-
-    def exists(self) -> bool:
-        return self.folder.exists()
+        self.dated_by = dated_by
+        self._partitions = [StructField("load", StringType())] + ([StructField(DAY, DateType())] if dated_by else [])
+        self._stored_columns = StructType([*columns, *self._partitions])
 
     def create(self) -> LoadTable:
         """Make the table, empty, unless it exists."""
@@ -48,21 +82,25 @@ class LoadTable:
 
     def require(self) -> LoadTable:
         """Refuse to go on without the table, so that a mistyped path does not start a second one."""
-        if not self.exists():
+        if not self.folder.exists():
             raise FileNotFoundError(f"the table {self.folder.path} does not exist")
         return self
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self.folder.path, recursiveFileLookup=True)
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """All rows, or those of one load."""
+        path = self.folder.join(f"load={load_id}" if load_id else "")
+        return self.spark.read.schema(self.columns).parquet(path, recursiveFileLookup=True)
+
+    def read_dates(self, dates: Sequence[str]) -> DataFrame:
+        """The rows of the given dates, from all loads. No file of another date is opened."""
+        rows = self.spark.read.schema(self._stored_columns).parquet(self.folder.path)
+        return rows.where(F.col(DAY).isin(list(dates))).selectExpr(*self.columns.names)
 
     def read_stream(self) -> DataFrame:
         """The table as a stream. Each batch holds the whole loads that appeared since the last one."""
         reader = self.spark.readStream.schema(self.columns).options(**NO_FILE_IS_TOO_OLD)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def has_load(self, load_id: str) -> bool:
-        return self.folder.exists(f"load={load_id}")
-
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` as one load, unless the table has a load of that id, and return the stored load.
 
@@ -70,25 +108,25 @@ class LoadTable:
         """
         self.require()
         load_id = load_id or uuid.uuid4().hex
-        if not self.has_load(load_id):
-            draft = WorkFolder(self.spark, self.folder.path, "_incoming")
+        if not self.folder.exists(f"load={load_id}"):
             given = set(rows.columns)
-            fitted = [
-                (F.col(c.name) if c.name in given or not c.nullable else F.lit(None)).cast(c.dataType).alias(c.name)
-                for c in self.columns
-            ]
-            rows.select(*fitted).write.parquet(draft.path, mode="append")
+            fitted = rows.selectExpr(*(_fitted(column, given) for column in self.columns))
+            writer = _by_date(fitted, DAY, self.dated_by) if self.dated_by else fitted.write
+            draft = WorkFolder(self.spark, self.folder.path, "_incoming")
+            writer.parquet(draft.path, mode="append")
             self.folder.move(draft.name, f"load={load_id}")
-        if self.name and self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.refreshTable(self.name)
-        return self.spark.read.schema(self.columns).parquet(self.folder.join(f"load={load_id}"))
+        return self.read(load_id)
 
-    def register(self) -> None:
-        """Make the table known to SQL under its name."""
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.columns.toDDL()}) USING parquet
-                OPTIONS (recursiveFileLookup 'true') LOCATION {sql_text(self.folder.location())}"""
-        )
+    def register(self, name: str) -> None:
+        """Make the table and its present loads known to SQL."""
+        register_folder(name, self.require().folder, self._stored_columns, [each.name for each in self._partitions])
+
+
+def _fitted(column: StructField, given: set[str]) -> str:
+    value = f"`{column.name}`" if column.name in given else "NULL"
+    if not column.nullable:
+        value = f"coalesce({value}, raise_error('{column.name} is required'))"
+    return f"cast({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
 class DatedTable:
@@ -99,18 +137,15 @@ class DatedTable:
     that stops late is completed by ``recover``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, dated_by: str, name: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, dated_by: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
         self.dated_by = dated_by
-        self.name = name
         if isinstance(columns[dated_by].dataType, DateType):
             self.partition, self._stored_columns = dated_by, columns
         else:
-            self.partition, self._stored_columns = "dia", StructType([*columns, StructField("dia", DateType())])
+            self.partition, self._stored_columns = DAY, StructType([*columns, StructField(DAY, DateType())])
 
     def dates(self) -> list[str]:
         """The dates that have rows, in ascending order."""
@@ -129,42 +164,48 @@ class DatedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all earlier content."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path, mode="overwrite")
+        self.folder.touch("_SUCCESS")
 
-    def merge(self, updates: DataFrame, key: Sequence[str], rule: MergeRule = replace_matched) -> None:
+    def merge(self, updates: DataFrame, key: Sequence[str], rule: MergeRule = replace_matched) -> list[str]:
         """Insert the updates whose key is new, and let ``rule`` decide where the table has the key.
 
         The key must determine the date. Only dates with a matching key are rewritten. Dates that merely
         gain rows get new files beside their old ones, and all other dates are neither read nor written.
+        Returns the dates of the updates.
         """
         self.recover()
         work = WorkFolder(self.spark, self.folder.path, "_merge")
-        self._writer(updates).parquet(work.join("updates"))
-        staged = f"{work.name}/updates"
-        shared = sorted(set(self._dates_in(staged)) & set(self.dates()))
-        if shared:
-            matched = distinct_dates(with_key_in(self._read("", shared), self._read(staged, shared), key), self.dated_by)
-            if matched:
-                merged = rule(self._read("", matched), self._read(staged, matched), key)
-                self._writer(merged).parquet(work.join("merged"))
+        try:
+            self._prepare(work, updates, key, rule)
+        except Exception:
+            work.remove()
+            raise
+        dates = self._dates_in(f"{work.name}/updates")
         work.touch("_READY")
         self._apply(work.name)
         work.remove("_READY")
         work.remove()
+        return dates
 
     def recover(self) -> None:
         """Complete a merge that an earlier run had prepared but not finished."""
-        for work in (name for name in self.folder.names() if name.startswith("_merge-")):
+        for work in self.folder.names(pattern="_merge-*"):
             if self.folder.exists(f"{work}/_READY") and not self.folder.exists(f"{work}/_APPLIED"):
                 self._apply(work)
                 self.folder.touch(f"{work}/_APPLIED")
 
-    def register(self) -> None:
-        """Make the table and its present partitions known to SQL under its name."""
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_columns.toDDL()}) USING parquet
-                PARTITIONED BY ({self.partition}) LOCATION {sql_text(self.folder.location())}"""
-        )
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+    def register(self, name: str) -> None:
+        """Make the table and its present partitions known to SQL."""
+        register_folder(name, self.folder, self._stored_columns, [self.partition])
+
+    def _prepare(self, work: WorkFolder, updates: DataFrame, key: Sequence[str], rule: MergeRule) -> None:
+        self._writer(updates).parquet(work.join("updates"))
+        staged = f"{work.name}/updates"
+        if shared := sorted(set(self._dates_in(staged)) & set(self.dates())):
+            matches = with_key_in(self._read("", shared), self._read(staged, shared), key)
+            if matched := distinct_dates(matches, self.dated_by):
+                merged = rule(self._read("", matched), self._read(staged, matched), key)
+                self._writer(merged).parquet(work.join("merged"))
 
     def _apply(self, work: str) -> None:
         rewritten = self._dates_in(f"{work}/merged")
@@ -182,7 +223,7 @@ class DatedTable:
 
     def _dates_in(self, relative: str) -> list[str]:
         prefix = f"{self.partition}="
-        return [name.removeprefix(prefix) for name in self.folder.names(relative) if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.folder.names(relative, f"{prefix}*")]
 
     def _read(self, relative: str, dates: Sequence[str] | None = None) -> DataFrame:
         base = self.folder.join(relative)
@@ -190,23 +231,7 @@ class DatedTable:
         if not paths:
             return no_rows(self.spark, self.columns)
         rows = self.spark.read.schema(self._stored_columns).option("basePath", base).parquet(*paths)
-        return rows.select(*self.columns.names)
+        return rows.selectExpr(*self.columns.names)
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        """Rebalancing gathers a small date in one file and spreads a large one over many tasks."""
-        stored = rows.select(*self.columns.names).withColumn(self.partition, F.to_date(self.dated_by))
-        if rebalance:
-            stored = stored.hint("rebalance", self.partition)
-        return stored.write.partitionBy(self.partition).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-
-
-def distinct_dates(rows: DataFrame, column: str) -> list[str]:
-    """The dates that occur in a column, in ascending order. The calendar bounds the list, not the data."""
-    days = rows.select(F.to_date(column).alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the plain table at ``path`` with ``rows`` and return what it then holds."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return _by_date(rows.selectExpr(*self.columns.names), self.partition, self.dated_by, rebalance)
