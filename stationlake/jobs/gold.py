@@ -59,7 +59,11 @@ def refresh(
 
 
 def refresh_all(
-    lake: Lake, run_date: date | None = None, full_refresh: bool = False, marts: Sequence[Mart] = MARTS
+    lake: Lake,
+    run_date: date | None = None,
+    full_refresh: bool = False,
+    marts: Sequence[Mart] = MARTS,
+    rule: MergeRule = replace_matched,
 ) -> None:
     """Publish the silver view, and refresh the marts from it into the gold namespace.
 
@@ -69,7 +73,7 @@ def refresh_all(
     namespace = lake.create_namespace("gold")
 
     def publish(mart: Mart) -> None:
-        refresh(lake, mart, measurements, run_date, full_refresh).register(f"{namespace}.{mart.name}")
+        refresh(lake, mart, measurements, run_date, full_refresh, rule).register(f"{namespace}.{mart.name}")
 
     side_by_side(lake.spark, *(partial(publish, mart) for mart in marts))
 

@@ -43,7 +43,8 @@ DECLARED = StructType(
 ORIGIN = StructType(_columns(file_path=_TEXT, line_no=_INT, position=_INT))
 
 READINGS = StructType([*DECLARED, *_columns(loaded_at=_TIME)])
-BRONZE = StructType([*READINGS, *ORIGIN])
+# What a bronze table keeps about each record besides its declared fields.
+PROVENANCE = StructType([*_columns(loaded_at=_TIME), *ORIGIN])
 QUARANTINE = StructType([*ORIGIN, *_columns(reason=_TEXT, good_after=_LONG, raw_text=_TEXT)])
 
 RAW_LINES = StructType(_columns(file_path=_TEXT, line_no=_INT, landed_at=_TIME, line=_TEXT))

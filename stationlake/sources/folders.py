@@ -35,6 +35,10 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._at(relative))
 
+    def require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+
     def names(self, relative: str = "", pattern: str = "*") -> list[str]:
         """The matching names directly below a folder, none if it is missing."""
         entries = self._files.globStatus(self._parse(self._at(relative), pattern)) or ()

@@ -22,9 +22,9 @@ from stationlake.sources.tables import DatedTable, LoadTable, register_folder, s
 DEFAULT_ENVIRONMENT = "dev"
 
 
-def bronze_table(spark: SparkSession, path: str) -> LoadTable:
-    """The bronze table at ``path``."""
-    return LoadTable(configure(spark), path, schema.BRONZE, dated_by="fecha_carg")
+def bronze_table(spark: SparkSession, path: str, declared: StructType = schema.DECLARED) -> LoadTable:
+    """The bronze table at ``path``. Any declaration must have ``objectid`` and ``fecha_carg``."""
+    return LoadTable(configure(spark), path, StructType([*declared, *schema.PROVENANCE]), dated_by="fecha_carg")
 
 
 @dataclass(frozen=True)

@@ -82,8 +82,7 @@ class LoadTable:
 
     def require(self) -> LoadTable:
         """Refuse to go on without the table, so that a mistyped path does not start a second one."""
-        if not self.folder.exists():
-            raise FileNotFoundError(f"the table {self.folder.path} does not exist")
+        self.folder.require()
         return self
 
     def read(self, load_id: str | None = None) -> DataFrame:
@@ -147,6 +146,11 @@ class DatedTable:
         else:
             self.partition, self._stored_columns = DAY, StructType([*columns, StructField(DAY, DateType())])
 
+    def require(self) -> DatedTable:
+        """Refuse to go on without the table, which would otherwise read as empty."""
+        self.folder.require()
+        return self
+
     def dates(self) -> list[str]:
         """The dates that have rows, in ascending order."""
         return self._dates_in("")
