@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import schema
 from stationlake.functions.json_values import json_type_sql, parse_elements_sql
 from stationlake.functions.periods import count_slots, hour_start
+from stationlake.plans.records import conversions
 from stationlake.plans.responses import deliveries
 from stationlake.sources import exports
 from stationlake.sources.raw_files import folder_hour
@@ -55,6 +56,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(lines: DataFrame) -> DataFrame:
+    """Per day of landing and field: the values sent, and those that bronze stores as null because they are unfit.
+
+    Such values reject no record, so a feed that turns to decimal commas would show nowhere else.
+    """
+    return (
+        conversions(lines)
+        .groupBy(F.to_date("landed_at").alias("fecha"), "field")
+        .agg(F.count("*").alias("sent"), F.count_if("lost").alias("lost"))
+        .withColumn("lost_share", F.col("lost") / F.col("sent"))
+    )
+
+
 def files_missed(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
     """The raw files that the hourly loads did not read exactly once, each with the cause."""
     files = (
@@ -89,6 +103,11 @@ def schema_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(exports.raw_lines(spark, data_dir))
 
 
+def unreadable_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``unreadable_values`` of an export."""
+    return unreadable_values(exports.raw_lines(spark, data_dir))
+
+
 def files_missed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``files_missed`` of an export."""
     return files_missed(exports.raw_lines(spark, data_dir), exports.job_runs(spark, data_dir))

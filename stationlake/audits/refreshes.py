@@ -143,9 +143,10 @@ def weekly_window_damage(readings: DataFrame, job_runs: DataFrame) -> DataFrame:
     in_weeks = arrivals.withColumns(
         {"inicio_semana": week_start("fecha"), "first_run": with_data.agg(F.min("started_at")).scalar()}
     )
+    one_per_date = F.broadcast(_last_run_to_reach(arrivals, runs))
     last_reader = F.greatest("reached_by", "first_run")
     last_writes = (
-        in_weeks.join(_last_run_to_reach(arrivals, runs), "fecha")
+        in_weeks.join(one_per_date, "fecha")
         .groupBy(*week)
         .agg(F.max(F.when(F.col("loaded_at") <= last_reader, last_reader)).alias("writer"))
     )

@@ -1,7 +1,7 @@
-"""Means that are exact on the decimal forms of their values, at nearly the cost of ``avg``.
+"""Means that are exact on the decimal forms of their values, without the cost of decimal arithmetic.
 
 ``round(avg(x), 2)`` depends on the order of the additions: the mean of 0.01 and 0.02 may round either
-way, so a retried task can change a mart. Sums of wide decimals are exact but several times slower, and
+way, so a retried task can change a mart. Sums of wide decimals are exact but far slower, and
 they overflow on huge values. A *total* therefore keeps a sum as whole numbers, which doubles add without loss:
 
 ``count``
@@ -19,6 +19,8 @@ Totals are built with ``totals``, combined with ``merged_totals`` and read with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,12 +71,10 @@ def _in_thousandths(total: str) -> str:
 
 def rounded_mean(total: str) -> Column:
     """The mean of a total to two places, halves away from zero."""
-    exact_sum = _in_thousandths(total)
-    away_from_ties = f"{exact_sum} + signum({exact_sum}) * 25e-2"
-    return F.expr(
-        f"""if(abs({total}.large) > 1e10, {total}.large / {total}.count * {_LARGE_SCALE},
-               rint(({away_from_ties}) / ({total}.count * 1e1)) / 100 + 0)"""
-    )
+    # One step toward infinity moves a tie away from zero, and carries no other quotient across one.
+    hundredths = f"rint({_in_thousandths(total)} / ({total}.count * 1e1) * {math.nextafter(1, 2)}D)"
+    is_huge = f"abs({total}.large) > {total}.count * (1e15 / {_LARGE_SCALE})"
+    return F.expr(f"if({is_huge}, {total}.large / {total}.count * {_LARGE_SCALE}, {hundredths} / 100 + 0)")
 
 
 def banding_mean(total: str) -> Column:

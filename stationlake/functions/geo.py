@@ -17,16 +17,21 @@ _PLAIN_NUMBER = r" ?-?(?:0|[1-9]\d{0,2})(?:\.\d++)?"
 _PLAIN_POINT = rf'^\{{"(lon|lat)":{_PLAIN_NUMBER}, ?"(?!\1)(?:lon|lat)":{_PLAIN_NUMBER}\}}\z'
 
 
-def coordinate_sql(point: str, key: str) -> str:
+def coordinate_sql(point: str, key: str, strict: bool = False) -> str:
     """SQL for the top-level ``key`` of the JSON object in ``point``: a finite number or numeric string, else null.
 
+    With ``strict``, a boolean or any other text fails the query instead.
     Nearly all points are just two plain numbers. Those are cut out of the text, at a fraction of the
     cost of parsing it.
     """
     after_key = f"""substring_index({point}, '"{key}":', -1)"""
     plain = f"double(substring_index(substring_index({after_key}, ',', 1), '}}', 1))"
     spelled = f"try_variant_get({parse_value_sql(point)}, '$.{key}', 'string')"
-    parsed = let_sql("spelled", spelled, finite_sql(decimal_number_sql("spelled")))
+    number = finite_sql(decimal_number_sql("spelled"))
+    if strict:
+        complaint = f"raise_error('{key} is not a number: ' || spelled)"
+        number = f"coalesce({number}, CASE WHEN left(spelled, 1) NOT IN ('[', '{{') THEN {complaint} END)"
+    parsed = let_sql("spelled", spelled, number)
     return f"CASE WHEN {point} RLIKE r'{_PLAIN_POINT}' THEN {plain} ELSE {parsed} END"
 
 

@@ -22,7 +22,7 @@ from stationlake.sources.scratch import materialize
 from stationlake.sources.tables import DatedTable, distinct_dates, no_rows
 
 # Of the versions of one measurement, the greatest in these columns is the latest.
-_VERSION_ORDER = ("loaded_at", *DETAIL_NAMES.values(), "nombre_estacion", "estado_calidad_aire")
+_VERSION_ORDER = ("loaded_at", *DETAIL_NAMES, "nombre_estacion", "estado_calidad_aire")
 
 
 @cache
@@ -49,7 +49,8 @@ def refresh(
     """
     stored = table(lake, mart)
     if full_refresh or not stored.is_built():
-        stored.overwrite(mart.build(measurements))
+        # Bronze is clustered by time, and a mart that groups nothing inherits that without a shuffle.
+        stored.overwrite(mart.build(measurements), rebalance=bool(mart.grain))
     else:
         stored.recover()
         newest = stored.read(stored.dates()[-1:])
@@ -85,8 +86,8 @@ def refresh_touched(lake: Lake, mart: Mart, measurements: DataFrame, loaded_sinc
     """
     stored, key = table(lake, mart), list(mart.key)
     stored.recover()
-    keyed = measurements.select("*", *mart.grain()) if mart.grain else measurements
-    touched = materialize(keyed.where(F.col("loaded_at") >= as_utc(loaded_since)).select(*key).distinct(), "touched")
+    arrived = mart.with_periods(measurements.where(F.col("loaded_at") >= as_utc(loaded_since)))
+    touched = materialize(arrived.select(*key).distinct(), "touched")
     dates = distinct_dates(touched, mart.period)
     candidates = deltas.on_dates(measurements, dates, mart.days_per_partition)
     known = stored.read(dates).select(*key, F.lit("updated").alias("action")).distinct()
@@ -101,9 +102,10 @@ def upsert_latest(lake: Lake, measurements: DataFrame) -> DatedTable:
 
     Versions are totally ordered, so batches may come in any order and any number of times.
     """
-    versions = measurements.select(*DETAIL.figures(), "loaded_at")
-    stored = lake.dated_table("gold", "detail_latest", versions.schema, DETAIL.period)
-    stored.merge(greatest_per_key(versions, DETAIL.key, _VERSION_ORDER), DETAIL.key, keep_greatest(*_VERSION_ORDER))
+    versions = measurements.select(*DETAIL.key, "ciudad", *_VERSION_ORDER)
+    latest = greatest_per_key(versions, DETAIL.key, _VERSION_ORDER).select(*DETAIL.figures(), "loaded_at")
+    stored = lake.dated_table("gold", "detail_latest", latest.schema, DETAIL.period)
+    stored.merge(latest, DETAIL.key, keep_greatest(*(DETAIL_NAMES.get(name, name) for name in _VERSION_ORDER)))
     return stored
 
 

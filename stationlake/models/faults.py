@@ -7,25 +7,28 @@ from normal, on the scale of robust standard deviations:
 ``implausible``
     error codes, negative values and NaN among the values sent;
 ``frozen``
-    far less variation than the instrument usually shows;
+    quarters of the day without any change, beyond what the instrument usually shows;
 ``spike``
-    a peak far above the day's mean;
+    a peak far higher above the day's mean than usual;
 ``shifted``
-    a level that departs from the instrument's history, from the stations around it and from the
-    station's other pollutants, all three. Weather moves the neighbours too, and a local source moves the
-    other pollutants, so neither counts as a fault;
+    a day's level that departs both from the stations around and from the station's other pollutants.
+    Weather moves the neighbours too, and a local source the other pollutants, so neither is a fault;
+``drift``
+    the same for the past week's level, compared with the instrument's first week;
 ``dropout``
     no values from an instrument that usually sends them, while the station reports.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import plausible
-from stationlake.functions.periods import count_slots
-from stationlake.plans.series import dated, per_station_day
+from stationlake.functions.periods import count_slots, hour_number
+from stationlake.plans.series import dated
 from stationlake.reports.spatial import NEIGHBOUR_RADIUS_KM, with_neighbourhoods
 from stationlake.sources import exports
 
@@ -34,31 +37,46 @@ POLLUTANTS = ("no2", "o3", "pm10", "pm25")
 # The evidence at which the score reaches one half, and that of a symptom beyond doubt.
 SUSPICIOUS, CERTAIN = 4.0, 12.0
 
-# A day's level and variation mean little if they rest on fewer hours.
-_LEAST_HOURS = 12
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
-# Traits are logarithms, and differences of a few percent are noise even at the steadiest instrument.
-_LEAST_DEVIATION = 0.08
+# However steady an instrument is, a level must change by 40 percent and a peak must double to be suspicious.
+# A daily peak is the largest of many values, so its ordinary scatter has a long upper tail.
+_LEVEL_NOISE, _PEAK_NOISE = math.log(1.4) / SUSPICIOUS, math.log(2) / SUSPICIOUS
+
+_INSTRUMENT = ("id_estacion", "pollutant")
 
 
 def _instrument_days(readings: DataFrame) -> DataFrame:
-    """The traits of every station, day and pollutant."""
+    """The traits of every station, day and pollutant. ``level`` and ``peak`` are logarithms and need 12 hours."""
 
-    def traits(name: str) -> Column:
+    def quarter(name: str) -> Column:
         value = plausible(name)
-        enough = count_slots(F.when(value.isNotNull(), F.col("hour"))) >= _LEAST_HOURS
         return F.struct(
-            (F.count(name) / F.count("*")).alias("sent"),
-            (1 - F.try_divide(F.count(value), F.count(name))).alias("unfit"),
-            F.when(enough, F.log1p(F.avg(value))).alias("level"),
-            F.when(enough, F.stddev_pop(value) / (1 + F.avg(value))).alias("variation"),
-            F.when(enough, F.log1p(F.max(value)) - F.log1p(F.avg(value))).alias("peak"),
+            F.count(name).alias("sent"),
+            F.count(value).alias("fit"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            count_slots(F.when(value.isNotNull(), F.col("hour"))).alias("hours"),
         ).alias(name)
 
-    days = per_station_day(dated(readings).withColumn("hour", F.hour("fecha_carg"))).agg(*map(traits, POLLUTANTS))
-    long = days.unpivot(["id_estacion", "fecha"], POLLUTANTS, "pollutant", "traits")
-    return long.select("id_estacion", "fecha", "pollutant", "traits.*")
+    return (
+        dated(readings)
+        .withColumn("hour", F.pmod(hour_number("fecha_carg"), F.lit(24)))
+        .groupBy("id_estacion", F.to_date("fecha_carg").alias("fecha"), F.expr("hour div 6"))
+        .agg(F.count("*").alias("rows"), *map(quarter, POLLUTANTS))
+        .unpivot(["id_estacion", "fecha", "rows"], POLLUTANTS, "pollutant", "quarter")
+        .select("*", "quarter.*")
+        .groupBy("id_estacion", "fecha", "pollutant")
+        .agg(
+            F.expr("sum(sent) / sum(rows) AS sent"),
+            F.expr("1 - try_divide(sum(fit), sum(sent)) AS unfit"),
+            F.expr("count_if(hours >= 5 AND low = high) / 4 AS flat"),
+            F.expr("if(sum(hours) >= 12, log1p(sum(total) / sum(fit)), NULL) AS level"),
+            F.max("high").alias("high"),
+        )
+        .withColumn("peak", F.log1p("high") - F.col("level"))
+    )
 
 
 def _with_surroundings(readings: DataFrame, radius_km: float) -> DataFrame:
@@ -66,33 +84,45 @@ def _with_surroundings(readings: DataFrame, radius_km: float) -> DataFrame:
     days, near = with_neighbourhoods(readings, _instrument_days(readings), radius_km)
     by = ["fecha", "pollutant"]
     local = near.medians(days.where("level IS NOT NULL"), by, "level").where("neighbours >= 2").drop("level")
-    network = days.groupBy(*by).agg(F.percentile_approx("level", 0.5).alias("network_median"))
+    # Four rows per date of the calendar.
+    network = F.broadcast(days.groupBy(*by).agg(F.percentile_approx("level", 0.5).alias("network_median")))
     surrounded = days.join(network, by).join(local, ["id_estacion", *by], "left")
     return surrounded.withColumn("excess", F.col("level") - F.coalesce("median", "network_median"))
 
 
-def _with_departures(days: DataFrame, *traits: str) -> DataFrame:
-    """Add ``<trait>_change`` from the instrument's median, and ``<trait>_departure`` in robust standard deviations."""
-    instrument = Window.partitionBy("id_estacion", "pollutant")
-    changes = {f"{name}_change": F.col(name) - F.median(name).over(instrument) for name in traits}
-    deviations = {name: F.median(F.abs(f"{name}_change")).over(instrument) * _MAD_TO_DEVIATION for name in traits}
-    return days.withColumns(changes).withColumns(
-        {
-            f"{name}_departure": F.col(f"{name}_change") / F.greatest(deviation, F.lit(_LEAST_DEVIATION))
-            for name, deviation in deviations.items()
-        }
-    )
+def _usual(trait: Column | str) -> Column:
+    return F.median(trait).over(Window.partitionBy(*_INSTRUMENT))
+
+
+def _centred(days: DataFrame) -> DataFrame:
+    """Make ``excess`` and ``peak`` relative to the instrument's usual, and add ``imbalance`` to the station's others."""
+    excess, station_day = F.col("excess"), Window.partitionBy("id_estacion", "fecha")
+    others = F.try_divide(F.sum(excess).over(station_day) - excess, F.count(excess).over(station_day) - 1)
+    centred = days.withColumns({trait: F.col(trait) - _usual(trait) for trait in ("excess", "peak")})
+    return centred.withColumn("imbalance", excess - others)
+
+
+def _departure(trait: str, noise: float) -> Column:
+    return F.col(trait) / F.greatest(_usual(F.abs(trait)) * _MAD_TO_DEVIATION, F.lit(noise))
+
+
+def _drift(trait: str) -> Column:
+    """The change from the first week's median to the past week's, once the two weeks no longer overlap."""
+    past_week = Window.partitionBy(*_INSTRUMENT).orderBy("age").rangeBetween(-6, 0)
+    recent = F.percentile_approx(trait, 0.5).over(past_week)
+    is_known = (F.col("age") >= 13) & (F.count(trait).over(past_week) >= 4)
+    return F.when(is_known, F.abs(recent - _usual(F.when(F.col("age") < 7, F.col(trait)))) / _LEVEL_NOISE)
 
 
 def _evidence() -> dict[str, Column]:
-    instrument = Window.partitionBy("id_estacion", "pollutant")
-    variation_left = F.try_divide("variation", F.median("variation").over(instrument))
+    relative = ("excess", "imbalance")
     return {
         "implausible": CERTAIN * F.sqrt("unfit"),
-        "frozen": CERTAIN * (1 - 4 * variation_left),
-        "spike": F.col("peak_departure"),
-        "shifted": F.least(*(F.abs(f"{name}_departure") for name in ("level", "excess", "imbalance"))),
-        "dropout": CERTAIN * (2 * (F.median("sent").over(instrument) - F.col("sent")) - 1),
+        "frozen": CERTAIN * F.sqrt(F.greatest(F.col("flat") - F.least(_usual("flat"), F.lit(0.5)), F.lit(0))),
+        "spike": _departure("peak", _PEAK_NOISE),
+        "shifted": F.least(*(F.abs(_departure(trait, _LEVEL_NOISE)) for trait in relative)),
+        "drift": F.least(*map(_drift, relative)),
+        "dropout": CERTAIN * (2 * (_usual("sent") - F.col("sent")) - 1),
     }
 
 
@@ -101,17 +131,15 @@ def fault_scores(readings: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) ->
 
     ``pollutant`` and ``symptom`` name the strongest evidence. They are null on days that are not suspicious.
     """
-    days = _with_surroundings(readings, radius_km).repartition("id_estacion")
-    days = _with_departures(days, "level", "excess", "peak")
-    change, station_day = F.col("excess_change"), Window.partitionBy("id_estacion", "fecha")
-    others = F.try_divide(F.sum(change).over(station_day) - change, F.count(change).over(station_day) - 1)
-    days = _with_departures(days.withColumn("imbalance", change - others), "imbalance")
-
+    # One shuffle by station serves all the windows and the final grouping.
+    days = _centred(_with_surroundings(readings, radius_km).repartition("id_estacion"))
+    first_day = F.min(F.when(F.col("level").isNotNull(), F.col("fecha"))).over(Window.partitionBy(*_INSTRUMENT))
     evidence = {name: F.greatest(amount, F.lit(0.0)) for name, amount in _evidence().items()}
     findings = (F.expr(f"struct({name} AS evidence, pollutant, '{name}' AS symptom)") for name in evidence)
     worst = F.col("worst")
     return (
-        days.withColumns(evidence)
+        days.withColumn("age", F.datediff("fecha", first_day))
+        .withColumns(evidence)
         .groupBy("id_estacion", "fecha")
         .agg(F.max(F.greatest(*findings)).alias("worst"), *(F.max(name).alias(name) for name in evidence))
         .select(

@@ -48,8 +48,8 @@ def profile_clusters(readings: DataFrame, clusters: int = 3) -> DataFrame:
     centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
     squares = "zip_with(profile, centre, (own, usual) -> power(own - usual, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    centred = members.join(members.groupBy("cluster").agg(centre.alias("centre")), "cluster")
-    return centred.selectExpr("id_estacion", "mean_no2", "cluster", distance)
+    one_per_cluster = F.broadcast(members.groupBy("cluster").agg(centre.alias("centre")))
+    return members.join(one_per_cluster, "cluster").selectExpr("id_estacion", "mean_no2", "cluster", distance)
 
 
 def profile_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:

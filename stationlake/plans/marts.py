@@ -7,7 +7,7 @@ derived from it. Catalyst drops the parts of a summary that a mart does not show
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -57,7 +57,7 @@ def merged_summary() -> list[Column]:
     ]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Mart:
     """How a mart is computed, stored and kept up to date.
 
@@ -68,7 +68,7 @@ class Mart:
 
     name: str
     period: str
-    grain: Callable[[], list[Column]] | None
+    grain: Mapping[str, Callable[[str], Column]]
     figures: Callable[[], list[Column | str]]
     policy: deltas.Policy
     count: str | None
@@ -79,9 +79,13 @@ class Mart:
     def key(self) -> tuple[str, str]:
         return self.period, "id_estacion"
 
+    def with_periods(self, measurements: DataFrame) -> DataFrame:
+        """The measurements with the time columns of the grain."""
+        return measurements.withColumns({name: period_of(TIME) for name, period_of in self.grain.items()})
+
     def summarize(self, measurements: DataFrame, *extra: Column) -> DataFrame:
         """One summary, with the ``extra`` aggregates, per period, station and exact name."""
-        return measurements.groupBy(*self.grain(), *STATION).agg(*summary(), *extra)
+        return self.with_periods(measurements).groupBy(*self.grain, *STATION).agg(*summary(), *extra)
 
     def build(self, measurements: DataFrame) -> DataFrame:
         """The mart's rows for the given silver rows."""
@@ -143,7 +147,7 @@ def _weekly_figures() -> list[Column | str]:
 DETAIL = Mart(
     name="detail",
     period=TIME,
-    grain=None,
+    grain={},
     figures=_detail_figures,
     policy=deltas.after_mark(timedelta(microseconds=1)),
     count=None,
@@ -152,7 +156,7 @@ DETAIL = Mart(
 HOURLY = Mart(
     name="hourly",
     period="fecha_hora",
-    grain=lambda: [hour_start(TIME).alias("fecha_hora")],
+    grain={"fecha_hora": hour_start},
     figures=_hourly_figures,
     policy=deltas.after_mark(timedelta(hours=1)),
     count="total_mediciones_hora",
@@ -161,7 +165,7 @@ HOURLY = Mart(
 DAILY = Mart(
     name="daily",
     period="fecha_medicion",
-    grain=lambda: [F.to_date(TIME).alias("fecha_medicion")],
+    grain={"fecha_medicion": F.to_date},
     figures=_daily_figures,
     policy=deltas.before_mark(timedelta(days=1)),
     count="total_mediciones_dia",
@@ -171,7 +175,7 @@ DAILY = Mart(
 WEEKLY = Mart(
     name="weekly",
     period="inicio_semana",
-    grain=lambda: [week_start(TIME).alias("inicio_semana"), F.year(TIME).alias("anio")],
+    grain={"inicio_semana": week_start, "anio": F.year},
     figures=_weekly_figures,
     policy=deltas.last_days(WEEKLY_LOOKBACK_DAYS),
     count="total_mediciones_semana",

@@ -18,7 +18,7 @@ BOOKKEEPING = ("loaded_at", DAY)
 _IS_DATED = "fecha_carg IS NOT NULL"
 
 
-def _select_list(city: str) -> list[str]:
+def _select_list(city: str, strict_coordinates: bool = False) -> list[str]:
     sources = {
         "id_estacion": "objectid",
         "fiware_id": "fiwareid",
@@ -31,17 +31,20 @@ def _select_list(city: str) -> list[str]:
         "tipo_emision": "tipoemisio",
         "parametros_medidos": "parametros",
         "mediciones_texto": "mediciones",
-        "latitud": coordinate_sql("geo_point_2d", "lat"),
-        "longitud": coordinate_sql("geo_point_2d", "lon"),
+        "latitud": coordinate_sql("geo_point_2d", "lat", strict_coordinates),
+        "longitud": coordinate_sql("geo_point_2d", "lon", strict_coordinates),
         TIME: "fecha_carg",
     }
     return [f"{source} AS {name}" for name, source in sources.items()]
 
 
-def measurements(readings: DataFrame, city: str = CITY) -> DataFrame:
-    """The silver rows of a batch or stream of bronze rows. NaN and infinities become null."""
+def measurements(readings: DataFrame, city: str = CITY, strict_coordinates: bool = False) -> DataFrame:
+    """The silver rows of a batch or stream of bronze rows. NaN and infinities become null.
+
+    A coordinate that is not numeric becomes null too or, with ``strict_coordinates``, fails the query.
+    """
     carried = [name for name in BOOKKEEPING if name in readings.columns]
-    return readings.where(_IS_DATED).selectExpr(*_select_list(city), *carried)
+    return readings.where(_IS_DATED).selectExpr(*_select_list(city, strict_coordinates), *carried)
 
 
 def view_sql(bronze_table: str, city: str = CITY) -> str:

@@ -85,8 +85,10 @@ def worst_stations_weekly(readings: DataFrame, places: int = 10, days_needed: in
         .where(F.col("rank") <= places)
         .join(week_before.toDF(*station_week, "previous_mean"), station_week, "left")
     )
+    # The leaders are at most ``places`` rows per week of the calendar.
     previous_ranks = (
-        leaders.join(week_before.toDF("inicio_semana", "rival", "rival_mean"), "inicio_semana")
+        F.broadcast(leaders)
+        .join(week_before.toDF("inicio_semana", "rival", "rival_mean"), "inicio_semana")
         .where("rival_mean > previous_mean OR rival_mean = previous_mean AND rival <= id_estacion")
         .groupBy(*station_week)
         .agg(F.count("*").cast("int").alias("previous_rank"))

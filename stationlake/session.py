@@ -30,6 +30,17 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # Small shuffles would otherwise end in one task, which then writes every date's file in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a local folder takes less time than scheduling a task to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # The default manager starts several processes for each file that it renames on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,14 +56,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Calling it again changes nothing."""
-    preferred = dict(PREFERRED_SETTINGS)
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        preferred["spark.sql.shuffle.partitions"] = cores
-        preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    else:
-        preferred.update(CLUSTER_SETTINGS)
-    for key, value in preferred.items():
+    on_one_machine = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for key, value in (PREFERRED_SETTINGS | (on_one_machine if is_local(spark) else CLUSTER_SETTINGS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     for key, value in REQUIRED_SETTINGS.items():

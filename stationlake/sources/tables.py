@@ -165,9 +165,10 @@ class DatedTable:
             return self._read("", sorted(set(dates) & set(self.dates())))
         return self._read("") if self.folder.exists() else no_rows(self.spark, self.columns)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all earlier content."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path, mode="overwrite")
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace all earlier content. Rows that are clustered by date already need no rebalancing."""
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder.path, mode="overwrite")
         self.folder.touch("_SUCCESS")
 
     def merge(self, updates: DataFrame, key: Sequence[str], rule: MergeRule = replace_matched) -> list[str]:

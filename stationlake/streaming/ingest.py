@@ -15,7 +15,6 @@ from stationlake.session import side_by_side
 from stationlake.sources import exports, raw_files
 from stationlake.sources.lake import Lake, sandbox
 from stationlake.sources.raw_files import FILES_PER_BATCH
-from stationlake.sources.scratch import cached
 from stationlake.sources.tables import LoadTable
 from stationlake.streaming.batches import drain, load_id
 from stationlake.streaming.live_marts import LiveMart, mart_inputs
@@ -27,12 +26,12 @@ def _loaded_files(lake: Lake) -> LoadTable:
 
 def _load_batch(lake: Lake, batch: DataFrame, load: str) -> DataFrame:
     """Append a batch's records, rejects and file names to their tables, and return the new bronze rows."""
-    with cached(batch), cached(raw_files.numbered(batch)) as lines:
-        _loaded_files(lake).append(lines.where("line_no = 1"), load)
-        appended, _ = side_by_side(
+    with raw_files.lines_of(batch) as lines:
+        appended, *_ = side_by_side(
             lake.spark,
             lambda: lake.append_readings(records.accepted(lines), load),
             lambda: lake.quarantine.append(records.rejected(lines), load),
+            lambda: _loaded_files(lake).append(lines.where("line_no = 1"), load),
         )
     return appended
 

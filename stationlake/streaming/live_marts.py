@@ -27,9 +27,8 @@ class LiveMart:
         self.name = f"{mart.name}_live"
         self._mart = mart
         example, figures = self._summaries(mart_inputs(no_rows(lake.spark, schema.READINGS))), mart.figures()
-        key = example.columns[: len(mart.grain()) + len(STATION)]
         merged = [*merged_summary(), F.max("last_loaded_at").alias("last_loaded_at")]
-        self._totals = RunningTotals(lake, self.name, example, key, merged, figures)
+        self._totals = RunningTotals(lake, self.name, example, [*mart.grain, *STATION], merged, figures)
         self._published = self._totals.table.columns.names[: len(figures)]
 
     def add(self, measurements: DataFrame, batch: int) -> None:
