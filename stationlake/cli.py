@@ -16,7 +16,7 @@ from stationlake.jobs import bronze, data_tests, end_to_end, gold, landing
 from stationlake.models import faults, forecast, imputation, labels, profiles
 from stationlake.operators.merge import replace_matched, replace_unambiguous
 from stationlake.plans.marts import DAILY, HOURLY, MARTS, WEEKLY, WEEKLY_ALIGNED
-from stationlake.reports import network, pollution, sketches, spatial, stations
+from stationlake.reports import limits, network, pollution, sketches, spatial, stations
 from stationlake.sources.lake import DEFAULT_ENVIRONMENT, Lake, bronze_table
 from stationlake.sources.tables import save
 from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
@@ -50,6 +50,7 @@ REPORTS = {
     "filled-series": pollution.hourly_gap_fill,
     "correlations": pollution.pollutant_correlations,
     "baselines": pollution.clipped_baselines,
+    "limit-exceedances": limits.exceedances,
     "network-hours": network.hourly_summary,
     "zones": network.zone_emission_summary,
     "worst-stations": network.worst_stations_weekly,
@@ -101,7 +102,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _compact(spark: SparkSession, options: Options) -> None:
     """Write a copy of bronze by date and without repeated rows."""
     lake = _lake(spark, options)
-    bronze.compact(lake.bronze.require().read(), lake.path("bronze", "compacted"))
+    bronze.compact(lake.bronze.require().read(), lake)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:

@@ -4,28 +4,43 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.models.fitting import TRAINED_UNTIL, feature_vector
+from stationlake.operators.merge import greatest_per_key
 from stationlake.plans import silver
 from stationlake.schema import MEASURES
 from stationlake.sources import exports
 from stationlake.sources.scratch import materialize
 
-# A quality scale has a handful of labels. Should a feed send free text, its rarest texts are never predicted.
-MOST_LABELS = 100
+# A quality scale has a handful of labels. Should a feed send more, the rarest share a class while the tree grows.
+_CLASSES = 100
+_TREE_DEPTH = 10
 
 # Stands for a missing measure. It lies below every error code, so one split sets it apart.
 _MISSING = -1e9
 
 
+def _features() -> Column:
+    return feature_vector([F.coalesce(measure, F.lit(_MISSING)) for measure in MEASURES])
+
+
+def _grow_tree(examples: DataFrame) -> DecisionTreeClassificationModel:
+    frequencies = examples.groupBy("calidad_am").agg(F.sum("count").alias("rows"))
+    common = [row.calidad_am for row in frequencies.orderBy(F.desc("rows"), "calidad_am").head(_CLASSES - 1)]
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(common) + 1}}
+    label = F.array_position(F.lit(common), F.col("calidad_am")).cast("double").alias("label", metadata=classes)
+    learner = DecisionTreeClassifier(weightCol="count", maxDepth=_TREE_DEPTH, maxBins=128, seed=1, leafCol="leaf")
+    return learner.fit(examples.select(_features(), label, "count"))
+
+
 def predict_labels(readings: DataFrame, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
     """Every row dated from ``trained_until`` on, with the label ``predicted`` from its measures alone.
 
     Such labels are thresholds on the worst pollutant, which is what a decision tree expresses. Repeated
-    rows are counted first and enter the training as one weighted row.
+    rows enter the training as one weighted row. Each leaf answers the commonest label of all its rows.
     """
     rows = silver.measurements(readings).selectExpr(
         "id_estacion", silver.TIME, *MEASURES, "estado_calidad_aire AS calidad_am"
@@ -33,20 +48,16 @@ def predict_labels(readings: DataFrame, trained_until: datetime = TRAINED_UNTIL)
     later = rows.where(F.col(silver.TIME) >= trained_until)
     labelled = rows.where((F.col(silver.TIME) < trained_until) & F.col("calidad_am").isNotNull())
     examples = materialize(labelled.groupBy(*MEASURES, "calidad_am").count(), "examples")
-    frequencies = examples.groupBy("calidad_am").agg(F.sum("count").alias("rows"))
-    labels = [row.calidad_am for row in frequencies.orderBy(F.desc("rows"), "calidad_am").head(MOST_LABELS)]
-    if len(labels) < 2:
-        return later.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-
-    features = feature_vector([F.coalesce(measure, F.lit(_MISSING)) for measure in MEASURES])
-    number = (F.array_position(F.lit(labels), F.col("calidad_am")) - 1).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    training = examples.select(features, number.alias("label", metadata=classes), "count").where("label >= 0")
-    tree = DecisionTreeClassifier(
-        weightCol="count", maxDepth=10, maxBins=128, seed=1, probabilityCol="", rawPredictionCol=""
-    ).fit(training)
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted")
-    return tree.transform(later.select("*", features)).select(*later.columns, predicted)
+    if examples.isEmpty():
+        return later.withColumn("predicted", F.lit(None).cast("string"))
+
+    tree = _grow_tree(examples)
+    placed = tree.transform(examples.select("*", _features()))
+    votes = placed.groupBy("leaf", F.col("calidad_am").alias("predicted")).agg(F.sum("count").alias("votes"))
+    # At most 2 ** _TREE_DEPTH rows.
+    answers = F.broadcast(greatest_per_key(votes, ["leaf"], ["votes"]))
+    answered = tree.transform(later.select("*", _features())).join(answers, "leaf", "left")
+    return answered.select(*later.columns, "predicted")
 
 
 def predict_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.periods import hour_number
+from stationlake.functions.periods import HOUR_MICROS
+from stationlake.sources.scratch import materialize
 
-SLICE_HOURS = 6
+ROWS_PER_SLICE = 1_000_000
+
+_DAY_MICROS = 24 * HOUR_MICROS
+
+
+def with_time_slice(
+    rows: DataFrame, series: Sequence[str], time: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add ``slice``, a number that grows with ``time``. A slice is a day, or as much of a busy day as a task can sort.
+
+    A first pass over the series and time columns finds the busy days. Only they take part in the join.
+    """
+    micros = F.unix_micros(time)
+    in_days = rows.withColumn("_day", micros - F.pmod(micros, F.lit(_DAY_MICROS)))
+    parts = F.ceil(F.count("*") / rows_per_slice).alias("_parts")
+    busy = materialize(in_days.groupBy(*series, "_day").agg(parts).where("_parts > 1"), "busy-days")
+    part = F.zeroifnull(F.floor((micros - F.col("_day")) / _DAY_MICROS * F.col("_parts")))
+    return in_days.join(busy, [*series, "_day"], "left").select(*rows.columns, (F.col("_day") + part).alias("slice"))
 
 
 def with_earlier(
@@ -49,61 +67,59 @@ def with_earlier(
     )
 
 
-def equal_value_runs(
-    rows: DataFrame,
-    series: Sequence[str],
-    time: str,
-    value: str,
-    keep: Column | None = None,
-    slice_hours: int = SLICE_HOURS,
-) -> DataFrame:
-    """The longest stretches of consecutive times with one value. ``time`` must be unique within a series.
-
-    Each run has the series, the value, ``run_start``, ``run_end``, ``instants`` and ``next_start``, the
-    start of the following run. ``keep`` selects runs by those columns. Runs that lie inside a slice
-    are complete there, so the unwanted ones among them are dropped before the second shuffle.
-    """
-    keep = F.lit(True) if keep is None else keep
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-
-    in_slice = Window.partitionBy(*series, "_slice").orderBy(time)
-    pieces = (
-        rows.withColumn("_slice", hour_number(time, slice_hours))
-        .withColumns(
-            {
-                "_opens": F.lag(time).over(in_slice).isNull(),
-                "_next": F.lead(time).over(in_slice),
-                "_changes": ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)),
-            }
-        )
-        .withColumn("_piece", F.count_if("_changes").over(in_slice.rowsBetween(*so_far)))
-        .groupBy(*series, "_slice", "_piece", value)
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("instants"),
-            F.max_by("_next", time).alias("next_start"),
-            F.max("_opens").alias("_opens"),
-        )
-        .withColumn("_inside", F.when(~F.col("_opens") & F.col("next_start").isNotNull(), F.col("_slice")))
-        .where(F.col("_inside").isNull() | keep)
-    )
-
-    across = Window.partitionBy(*series, "_inside").orderBy("run_start")
-    continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(across))
+def _joined(pieces: DataFrame, within: Sequence[str], value: str) -> DataFrame:
+    """Join each piece of a run to the one before it, unless it ``_changes`` the value."""
+    so_far = Window.partitionBy(*within).orderBy("run_start").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pieces.withColumns({"_changes": ~continues, "_next": F.coalesce("next_start", F.lead("run_start").over(across))})
-        .withColumn("_run", F.count_if("_changes").over(across.rowsBetween(*so_far)))
-        .groupBy(*series, "_inside", "_run", value)
+        pieces.withColumn("_run", F.count_if("_changes").over(so_far))
+        .groupBy(*within, "_run", value)
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("instants").alias("instants"),
-            F.max_by("_next", "run_end").alias("next_start"),
+            F.max_by("next_start", "run_end").alias("next_start"),
+            F.min("slice").alias("slice"),
+            F.max("_opens").alias("_opens"),
         )
-        .where(keep)
-        .drop("_inside", "_run")
+        .drop("_run")
+    )
+
+
+def equal_value_runs(
+    rows: DataFrame, series: Sequence[str], time: str, value: str, keep: Column | None = None
+) -> DataFrame:
+    """The longest stretches of consecutive times with one value, in rows ``with_time_slice`` and unique times.
+
+    Each run has the series, the value, its first ``slice``, ``run_start``, ``run_end``, ``instants`` and
+    ``next_start``, the start of the following run. ``keep`` selects runs by those columns. Runs that lie
+    inside a slice are complete there, so the unwanted ones among them are dropped as early as they are known.
+    """
+    keep, current = F.lit(True) if keep is None else keep, F.col(value)
+    group = [*series, "_group"]
+    in_order = Window.partitionBy(*group).orderBy("run_start")
+    is_inside = ~F.col("_opens") & F.col("next_start").isNotNull()
+
+    instants = rows.selectExpr(*series, value, "slice", "slice AS _group", f"{time} AS run_start").withColumns(
+        {
+            "run_end": F.col("run_start"),
+            "instants": F.lit(1),
+            "next_start": F.lead("run_start").over(in_order),
+            "_opens": F.lag("run_start").over(in_order).isNull(),
+            "_changes": ~current.eqNullSafe(F.lag(value).over(in_order)),
+            "_goes_on": current.eqNullSafe(F.lead(value).over(in_order)),
+        }
+    )
+    is_alone = is_inside & F.col("_changes") & ~F.col("_goes_on")
+    pieces = _joined(instants.where(~is_alone | keep), group, value).where(~is_inside | keep)
+
+    # The pieces at the edges of slices now form one group per series, while complete runs stay with their slice.
+    regrouped = pieces.withColumn("_group", F.when(is_inside, F.col("slice"))).withColumns(
+        {
+            "_changes": ~(F.col("_opens") & current.eqNullSafe(F.lag(value).over(in_order))),
+            "next_start": F.coalesce("next_start", F.lead("run_start").over(in_order)),
+        }
     )
+    return _joined(regrouped, group, value).where(keep).drop("_group", "_opens")
 
 
 def with_ranks(counts: DataFrame, series: Sequence[str], value: str, slices: Column) -> DataFrame:

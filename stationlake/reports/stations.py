@@ -10,7 +10,7 @@ from stationlake.functions.measures import finite
 from stationlake.functions.periods import count_slots, hour_number, hours, whole_seconds_between
 from stationlake.operators.components import with_component
 from stationlake.operators.merge import greatest_per_key
-from stationlake.operators.sequences import equal_value_runs, with_earlier
+from stationlake.operators.sequences import equal_value_runs, with_earlier, with_time_slice
 from stationlake.plans import silver
 from stationlake.plans.series import dated, per_station_day
 from stationlake.sources import exports
@@ -20,11 +20,17 @@ from stationlake.sources.tables import save
 
 DESCRIPTION = ("nombre", "direccion", "tipozona", "tipoemisio")
 
+_INSTANT = ("id_estacion", "slice", "fecha_carg")
+
 
 def _last_load(readings: DataFrame) -> Column:
     return readings.agg(F.max("loaded_at")).scalar()
 
 
+def _sliced(readings: DataFrame) -> DataFrame:
+    return with_time_slice(dated(readings), ["id_estacion"], "fecha_carg")
+
+
 def completeness(readings: DataFrame, hours_needed: int = 18) -> DataFrame:
     """For every station and every day of the loading period, silent ones included: the hours that have data."""
     hour = F.col("hour")
@@ -77,10 +83,10 @@ def stuck_sensors(readings: DataFrame, least_hours: int = 6, least_instants: int
     """The long runs in which an instrument sent one and the same value while its clock advanced."""
     pollutants = ["no2", "pm10", "pm25", "o3"]
     values = (
-        dated(readings)
-        .groupBy("id_estacion", "fecha_carg")
+        _sliced(readings)
+        .groupBy(*_INSTANT)
         .agg(*(F.max(finite(pollutant)).alias(pollutant) for pollutant in pollutants))
-        .unpivot(["id_estacion", "fecha_carg"], pollutants, "pollutant", "stuck_value")
+        .unpivot(_INSTANT, pollutants, "pollutant", "stuck_value")
         .where("stuck_value IS NOT NULL")
     )
     is_long = (F.col("instants") >= least_instants) & (F.col("run_end") >= F.col("run_start") + hours(least_hours))
@@ -100,11 +106,11 @@ def latest_status(readings: DataFrame, stale_after_hours: int = 3) -> DataFrame:
 
 def history(readings: DataFrame) -> DataFrame:
     """The station dimension: one numbered version for each stretch of time with one description."""
-    described = dated(readings).select("id_estacion", "fecha_carg", "loaded_at", F.struct(*DESCRIPTION).alias("site"))
-    latest = greatest_per_key(described, ["id_estacion", "fecha_carg"], ["loaded_at", "site"])
+    described = _sliced(readings).select(*_INSTANT, "loaded_at", F.struct(*DESCRIPTION).alias("site"))
+    latest = greatest_per_key(described, _INSTANT, ["loaded_at", "site"])
     runs = materialize(equal_value_runs(latest, ["id_estacion"], "fecha_carg", "site"), "versions")
     numbered = with_earlier(
-        runs, "earlier", F.sum, F.lit(1), series=["id_estacion"], order=["run_start"], slices=F.to_date("run_start")
+        runs, "earlier", F.sum, F.lit(1), series=["id_estacion"], order=["run_start"], slices=F.col("slice")
     )
     return numbered.select(
         "id_estacion",

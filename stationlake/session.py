@@ -48,6 +48,16 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be set when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A run plans the same stages again and again, and each compiles anew once it has left this cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation every stream gets its own class loader, and so misses that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
@@ -56,8 +66,12 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Calling it again changes nothing."""
-    on_one_machine = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    for key, value in (PREFERRED_SETTINGS | (on_one_machine if is_local(spark) else CLUSTER_SETTINGS)).items():
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        sized = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    else:
+        sized = {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": max(200, 4 * cores)}
+    for key, value in (PREFERRED_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     for key, value in REQUIRED_SETTINGS.items():
@@ -67,7 +81,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start(name: str = "stationlake") -> SparkSession:
     """A configured session. The master and the resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
+    return configure(SparkSession.builder.appName(name).config(map=START_SETTINGS).getOrCreate())
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

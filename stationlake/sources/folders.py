@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -69,5 +72,13 @@ class WorkFolder(Folder):
     def remove(self, relative: str = "") -> None:
         self._files.delete(self._at(relative), True)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[Self]:
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._at(""))

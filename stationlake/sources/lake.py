@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
 from dataclasses import dataclass
@@ -112,6 +113,14 @@ class Sandbox(Lake):
     history: str | None = None
     as_of: datetime | None = None
 
+    def create_namespace(self, layer: str) -> str:
+        atexit.register(self._drop_namespace, layer)
+        return super().create_namespace(layer)
+
+    def _drop_namespace(self, layer: str) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
+
     def register_bronze(self) -> str:
         own_loads = super().register_bronze()
         if self.history is None:

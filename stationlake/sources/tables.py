@@ -111,8 +111,8 @@ class LoadTable:
             given = set(rows.columns)
             fitted = rows.selectExpr(*(_fitted(column, given) for column in self.columns))
             writer = _by_date(fitted, DAY, self.dated_by) if self.dated_by else fitted.write
-            draft = WorkFolder(self.spark, self.folder.path, "_incoming")
-            writer.parquet(draft.path, mode="append")
+            with WorkFolder(self.spark, self.folder.path, "_incoming").removed_on_failure() as draft:
+                writer.parquet(draft.path, mode="append")
             self.folder.move(draft.name, f"load={load_id}")
         return self.read(load_id)
 
@@ -179,12 +179,8 @@ class DatedTable:
         Returns the dates of the updates.
         """
         self.recover()
-        work = WorkFolder(self.spark, self.folder.path, "_merge")
-        try:
+        with WorkFolder(self.spark, self.folder.path, "_merge").removed_on_failure() as work:
             self._prepare(work, updates, key, rule)
-        except Exception:
-            work.remove()
-            raise
         dates = self._dates_in(f"{work.name}/updates")
         work.touch("_READY")
         self._apply(work.name)

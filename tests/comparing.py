@@ -69,12 +69,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """A result equals that of ``sql`` on the export, and has rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     assert expected.num_rows
-    assert_same_table(actual.toArrow(), expected)
+    assert_same_table(actual, expected)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -17,7 +17,13 @@ from stationlake.operators import checks, merge
 from stationlake.operators.clipping import clip_outliers
 from stationlake.operators.components import with_component
 from stationlake.operators.proximity import neighbourhoods
-from stationlake.operators.sequences import equal_value_runs, exact_percentile, with_earlier, with_ranks
+from stationlake.operators.sequences import (
+    equal_value_runs,
+    exact_percentile,
+    with_earlier,
+    with_ranks,
+    with_time_slice,
+)
 from tests.comparing import tuples
 from tests.made_up import NAN, at
 
@@ -37,7 +43,8 @@ def kilometres(one, other):
     return 2 * 6371 * math.asin(math.sqrt(half_chord))
 
 
-def test_runs_are_joined_across_slices(spark):
+@pytest.mark.parametrize("rows_per_slice", [1000, 2])
+def test_runs_are_joined_across_slices(spark, rows_per_slice):
     chance, rows, expected = random.Random(3), [], []
     for series, values in enumerate([[1], [1, 2], [None, 1, 1, 1, 1, 1], [1] * 30 + [2]]):
         minutes = itertools.accumulate(chance.choice([1, 20, 20, 60, 2000]) for _ in range(400))
@@ -46,10 +53,17 @@ def test_runs_are_joined_across_slices(spark):
         runs = [list(run) for _, run in itertools.groupby(points, key=lambda each: each[1])]
         for run, following in itertools.zip_longest(runs, runs[1:]):
             expected.append((series, run[0][0], run[-1][0], run[0][1], len(run), following and following[0][0]))
-    found = equal_value_runs(spark.createDataFrame(rows, "s int, t timestamp, v int"), ["s"], "t", "v")
+    sliced = with_time_slice(spark.createDataFrame(rows, "s int, t timestamp, v int"), ["s"], "t", rows_per_slice)
+    found = equal_value_runs(sliced, ["s"], "t", "v")
     assert tuples(found, "s", "run_start", "run_end", "v", "instants", "next_start") == expected
 
 
+def test_only_a_busy_day_is_cut_into_several_slices(spark):
+    rows = spark.range(8640).selectExpr("int(id % 100 = 0) AS s", "timestamp_seconds(id * 10) AS t")
+    sizes = with_time_slice(rows, ["s"], "t", rows_per_slice=1000).groupBy("s", "slice").count()
+    assert tuples(sizes.groupBy("s").agg(F.count("*"), F.max("count") <= 1000)) == [(0, 9, True), (1, 1, True)]
+
+
 def test_earlier_rows_are_carried_across_slices(spark):
     rows = spark.range(50).selectExpr("id % 2 AS s", "id")
     summed = with_earlier(rows, "sum", F.sum, F.col("id"), series=["s"], order=["id"], slices=F.expr("id div 7"))
