@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -79,7 +80,7 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _init(spark: SparkSession, options: Options) -> None:
-    """Create an environment's raw zone and its empty bronze and quarantine tables."""
+    """Create an environment's raw zone and the empty tables of its bronze layer."""
     _lake(spark, options).create()
 
 
@@ -110,7 +111,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     marts = [WEEKLY_ALIGNED if mart is WEEKLY and options.whole_weeks else mart for mart in MARTS]
     chosen = [mart for mart in marts if mart.name in options.marts]
     rule = replace_unambiguous if options.strict_merge else replace_matched
-    gold.refresh_all(_lake(spark, options), options.run_date, options.full_refresh, chosen, rule)
+    gold.refresh_all(_lake(spark, options), options.run_date, options.full_refresh, chosen, rule, options.loaded_since)
 
 
 def _test(spark: SparkSession, options: Options) -> int:
@@ -144,6 +145,22 @@ def _report(spark: SparkSession, options: Options) -> None:
     save(REPORTS[options.name](lake.bronze.require().read()), lake.path("reports", options.name)).show()
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a job or report on an export, in a sandbox."""
+    result = options.function(spark, options.export)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"stationlake.{name}_query")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no function stationlake.{name}_query") from error
+
+
 def _location(text: str) -> str:
     if not text.strip():
         raise argparse.ArgumentTypeError("must not be empty")
@@ -177,10 +194,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
     refresh.add_argument("--whole-weeks", action="store_true", help="never recompute a week from part of its rows")
     refresh.add_argument("--strict-merge", action="store_true", help="fail if several rows claim a stored key")
+    refresh.add_argument("--loaded-since", type=datetime.fromisoformat, help="take all rows loaded from then on")
     add("test", _test).add_argument("--store-failures", action="store_true", help="also store the failing rows")
     run = add("run", _run)
     add("stream", _stream).add_argument("name", choices=[*RAW_STREAMS, *BRONZE_STREAMS])
     add("report", _report).add_argument("name", choices=REPORTS)
+    query = add("query", _query, in_lake=False)
+    query.add_argument("function", type=_query_function, help="for example audits.intake.feed_health")
+    query.add_argument("--export", required=True, type=_location, help="the folder of the exported tables")
+    query.add_argument("--output", type=_location, help="a new folder for the result, which is otherwise shown")
     for command in (land, run):
         command.add_argument("--responses", required=True, type=_location, help="Parquet data of fetched responses")
     for command in (refresh, run):

@@ -65,21 +65,30 @@ def refresh_all(
     full_refresh: bool = False,
     marts: Sequence[Mart] = MARTS,
     rule: MergeRule = replace_matched,
+    loaded_since: datetime | None = None,
 ) -> None:
     """Publish the silver view, and refresh the marts from it into the gold namespace.
 
-    The marts run side by side. One that fails does not stop the others, but fails the run.
+    The marts run side by side. One that fails does not stop the others, but fails the run. With
+    ``loaded_since``, a mart that exists takes the keys touched since then instead of following its policy.
     """
     measurements = silver_view.publish(lake)
     namespace = lake.create_namespace("gold")
 
     def publish(mart: Mart) -> None:
-        refresh(lake, mart, measurements, run_date, full_refresh, rule).register(f"{namespace}.{mart.name}")
+        stored = table(lake, mart)
+        if loaded_since and not full_refresh and stored.is_built():
+            refresh_touched(lake, mart, measurements, loaded_since, rule)
+        else:
+            refresh(lake, mart, measurements, run_date, full_refresh, rule)
+        stored.register(f"{namespace}.{mart.name}")
 
     side_by_side(lake.spark, *(partial(publish, mart) for mart in marts))
 
 
-def refresh_touched(lake: Lake, mart: Mart, measurements: DataFrame, loaded_since: datetime) -> DataFrame:
+def refresh_touched(
+    lake: Lake, mart: Mart, measurements: DataFrame, loaded_since: datetime, rule: MergeRule = replace_matched
+) -> DataFrame:
     """Recompute each key that got a row from ``loaded_since`` on, however old its period, so that no row is lost.
 
     Returns the rows written, with the ``action`` taken on their key.
@@ -93,7 +102,7 @@ def refresh_touched(lake: Lake, mart: Mart, measurements: DataFrame, loaded_sinc
     known = stored.read(dates).select(*key, F.lit("updated").alias("action")).distinct()
     rows = mart.build(candidates).join(touched, key, "left_semi").join(known, key, "left")
     written = materialize(rows.select(*stored.columns.names, "action").fillna({"action": "inserted"}), "written")
-    stored.merge(written, key)
+    stored.merge(written, key, rule)
     return written
 
 

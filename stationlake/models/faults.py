@@ -95,7 +95,7 @@ def _usual(trait: Column | str) -> Column:
 
 
 def _centred(days: DataFrame) -> DataFrame:
-    """Make ``excess`` and ``peak`` relative to the instrument's usual, and add ``imbalance`` to the station's others."""
+    """Centre ``excess`` and ``peak`` on their usual. ``imbalance`` is the excess beyond the other pollutants' one."""
     excess, station_day = F.col("excess"), Window.partitionBy("id_estacion", "fecha")
     others = F.try_divide(F.sum(excess).over(station_day) - excess, F.count(excess).over(station_day) - 1)
     centred = days.withColumns({trait: F.col(trait) - _usual(trait) for trait in ("excess", "peak")})

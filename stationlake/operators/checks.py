@@ -89,8 +89,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     if by_row := _numbered(checks, NOT_NULL, ACCEPTED_RANGE):
         parts.append(counted(rows, {number: F.count_if(check.offends()) for number, check in by_row.items()}))
     if by_value := _numbered(checks, ACCEPTED_VALUES):
-        values = F.array(*(F.when(check.offends(), F.col(check.columns[0]).cast("string")) for check in by_value.values()))
-        offending = rows.select(F.posexplode(values).alias("slot", "value")).dropna().distinct()
+        values = [F.when(check.offends(), F.col(check.columns[0]).cast("string")) for check in by_value.values()]
+        offending = rows.select(F.posexplode(F.array(*values)).alias("slot", "value")).dropna().distinct()
         parts.append(
             counted(offending, {number: F.count_if(F.col("slot") == slot) for slot, number in enumerate(by_value)})
         )

@@ -46,6 +46,7 @@ READINGS = StructType([*DECLARED, *_columns(loaded_at=_TIME)])
 # What a bronze table keeps about each record besides its declared fields.
 PROVENANCE = StructType([*_columns(loaded_at=_TIME), *ORIGIN])
 QUARANTINE = StructType([*ORIGIN, *_columns(reason=_TEXT, good_after=_LONG, raw_text=_TEXT)])
+LOADED_FILES = StructType(_columns(file_path=_TEXT, landed_at=_TIME))
 
 RAW_LINES = StructType(_columns(file_path=_TEXT, line_no=_INT, landed_at=_TIME, line=_TEXT))
 RESPONSES = StructType(_columns(response_id=_LONG, city=_TEXT, fetched_at=_TIME, http_status=_INT, body=_TEXT))

@@ -50,10 +50,10 @@ class Lake:
         configure(self.spark)
 
     def create(self) -> Self:
-        """Make the raw zone and the bronze and quarantine tables, unless they exist. No job does that by itself."""
+        """Make the raw zone and the tables of the bronze layer, unless they exist. No job does that by itself."""
         Folder(self.spark, self.raw_zone).make()
-        self.bronze.create()
-        self.quarantine.create()
+        for table in (self.bronze, self.quarantine, self.loaded_files):
+            table.create()
         return self
 
     def path(self, *names: str) -> str:
@@ -88,6 +88,10 @@ class Lake:
     def quarantine(self) -> LoadTable:
         return self.load_table("bronze", "quarantine", schema.QUARANTINE)
 
+    @property
+    def loaded_files(self) -> LoadTable:
+        return self.load_table("bronze", "loaded_files", schema.LOADED_FILES)
+
     def register_bronze(self) -> str:
         """Make all bronze rows known to SQL, and return the name under which to read them."""
         name = f"{self.create_namespace('bronze')}.readings"

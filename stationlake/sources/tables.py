@@ -37,8 +37,8 @@ def sql_text(text: str) -> str:
 def register_folder(name: str, folder: Folder, columns: StructType, partitions: Sequence[str] = ()) -> None:
     """Make a Parquet folder, with the partitions that it has now, known to SQL as an external table."""
     layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    location = sql_text(folder.location())
-    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet {layout} LOCATION {location}")
+    storage = f"USING parquet {layout} LOCATION {sql_text(folder.location())}"
+    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) {storage}")
     if partitions:
         folder.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
@@ -85,15 +85,18 @@ class LoadTable:
         self.folder.require()
         return self
 
+    def has_loads(self) -> bool:
+        return self.folder.has_match("load=*")
+
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
         path = self.folder.join(f"load={load_id}" if load_id else "")
         return self.spark.read.schema(self.columns).parquet(path, recursiveFileLookup=True)
 
     def read_dates(self, dates: Sequence[str]) -> DataFrame:
-        """The rows of the given dates, from all loads. No file of another date is opened."""
+        """The undated rows and those of the given dates, from all loads. No file of another date is opened."""
         rows = self.spark.read.schema(self._stored_columns).parquet(self.folder.path)
-        return rows.where(F.col(DAY).isin(list(dates))).selectExpr(*self.columns.names)
+        return rows.where(F.col(DAY).isin(list(dates)) | F.col(DAY).isNull()).selectExpr(*self.columns.names)
 
     def read_stream(self) -> DataFrame:
         """The table as a stream. Each batch holds the whole loads that appeared since the last one."""

@@ -1,6 +1,6 @@
 """Raw files as a stream: each is loaded exactly once, in whichever hour folder and however late it lands.
 
-The checkpoint knows which files were loaded, so a raw zone is served by one of these jobs or by batch loads.
+A stream knows only of the files that it has loaded itself, so do not start one on files that other jobs loaded.
 """
 
 from __future__ import annotations
@@ -8,22 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake import schema
 from stationlake.plans import records
 from stationlake.plans.marts import HOURLY
 from stationlake.session import side_by_side
 from stationlake.sources import exports, raw_files
 from stationlake.sources.lake import Lake, sandbox
 from stationlake.sources.raw_files import FILES_PER_BATCH
-from stationlake.sources.tables import LoadTable
 from stationlake.streaming.batches import drain, load_id
 from stationlake.streaming.live_marts import LiveMart, mart_inputs
 
 
-def _loaded_files(lake: Lake) -> LoadTable:
-    return lake.load_table("bronze", "loaded_files", schema.ORIGIN[:1]).create()
-
-
 def _load_batch(lake: Lake, batch: DataFrame, load: str) -> DataFrame:
     """Append a batch's records, rejects and file names to their tables, and return the new bronze rows."""
     with raw_files.lines_of(batch) as lines:
@@ -31,7 +25,7 @@ def _load_batch(lake: Lake, batch: DataFrame, load: str) -> DataFrame:
             lake.spark,
             lambda: lake.append_readings(records.accepted(lines), load),
             lambda: lake.quarantine.append(records.rejected(lines), load),
-            lambda: _loaded_files(lake).append(lines.where("line_no = 1"), load),
+            lambda: lake.loaded_files.append(lines.where("line_no = 1"), load),
         )
     return appended
 
@@ -61,8 +55,7 @@ def ingest_to_hourly(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> Data
 def file_account(lake: Lake) -> DataFrame:
     """What bronze and quarantine hold of each ingested file, even of one that gave nothing."""
     return (
-        _loaded_files(lake)
-        .read()
+        lake.loaded_files.read()
         .unionByName(lake.bronze.read().select("file_path", "objectid", "fecha_carg"), allowMissingColumns=True)
         .unionByName(lake.quarantine.read().select("file_path", "reason"), allowMissingColumns=True)
         .groupBy("file_path")

@@ -41,7 +41,9 @@ def point(lat: object, lon: object) -> str:
     return json.dumps({"lon": lon, "lat": lat})
 
 
-def response(number: int, body: object, fetched: str = "2025-01-14 10:00", status: int | None = 200, city="Port") -> dict:
+def response(
+    number: int, body: object, fetched: str = "2025-01-14 10:00", status: int | None = 200, city: str = "Port"
+) -> dict:
     text = body if body is None or isinstance(body, str) else json.dumps(body)
     return {"response_id": number, "city": city, "fetched_at": at(fetched), "http_status": status, "body": text}
 

@@ -100,7 +100,7 @@ def _job_runs() -> list[dict]:
 
 def _declared_tests() -> list[dict]:
     tests = [{"kind": "not_null", "column_names": names} for names in (None, [], [None], ["NO2"], ["no2", "no2"])]
-    tests += [{"kind": "accepted_values", "column_names": ["nombre"], "accepted": texts} for texts in (None, [], _NAMES)]
+    tests += [{"kind": "accepted_values", "column_names": ["nombre"], "accepted": each} for each in (None, [], _NAMES)]
     tests += [
         {"kind": "accepted_values", "column_names": ["objectid"], "accepted": ["101"]},
         {"kind": "accepted_range", "column_names": ["co"], "severity": "WARN"},

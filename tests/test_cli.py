@@ -66,3 +66,20 @@ def test_an_hourly_load_follows_a_declared_schema(spark, tmp_path):
     locations = ["--input", str(tmp_path / "in"), "--output", str(table), "--schema", str(declaration)]
     main(["load-hour", *locations, "--run-time", "2025-01-08T11:45+01:00"])
     assert tuples(spark.read.parquet(str(table)), "objectid", "benzene", "altitude") == [(1, 0.5, 12)]
+
+
+def test_a_refresh_by_load_time_gets_past_a_row_from_the_future(spark, lake):
+    refresh = ["refresh", "--root", lake.root, "--marts", "hourly"]
+    for row in (reading(1, "2026-01-01", "2025-01-01"), reading(1, "2025-01-02")):
+        lake.bronze.append(frame(spark, [row]))
+        main(refresh)
+    assert spark.table("air_quality_gold_dev.hourly").count() == 1
+    main([*refresh, "--loaded-since", "2025-01-02"])
+    assert spark.table("air_quality_gold_dev.hourly").count() == 2
+
+
+def test_any_query_runs_on_an_export(spark, odd_export, tmp_path):
+    main(["query", "audits.intake.feed_health", "--export", odd_export, "--output", str(tmp_path / "health")])
+    assert tuples(spark.read.parquet(str(tmp_path / "health")).where("city = 'São Brás'"), "useful") == [(4,)]
+    with pytest.raises(SystemExit):
+        main(["query", "audits.nothing", "--export", odd_export])

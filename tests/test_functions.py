@@ -88,7 +88,8 @@ def test_iso_times_need_a_date_and_a_time(spark):
 def test_json_is_valid_exactly_when_python_reads_it(spark):
     # Valid texts are corrupted on purpose, by cutting, deleting and inserting characters.
     chance, whole = random.Random(2), '[{"a": [1, NaN, "x\\n"], "b": {"c": true}}, {"a": null, "b": -1.5e3}]'
-    texts = [whole, "", " ", "1 2", "1, 2", "[1],[2]", "{} x", "{'a': 1}", "[1,]", "01", '1], "x": [2', '"text"', "null"]
+    texts = [whole, '"text"', "null", "", " ", "1 2", "1, 2", "[1],[2]"]
+    texts += ["{} x", "{'a': 1}", "[1,]", "01", '1], "x": [2']
     for _ in range(1500):
         start = chance.randrange(len(whole))
         end = chance.choice([start, start + 1, chance.randrange(start, len(whole) + 1)])
@@ -127,6 +128,6 @@ def test_coordinates_are_numbers_or_numeric_strings(spark):
 def test_a_declaration_becomes_a_schema():
     fields = [{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "no2", "type": "FLOAT"}]
     declared = schema.from_declaration(json.dumps(fields))
-    assert [(field.simpleString(), field.nullable) for field in declared] == [("id:bigint", False), ("no2:double", True)]
+    assert {field.simpleString(): field.nullable for field in declared} == {"id:bigint": False, "no2:double": True}
     with pytest.raises(ValueError, match="GEOMETRY"):
         schema.from_declaration('[{"name": "shape", "type": "GEOMETRY"}]')

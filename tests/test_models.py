@@ -144,14 +144,15 @@ def test_planted_faults_are_found_and_shared_pollution_is_not(spark, network):
             if (row["objectid"], time.day) == (station, day):
                 row[pollutant] = corrupt(row[pollutant], time.hour)
     rows.append(reading(50, "2025-01-02"))
-    scores = tuples(faults.fault_scores(frame(spark, rows)), "id_estacion", "day(fecha)", "pollutant", "symptom", "score")
+    scored = faults.fault_scores(frame(spark, rows))
+    scores = tuples(scored, "id_estacion", "day(fecha)", "pollutant", "symptom", "score")
     assert len(scores) == len({(row["objectid"], row["fecha_carg"].date()) for row in rows})
     assert all(0 <= result[4] <= 1 for result in scores)
     assert {result[:4] for result in scores if result[4] >= 0.5} == set(planted)
 
 
 def test_only_the_drifting_instrument_is_found_to_drift(spark, network):
-    gain = 1 + F.datediff("fecha_carg", F.lit("2024-12-12")) / 18
-    readings = frame(spark, network).withColumn("pm25", F.col("pm25") * F.when(F.col("objectid") == 6, gain).otherwise(1))
+    gain = F.when(F.col("objectid") == 6, 1 + F.datediff("fecha_carg", F.lit("2024-12-12")) / 18).otherwise(1)
+    readings = frame(spark, network).withColumn("pm25", F.col("pm25") * gain)
     drifting = faults.fault_scores(readings).where("symptom = 'drift'")
     assert tuples(drifting.groupBy("id_estacion", "pollutant").agg(F.day(F.max("fecha")))) == [(6, "pm25", 6)]

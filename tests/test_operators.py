@@ -123,7 +123,8 @@ def test_neighbour_medians_and_links_equal_those_of_all_pairs(spark, crowded_pla
         ]
         for one, day in values
     }
-    rows = spark.createDataFrame([(*key, values[key], nodes[key]) for key in values], "id long, day int, v double, n long")
+    numbered = [(*key, values[key], nodes[key]) for key in values]
+    rows = spark.createDataFrame(numbered, "id long, day int, v double, n long")
 
     assert tuples(near.medians(rows, ["day"], "v")) == sorted(
         (*key, values[key], len(others), statistics.median(values[other] for other in others))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from stationlake import schema
 from stationlake.session import side_by_side
@@ -30,7 +29,7 @@ def contents(table):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = DatedTable(spark, str(tmp_path / "t"), StructType.fromDDL("time timestamp, station int, level int"), "time")
+    stored = DatedTable(spark, str(tmp_path / "levels"), levels(spark).schema, "time")
     stored.overwrite(levels(spark, (1, 1, 0), (2, 1, 0), (2, 2, 0), (3, 1, 0)))
     return stored
 
@@ -64,14 +63,14 @@ def test_a_recovered_merge_never_undoes_a_later_one(spark, table):
 
 
 def test_a_load_appears_whole_and_once(spark, lake):
-    rows = frame(spark, [reading(1, "2025-01-01 10:00"), reading(2, None, "2025-01-01 10:00")])
+    rows = frame(spark, [reading(1, "2025-01-01"), reading(2, None, "2025-01-01"), reading(3, "2025-01-02")])
     with stopping_at(Folder, "move"):
         lake.bronze.append(rows, "first")
     assert lake.bronze.read().isEmpty()
     for load_id in ("first", "first", "second"):
         lake.bronze.append(rows, load_id)
-    assert lake.bronze.read().count() == 4
-    assert tuples(lake.bronze.read_dates(["2025-01-01"]), "objectid") == [(1,), (1,)]
+    assert lake.bronze.read().count() == 6
+    assert tuples(lake.bronze.read_dates(["2025-01-01"]), "objectid") == [(1,), (1,), (2,), (2,)]
 
 
 def test_bronze_refuses_a_row_without_a_station(spark, lake):
