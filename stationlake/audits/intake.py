@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake import schema
-from stationlake.functions.json_values import json_type_sql, parse_elements_sql
+from stationlake.functions.json_values import json_type, parse_elements
 from stationlake.functions.periods import count_slots, hour_start
 from stationlake.plans.records import conversions
 from stationlake.plans.responses import deliveries
@@ -39,15 +39,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     A declared field that a record lacks has the type ``absent``.
     """
-    objects = f"transform({parse_elements_sql('line')}, element -> try_cast(element AS map<string, variant>))"
-    declared = "array(" + ", ".join(f"'{name}'" for name in schema.DECLARED.names) + ")"
-    present = f"map_entries(transform_values(record, (field, value) -> {json_type_sql('value')}))"
-    absent = f"transform(array_except({declared}, map_keys(record)), field -> struct(field AS key, 'absent' AS value))"
+    shape = "map<string, variant>"
+    # Only a line with a stray number or list among its records is parsed a second time.
+    objects = F.coalesce(
+        parse_elements("line", shape), F.transform(parse_elements("line"), lambda element: element.try_cast(shape))
+    )
+    absent = F.array_except(F.lit(schema.DECLARED.names), F.map_keys("record"))
+    fields = F.arrays_zip(F.concat(F.map_keys("record"), absent).alias("field"), F.map_values("record").alias("value"))
     return (
-        lines.selectExpr("file_path", "landed_at", f"explode({objects}) AS record")
-        .selectExpr("file_path", "landed_at", f"inline({present} || {absent}) AS (field, json_type)")
-        .groupBy("field", "json_type", F.col("field").isin(schema.DECLARED.names).alias("declared"))
+        lines.select("file_path", "landed_at", F.explode(objects).alias("record"))
+        .select("file_path", "landed_at", F.inline(fields))
+        .groupBy("field", F.coalesce(json_type(F.col("value")), F.lit("absent")).alias("json_type"))
         .agg(
+            F.col("field").isin(schema.DECLARED.names).alias("declared"),
             F.count("*").alias("records"),
             F.count_distinct("file_path").alias("files"),
             F.min("landed_at").alias("first_seen"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.bands import measurement_bands
 from stationlake.functions.geo import is_on_earth, is_zero_point
-from stationlake.functions.json_values import decimal_number_sql, json_type_sql, parse_value_sql
+from stationlake.functions.json_values import decimal_number, json_type, parse_value
 from stationlake.functions.measures import finite, finite_sql
 from stationlake.functions.periods import whole_seconds_between
 from stationlake.operators.sequences import exact_percentile, with_ranks
@@ -15,16 +15,17 @@ from stationlake.plans import silver
 from stationlake.plans.series import dated, per_station_day
 from stationlake.schema import MEASURES
 from stationlake.sources import exports
+from stationlake.sources.scratch import materialize
 
 
 def _position_problem(point: str) -> Column:
     """The first problem of a parsed ``geo_point_2d``, or ``ok``."""
     not_numeric, missing, numbers = F.lit(False), F.lit(False), []
     for key in ("lat", "lon"):
-        kind = F.expr(json_type_sql(f"try_variant_get({point}, '$.{key}')"))
-        number = F.expr(decimal_number_sql(f"try_variant_get({point}, '$.{key}', 'string')"))
+        kind = json_type(F.try_variant_get(point, f"$.{key}", "variant"))
+        number = decimal_number(F.try_variant_get(point, f"$.{key}", "string"))
         not_numeric |= kind.isin("boolean", "string") & number.isNull()
-        missing |= ~kind.isin("number", "string")
+        missing |= kind.isNull() | ~kind.isin("number", "string")
         numbers.append(number)
     return (
         F.when(not_numeric, "not_numeric")
@@ -46,7 +47,7 @@ def coordinate_audit(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min("fecha_carg").alias("first"), F.max("fecha_carg").alias("last"))
     )
     return (
-        by_text.withColumn("point", F.expr(parse_value_sql("geo_point_2d")))
+        by_text.withColumn("point", parse_value("geo_point_2d"))
         .groupBy("id_estacion", _position_problem("point").alias("problem"))
         .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
@@ -84,7 +85,7 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
     """
     delay = whole_seconds_between("fecha_carg", F.min("loaded_at")).alias("delay")
     delays = dated(readings).groupBy("id_estacion", "fecha_carg").agg(delay)
-    histogram = delays.groupBy("id_estacion", "delay").count()
+    histogram = materialize(delays.groupBy("id_estacion", "delay").count(), "delays")
     return (
         with_ranks(histogram, ["id_estacion"], "delay", F.shiftright("delay", 16))
         .groupBy("id_estacion")

@@ -2,13 +2,17 @@
 
 ``from_json`` accepts the bare ``NaN`` that the feeds send, which ``parse_json`` does not. Both stop after
 the first value and overlook what follows it. So the text is parsed inside a wrapper that ends with a
-mark, and the wrapper comes back in its own shape only if the text is exactly one value.
+mark, and the wrapper comes back in its own shape only if the text is exactly one value::
 
-Functions whose names end in ``_sql`` take and give SQL text, so that views can use them.
+    {"parts": {"value": [<text>], "<end of value>": []}}
+
+Functions whose names end in ``_sql`` take and give SQL text, because the silver view is stored as SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +23,26 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
 _ISO_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _QUOTED_NON_FINITE = r'(?<![^:,\[])"(NaN|-?Infinity)"(?![^,\]}])'
 
-# JSON types by the first letters of the type that Spark reports for a variant. All others are numbers.
-_JSON_TYPES = {"STR": "string", "VOI": "null", "OBJ": "object", "ARR": "array", "BOO": "boolean"}
+# JSON types by the first letters of the type that Spark reports for a variant.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``. However often the body uses the value, it is computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
 def let_sql(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``. However often it is named, the value is computed once."""
+    """As ``let``, where ``name`` stands for the value in the body."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
@@ -36,32 +54,41 @@ def parse_value_sql(text: str, shape: str = "variant") -> str:
     return let_sql("parsed", parsed, f"CASE WHEN parsed.fault IS NULL AND {intact} THEN parsed.parts.value[0] END")
 
 
-def parse_elements_sql(text: str, shape: str = "variant") -> str:
-    """The elements of the JSON array in ``text``; any other value stands alone.
+def parse_value(column: str, shape: str = "variant") -> Column:
+    """``parse_value_sql`` of the named column."""
+    return F.expr(parse_value_sql(column, shape))
+
+
+def parse_elements(column: str, shape: str = "variant") -> Column:
+    """The elements of the JSON array in the named column; any other value stands alone.
 
     Null unless the text is exactly one valid JSON value and every element fits ``shape``.
     """
-    is_array = rf"startswith(ltrim(' \t\r\n', {text}), '[')"
-    elements = parse_value_sql(f"if({is_array}, {text}, concat('[', {text}, ']'))", f"array<{shape}>")
-    return let_sql("elements", elements, f"CASE WHEN size(elements) = 1 OR {is_array} THEN elements END")
+    is_array = rf"startswith({column}, '[') OR startswith(ltrim(' \t\r\n', {column}), '[')"
+    parsed = F.expr(parse_value_sql(f"if({is_array}, {column}, concat('[', {column}, ']'))", f"array<{shape}>"))
+    return let(parsed, lambda elements: F.when((F.size(elements) == 1) | F.expr(is_array), elements))
 
 
-def json_type_sql(value: str) -> str:
-    """The JSON type of a variant, or ``absent`` if there is no variant."""
-    names = "map(" + ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items()) + ")"
-    named = f"try_element_at({names}, left(schema_of_variant({value}), 3))"
-    return f"if({value} IS NULL, 'absent', coalesce({named}, 'number'))"
+def json_type(variant: Column) -> Column:
+    """The JSON type of a variant, null if there is no variant."""
+    names = F.expr("map(" + ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items()) + ")")
+    return F.try_element_at(names, F.substring(F.schema_of_variant(variant), 1, 3))
 
 
-def json_text_sql(value: str) -> str:
-    """A variant as JSON text.
+def mentions_non_finite(text: Column) -> Column:
+    """Whether JSON text may hold NaN or an infinity. Spark puts those in quotes whenever it writes JSON."""
+    return text.contains("NaN") | text.contains("Infinity")
 
-    ``to_json`` puts NaN and infinities in quotes. They are unquoted where the value holds floating-point numbers.
-    """
-    suspect = "contains(printed, 'NaN') OR contains(printed, 'Infinity')"
-    has_floats = f"schema_of_variant({value}) RLIKE 'DOUBLE|VARIANT'"
-    unquoted = f"regexp_replace(printed, r'{_QUOTED_NON_FINITE}', '$1')"
-    return let_sql("printed", f"to_json({value})", f"if(({suspect}) AND {has_floats}, {unquoted}, printed)")
+
+def json_text(variant: Column) -> Column:
+    """A variant as JSON text. NaN and infinities are bare where the value holds floating-point numbers."""
+    has_floats = F.schema_of_variant(variant).rlike("DOUBLE|VARIANT")
+
+    def unquoted(text: Column) -> Column:
+        bare = F.regexp_replace(text, _QUOTED_NON_FINITE, "$1")
+        return F.when(mentions_non_finite(text) & has_floats, bare).otherwise(text)
+
+    return let(F.to_json(variant), unquoted)
 
 
 def decimal_number_sql(text: str) -> str:
@@ -69,7 +96,13 @@ def decimal_number_sql(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
 
 
+def decimal_number(text: Column) -> Column:
+    """As ``decimal_number_sql``."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def iso_timestamp(text: Column) -> Column:
     """The instant of an ISO date and time, with ``T`` or a space and in UTC without offset, else null."""
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    # Spark reads an offset only after seconds.
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
     return F.when(text.rlike(_ISO_DATE_TIME), with_seconds.try_cast("timestamp"))

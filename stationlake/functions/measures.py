@@ -27,3 +27,13 @@ def is_plausible(pollutant: str) -> Column:
 def plausible(pollutant: str) -> Column:
     """The pollutant's value with error codes, negative values and NaN as null."""
     return F.when(is_plausible(pollutant), F.col(pollutant))
+
+
+def sums_and_counts(*names: str) -> list[Column]:
+    """Aggregates: ``<name>_sum`` and ``<name>_count``, from which a coarser grouping can still take its means."""
+    return [F.expr(f"{part}({name}) AS {name}_{part}") for name in names for part in ("sum", "count")]
+
+
+def pooled_means(*names: str) -> list[Column]:
+    """Aggregates over ``sums_and_counts``: each mean under its plain name, null without values."""
+    return [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in names]

@@ -98,9 +98,9 @@ def refresh_touched(
     arrived = mart.with_periods(measurements.where(F.col("loaded_at") >= as_utc(loaded_since)))
     touched = materialize(arrived.select(*key).distinct(), "touched")
     dates = distinct_dates(touched, mart.period)
-    candidates = deltas.on_dates(measurements, dates, mart.days_per_partition)
-    known = stored.read(dates).select(*key, F.lit("updated").alias("action")).distinct()
-    rows = mart.build(candidates).join(touched, key, "left_semi").join(known, key, "left")
+    candidates = mart.with_periods(deltas.on_dates(measurements, dates, mart.days_per_partition))
+    known = stored.read(dates).join(touched, key, "left_semi").select(*key, F.lit("updated").alias("action")).distinct()
+    rows = mart.build(candidates.join(touched, key, "left_semi")).join(known, key, "left")
     written = materialize(rows.select(*stored.columns.names, "action").fillna({"action": "inserted"}), "written")
     stored.merge(written, key, rule)
     return written

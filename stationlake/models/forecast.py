@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.periods import hour_number, hours
 from stationlake.models.fitting import TRAINED_UNTIL, fit_concentration, shrunk
+from stationlake.operators.sequences import trailing
 from stationlake.plans.series import hourly_means
 from stationlake.sources import exports
 from stationlake.sources.scratch import materialize
@@ -49,11 +50,10 @@ def forecast_no2(readings: DataFrame, trained_until: datetime = TRAINED_UNTIL, h
     """
     hourly = materialize(hourly_means(readings, "no2").where("no2 IS NOT NULL"), "hours")
     series = Window.partitionBy("id_estacion").orderBy("hour_number")
-    pasts = [series.rangeBetween(1 - length, 0) for length in _LOOKBACK_HOURS] + [series]
-    carried = {
-        f"carried_{n}": F.sum("no2").over(past) / F.sum("usual_now").over(past) * F.col("usual_then")
-        for n, past in enumerate(pasts)
-    }
+    measured, usual = F.sum("no2"), F.sum("usual_now")
+    levels = [F.try_divide(trailing(measured, series, n), trailing(usual, series, n)) for n in _LOOKBACK_HOURS]
+    levels.append(F.try_divide(measured.over(series), usual.over(series)))
+    carried = {f"carried_{n}": F.zeroifnull(level * F.col("usual_then")) for n, level in enumerate(levels)}
     cases = materialize(
         _with_daily_cycle(hourly, trained_until, horizon_hours)
         .withColumn("hour_number", hour_number("fecha_hora"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         parts.append(counted(rows, {number: F.count_if(check.offends()) for number, check in by_row.items()}))
     if by_value := _numbered(checks, ACCEPTED_VALUES):
         values = [F.when(check.offends(), F.col(check.columns[0]).cast("string")) for check in by_value.values()]
-        offending = rows.select(F.posexplode(F.array(*values)).alias("slot", "value")).dropna().distinct()
+        offenders = rows.where(reduce(or_, (check.offends() for check in by_value.values())))
+        offending = offenders.select(F.posexplode(F.array(*values)).alias("slot", "value")).dropna().distinct()
         parts.append(
             counted(offending, {number: F.count_if(F.col("slot") == slot) for slot, number in enumerate(by_value)})
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from stationlake.sources.scratch import materialize
 
 PATCHES_PER_RADIUS = 20
 
+# Up to this many points around a patch, listing them for each member is cheaper than sharing a core.
+FEW_NEIGHBOURS = 100
+
 
 def _patch_number(side: float) -> Column:
     per_axis = 2 * math.ceil(EARTH_RADIUS_KM / side) + 2
@@ -62,15 +65,64 @@ class Neighbourhoods:
     members: DataFrame
     reached: DataFrame
 
-    def medians(self, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-        """For each row that has neighbours with the same ``by``: its value, their number and their exact ``median``.
+    def medians(self, rows: DataFrame, by: Sequence[str], value: str, few: int = FEW_NEIGHBOURS) -> DataFrame:
+        """For each row that has neighbours with the same ``by``: its value, their number and their exact ``median``."""
+        own = rows.selectExpr(f"{self.name} AS point", *by, f"{value} AS own")
+        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{value} AS theirs")
+        crowded = self.reached.groupBy("patch").count().where(F.col("count") > few)
+        if crowded.isEmpty():
+            medians = self._medians_of_few(own, theirs, by)
+        else:
+            medians = self._within(crowded, "left_anti")._medians_of_few(own, theirs, by)
+            medians = medians.unionByName(self._within(crowded, "left_semi")._medians_of_many(own, theirs, by))
+        return medians.selectExpr(f"point AS {self.name}", *by, f"own AS {value}", "neighbours", "median")
+
+    def links(self, rows: DataFrame, by: Sequence[str], node: str) -> DataFrame:
+        """Enough pairs of ``node`` values to connect all rows that are near each other and have the same ``by``.
+
+        The members of a patch are all near each other, so a core is linked to just one of them.
+        """
+        own = rows.selectExpr(f"{self.name} AS point", *by, f"{node} AS one")
+        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{node} AS another")
+        delegates = own.join(self.members, "point").groupBy("patch", *by).agg(F.min("one").alias("one"))
+        by_core = self._cores().join(theirs, "other").join(delegates, ["patch", *by])
+        by_rim = self._rim_pairs().join(theirs, "other").join(own, ["point", *by])
+        return by_core.select("one", "another").union(by_rim.select("one", "another"))
+
+    def _within(self, patches: DataFrame, how: str) -> Neighbourhoods:
+        return replace(self, reached=self.reached.join(patches, "patch", how))
 
-        A median does not change when as many values are cut from the low end as from the high end. So
-        each core is cut down to the few middle values that its rim could still make the median, and
+    def _cores(self) -> DataFrame:
+        return self.reached.where("in_core").select("patch", "other")
+
+    def _pairs(self, candidates: DataFrame) -> DataFrame:
+        is_near = _is_within("place.{axis} - there.{axis}", self.reach) & (F.col("point") != F.col("other"))
+        return salted_join(self.members, candidates, ["patch"]).where(is_near).select("point", "other")
+
+    def _rim_pairs(self) -> DataFrame:
+        return self._pairs(self.reached.where("NOT in_core"))
+
+    def _medians_of_few(self, own: DataFrame, theirs: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each member gathers the values around it. The lists are short, so nothing is gained by partial ones."""
+        around = materialize(self._pairs(self.reached), "pairs").join(theirs, "other").drop("other")
+        return (
+            around.unionByName(own, allowMissingColumns=True)
+            .repartition("point")
+            .groupBy("point", *by)
+            .agg(F.max("own").alias("own"), F.sort_array(F.collect_list("theirs")).alias("around"))
+            .withColumn("neighbours", F.size("around").cast("long"))
+            .where("own IS NOT NULL AND neighbours > 0")
+            .withColumn("median", F.expr("(around[int((neighbours - 1) div 2)] + around[int(neighbours div 2)]) / 2"))
+            .drop("around")
+        )
+
+    def _medians_of_many(self, own: DataFrame, theirs: DataFrame, by: Sequence[str]) -> DataFrame:
+        """A median does not change when as many values are cut from the low end as from the high end.
+
+        So each core is cut down to the few middle values that its rim could still make the median, and
         only those are handed to the members. Each member then takes its own value out.
         """
-        own = rows.selectExpr(f"{self.name} AS point", *by, f"{value} AS own").join(self.members, "point")
-        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{value} AS theirs")
+        own = own.join(self.members, "point")
         counts = self._cores().join(theirs, "other").groupBy("patch", *by, "theirs").count()
         rim_sizes = self.reached.groupBy("patch").agg(F.count_if(~F.col("in_core")).alias("rim"))
         middles = (
@@ -87,32 +139,13 @@ class Neighbourhoods:
         return (
             from_core.unionByName(from_rim.selectExpr(*shared, "1 AS weight", "0 AS cut"))
             .where("weight > 0")
-            .groupBy(F.col("point").alias(self.name), *by, F.col("own").alias(value))
+            .groupBy("point", *by, "own")
             .agg(
                 F.expr("sum(weight) + 2 * max(cut) AS neighbours"),
                 F.expr("percentile(theirs, 0.5, weight) AS median"),
             )
         )
 
-    def links(self, rows: DataFrame, by: Sequence[str], node: str) -> DataFrame:
-        """Enough pairs of ``node`` values to connect all rows that are near each other and have the same ``by``.
-
-        The members of a patch are all near each other, so a core is linked to just one of them.
-        """
-        own = rows.selectExpr(f"{self.name} AS point", *by, f"{node} AS one")
-        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{node} AS another")
-        delegates = own.join(self.members, "point").groupBy("patch", *by).agg(F.min("one").alias("one"))
-        by_core = self._cores().join(theirs, "other").join(delegates, ["patch", *by])
-        by_rim = self._rim_pairs().join(theirs, "other").join(own, ["point", *by])
-        return by_core.select("one", "another").union(by_rim.select("one", "another"))
-
-    def _cores(self) -> DataFrame:
-        return self.reached.where("in_core").select("patch", "other")
-
-    def _rim_pairs(self) -> DataFrame:
-        pairs = salted_join(self.members, self.reached.where("NOT in_core"), ["patch"])
-        return pairs.where(_is_within("place.{axis} - there.{axis}", self.reach)).select("point", "other")
-
 
 def neighbourhoods(points: DataFrame, name: str, radius_km: float) -> Neighbourhoods:
     """The neighbourhoods, by great-circle distance, of points that have a unique ``name``, ``lat`` and ``lon``."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationlake.functions.periods import HOUR_MICROS
@@ -67,59 +67,69 @@ def with_earlier(
     )
 
 
-def _joined(pieces: DataFrame, within: Sequence[str], value: str) -> DataFrame:
-    """Join each piece of a run to the one before it, unless it ``_changes`` the value."""
-    so_far = Window.partitionBy(*within).orderBy("run_start").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        pieces.withColumn("_run", F.count_if("_changes").over(so_far))
-        .groupBy(*within, "_run", value)
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.sum("instants").alias("instants"),
-            F.max_by("next_start", "run_end").alias("next_start"),
-            F.min("slice").alias("slice"),
-            F.max("_opens").alias("_opens"),
+def _pieces_of_runs(rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """The runs within each slice, and whether they are its first (``_opens``) or its last (``_closes``).
+
+    All value columns share one sort. Each row learns where its runs began, and gives those that end on it.
+    """
+    in_order = Window.partitionBy(*series, "slice").orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    neighbours, beginnings, pieces = {"next_time": F.lead(time).over(in_order)}, {}, {}
+    for name in values:
+        for look in ("lag", "lead"):
+            neighbours[f"{name}_{look}"] = F.expr(f"{look}({name}) IGNORE NULLS").over(in_order)
+        neighbours[f"{name}_place"] = F.count(name).over(so_far)
+        begins = F.isnotnull(name) & ~F.equal_null(name, f"{name}_lag")
+        beginnings[f"{name}_first_time"] = F.max(F.when(begins, F.col(time))).over(so_far)
+        beginnings[f"{name}_first_place"] = F.max(F.when(begins, F.col(f"{name}_place"))).over(so_far)
+        pieces[name] = F.expr(
+            f"""CASE WHEN {name} IS NOT NULL AND {name} IS DISTINCT FROM {name}_lead THEN struct(
+                {name} AS value,
+                {name}_first_time AS run_start,
+                {time} AS run_end,
+                {name}_place - {name}_first_place + 1 AS instants,
+                {name}_first_place = 1 AS _opens,
+                {name}_lead IS NULL AS _closes) END"""
         )
-        .drop("_run")
-    )
+    shared = [*series, "slice", "next_time"]
+    wide = rows.withColumns(neighbours).withColumns(beginnings).withColumns(pieces)
+    return wide.unpivot(shared, list(values), "name", "piece").dropna(subset="piece").select(*shared, "name", "piece.*")
 
 
 def equal_value_runs(
-    rows: DataFrame, series: Sequence[str], time: str, value: str, keep: Column | None = None
+    rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str], keep: Column | None = None
 ) -> DataFrame:
     """The longest stretches of consecutive times with one value, in rows ``with_time_slice`` and unique times.
 
-    Each run has the series, the value, its first ``slice``, ``run_start``, ``run_end``, ``instants`` and
-    ``next_start``, the start of the following run. ``keep`` selects runs by those columns. Runs that lie
-    inside a slice are complete there, so the unwanted ones among them are dropped as early as they are known.
+    Each of the ``values`` columns, which share a type, has its own runs. A null is skipped and breaks none.
+    A run has the series, the column's ``name``, the ``value``, its first ``slice``, ``run_start``, ``run_end``,
+    ``instants`` and, for a column without nulls, the ``next_time``, at which the following run starts.
+
+    ``keep`` selects runs by those columns. Runs that lie inside a slice are complete there, so the
+    unwanted ones among them are dropped before the pieces at the edges are stitched together.
     """
-    keep, current = F.lit(True) if keep is None else keep, F.col(value)
-    group = [*series, "_group"]
+    keep, is_inside = F.lit(True) if keep is None else keep, ~F.col("_opens") & ~F.col("_closes")
+    # The pieces at the edges form one group per series, while complete runs stay with their slice.
+    group = [*series, "name", "_inside"]
     in_order = Window.partitionBy(*group).orderBy("run_start")
-    is_inside = ~F.col("_opens") & F.col("next_start").isNotNull()
-
-    instants = rows.selectExpr(*series, value, "slice", "slice AS _group", f"{time} AS run_start").withColumns(
-        {
-            "run_end": F.col("run_start"),
-            "instants": F.lit(1),
-            "next_start": F.lead("run_start").over(in_order),
-            "_opens": F.lag("run_start").over(in_order).isNull(),
-            "_changes": ~current.eqNullSafe(F.lag(value).over(in_order)),
-            "_goes_on": current.eqNullSafe(F.lead(value).over(in_order)),
-        }
-    )
-    is_alone = is_inside & F.col("_changes") & ~F.col("_goes_on")
-    pieces = _joined(instants.where(~is_alone | keep), group, value).where(~is_inside | keep)
-
-    # The pieces at the edges of slices now form one group per series, while complete runs stay with their slice.
-    regrouped = pieces.withColumn("_group", F.when(is_inside, F.col("slice"))).withColumns(
-        {
-            "_changes": ~(F.col("_opens") & current.eqNullSafe(F.lag(value).over(in_order))),
-            "next_start": F.coalesce("next_start", F.lead("run_start").over(in_order)),
-        }
+    goes_on = F.col("_opens") & F.equal_null("value", F.lag("value").over(in_order))
+    return (
+        _pieces_of_runs(rows, series, time, values)
+        .where(~is_inside | keep)
+        .withColumn("_inside", F.when(is_inside, F.col("slice")))
+        .withColumns({"_starts": ~goes_on, "next_time": F.coalesce("next_time", F.lead("run_start").over(in_order))})
+        .withColumn("_run", F.count_if("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*group, "_run", "value")
+        .agg(
+            F.min("slice").alias("slice"),
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("instants").alias("instants"),
+            F.max_by("next_time", "run_end").alias("next_time"),
+        )
+        .where(keep)
+        .drop("_inside", "_run")
     )
-    return _joined(regrouped, group, value).where(keep).drop("_group", "_opens")
 
 
 def with_ranks(counts: DataFrame, series: Sequence[str], value: str, slices: Column) -> DataFrame:
@@ -138,6 +148,15 @@ def with_ranks(counts: DataFrame, series: Sequence[str], value: str, slices: Col
     return sliced.join(per_slice, [*series, "_slice"]).withColumn("below", F.col("below") + within_slice).drop("_slice")
 
 
+def trailing(total: Column, in_order: WindowSpec, length: int) -> Column:
+    """A sum or count over the last ``length`` steps of a window's numeric order, the present one included.
+
+    It is the difference of two running totals. A sliding frame would add up all its rows anew for every row.
+    """
+    dropped = total.over(in_order.rangeBetween(Window.unboundedPreceding, -length))
+    return total.over(in_order.rangeBetween(Window.unboundedPreceding, 0)) - F.coalesce(dropped, F.lit(0))
+
+
 def exact_percentile(value: str, percent: int) -> Column:
     """Aggregate over ``with_ranks``: the value at ``percent`` of the ranks, rounded up, without interpolation."""
     return F.expr(f"min(CASE WHEN (below + count) * 100 >= size * {percent} THEN {value} END)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.bands import POLLUTED_PM25
+from stationlake.functions.measures import pooled_means, sums_and_counts
 from stationlake.functions.periods import count_slots, week_start
 from stationlake.plans.series import per_station_day, per_station_hour, with_plausible
 from stationlake.sources import exports
@@ -42,9 +43,13 @@ def zone_emission_summary(readings: DataFrame) -> DataFrame:
         name: F.expr(f"coalesce(nullif(lower(trim({source})), ''), 'unknown')")
         for name, source in {"tipo_zona": "tipozona", "tipo_emision": "tipoemisio"}.items()
     }
+    # The types are tidied once per spelling and day, not once per reading.
+    by_spelling = per_station_day(with_plausible(readings, "no2", "pm25"), "tipozona", "tipoemisio")
     units = (
-        per_station_day(with_plausible(readings, "no2", "pm25").withColumns(types), *types)
-        .agg(F.avg("no2").alias("no2"), F.avg("pm25").alias("pm25"))
+        by_spelling.agg(*sums_and_counts("no2", "pm25"))
+        .withColumns(types)
+        .groupBy("id_estacion", "fecha", *types)
+        .agg(*pooled_means("no2", "pm25"))
         .withColumn("inicio_semana", week_start("fecha"))
     )
     levels = [["inicio_semana", *kept] for kept in (types, ["tipo_zona"], ["tipo_emision"], [])]

@@ -16,6 +16,7 @@ from stationlake.functions.bands import DANGEROUS_PM25, NO2_SCALE, PM25_SCALE, P
 from stationlake.functions.measures import finite
 from stationlake.functions.periods import hour_number
 from stationlake.operators.clipping import clip_outliers
+from stationlake.operators.sequences import trailing
 from stationlake.plans.series import dated, hourly_means, per_station_day, per_station_hour, with_plausible
 from stationlake.sources import exports
 
@@ -49,14 +50,15 @@ def episodes(readings: DataFrame, least_hours: int = 3) -> DataFrame:
 def rolling_particle_means(readings: DataFrame, hours_needed: int = 18) -> DataFrame:
     """The trailing 24-hour means of PM2.5 and PM10 at every station and hour, where enough hours have data."""
     particles = ("pm25", "pm10")
-    day = Window.partitionBy("id_estacion").orderBy("hour_number").rangeBetween(-23, 0)
-    coverage = {name: F.count(name).over(day) for name in particles}
+    series = Window.partitionBy("id_estacion").orderBy("hour_number")
+    coverage = {name: trailing(F.count(name), series, 24) for name in particles}
+    means = {name: trailing(F.sum(name), series, 24) / coverage[name] for name in particles}
     hourly = hourly_means(readings, *particles).withColumn("hour_number", hour_number("fecha_hora"))
     return hourly.select(
         "id_estacion",
         "fecha_hora",
         *(coverage[name].alias(f"hours_{name}") for name in particles),
-        *(F.when(coverage[name] >= hours_needed, F.avg(name).over(day)).alias(f"{name}_24h") for name in particles),
+        *(F.when(coverage[name] >= hours_needed, means[name]).alias(f"{name}_24h") for name in particles),
     )
 
 

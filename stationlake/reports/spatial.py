@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.bands import POLLUTED_PM25
+from stationlake.functions.measures import pooled_means, sums_and_counts
 from stationlake.operators.components import with_component
 from stationlake.operators.proximity import Neighbourhoods, neighbourhoods
 from stationlake.plans.series import per_station_day, positions, with_plausible, with_position
@@ -28,13 +29,11 @@ def grid_daily_map(readings: DataFrame) -> DataFrame:
     Rows are summed by the text of their position first, so a station's position is parsed once a day.
     """
     pollutants = ("no2", "pm25")
-    by_text = per_station_day(with_plausible(readings, *pollutants), "geo_point_2d").agg(
-        *(F.expr(f"{part}({name}) AS {name}_{part}") for name in pollutants for part in ("sum", "count"))
-    )
+    by_text = per_station_day(with_plausible(readings, *pollutants), "geo_point_2d").agg(*sums_and_counts(*pollutants))
     return (
         with_position(by_text)
         .groupBy("fecha", *(_tenth_of_degree(name).alias(f"cell_{name}") for name in ("lat", "lon")), "id_estacion")
-        .agg(*(F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}") for name in pollutants))
+        .agg(*pooled_means(*pollutants))
         .groupBy("fecha", "cell_lat", "cell_lon")
         .agg(
             F.count("*").alias("stations"),

@@ -82,16 +82,11 @@ def outages(readings: DataFrame, longer_than_hours: int = 3) -> DataFrame:
 def stuck_sensors(readings: DataFrame, least_hours: int = 6, least_instants: int = 6) -> DataFrame:
     """The long runs in which an instrument sent one and the same value while its clock advanced."""
     pollutants = ["no2", "pm10", "pm25", "o3"]
-    values = (
-        _sliced(readings)
-        .groupBy(*_INSTANT)
-        .agg(*(F.max(finite(pollutant)).alias(pollutant) for pollutant in pollutants))
-        .unpivot(_INSTANT, pollutants, "pollutant", "stuck_value")
-        .where("stuck_value IS NOT NULL")
-    )
+    instants = _sliced(readings).groupBy(*_INSTANT).agg(*(F.max(finite(name)).alias(name) for name in pollutants))
     is_long = (F.col("instants") >= least_instants) & (F.col("run_end") >= F.col("run_start") + hours(least_hours))
-    runs = equal_value_runs(values, ["id_estacion", "pollutant"], "fecha_carg", "stuck_value", keep=is_long)
-    return runs.select("id_estacion", "pollutant", "run_start", "run_end", "instants", "stuck_value")
+    return equal_value_runs(instants, ["id_estacion"], "fecha_carg", pollutants, keep=is_long).selectExpr(
+        "id_estacion", "name AS pollutant", "run_start", "run_end", "instants", "value AS stuck_value"
+    )
 
 
 def latest_status(readings: DataFrame, stale_after_hours: int = 3) -> DataFrame:
@@ -108,16 +103,16 @@ def history(readings: DataFrame) -> DataFrame:
     """The station dimension: one numbered version for each stretch of time with one description."""
     described = _sliced(readings).select(*_INSTANT, "loaded_at", F.struct(*DESCRIPTION).alias("site"))
     latest = greatest_per_key(described, _INSTANT, ["loaded_at", "site"])
-    runs = materialize(equal_value_runs(latest, ["id_estacion"], "fecha_carg", "site"), "versions")
+    runs = materialize(equal_value_runs(latest, ["id_estacion"], "fecha_carg", ["site"]), "versions")
     numbered = with_earlier(
         runs, "earlier", F.sum, F.lit(1), series=["id_estacion"], order=["run_start"], slices=F.col("slice")
     )
     return numbered.select(
         "id_estacion",
         (F.zeroifnull("earlier") + 1).cast("int").alias("version"),
-        "site.*",
+        "value.*",
         F.col("run_start").alias("valid_from"),
-        F.col("next_start").alias("valid_to"),
+        F.col("next_time").alias("valid_to"),
         "instants",
     )
 

@@ -64,6 +64,11 @@ DECLARED_TESTS = StructType(
 _DECLARED_TYPES = {"INTEGER": _LONG, "FLOAT": _DOUBLE, "STRING": _TEXT, "TIMESTAMP": _TIME}
 
 
+def declared_fields(*names: str) -> StructType:
+    """Some of the declared fields, for a job that need not parse the others."""
+    return StructType([DECLARED[name] for name in names])
+
+
 def from_declaration(text: str) -> StructType:
     """Read a table declared as a JSON list of ``{"name", "type", "mode"}`` objects."""
     fields = []

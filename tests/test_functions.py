@@ -15,7 +15,7 @@ from stationlake import schema
 from stationlake.functions import exact
 from stationlake.functions.bands import NO2_SCALE, PM25_SCALE
 from stationlake.functions.geo import coordinates
-from stationlake.functions.json_values import iso_timestamp, parse_elements_sql, parse_value_sql
+from stationlake.functions.json_values import iso_timestamp, parse_elements, parse_value
 from stationlake.functions.periods import hour_start, week_number, week_start, whole_seconds_between
 from tests.comparing import tuples
 from tests.made_up import INF, NAN, at
@@ -103,9 +103,9 @@ def test_json_is_valid_exactly_when_python_reads_it(spark):
         return True
 
     expected = list(map(is_json, texts))
-    for parsed in (parse_value_sql("value"), parse_elements_sql("value")):
-        assert evaluate(spark, texts, "string", F.expr(parsed).isNotNull()) == expected
-    shaped = evaluate(spark, texts, "string", F.expr(parse_elements_sql("value", "struct<a: string>")).isNotNull())
+    for parsed in (parse_value("value"), parse_elements("value")):
+        assert evaluate(spark, texts, "string", parsed.isNotNull()) == expected
+    shaped = evaluate(spark, texts, "string", parse_elements("value", "struct<a: string>").isNotNull())
     assert not [text for text, parsed, valid in zip(texts, shaped, expected) if parsed and not valid]
 
 

@@ -11,6 +11,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import checks, merge
@@ -20,6 +21,7 @@ from stationlake.operators.proximity import neighbourhoods
 from stationlake.operators.sequences import (
     equal_value_runs,
     exact_percentile,
+    trailing,
     with_earlier,
     with_ranks,
     with_time_slice,
@@ -43,19 +45,55 @@ def kilometres(one, other):
     return 2 * 6371 * math.asin(math.sqrt(half_chord))
 
 
-@pytest.mark.parametrize("rows_per_slice", [1000, 2])
-def test_runs_are_joined_across_slices(spark, rows_per_slice):
-    chance, rows, expected = random.Random(3), [], []
-    for series, values in enumerate([[1], [1, 2], [None, 1, 1, 1, 1, 1], [1] * 30 + [2]]):
+def runs_of(points):
+    known = [each for each in points if each[1] is not None]
+    return [list(run) for _, run in itertools.groupby(known, key=lambda each: each[1])]
+
+
+@pytest.fixture(scope="module")
+def series_points():
+    """Four series of times with two values each: constant, changing, with nulls, and in long runs."""
+    chance, points = random.Random(3), []
+    for values in [[1], [1, 2], [None, 1, 1, 1, 1, 2], [1] * 30 + [2]]:
         minutes = itertools.accumulate(chance.choice([1, 20, 20, 60, 2000]) for _ in range(400))
-        points = [(at("2025-01-01") + timedelta(minutes=minute), chance.choice(values)) for minute in minutes]
-        rows += [(series, *each) for each in points]
-        runs = [list(run) for _, run in itertools.groupby(points, key=lambda each: each[1])]
+        points.append([(at("2025-01-01") + timedelta(minutes=n), *chance.choices(values, k=2)) for n in minutes])
+    return points
+
+
+@pytest.fixture(params=[1000, 2])
+def sliced(request, spark, series_points):
+    rows = [(series, *each) for series, points in enumerate(series_points) for each in points]
+    return with_time_slice(spark.createDataFrame(rows, "s int, t timestamp, v int, w int"), ["s"], "t", request.param)
+
+
+def test_runs_are_joined_across_slices(series_points, sliced):
+    expected = []
+    for series, points in enumerate(series_points):
+        runs = runs_of((time, [value]) for time, value, _ in points)
         for run, following in itertools.zip_longest(runs, runs[1:]):
-            expected.append((series, run[0][0], run[-1][0], run[0][1], len(run), following and following[0][0]))
-    sliced = with_time_slice(spark.createDataFrame(rows, "s int, t timestamp, v int"), ["s"], "t", rows_per_slice)
-    found = equal_value_runs(sliced, ["s"], "t", "v")
-    assert tuples(found, "s", "run_start", "run_end", "v", "instants", "next_start") == expected
+            expected.append((series, run[0][0], run[-1][0], *run[0][1], len(run), following and following[0][0]))
+    found = equal_value_runs(sliced.withColumn("v", F.struct("v")), ["s"], "t", ["v"])
+    assert tuples(found, "s", "run_start", "run_end", "value.v", "instants", "next_time") == expected
+
+
+def test_each_column_has_its_own_runs_and_nulls_break_none(series_points, sliced):
+    expected = [
+        (series, name, run[0][0], run[-1][0], run[0][1], len(run))
+        for series, points in enumerate(series_points)
+        for column, name in enumerate("vw", 1)
+        for run in runs_of((each[0], each[column]) for each in points)
+        if len(run) >= 3
+    ]
+    found = equal_value_runs(sliced, ["s"], "t", ["v", "w"], keep=F.col("instants") >= 3)
+    assert tuples(found, "s", "name", "run_start", "run_end", "value", "instants") == expected
+
+
+def test_trailing_totals_equal_those_of_a_sliding_frame(spark):
+    rows = spark.range(200).where("id % 7 < 4 AND id NOT BETWEEN 50 AND 90").selectExpr("id", "nullif(id % 5, 0) AS v")
+    in_order = Window.partitionBy(F.col("id") % 2).orderBy("id")
+    for total in (F.count("v"), F.sum("id")):
+        sliding = rows.select("id", total.over(in_order.rangeBetween(-23, 0)))
+        assert tuples(rows.select("id", trailing(total, in_order, 24))) == tuples(sliding)
 
 
 def test_only_a_busy_day_is_cut_into_several_slices(spark):
@@ -126,11 +164,14 @@ def test_neighbour_medians_and_links_equal_those_of_all_pairs(spark, crowded_pla
     numbered = [(*key, values[key], nodes[key]) for key in values]
     rows = spark.createDataFrame(numbered, "id long, day int, v double, n long")
 
-    assert tuples(near.medians(rows, ["day"], "v")) == sorted(
+    medians = sorted(
         (*key, values[key], len(others), statistics.median(values[other] for other in others))
         for key, others in neighbours.items()
         if others
     )
+    # All, some and none of the patches count as crowded.
+    for few in (0, 100, 1000):
+        assert tuples(near.medians(rows, ["day"], "v", few)) == medians
     all_pairs = [(nodes[key], nodes[other]) for key, others in neighbours.items() for other in others]
     links = tuples(near.links(rows, ["day"], "n"))
     assert least_connected(nodes.values(), links) == least_connected(nodes.values(), all_pairs)
