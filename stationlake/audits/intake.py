@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stationlake import schema
 from stationlake.functions.json_values import json_type, parse_elements
-from stationlake.functions.periods import count_slots, hour_start
-from stationlake.plans.records import conversions
+from stationlake.functions.periods import count_slots
+from stationlake.plans.records import conversions, with_record_counts
 from stationlake.plans.responses import deliveries
+from stationlake.plans.schedule import bronze_loads
 from stationlake.sources import exports
 from stationlake.sources.raw_files import folder_hour
 
@@ -80,7 +81,6 @@ def files_missed(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
         .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("line_count"))
         .withColumn("folder_hour", folder_hour("file_path"))
     )
-    loads = job_runs.where("job = 'bronze_load'").withColumn("folder_hour", hour_start("started_at"))
     times_read = F.expr("count_if(status = 'ok' AND started_at >= landed_at)")
     cause = (
         F.when(times_read > 1, "read_again")
@@ -90,13 +90,39 @@ def files_missed(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
         .otherwise("no_run")
     )
     return (
-        files.join(loads, "folder_hour", "left")
+        files.join(bronze_loads(job_runs), "folder_hour", "left")
         .groupBy("file_path", "folder_hour", "landed_at", "line_count")
         .agg(times_read.alias("times_read"), cause.alias("cause"))
         .where("times_read <> 1")
     )
 
 
+def records_missed(lines: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Per city and day of landing: the good records that the hourly loads took, lost or took more than once.
+
+    A record is lost if no run read its file, or if it follows an error in its line. A backfill recovers both.
+    """
+    city = F.split_part("file_path", F.lit("/"), F.lit(2)).alias("city")
+    arrivals = (
+        with_record_counts(lines)
+        .groupBy(city, folder_hour("file_path").alias("folder_hour"), "landed_at")
+        .agg(F.sum("good").alias("good"), F.sum("before_error").alias("before_error"))
+    )
+    return (
+        arrivals.join(bronze_loads(job_runs), "folder_hour", "left")
+        .groupBy(*arrivals.columns)
+        .agg(F.expr("count_if(status = 'ok' AND started_at >= landed_at) AS times_read"))
+        .groupBy("city", F.to_date("landed_at").alias("fecha"))
+        .agg(
+            F.expr("sum(good) AS records"),
+            F.expr("sum(if(times_read > 0, before_error, 0)) AS loaded"),
+            F.expr("sum(if(times_read = 0, good, 0)) AS lost_unread"),
+            F.expr("sum(if(times_read > 0, good - before_error, 0)) AS lost_after_error"),
+            F.expr("sum(greatest(times_read - 1, 0) * before_error) AS extra_copies"),
+        )
+    )
+
+
 def feed_health_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feed_health`` of an export."""
     return feed_health(exports.responses(spark, data_dir))
@@ -115,3 +141,8 @@ def unreadable_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_missed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``files_missed`` of an export."""
     return files_missed(exports.raw_lines(spark, data_dir), exports.job_runs(spark, data_dir))
+
+
+def records_missed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``records_missed`` of an export."""
+    return records_missed(exports.raw_lines(spark, data_dir), exports.job_runs(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Audits of the incremental mart runs: ambiguous keys, rows lost to high-water marks and truncated weeks."""
+"""Audits of the incremental mart runs: ambiguous keys, delays, rows lost to high-water marks and truncated weeks."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import finite
-from stationlake.functions.periods import count_slots, hour_number, week_start
+from stationlake.functions.periods import count_slots, hour_number, week_start, whole_seconds_between
 from stationlake.jobs import gold, silver_view
 from stationlake.jobs.gold_replays import replay_all
 from stationlake.operators.merge import repeated_keys
 from stationlake.operators.sequences import with_earlier
 from stationlake.plans import deltas, silver
 from stationlake.plans.marts import MARTS, WEEKLY_LOOKBACK_DAYS, Mart
+from stationlake.plans.schedule import mart_builds
 from stationlake.plans.series import dated, per_station_day
 from stationlake.session import side_by_side
 from stationlake.sources import exports
@@ -65,8 +66,31 @@ def reconcile(measurements: DataFrame, stored: Mapping[Mart, DataFrame]) -> Data
     )
 
 
-def _mart_runs(job_runs: DataFrame) -> DataFrame:
-    return job_runs.where("job = 'mart_build' AND status = 'ok'").select("started_at")
+def mart_freshness(readings: DataFrame, job_runs: DataFrame, due_hours: int = 1) -> DataFrame:
+    """Per day of loading, how long bronze rows waited until a mart build that saw them had finished.
+
+    Rows that no finished build has seen are ``pending``, and those that waited over ``due_hours`` are ``overdue``.
+    Loads and builds form one timeline that is walked backwards, so no load is ever paired with a build.
+    """
+    loads = readings.groupBy(F.col("loaded_at").alias("moment")).agg(F.count("*").alias("rows"))
+    builds = mart_builds(job_runs).withColumnRenamed("started_at", "moment")
+    timeline = materialize(loads.unionByName(builds, allowMissingColumns=True), "timeline")
+    backwards = timeline.withColumns({"countdown": -F.unix_micros("moment"), "is_load": F.isnotnull("rows")})
+    along = {"series": [], "order": ["countdown", "is_load"], "slices": -F.unix_date(F.to_date("moment"))}
+    return (
+        with_earlier(backwards, "published_at", F.min, F.col("finished_at"), **along)
+        .where("is_load")
+        .withColumn("wait", whole_seconds_between("moment", "published_at"))
+        .groupBy(F.to_date("moment").alias("fecha"))
+        .agg(
+            F.expr("count(*) AS loads"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(wait IS NULL, rows, 0)) AS pending"),
+            F.expr(f"sum(if(wait > {due_hours * 3600}, rows, 0)) AS overdue"),
+            F.expr("sum(double(wait) * rows) / sum(if(wait IS NULL, NULL, rows)) AS mean_wait_seconds"),
+            F.expr("max(wait) AS max_wait_seconds"),
+        )
+    )
 
 
 def _marks_met_by_loads(readings: DataFrame, runs: DataFrame) -> DataFrame:
@@ -86,7 +110,7 @@ def _marks_met_by_loads(readings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rows_lost_to_marks(readings: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Per day, the rows that arrived behind the high-water mark and so never entered each mart."""
-    runs = _mart_runs(job_runs)
+    runs = mart_builds(job_runs)
     seen = F.coalesce(F.col("loaded_at") <= F.col("last_run"), F.lit(False))
     fates = {
         "pending": ~seen,
@@ -130,7 +154,7 @@ def weekly_window_damage(readings: DataFrame, job_runs: DataFrame) -> DataFrame:
     Every run overwrites a week with the part that its window covers, so only the last run to read any
     of its rows matters. The first run that finds data builds the mart, and has no window.
     """
-    runs, week = _mart_runs(job_runs), ["inicio_semana", "id_estacion"]
+    runs, week = mart_builds(job_runs), ["inicio_semana", "id_estacion"]
     arrivals = materialize(
         per_station_day(dated(readings), "loaded_at").agg(
             F.count("*").alias("rows"),
@@ -170,6 +194,11 @@ def reconcile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(silver_view.publish(lake), {mart: gold.table(lake, mart).read() for mart in MARTS})
 
 
+def mart_freshness_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``mart_freshness`` of an export."""
+    return mart_freshness(exports.readings(spark, data_dir), exports.job_runs(spark, data_dir))
+
+
 def rows_lost_to_marks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rows_lost_to_marks`` of an export."""
     return rows_lost_to_marks(exports.readings(spark, data_dir), exports.job_runs(spark, data_dir))

@@ -4,71 +4,24 @@ from __future__ import annotations
 
 import argparse
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schema, session
-from stationlake.audits import readings as reading_audits
-from stationlake.jobs import bronze, data_tests, end_to_end, gold, landing
-from stationlake.models import faults, forecast, imputation, labels, profiles
+from stationlake.catalog import BRONZE_STREAMS, RAW_STREAMS, REPORTS, purpose
+from stationlake.jobs import bronze, data_tests, end_to_end, gold, landing, reporting, silver_view
 from stationlake.operators.merge import replace_matched, replace_unambiguous
-from stationlake.plans.marts import DAILY, HOURLY, MARTS, WEEKLY, WEEKLY_ALIGNED
-from stationlake.reports import limits, network, pollution, sketches, spatial, stations
+from stationlake.plans import deltas
+from stationlake.plans.marts import DAILY, HOURLY, MARTS, WEEKLY, WEEKLY_ALIGNED, hourly_with_lookback
+from stationlake.sources import raw_files
 from stationlake.sources.lake import DEFAULT_ENVIRONMENT, Lake, bronze_table
-from stationlake.sources.tables import save
-from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
-
-RAW_STREAMS = {"ingest": ingest.ingest, "ingest-to-hourly": ingest.ingest_to_hourly}
-BRONZE_STREAMS = {
-    "distinct-readings": dedup.distinct_readings,
-    "hourly": windows.hourly_mart,
-    "daily": partial(live_marts.follow, mart=DAILY),
-    "weekly": partial(live_marts.follow, mart=WEEKLY),
-    "ozone": windows.ozone_means,
-    "band-alerts": alerts.band_alerts,
-    "load-monitor": monitor.load_monitor,
-}
-REPORTS = {
-    "coordinates": reading_audits.coordinate_audit,
-    "duplicate-bias": reading_audits.duplicate_bias,
-    "arrival-delays": reading_audits.arrival_delays,
-    "declared-instruments": reading_audits.declared_vs_measured,
-    "label-agreement": reading_audits.label_band_agreement,
-    "completeness": stations.completeness,
-    "outages": stations.outages,
-    "stuck-sensors": stations.stuck_sensors,
-    "latest-status": stations.latest_status,
-    "station-history": stations.history,
-    "identity-groups": stations.identity_groups,
-    "episodes": pollution.episodes,
-    "rolling-means": pollution.rolling_particle_means,
-    "typical-week": pollution.hour_weekday_profile,
-    "monthly-bands": pollution.monthly_band_days,
-    "filled-series": pollution.hourly_gap_fill,
-    "correlations": pollution.pollutant_correlations,
-    "baselines": pollution.clipped_baselines,
-    "limit-exceedances": limits.exceedances,
-    "network-hours": network.hourly_summary,
-    "zones": network.zone_emission_summary,
-    "worst-stations": network.worst_stations_weekly,
-    "map": spatial.grid_daily_map,
-    "neighbours": spatial.neighbour_check,
-    "regional-episodes": spatial.regional_episodes,
-    "station-percentiles": sketches.station_percentiles,
-    "daily-summaries": sketches.daily_summaries,
-    "distinct-readings": sketches.distinct_readings,
-    "profile-clusters": profiles.profile_clusters,
-    "pm25-estimates": imputation.impute_pm25,
-    "no2-forecast": forecast.forecast_no2,
-    "predicted-labels": labels.predict_labels,
-    "fault-scores": faults.fault_scores,
-}
+from stationlake.sources.tables import location_of
 
 Options = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 
 def _lake(spark: SparkSession, options: Options) -> Lake:
@@ -92,12 +45,31 @@ def _land(spark: SparkSession, options: Options) -> None:
 def _load_hour(spark: SparkSession, options: Options) -> None:
     """Append the raw files of the run's hour to an existing bronze table."""
     declared = schema.from_declaration(options.schema.read_text()) if options.schema else schema.DECLARED
-    bronze.load_hour(options.input, bronze_table(spark, options.output, declared), options.run_time)
+    table = bronze_table(spark, options.output or location_of(spark, options.table), declared, options.table)
+    bronze.load_hour(options.input, table, options.run_time)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load every raw record that bronze lacks, and quarantine the rejects."""
-    bronze.backfill(_lake(spark, options))
+    bronze.backfill(_lake(spark, options), options.days)
+
+
+def _load_new(spark: SparkSession, options: Options) -> None:
+    """Load only the raw measurements whose station and time bronze does not hold yet."""
+    lake = _lake(spark, options)
+    with raw_files.read_all(spark, lake.raw_zone) as lines:
+        bronze.load_new_only(lines, lake)
+
+
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Pack the many small raw files into one new Parquet table of their lines. The files stay."""
+    with raw_files.read_all(spark, _lake(spark, options).raw_zone) as lines:
+        lines.write.parquet(options.archive)
+
+
+def _restore(spark: SparkSession, options: Options) -> None:
+    """Write the files of an archive back into the raw zone."""
+    raw_files.restore(spark.read.schema(schema.RAW_LINES).parquet(options.archive), _lake(spark, options).raw_zone)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -108,12 +80,23 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Publish the silver view and bring the marts up to date."""
-    marts = [WEEKLY_ALIGNED if mart is WEEKLY and options.whole_weeks else mart for mart in MARTS]
-    chosen = [mart for mart in marts if mart.name in options.marts]
+    variants = {WEEKLY: WEEKLY_ALIGNED} if options.whole_weeks else {}
+    if options.lookback_hours is not None:
+        variants[HOURLY] = hourly_with_lookback(options.lookback_hours)
+    chosen = [variants.get(mart, mart) for mart in MARTS if mart.name in options.marts]
     rule = replace_unambiguous if options.strict_merge else replace_matched
     gold.refresh_all(_lake(spark, options), options.run_date, options.full_refresh, chosen, rule, options.loaded_since)
 
 
+def _upsert_latest(spark: SparkSession, options: Options) -> None:
+    """Keep a copy of the detail mart with only the last loaded version of each measurement."""
+    lake = _lake(spark, options)
+    measurements = silver_view.publish(lake)
+    if options.loaded_since:
+        measurements = deltas.loaded_since(measurements, options.loaded_since)
+    gold.upsert_latest(lake, measurements)
+
+
 def _test(spark: SparkSession, options: Options) -> int:
     """Run the data tests on the stored marts. Errors fail the command, and warnings do not."""
     lake = _lake(spark, options)
@@ -125,6 +108,12 @@ def _test(spark: SparkSession, options: Options) -> int:
     return int(data_tests.has_errors(report))
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Publish the rows of the daily mart that pass its tests, and hold back the others."""
+    lake = _lake(spark, options)
+    data_tests.publish_gated(lake, DAILY, gold.table(lake, DAILY).require().read())
+
+
 def _run(spark: SparkSession, options: Options) -> None:
     """Land responses, load all new raw files and refresh the marts."""
     end_to_end.run(_lake(spark, options), _responses(spark, options), options.run_date)
@@ -140,9 +129,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _report(spark: SparkSession, options: Options) -> None:
-    """Compute a report from bronze and store it in the reports layer."""
-    lake = _lake(spark, options)
-    save(REPORTS[options.name](lake.bronze.require().read()), lake.path("reports", options.name)).show()
+    """Compute a report, audit or model result and store it in the reports layer."""
+    locations = {name: getattr(options, name) for name in reporting.OUTSIDE_INPUTS}
+    reporting.store_report(_lake(spark, options), options.name, **locations).show()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -167,46 +156,79 @@ def _location(text: str) -> str:
     return text
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stationlake", description="Jobs for a lake of air monitoring data.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _add_names(command: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Let a command take the name of one of the functions, and list their purposes in its help."""
+    command.add_argument("name", choices=functions, metavar="name", help="one of those listed below")
+    command.epilog = "\n".join(f"{name:22}{purpose(function)}" for name, function in functions.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
 
-    def add(name: str, job: Callable, in_lake: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
-        if in_lake:
-            added.add_argument("--root", required=True, type=_location, help="the folder that holds all environments")
-            added.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
-        return added
 
+def _add_intake_commands(add: AddCommand) -> None:
     add("init", _init)
     land = add("land", _land, in_lake=False)
+    land.add_argument("--responses", required=True, type=_location, help="Parquet data of fetched responses")
     land.add_argument("--raw-zone", required=True, type=_location, help="the folder for the raw files")
+
     load = add("load-hour", _load_hour, in_lake=False)
     load.add_argument("--input", required=True, type=_location, help="the raw zone, or one city's folder in it")
-    load.add_argument("--output", required=True, type=_location, help="the folder of the bronze table")
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", type=_location, help="the bronze table by its SQL name, so that views see the load")
+    target.add_argument("--output", type=_location, help="the bronze table by its folder")
     load.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     load.add_argument("--schema", type=Path, help="a JSON declaration of the fields, if not the usual 18")
-    add("backfill", _backfill)
+
+    add("backfill", _backfill).add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all folders")
+    add("load-new", _load_new)
     add("compact", _compact)
+    for command in (add("archive", _archive), add("restore", _restore)):
+        command.add_argument("--archive", required=True, type=_location, help="the folder of the archive")
+
+
+def _add_mart_commands(add: AddCommand) -> None:
     refresh, names = add("refresh", _refresh), [mart.name for mart in MARTS]
     refresh.add_argument("--marts", nargs="+", choices=names, default=names, help="default: all")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
     refresh.add_argument("--whole-weeks", action="store_true", help="never recompute a week from part of its rows")
+    refresh.add_argument("--lookback-hours", type=int, help="also recompute this much of the stored hourly mart")
     refresh.add_argument("--strict-merge", action="store_true", help="fail if several rows claim a stored key")
-    refresh.add_argument("--loaded-since", type=datetime.fromisoformat, help="take all rows loaded from then on")
+    for command in (refresh, add("upsert-latest", _upsert_latest)):
+        command.add_argument("--loaded-since", type=datetime.fromisoformat, help="take the rows loaded from then on")
+
     add("test", _test).add_argument("--store-failures", action="store_true", help="also store the failing rows")
+    add("publish", _publish)
     run = add("run", _run)
-    add("stream", _stream).add_argument("name", choices=[*RAW_STREAMS, *BRONZE_STREAMS])
-    add("report", _report).add_argument("name", choices=REPORTS)
+    run.add_argument("--responses", required=True, type=_location, help="Parquet data of fetched responses")
+    for command in (refresh, run):
+        command.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+
+
+def _add_analysis_commands(add: AddCommand) -> None:
+    _add_names(add("stream", _stream), RAW_STREAMS | BRONZE_STREAMS)
+    report = add("report", _report)
+    _add_names(report, {name: each.compute for name, each in REPORTS.items()})
+    for name in reporting.OUTSIDE_INPUTS:
+        report.add_argument(f"--{name.replace('_', '-')}", type=_location, help="Parquet data, if the report needs it")
+
     query = add("query", _query, in_lake=False)
     query.add_argument("function", type=_query_function, help="for example audits.intake.feed_health")
     query.add_argument("--export", required=True, type=_location, help="the folder of the exported tables")
     query.add_argument("--output", type=_location, help="a new folder for the result, which is otherwise shown")
-    for command in (land, run):
-        command.add_argument("--responses", required=True, type=_location, help="Parquet data of fetched responses")
-    for command in (refresh, run):
-        command.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stationlake", description="Jobs for a lake of air monitoring data.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, job: Callable, in_lake: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        if in_lake:
+            added.add_argument("--root", required=True, type=_location, help="the folder that holds all environments")
+            added.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
+        return added
+
+    for add_commands in (_add_intake_commands, _add_mart_commands, _add_analysis_commands):
+        add_commands(add)
     return parser
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake import schema
-from stationlake.functions.periods import as_utc
 from stationlake.jobs import silver_view
 from stationlake.operators.merge import MergeRule, greatest_per_key, keep_greatest, replace_matched
 from stationlake.plans import deltas, silver
@@ -54,8 +53,11 @@ def refresh(
     else:
         stored.recover()
         newest = stored.read(stored.dates()[-1:])
-        pending = deltas.pending(measurements, newest, mart.period, mart.policy, run_date)
-        stored.merge(mart.build(pending), mart.key, rule)
+        updates = mart.build(deltas.pending(measurements, newest, mart.period, mart.policy, run_date))
+        if mart.policy.only_adds:
+            stored.insert(updates)
+        else:
+            stored.merge(updates, mart.key, rule)
     return stored
 
 
@@ -95,7 +97,7 @@ def refresh_touched(
     """
     stored, key = table(lake, mart), list(mart.key)
     stored.recover()
-    arrived = mart.with_periods(measurements.where(F.col("loaded_at") >= as_utc(loaded_since)))
+    arrived = mart.with_periods(deltas.loaded_since(measurements, loaded_since))
     touched = materialize(arrived.select(*key).distinct(), "touched")
     dates = distinct_dates(touched, mart.period)
     candidates = mart.with_periods(deltas.on_dates(measurements, dates, mart.days_per_partition))

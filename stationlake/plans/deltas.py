@@ -8,36 +8,43 @@ truncated timestamp would not.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.periods import week_start
+from stationlake.functions.periods import as_utc, week_start
 from stationlake.plans.silver import TIME
 from stationlake.schema import DAY
 
-Policy = Callable[[Column, Column], Column]
+
+@dataclass(frozen=True)
+class Policy:
+    """``start`` gives the first instant from the mark and the run date. With ``only_adds`` it is never a stored one."""
+
+    start: Callable[[Column, Column], Column]
+    only_adds: bool = False
 
 
 def after_mark(period: timedelta) -> Policy:
     """Only periods after the last stored one. Rows that arrive late are never taken."""
-    return lambda mark, run_date: mark + F.lit(period)
+    return Policy(lambda mark, run_date: mark + F.lit(period), only_adds=True)
 
 
 def before_mark(lookback: timedelta) -> Policy:
     """Everything from ``lookback`` before the last stored period, which must be a number of whole periods."""
-    return lambda mark, run_date: mark - F.lit(lookback)
+    return Policy(lambda mark, run_date: mark - F.lit(lookback))
 
 
 def last_days(days: int) -> Policy:
     """Everything from ``days`` before the run date, even if that cuts a week in two."""
-    return lambda mark, run_date: F.date_sub(run_date, days).cast("timestamp")
+    return Policy(lambda mark, run_date: F.date_sub(run_date, days).cast("timestamp"))
 
 
 def whole_weeks(days: int) -> Policy:
     """As ``last_days``, but from the start of that week, so that no week is computed from a part of its rows."""
-    return lambda mark, run_date: week_start(F.date_sub(run_date, days)).cast("timestamp")
+    return Policy(lambda mark, run_date: week_start(F.date_sub(run_date, days)).cast("timestamp"))
 
 
 def pending(
@@ -47,11 +54,16 @@ def pending(
     mark = stored.agg(F.unix_micros(F.max(period).cast("timestamp"))).first()[0]
     if mark is None:
         return measurements
-    start = policy(F.timestamp_micros(F.lit(mark)), F.lit(run_date) if run_date else F.current_date())
+    start = policy.start(F.timestamp_micros(F.lit(mark)), F.lit(run_date) if run_date else F.current_date())
     recent = measurements.where(F.col(TIME) >= start)
     return recent.where(F.col(DAY) >= F.to_date(start)) if DAY in recent.columns else recent
 
 
+def loaded_since(measurements: DataFrame, moment: datetime) -> DataFrame:
+    """The measurements that entered bronze from ``moment`` on, whenever they were taken."""
+    return measurements.where(F.col("loaded_at") >= as_utc(moment))
+
+
 def on_dates(measurements: DataFrame, first_dates: Sequence[str], days: int = 1) -> DataFrame:
     """The measurements of the stretches of ``days`` days that start on the given dates."""
     dates = {date.fromisoformat(first) + timedelta(later) for first in first_dates for later in range(days)}

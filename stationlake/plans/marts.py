@@ -185,3 +185,8 @@ WEEKLY = Mart(
 WEEKLY_ALIGNED = replace(WEEKLY, policy=deltas.whole_weeks(WEEKLY_LOOKBACK_DAYS))
 
 MARTS = (DETAIL, HOURLY, DAILY, WEEKLY)
+
+
+def hourly_with_lookback(hours: int) -> Mart:
+    """The hourly mart with runs that also recompute its last stored hour and the ``hours`` before that."""
+    return replace(HOURLY, policy=deltas.before_mark(timedelta(hours=hours)))

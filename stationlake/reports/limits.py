@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
+from stationlake.functions.measures import is_plausible
+from stationlake.functions.periods import hours
 from stationlake.plans.series import per_station_hour, with_plausible
 from stationlake.sources import exports
 
@@ -18,8 +20,37 @@ LIMITS = {
     ("so2", "day"): (125, 3),
 }
 
-# A daily mean is valid if three quarters of the day's hours have values.
-_HOURS_NEEDED = 18
+# The same directive's target value for a day's highest running eight-hour mean of ozone.
+OZONE_TARGET = 120
+
+# A figure is valid if three quarters of its hours have values: 18 of a day's 24, and 6 of 8.
+_NEEDED_OF_24, _NEEDED_OF_8 = 18, 6
+
+
+def _hourly_hundredths(readings: DataFrame, *pollutants: str) -> DataFrame:
+    """The hourly means of the plausible values in whole hundredths, so that means of them need no further care."""
+    return (
+        per_station_hour(with_plausible(readings, *pollutants))
+        .agg(*exact.totals(*pollutants))
+        .withColumns({pollutant: F.rint(exact.rounded_mean(pollutant) * 100) for pollutant in pollutants})
+    )
+
+
+def _mean_of_hours(pollutant: str) -> Column:
+    return F.try_divide(F.sum(pollutant), F.count(pollutant) * 100)
+
+
+def _day_against_limit(pollutant: str, period: str) -> Column:
+    """Aggregate over a station's hours of one day: how that day stands against one limit."""
+    limit, allowed = LIMITS[pollutant, period]
+    if period == "hour":
+        valid, above, highest = F.count(pollutant), F.count_if(F.col(pollutant) > limit * 100), F.max(pollutant) / 100
+    else:
+        highest = _mean_of_hours(pollutant)
+        valid, above = (F.count(pollutant) >= _NEEDED_OF_24).cast("long"), (highest > limit).cast("long")
+    fields = {"pollutant": pollutant, "period": period, "limit_value": limit, "allowed": allowed}
+    fields |= {"valid": valid, "above": above, "highest": highest}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def exceedances(readings: DataFrame) -> DataFrame:
@@ -27,34 +58,46 @@ def exceedances(readings: DataFrame) -> DataFrame:
 
     An hour's mean is that of its plausible values, to two places. A day's mean is that of its hourly means.
     """
-    pollutants = sorted({pollutant for pollutant, _ in LIMITS})
-    hours = (
-        per_station_hour(with_plausible(readings, *pollutants))
-        .agg(*exact.totals(*pollutants))
-        .withColumns({pollutant: exact.rounded_mean(pollutant) for pollutant in pollutants})
-        .repartition("id_estacion")
-    )
-    per_limit = ", ".join(
-        f"'{pollutant}', '{period}', {level}, {allowed}, date_trunc('{period}', fecha_hora), {pollutant}"
-        for (pollutant, period), (level, allowed) in LIMITS.items()
-    )
-    limit = ["pollutant", "period", "limit_value", "allowed"]
     return (
-        hours.selectExpr("id_estacion", f"stack({len(LIMITS)}, {per_limit}) AS ({', '.join(limit)}, start, mean)")
-        .where("mean IS NOT NULL")
-        .groupBy("id_estacion", *limit, "start")
-        .agg(*exact.totals("mean"))
-        .where(f"period = 'hour' OR mean.count >= {_HOURS_NEEDED}")
-        .groupBy("id_estacion", F.year("start").alias("anio"), *limit)
+        _hourly_hundredths(readings, *sorted({pollutant for pollutant, _ in LIMITS}))
+        .groupBy("id_estacion", F.to_date("fecha_hora").alias("fecha"))
+        .agg(F.array(*(_day_against_limit(*limit) for limit in LIMITS)).alias("limits"))
+        .select("id_estacion", F.year("fecha").alias("anio"), F.inline("limits"))
+        .where("valid > 0")
+        .groupBy("id_estacion", "anio", "pollutant", "period", "limit_value", "allowed")
         .agg(
-            F.count("*").alias("valid_periods"),
-            F.count_if(exact.banding_mean("mean") > F.col("limit_value")).alias("exceedances"),
-            F.max(exact.mean("mean")).alias("highest_mean"),
+            F.sum("valid").alias("valid_periods"),
+            F.sum("above").alias("exceedances"),
+            F.max("highest").alias("highest_mean"),
         )
         .withColumn("breached", F.col("exceedances") > F.col("allowed"))
     )
 
 
+def ozone_days(readings: DataFrame) -> DataFrame:
+    """Per station and day: the highest running eight-hour mean of ozone, and whether it is above the target value.
+
+    A running mean is that of the hourly means, and belongs to the day of its last hour.
+    """
+    return (
+        _hourly_hundredths(readings.where(is_plausible("o3")), "o3")
+        # Each hour counts in eight windows, and is copied only after this one shuffle.
+        .repartition("id_estacion")
+        .groupBy("id_estacion", F.window("fecha_hora", "8 hours", "1 hour"))
+        .agg(F.count("*").alias("hours"), _mean_of_hours("o3").alias("mean"))
+        .where(F.col("hours") >= _NEEDED_OF_8)
+        .groupBy("id_estacion", F.to_date(F.col("window.end") - hours(1)).alias("fecha"))
+        .agg(F.count("*").alias("running_means"), F.max("mean").alias("max_8h_mean"))
+        .withColumn("complete", F.col("running_means") >= _NEEDED_OF_24)
+        .withColumn("above_target", F.col("max_8h_mean") > OZONE_TARGET)
+    )
+
+
 def exceedances_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``exceedances`` of an export."""
     return exceedances(exports.readings(spark, data_dir))
+
+
+def ozone_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ozone_days`` of an export."""
+    return ozone_days(exports.readings(spark, data_dir))

@@ -35,8 +35,8 @@ PREFERRED_SETTINGS = {
 LOCAL_SETTINGS = {
     # Small shuffles would otherwise end in one task, which then writes every date's file in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Listing a local folder takes less time than scheduling a task to do it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # Listing a few dozen local folders takes less time than scheduling tasks to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # The default manager starts several processes for each file that it renames on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -70,9 +70,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Calling it again changes nothing."""
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        sized = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        per_core = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        sized = LOCAL_SETTINGS | dict.fromkeys(per_core, cores)
     else:
-        sized = {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": max(200, 4 * cores)}
+        sized = CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": max(200, 4 * cores)}
     for key, value in (PREFERRED_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -23,9 +23,11 @@ from stationlake.sources.tables import DatedTable, LoadTable, register_folder, s
 DEFAULT_ENVIRONMENT = "dev"
 
 
-def bronze_table(spark: SparkSession, path: str, declared: StructType = schema.DECLARED) -> LoadTable:
+def bronze_table(
+    spark: SparkSession, path: str, declared: StructType = schema.DECLARED, sql_name: str | None = None
+) -> LoadTable:
     """The bronze table at ``path``. Any declaration must have ``objectid`` and ``fecha_carg``."""
-    return LoadTable(configure(spark), path, StructType([*declared, *schema.PROVENANCE]), dated_by="fecha_carg")
+    return LoadTable(configure(spark), path, StructType([*declared, *schema.PROVENANCE]), "fecha_carg", sql_name)
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ class Lake:
 
     @property
     def bronze(self) -> LoadTable:
-        return bronze_table(self.spark, self.path("bronze", "readings"))
+        sql_name = f"{self.namespace('bronze')}.readings"
+        return bronze_table(self.spark, self.path("bronze", "readings"), sql_name=sql_name)
 
     @property
     def quarantine(self) -> LoadTable:
@@ -94,16 +97,14 @@ class Lake:
 
     def register_bronze(self) -> str:
         """Make all bronze rows known to SQL, and return the name under which to read them."""
-        name = f"{self.create_namespace('bronze')}.readings"
-        self.bronze.register(name)
-        return name
+        self.create_namespace("bronze")
+        table = self.bronze
+        table.register()
+        return table.sql_name
 
     def append_readings(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add one load to bronze, stamped with the present time, and show it to the views over the table."""
-        load = self.bronze.append(rows.withColumn("loaded_at", F.current_timestamp()), load_id)
-        if self.spark.catalog.databaseExists(self.namespace("bronze")):
-            self.register_bronze()
-        return load
+        """Add one load to bronze, stamped with the present time, and return it."""
+        return self.bronze.append(rows.withColumn("loaded_at", F.current_timestamp()), load_id)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ point and started again. Each table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def register_folder(name: str, folder: Folder, columns: StructType, partitions:
         folder.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
+def location_of(spark: SparkSession, name: str) -> str:
+    """The folder of a table that SQL knows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[str]:
     """The dates that occur in a column, in ascending order. The calendar bounds the list, not the data."""
     days = rows.select(F.to_date(column).alias("day")).dropna().distinct()
@@ -64,14 +69,23 @@ def _by_date(rows: DataFrame, partition: str, dated_by: str, rebalance: bool = T
 class LoadTable:
     """An append-only table. Each load is a folder that appears at once and whole, or not at all.
 
-    With ``dated_by``, each load is partitioned by the date of that column.
+    With ``dated_by``, each load is partitioned by the date of that column. Once the table has been
+    registered under its ``sql_name``, SQL and all views over it see each later load as well.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, dated_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        dated_by: str | None = None,
+        sql_name: str | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
         self.dated_by = dated_by
+        self.sql_name = sql_name
         self._partitions = [StructField("load", StringType())] + ([StructField(DAY, DateType())] if dated_by else [])
         self._stored_columns = StructType([*columns, *self._partitions])
 
@@ -117,11 +131,14 @@ class LoadTable:
             with WorkFolder(self.spark, self.folder.path, "_incoming").removed_on_failure() as draft:
                 writer.parquet(draft.path, mode="append")
             self.folder.move(draft.name, f"load={load_id}")
+        if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
+            self.register()
         return self.read(load_id)
 
-    def register(self, name: str) -> None:
-        """Make the table and its present loads known to SQL."""
-        register_folder(name, self.require().folder, self._stored_columns, [each.name for each in self._partitions])
+    def register(self) -> None:
+        """Make the table and its present loads known to SQL under its ``sql_name``."""
+        partitions = [each.name for each in self._partitions]
+        register_folder(self.sql_name, self.require().folder, self._stored_columns, partitions)
 
 
 def _fitted(column: StructField, given: set[str]) -> str:
@@ -181,15 +198,11 @@ class DatedTable:
         gain rows get new files beside their old ones, and all other dates are neither read nor written.
         Returns the dates of the updates.
         """
-        self.recover()
-        with WorkFolder(self.spark, self.folder.path, "_merge").removed_on_failure() as work:
-            self._prepare(work, updates, key, rule)
-        dates = self._dates_in(f"{work.name}/updates")
-        work.touch("_READY")
-        self._apply(work.name)
-        work.remove("_READY")
-        work.remove()
-        return dates
+        return self._change(lambda work: self._prepare(work, updates, key, rule))
+
+    def insert(self, rows: DataFrame) -> list[str]:
+        """As ``merge``, for rows whose keys are known to be new. No stored row is read."""
+        return self._change(lambda work: self._stage(work, rows))
 
     def recover(self) -> None:
         """Complete a merge that an earlier run had prepared but not finished."""
@@ -202,8 +215,22 @@ class DatedTable:
         """Make the table and its present partitions known to SQL."""
         register_folder(name, self.folder, self._stored_columns, [self.partition])
 
-    def _prepare(self, work: WorkFolder, updates: DataFrame, key: Sequence[str], rule: MergeRule) -> None:
+    def _change(self, prepare: Callable[[WorkFolder], None]) -> list[str]:
+        self.recover()
+        with WorkFolder(self.spark, self.folder.path, "_merge").removed_on_failure() as work:
+            prepare(work)
+        dates = self._dates_in(f"{work.name}/updates")
+        work.touch("_READY")
+        self._apply(work.name)
+        work.remove("_READY")
+        work.remove()
+        return dates
+
+    def _stage(self, work: WorkFolder, updates: DataFrame) -> None:
         self._writer(updates).parquet(work.join("updates"))
+
+    def _prepare(self, work: WorkFolder, updates: DataFrame, key: Sequence[str], rule: MergeRule) -> None:
+        self._stage(work, updates)
         staged = f"{work.name}/updates"
         if shared := sorted(set(self._dates_in(staged)) & set(self.dates())):
             matches = with_key_in(self._read("", shared), self._read(staged, shared), key)

@@ -50,11 +50,21 @@ def follow(lake: Lake, readings: DataFrame, mart: Mart) -> DataFrame:
     return live.read()
 
 
+def follow_daily(lake: Lake, readings: DataFrame) -> DataFrame:
+    """Keep the daily mart current, correcting past days whenever late rows arrive."""
+    return follow(lake, readings, DAILY)
+
+
+def follow_weekly(lake: Lake, readings: DataFrame) -> DataFrame:
+    """Keep the weekly mart current, without ever cutting a finished week short."""
+    return follow(lake, readings, WEEKLY)
+
+
 def daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart, kept current from the stream of an export's bronze rows."""
-    return follow(sandbox(spark), exports.readings_stream(spark, data_dir), DAILY)
+    """``follow_daily`` on the stream of an export's bronze rows."""
+    return follow_daily(sandbox(spark), exports.readings_stream(spark, data_dir))
 
 
 def weekly_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly mart, kept current from the stream of an export's bronze rows."""
-    return follow(sandbox(spark), exports.readings_stream(spark, data_dir), WEEKLY)
+    """``follow_weekly`` on the stream of an export's bronze rows."""
+    return follow_weekly(sandbox(spark), exports.readings_stream(spark, data_dir))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from stationlake import schema
 from stationlake.cli import main
+from stationlake.sources.lake import Lake
 from tests.comparing import tuples
 from tests.made_up import frame, put_file, reading, record, response
 
@@ -78,6 +81,52 @@ def test_a_refresh_by_load_time_gets_past_a_row_from_the_future(spark, lake):
     assert spark.table("air_quality_gold_dev.hourly").count() == 2
 
 
+def test_an_hourly_load_into_a_named_table_shows_in_the_silver_view(spark, lake):
+    main(["refresh", "--root", lake.root, "--marts", "detail"])
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", record(1))
+    main(["load-hour", "--input", lake.raw_zone, "--table", lake.bronze.sql_name, "--run-time", "2025-01-08T10:45"])
+    assert tuples(spark.table("air_quality_silver_dev.measurements"), "id_estacion") == [(1,)]
+
+
+def test_archived_files_are_restored_and_loaded_in_another_environment(spark, lake, tmp_path):
+    path, archive = "raw/Port/2025/01/08/10/a.json", ["--archive", str(tmp_path / "archive")]
+    copy = Lake(spark, lake.root, "copy")
+    in_copy = ["--root", lake.root, "--environment", "copy"]
+    put_file(lake.raw_zone, path, [record(1), record(1), record(2, nombre=None)], "", "ñ\n")
+    main(["archive", "--root", lake.root, *archive])
+    for command in (["init"], ["restore", *archive], ["load-new"], ["refresh", "--marts", "daily"], ["publish"]):
+        main([*command, *in_copy])
+    main(["upsert-latest", *in_copy, "--loaded-since", "2025-01-01"])
+    assert Path(copy.raw_zone, path).read_bytes() == Path(lake.raw_zone, path).read_bytes()
+    assert tuples(spark.read.parquet(copy.path("gold", "detail_latest")), "id_estacion") == [(1,), (2,)]
+    assert tuples(spark.read.parquet(copy.path("gold", "daily_published")), "total_mediciones_dia") == [(1,)]
+
+
+def test_reports_find_their_inputs_in_and_outside_the_lake(spark, lake, tmp_path):
+    def report(name, *options):
+        main(["report", name, "--root", lake.root, *options])
+        return spark.read.parquet(lake.path("reports", name))
+
+    job_runs = str(tmp_path / "job_runs")
+    frame(spark, [], schema.JOB_RUNS).write.parquet(job_runs)
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", record(1, no2=7))
+    main(["refresh", "--root", lake.root])
+    main(["backfill", "--root", lake.root])
+    assert tuples(report("records-missed", "--job-runs", job_runs), "city", "lost_unread") == [("Port", 1)]
+    assert tuples(report("reconciliation"), "bronze_rows", "daily_rows") == [(1, 0)]
+    report("daily-summaries")
+    assert tuples(report("network-percentiles"), "level", "p50") == [("all", 7.0), ("day", 7.0), ("week", 7.0)]
+    with pytest.raises(ValueError, match="job_runs"):
+        report("freshness")
+
+
+@pytest.mark.parametrize("command, name", [("report", "stuck-sensors"), ("stream", "band-alerts")])
+def test_the_help_tells_what_each_name_is_for(capsys, command, name):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert re.search(rf"^{name} +\w", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_any_query_runs_on_an_export(spark, odd_export, tmp_path):
     main(["query", "audits.intake.feed_health", "--export", odd_export, "--output", str(tmp_path / "health")])
     assert tuples(spark.read.parquet(str(tmp_path / "health")).where("city = 'São Brás'"), "useful") == [(4,)]
