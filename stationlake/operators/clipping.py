@@ -23,21 +23,23 @@ _SLACK = 1 + 1e-12
 _RESULT = "value_count long, kept long, rounds int, baseline double, deviation double, max_kept double"
 
 
-def _clip_within_tasks(counts: DataFrame, series: Sequence[str], limit: float) -> DataFrame:
-    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
-        value_count, passes = weights.sum(), 0
-        while values[0] < values[-1]:
-            shares, width = weights / weights.sum(), values[-1] / 2 - values[0] / 2
-            mean = (values * shares).sum()
-            deviation = np.sqrt((((values - mean) / width) ** 2 * shares).sum()) * width
-            stays = (values >= mean - limit * deviation) & (values <= mean + limit * deviation)
-            if stays.all() or not stays.any():
-                return value_count, weights.sum(), passes, mean, deviation, values[-1]
-            values, weights, passes = values[stays], weights[stays], passes + 1
-        return value_count, weights.sum(), passes, values[0], 0.0, values[0]
+def _clip_histogram(values: np.ndarray, weights: np.ndarray, limit: float) -> tuple:
+    """The result for one series, from its ascending values. Scaling by their width keeps the squares finite."""
+    value_count, passes = weights.sum(), 0
+    while values[0] < values[-1]:
+        shares, width = weights / weights.sum(), values[-1] / 2 - values[0] / 2
+        mean = (values * shares).sum()
+        deviation = np.sqrt((((values - mean) / width) ** 2 * shares).sum()) * width
+        stays = (values >= mean - limit * deviation) & (values <= mean + limit * deviation)
+        if stays.all() or not stays.any():
+            return value_count, weights.sum(), passes, mean, deviation, values[-1]
+        values, weights, passes = values[stays], weights[stays], passes + 1
+    return value_count, weights.sum(), passes, values[0], 0.0, values[0]
+
 
+def _clip_within_tasks(counts: DataFrame, series: Sequence[str], limit: float) -> DataFrame:
     def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(clip, values, weights)))
+        return pd.DataFrame([_clip_histogram(*histogram, limit) for histogram in zip(values, weights)])
 
     histograms = counts.groupBy(*series).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bars"))
     clipped = F.pandas_udf(clip_each, _RESULT)("bars.value", "bars.count")

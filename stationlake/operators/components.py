@@ -1,17 +1,40 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components of a graph whose nodes are whole numbers.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a
-number of passes that grows with the logarithm of a component's size, and never adds to the number of
-edges. Each step is a minimum per node and a join, so no node's neighbours are gathered in one place.
+The edges are dealt out to as many tasks as their number needs, and each task first joins up its own
+share in memory. What spans tasks is then settled by alternating large-star and small-star steps, the
+method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
+passes that grows with the logarithm of a component's size, and never adds to the number of edges. Each
+step is a minimum per node and a join, so no node's neighbours are gathered in one place.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.sources.scratch import materialize
 
+EDGES_PER_TASK = 1_000_000
+
+
+def _stars_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace a task's edges by one from each node to the least node that they connect it with."""
+    ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots, edges = np.arange(len(nodes)), places.reshape(ends.shape)
+    while len(edges):
+        np.minimum.at(roots, edges.max(axis=1), edges.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        edges = roots[edges]
+        edges = edges[edges[:, 0] != edges[:, 1]]
+    yield pd.DataFrame({"high": nodes, "low": nodes[roots]})[nodes != nodes[roots]]
+
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
@@ -34,14 +57,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str = "component") -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, links: DataFrame, name: str = "component", edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add ``name``: the least node that the row's ``node`` is connected to, itself included.
 
-    ``links`` has two columns of nodes, which may be of any ordered type.
+    ``links`` has two columns of nodes.
     """
-    one, other = links.columns
+    one, other = (F.col(end).cast("long") for end in links.columns)
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(ordered.where("high <> low").distinct().withColumn("moved", F.lit(True)), "edges")
+    edges = materialize(ordered.where("high <> low").distinct(), "edges")
+    tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+    joined = edges.repartition(tasks, "high", "low").mapInPandas(_stars_within_task, "high long, low long")
+    edges = materialize(joined.withColumn("moved", F.lit(tasks > 1)), "edges")
     while not edges.where("moved").isEmpty():
         edges = materialize(_small_star(_large_star(edges)), "edges")
     stars = edges.select(F.col("high").alias(node), F.col("low").alias(name))

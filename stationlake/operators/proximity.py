@@ -1,155 +1,124 @@
-"""Medians and links among the points within a radius, without pairing up all neighbours.
+"""Medians and links among the points within a radius, without shuffling pairs of neighbours.
 
-Points are gathered in *patches* that are much smaller than the radius. A point that is near a patch's
-whole bounding box belongs to its *core*, which is worked out once and shared by all its members. Only a
-point on the *rim*, near some members and perhaps not others, is tested against each member. The number
-of patches within the radius is bounded by geometry, so a crowd of points costs in proportion to its size.
+Space is cut into cubic *tiles* a few radii wide. A point is at home in one tile, and visits those of the
+adjacent ones that lie within its reach. A task that gets a tile therefore has all neighbours of its
+residents, and compares their positions in memory. A tile with more points than a task should hold is a
+*crowd*, which ``operators.crowds`` works out across many tasks.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_km
-from stationlake.operators.merge import salted_join
-from stationlake.operators.sequences import with_ranks
+from stationlake.functions.geo import AXES, cartesian, chord_km
+from stationlake.operators.crowds import Crowd, crowd_of
 from stationlake.sources.scratch import materialize
 
-PATCHES_PER_RADIUS = 20
-
-# Up to this many points around a patch, listing them for each member is cheaper than sharing a core.
-FEW_NEIGHBOURS = 100
-
-
-def _patch_number(side: float) -> Column:
-    per_axis = 2 * math.ceil(EARTH_RADIUS_KM / side) + 2
-    return F.expr(" + ".join(f"floor(place.{axis} / {side}D) * {per_axis**n}L" for n, axis in enumerate(AXES)))
-
-
-def _is_within(offset: str, reach: float) -> Column:
-    """Whether the vector whose part along each ``{axis}`` is ``offset`` is no longer than ``reach``."""
-    parts = [offset.format(axis=axis) for axis in AXES]
-    return F.expr(" + ".join(f"({part}) * ({part})" for part in parts)) <= reach**2
-
-
-def _corner(bound: str) -> Column:
-    return F.struct(*(F.expr(f"{bound}(place.{axis}) AS {axis}") for axis in AXES))
-
-
-def _reached_points(members: DataFrame, reach: float) -> DataFrame:
-    """Each patch with the points that are near any part of its box, found through a grid of larger blocks."""
-    blocks, side = [f"block_{axis}" for axis in AXES], f"{2 * reach}D"
-    boxes = members.groupBy("patch").agg(_corner("min").alias("low"), _corner("max").alias("high"))
-    others = members.selectExpr("point AS other", "place AS there")
-    for axis, block in zip(AXES, blocks):
-        touched = f"sequence(floor((low.{axis} - {reach}D) / {side}), floor((high.{axis} + {reach}D) / {side}))"
-        boxes = boxes.withColumn(block, F.explode(F.expr(touched)))
-        others = others.withColumn(block, F.expr(f"floor(there.{axis} / {side})"))
-    near_any = _is_within("greatest(low.{axis} - there.{axis}, there.{axis} - high.{axis}, 0)", reach)
-    near_all = _is_within("greatest(there.{axis} - low.{axis}, high.{axis} - there.{axis})", reach)
-    reached = salted_join(others, boxes, blocks).where(near_any)
-    return reached.select("patch", "other", "there", near_all.alias("in_core"))
+POINTS_PER_TASK = 50_000
+
+_RADII_PER_TILE = 4
+# A tile's dates are spread over as many tasks as it has of these, since its work grows with its pairs of points.
+_PAIRS_PER_TASK = 1_000_000
+_TILE = [f"tile_{axis}" for axis in AXES]
+
+
+def _is_near(places: np.ndarray, place: Sequence[float], reach: float) -> np.ndarray:
+    offsets = places - place
+    return np.einsum("ij,ij->i", offsets, offsets) <= reach**2
+
+
+def _medians_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
+    """The residents of one spot share a sorted list of the values around it, and each skips its own value."""
+    points, groups = pd.factorize(tile.point)[0], tile.groupby(by).ngroup().to_numpy()
+    places, values = np.empty((points.max() + 1, len(AXES))), np.full((groups.max() + 1, points.max() + 1), np.nan)
+    places[points], values[groups, points] = tile[list(AXES)], tile.value
+
+    residents = tile[tile.at_home]
+    own_groups, own_values = groups[tile.at_home], residents.value.to_numpy()
+    counts, medians = np.zeros(len(residents), np.int64), np.zeros(len(residents))
+    for spot, rows in residents.groupby(list(AXES)).indices.items():
+        around, group = np.sort(values[:, _is_near(places, spot, reach)]), own_groups[rows]
+        counts[rows] = others = np.count_nonzero(~np.isnan(around), axis=1)[group] - 1
+        for middle in ((others - 1) // 2, others // 2):
+            past_own = around[group, middle] >= own_values[rows]
+            medians[rows] += around[group, np.minimum(middle + past_own, others)] / 2
+    return residents[["point", *by, "value"]].assign(neighbours=counts, median=medians)[counts > 0]
+
+
+def _links_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
+    """Flood each connected group from its least node, and link all that the flood reaches to that one."""
+    tile = tile.sort_values("value")
+    places, nodes = tile[list(AXES)].to_numpy(), tile.value.to_numpy()
+    roots = nodes.copy()
+    for unseen in tile.groupby(by).indices.values():
+        while len(unseen):
+            root, frontier, unseen = nodes[unseen[0]], [unseen[0]], unseen[1:]
+            while frontier and len(unseen):
+                near = _is_near(places[unseen], places[frontier.pop()], reach)
+                roots[unseen[near]] = root
+                frontier.extend(unseen[near])
+                unseen = unseen[~near]
+    return pd.DataFrame({"one": nodes, "another": roots})[nodes != roots]
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Which points are near each other. Made by ``neighbourhoods``."""
+    """Which points are near each other. Made by ``neighbourhoods``.
+
+    The methods take at most one row per point and ``by``. The ``by`` columns must have few values, as dates do.
+    """
 
     name: str
     reach: float
-    members: DataFrame
-    reached: DataFrame
-
-    def medians(self, rows: DataFrame, by: Sequence[str], value: str, few: int = FEW_NEIGHBOURS) -> DataFrame:
-        """For each row that has neighbours with the same ``by``: its value, their number and their exact ``median``."""
-        own = rows.selectExpr(f"{self.name} AS point", *by, f"{value} AS own")
-        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{value} AS theirs")
-        crowded = self.reached.groupBy("patch").count().where(F.col("count") > few)
-        if crowded.isEmpty():
-            medians = self._medians_of_few(own, theirs, by)
-        else:
-            medians = self._within(crowded, "left_anti")._medians_of_few(own, theirs, by)
-            medians = medians.unionByName(self._within(crowded, "left_semi")._medians_of_many(own, theirs, by))
-        return medians.selectExpr(f"point AS {self.name}", *by, f"own AS {value}", "neighbours", "median")
+    visits: DataFrame
+    crowd: Crowd | None
+
+    def medians(self, rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+        """For each row with neighbours of the same ``by``: its finite value, their number and their ``median``."""
+        values = rows.selectExpr(f"{self.name} AS point", *by, f"{value} AS value")
+        columns = f"{values.schema.toDDL()}, neighbours long, median double"
+        medians = self._per_tile(values, by, _medians_in_tile, columns)
+        if self.crowd:
+            medians = medians.unionByName(self.crowd.medians(values, by))
+        return medians.withColumnsRenamed({"point": self.name, "value": value})
 
     def links(self, rows: DataFrame, by: Sequence[str], node: str) -> DataFrame:
-        """Enough pairs of ``node`` values to connect all rows that are near each other and have the same ``by``.
-
-        The members of a patch are all near each other, so a core is linked to just one of them.
-        """
-        own = rows.selectExpr(f"{self.name} AS point", *by, f"{node} AS one")
-        theirs = rows.selectExpr(f"{self.name} AS other", *by, f"{node} AS another")
-        delegates = own.join(self.members, "point").groupBy("patch", *by).agg(F.min("one").alias("one"))
-        by_core = self._cores().join(theirs, "other").join(delegates, ["patch", *by])
-        by_rim = self._rim_pairs().join(theirs, "other").join(own, ["point", *by])
-        return by_core.select("one", "another").union(by_rim.select("one", "another"))
-
-    def _within(self, patches: DataFrame, how: str) -> Neighbourhoods:
-        return replace(self, reached=self.reached.join(patches, "patch", how))
-
-    def _cores(self) -> DataFrame:
-        return self.reached.where("in_core").select("patch", "other")
-
-    def _pairs(self, candidates: DataFrame) -> DataFrame:
-        is_near = _is_within("place.{axis} - there.{axis}", self.reach) & (F.col("point") != F.col("other"))
-        return salted_join(self.members, candidates, ["patch"]).where(is_near).select("point", "other")
-
-    def _rim_pairs(self) -> DataFrame:
-        return self._pairs(self.reached.where("NOT in_core"))
-
-    def _medians_of_few(self, own: DataFrame, theirs: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each member gathers the values around it. The lists are short, so nothing is gained by partial ones."""
-        around = materialize(self._pairs(self.reached), "pairs").join(theirs, "other").drop("other")
-        return (
-            around.unionByName(own, allowMissingColumns=True)
-            .repartition("point")
-            .groupBy("point", *by)
-            .agg(F.max("own").alias("own"), F.sort_array(F.collect_list("theirs")).alias("around"))
-            .withColumn("neighbours", F.size("around").cast("long"))
-            .where("own IS NOT NULL AND neighbours > 0")
-            .withColumn("median", F.expr("(around[int((neighbours - 1) div 2)] + around[int(neighbours div 2)]) / 2"))
-            .drop("around")
-        )
-
-    def _medians_of_many(self, own: DataFrame, theirs: DataFrame, by: Sequence[str]) -> DataFrame:
-        """A median does not change when as many values are cut from the low end as from the high end.
-
-        So each core is cut down to the few middle values that its rim could still make the median, and
-        only those are handed to the members. Each member then takes its own value out.
-        """
-        own = own.join(self.members, "point")
-        counts = self._cores().join(theirs, "other").groupBy("patch", *by, "theirs").count()
-        rim_sizes = self.reached.groupBy("patch").agg(F.count_if(~F.col("in_core")).alias("rim"))
-        middles = (
-            with_ranks(counts, ["patch", *by], "theirs", F.floor(F.asinh("theirs") * 16))
-            .join(rim_sizes, "patch")
-            .withColumn("cut", F.expr("greatest((size - rim) div 2 - 1, 0)"))
-            .withColumn("weight", F.expr("least(below + count, size - cut) - greatest(below, cut)"))
-            .where("weight > 0")
-        )
-        is_own = "(own >= theirs OR below <= cut) AND (own <= theirs OR below + count >= size - cut)"
-        shared = ["point", *by, "own", "theirs"]
-        from_core = own.join(middles, ["patch", *by]).selectExpr(*shared, f"weight - int({is_own}) AS weight", "cut")
-        from_rim = self._rim_pairs().join(theirs, "other").join(own, ["point", *by])
-        return (
-            from_core.unionByName(from_rim.selectExpr(*shared, "1 AS weight", "0 AS cut"))
-            .where("weight > 0")
-            .groupBy("point", *by, "own")
-            .agg(
-                F.expr("sum(weight) + 2 * max(cut) AS neighbours"),
-                F.expr("percentile(theirs, 0.5, weight) AS median"),
-            )
-        )
-
-
-def neighbourhoods(points: DataFrame, name: str, radius_km: float) -> Neighbourhoods:
+        """Enough pairs of ``node`` numbers to connect all rows that are near each other and have the same ``by``."""
+        nodes = rows.selectExpr(f"{self.name} AS point", *by, f"{node} AS value")
+        links = self._per_tile(nodes, by, _links_in_tile, "one long, another long")
+        return links.unionByName(self.crowd.links(nodes, by)) if self.crowd else links
+
+    def _per_tile(self, rows: DataFrame, by: Sequence[str], compute: Callable, columns: str) -> DataFrame:
+        by, reach = list(by), self.reach
+        placed = rows.join(self.visits, "point").withColumn("salt", F.pmod(F.xxhash64(*by), "salts"))
+        return placed.groupBy(*_TILE, "salt").applyInPandas(lambda tile: compute(tile, by, reach), columns)
+
+
+def _visits(placed: DataFrame, reach: float) -> DataFrame:
+    """Each point once for every tile within its reach, which are two along an axis at most."""
+    side, at_home = _RADII_PER_TILE * reach, F.lit(True)
+    for axis, tile in zip(AXES, _TILE):
+        first, own, last = (F.floor((F.col(axis) + shift) / side) for shift in (-reach, 0, reach))
+        placed = placed.withColumn(tile, F.explode(F.sequence(first, last)))
+        at_home &= F.col(tile) == own
+    return placed.withColumn("at_home", at_home)
+
+
+def neighbourhoods(
+    points: DataFrame, name: str, radius_km: float, points_per_task: int = POINTS_PER_TASK
+) -> Neighbourhoods:
     """The neighbourhoods, by great-circle distance, of points that have a unique ``name``, ``lat`` and ``lon``."""
     reach = chord_km(radius_km)
     placed = points.select(F.col(name).alias("point"), cartesian(F.col("lat"), F.col("lon")).alias("place"))
-    members = materialize(placed.withColumn("patch", _patch_number(reach / PATCHES_PER_RADIUS)), "members")
-    return Neighbourhoods(name, reach, members, materialize(_reached_points(members, reach), "reached"))
+    visits = materialize(_visits(placed.select("point", "place.*"), reach), "visits")
+    tiles = visits.groupBy(*_TILE).agg(F.count("*").alias("points"), F.bool_or("at_home").alias("inhabited"))
+    tiles, is_crowd = tiles.where("inhabited").drop("inhabited"), F.col("points") > points_per_task
+    crowd = None if tiles.where(is_crowd).isEmpty() else crowd_of(visits.join(tiles.where(is_crowd), _TILE), reach)
+    salts = F.ceil(F.col("points") ** 2 / _PAIRS_PER_TASK).alias("salts")
+    return Neighbourhoods(name, reach, visits.join(tiles.where(~is_crowd).select(*_TILE, salts), _TILE), crowd)

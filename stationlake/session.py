@@ -6,9 +6,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+import stationlake
+
+# Tasks carry the few Python functions that they run, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(stationlake)
+
 Result = TypeVar("Result")
 
 # Results depend on these, so they are always set.

@@ -117,15 +117,21 @@ def test_percentiles_are_exact(spark):
     assert tuples(found) == [tuple(values[math.ceil(len(values) * p / 100) - 1] for p in percents)]
 
 
-def test_components_of_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("edges_per_task", [10_000, 100])
+def test_components_of_long_chains_and_large_stars(spark, edges_per_task):
     chance, nodes = random.Random(5), list(range(-300, 600))
     chance.shuffle(nodes)
     links = [*itertools.pairwise(nodes[:300]), *((nodes[300], node) for node in nodes[300:600])]
     links += [tuple(chance.choices(nodes[600:], k=2)) for _ in range(150)] * 2
-    found = with_component(spark.range(-300, 600), "id", spark.createDataFrame(links, "a long, b long"))
+    edges = spark.createDataFrame(links, "a long, b long")
+    found = with_component(spark.range(-300, 600), "id", edges, edges_per_task=edges_per_task)
     assert dict(tuples(found)) == least_connected(nodes, links)
 
 
+def test_nodes_without_links_are_components_of_their_own(spark):
+    assert tuples(with_component(spark.range(2), "id", spark.range(1).selectExpr("id", "id AS b"))) == [(0, 0), (1, 1)]
+
+
 @pytest.fixture(scope="module")
 def crowded_places():
     """A shared spot, a dense town, a town at the edge of its radius, and points at a pole and the date line."""
@@ -139,13 +145,15 @@ def crowded_places():
     return dict(enumerate([*places, (89.99, 0.0), (89.99, 180.0), (90.0, 7.0)]))
 
 
-def near_each_other(spark, places):
+def near_each_other(spark, places, points_per_task):
     rows = [(number, *place) for number, place in places.items()]
-    return neighbourhoods(spark.createDataFrame(rows, "id long, lat double, lon double"), "id", 5.0)
+    return neighbourhoods(spark.createDataFrame(rows, "id long, lat double, lon double"), "id", 5.0, points_per_task)
 
 
-def test_neighbour_medians_and_links_equal_those_of_all_pairs(spark, crowded_places):
-    chance, near = random.Random(7), near_each_other(spark, crowded_places)
+@pytest.mark.parametrize("points_per_task", [1000, 200, 0], ids=["no crowd", "some crowds", "only crowds"])
+def test_neighbour_medians_and_links_equal_those_of_all_pairs(spark, crowded_places, points_per_task):
+    chance, near = random.Random(7), near_each_other(spark, crowded_places, points_per_task)
+    assert (near.crowd is None) == (points_per_task > len(crowded_places))
     values = {
         (number, day): float(chance.randrange(spread))
         for day, (share, spread) in enumerate([(1, 1000), (0.8, 3), (0.3, 20), (0.04, 9), (1, 1)])
@@ -164,24 +172,22 @@ def test_neighbour_medians_and_links_equal_those_of_all_pairs(spark, crowded_pla
     numbered = [(*key, values[key], nodes[key]) for key in values]
     rows = spark.createDataFrame(numbered, "id long, day int, v double, n long")
 
-    medians = sorted(
+    assert tuples(near.medians(rows, ["day"], "v")) == sorted(
         (*key, values[key], len(others), statistics.median(values[other] for other in others))
         for key, others in neighbours.items()
         if others
     )
-    # All, some and none of the patches count as crowded.
-    for few in (0, 100, 1000):
-        assert tuples(near.medians(rows, ["day"], "v", few)) == medians
     all_pairs = [(nodes[key], nodes[other]) for key, others in neighbours.items() for other in others]
     links = tuples(near.links(rows, ["day"], "n"))
     assert least_connected(nodes.values(), links) == least_connected(nodes.values(), all_pairs)
 
 
-def test_a_crowd_costs_in_proportion_to_its_size(spark):
+@pytest.mark.parametrize("points_per_task", [10_000, 1000])
+def test_a_crowd_costs_in_proportion_to_its_size(spark, points_per_task):
     chance = random.Random(8)
     crowd = {number: (40 + chance.uniform(0, 0.002), chance.uniform(0, 0.002)) for number in range(5000)}
     rows = spark.range(len(crowd)).selectExpr("id", "0 AS day", "id AS node")
-    assert near_each_other(spark, crowd).links(rows, ["day"], "node").count() <= 8 * len(crowd)
+    assert near_each_other(spark, crowd, points_per_task).links(rows, ["day"], "node").count() <= 8 * len(crowd)
 
 
 @pytest.mark.parametrize("values_per_task", [1000, 1])
