@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -235,4 +236,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stationlake").setLevel(logging.INFO)
     return options.job(session.start(), options) or 0

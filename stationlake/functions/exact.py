@@ -30,7 +30,9 @@ _LARGE_SCALE = "power(2, 64)"
 
 def _total(name: str) -> Column:
     value = f"`{name}`"
+    # What counts in thousandths: all of an ordinary value, the fraction of a large one, and null if it is not finite.
     small = f"CASE WHEN abs({value}) < 1e6 THEN {value} WHEN abs({value}) < double('inf') THEN {value} % 1 END"
+    # Only values with more than three decimals reach this slow path. A cast to decimal takes their decimal form.
     leftover = (
         f"cast({value} AS decimal(33, 18)) - cast({value} - {small} AS decimal(15, 0))"
         f" - cast(rint({small} * 1000) / 1000 AS decimal(10, 3))"

@@ -121,4 +121,5 @@ def neighbourhoods(
     tiles, is_crowd = tiles.where("inhabited").drop("inhabited"), F.col("points") > points_per_task
     crowd = None if tiles.where(is_crowd).isEmpty() else crowd_of(visits.join(tiles.where(is_crowd), _TILE), reach)
     salts = F.ceil(F.col("points") ** 2 / _PAIRS_PER_TASK).alias("salts")
-    return Neighbourhoods(name, reach, visits.join(tiles.where(~is_crowd).select(*_TILE, salts), _TILE), crowd)
+    uncrowded = visits.join(tiles.where(~is_crowd).select(*_TILE, salts), _TILE)
+    return Neighbourhoods(name, reach, materialize(uncrowded, "visits"), crowd)

@@ -42,6 +42,8 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few dozen local folders takes less time than scheduling tasks to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    # Registering a table would otherwise run a job just to measure its local folders.
+    "spark.sql.hive.gatherFastStats": "false",
     # The default manager starts several processes for each file that it renames on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -22,6 +22,9 @@ from stationlake.sources.tables import DatedTable, LoadTable, register_folder, s
 
 DEFAULT_ENVIRONMENT = "dev"
 
+# The layers that have a namespace in SQL.
+SQL_LAYERS = ("bronze", "silver", "gold")
+
 
 def bronze_table(
     spark: SparkSession, path: str, declared: StructType = schema.DECLARED, sql_name: str | None = None
@@ -118,14 +121,6 @@ class Sandbox(Lake):
     history: str | None = None
     as_of: datetime | None = None
 
-    def create_namespace(self, layer: str) -> str:
-        atexit.register(self._drop_namespace, layer)
-        return super().create_namespace(layer)
-
-    def _drop_namespace(self, layer: str) -> None:
-        if SparkSession.getActiveSession():
-            self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
-
     def register_bronze(self) -> str:
         own_loads = super().register_bronze()
         if self.history is None:
@@ -146,4 +141,12 @@ def sandbox(spark: SparkSession, data_dir: str | None = None) -> Sandbox:
     """A new sandbox that lasts until the application ends. Its bronze starts as the export's, or else empty."""
     root = scratch.new_folder(spark, "sandbox").path
     history = exports.readings_path(data_dir) if data_dir else None
-    return Sandbox(spark, root, name=f"sandbox_{uuid.uuid4().hex[:12]}", history=history).create()
+    lake = Sandbox(spark, root, name=f"sandbox_{uuid.uuid4().hex[:12]}", history=history)
+
+    @atexit.register
+    def drop_own_namespaces() -> None:
+        if SparkSession.getActiveSession():
+            for layer in SQL_LAYERS:
+                spark.sql(f"DROP DATABASE IF EXISTS {lake.namespace(layer)} CASCADE")
+
+    return lake.create()

@@ -6,6 +6,7 @@ point and started again. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,8 @@ from stationlake.operators.merge import MergeRule, replace_matched, with_key_in
 from stationlake.schema import DAY
 from stationlake.sources.folders import Folder, WorkFolder
 
+logger = logging.getLogger(__name__)
+
 # By default a file stream overlooks files that are a week older than the newest one.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 # A backlog is worked off in steps, each of which is committed on its own.
@@ -124,13 +127,16 @@ class LoadTable:
         """
         self.require()
         load_id = load_id or uuid.uuid4().hex
-        if not self.folder.exists(f"load={load_id}"):
+        if self.folder.exists(f"load={load_id}"):
+            logger.info("%s already has load %s, so nothing is added", self.folder.path, load_id)
+        else:
             given = set(rows.columns)
             fitted = rows.selectExpr(*(_fitted(column, given) for column in self.columns))
             writer = _by_date(fitted, DAY, self.dated_by) if self.dated_by else fitted.write
             with WorkFolder(self.spark, self.folder.path, "_incoming").removed_on_failure() as draft:
                 writer.parquet(draft.path, mode="append")
             self.folder.move(draft.name, f"load={load_id}")
+            logger.info("appended load %s to %s", load_id, self.folder.path)
         if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
             self.register()
         return self.read(load_id)
@@ -190,6 +196,7 @@ class DatedTable:
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
         writer.parquet(self.folder.path, mode="overwrite")
         self.folder.touch("_SUCCESS")
+        logger.info("built %s in full", self.folder.path)
 
     def merge(self, updates: DataFrame, key: Sequence[str], rule: MergeRule = replace_matched) -> list[str]:
         """Insert the updates whose key is new, and let ``rule`` decide where the table has the key.
@@ -208,6 +215,7 @@ class DatedTable:
         """Complete a merge that an earlier run had prepared but not finished."""
         for work in self.folder.names(pattern="_merge-*"):
             if self.folder.exists(f"{work}/_READY") and not self.folder.exists(f"{work}/_APPLIED"):
+                logger.warning("completing %s, which an earlier run left in %s", work, self.folder.path)
                 self._apply(work)
                 self.folder.touch(f"{work}/_APPLIED")
 
@@ -240,10 +248,11 @@ class DatedTable:
 
     def _apply(self, work: str) -> None:
         rewritten = self._dates_in(f"{work}/merged")
+        extended = sorted(set(self._dates_in(f"{work}/updates")) - set(rewritten))
         if rewritten:
             writer = self._writer(self._read(f"{work}/merged"), rebalance=False)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
-        for day in sorted(set(self._dates_in(f"{work}/updates")) - set(rewritten)):
+        for day in extended:
             partition = f"{self.partition}={day}"
             staged = f"{work}/updates/{partition}"
             if self.folder.exists(partition):
@@ -251,6 +260,7 @@ class DatedTable:
                     self.folder.move(f"{staged}/{file}", f"{partition}/{file}")
             else:
                 self.folder.move(staged, partition)
+        logger.info("merged into %s: rewrote the dates %s and added to %s", self.folder.path, rewritten, extended)
 
     def _dates_in(self, relative: str) -> list[str]:
         prefix = f"{self.partition}="

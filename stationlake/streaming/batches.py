@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -12,6 +13,8 @@ from stationlake.sources import exports
 from stationlake.sources.lake import Lake, sandbox
 from stationlake.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
 
 def drain(
     lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
@@ -21,6 +24,7 @@ def drain(
     def in_own_session(batch: DataFrame, number: int) -> None:
         # A stateful stream's session has adaptive execution off, and the table writes rely on it.
         handle(no_rows(lake.spark, batch.schema).union(batch), number)
+        logger.info("stream %s has written batch %d", name, number)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", lake.checkpoint(name))
     writer.foreachBatch(in_own_session).trigger(availableNow=True).start().awaitTermination()
