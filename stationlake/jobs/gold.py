@@ -20,6 +20,9 @@ from stationlake.sources.lake import Lake
 from stationlake.sources.scratch import materialize
 from stationlake.sources.tables import DatedTable, distinct_dates, no_rows
 
+# Up to this many keys, of 16 bytes each, are sent to every executor.
+BROADCAST_KEYS = 1_000_000
+
 # Of the versions of one measurement, the greatest in these columns is the latest.
 _VERSION_ORDER = ("loaded_at", *DETAIL_NAMES, "nombre_estacion", "estado_calidad_aire")
 
@@ -101,8 +104,14 @@ def refresh_touched(
     touched = materialize(arrived.select(*key).distinct(), "touched")
     dates = distinct_dates(touched, mart.period)
     candidates = mart.with_periods(deltas.on_dates(measurements, dates, mart.days_per_partition))
+    if touched.count() <= BROADCAST_KEYS:
+        touched = F.broadcast(touched)
+        rows = mart.build(candidates.join(touched, key, "left_semi"))
+    else:
+        # A shuffled join would gather a hot key's measurements in one task, so they are aggregated first.
+        rows = mart.build(candidates).join(touched, key, "left_semi")
     known = stored.read(dates).join(touched, key, "left_semi").select(*key, F.lit("updated").alias("action")).distinct()
-    rows = mart.build(candidates.join(touched, key, "left_semi")).join(known, key, "left")
+    rows = rows.join(known, key, "left")
     written = materialize(rows.select(*stored.columns.names, "action").fillna({"action": "inserted"}), "written")
     stored.merge(written, key, rule)
     return written

@@ -18,6 +18,7 @@ from stationlake.sources.scratch import materialize
 ROWS_PER_SLICE = 1_000_000
 
 _DAY_MICROS = 24 * HOUR_MICROS
+_PARTS_OF_A_BURST = 500
 
 
 def with_time_slice(
@@ -25,14 +26,23 @@ def with_time_slice(
 ) -> DataFrame:
     """Add ``slice``, a number that grows with ``time``. A slice is a day, or as much of a busy day as a task can sort.
 
-    A first pass over the series and time columns finds the busy days. Only they take part in the join.
+    A pass over the series and time columns finds the busy days, and cuts them evenly. Further passes find
+    the slices that a burst has left twice too large, and cut them finely. Repeats of one time stay together.
     """
-    micros = F.unix_micros(time)
-    in_days = rows.withColumn("_day", micros - F.pmod(micros, F.lit(_DAY_MICROS)))
-    parts = F.ceil(F.count("*") / rows_per_slice).alias("_parts")
-    busy = materialize(in_days.groupBy(*series, "_day").agg(parts).where("_parts > 1"), "busy-days")
-    part = F.zeroifnull(F.floor((micros - F.col("_day")) / _DAY_MICROS * F.col("_parts")))
-    return in_days.join(busy, [*series, "_day"], "left").select(*rows.columns, (F.col("_day") + part).alias("slice"))
+    micros, first, count = F.unix_micros(time), F.col("_first"), F.count("*")
+    sliced = rows.withColumn("slice", micros - F.pmod(micros, F.lit(_DAY_MICROS)))
+    span, most_rows, least_parts = F.max(micros) - F.min(micros) + 1, rows_per_slice, 2
+    while True:
+        width = F.ceil(span / F.greatest(F.ceil(count / rows_per_slice), F.lit(least_parts)))
+        sizes = sliced.groupBy(*series, "slice").agg(
+            F.min(micros).alias("_first"), F.when(F.least(count, span) > most_rows, width).alias("_width")
+        )
+        busy = materialize(sizes.where("_width IS NOT NULL"), "busy-slices")
+        if busy.isEmpty():
+            return sliced
+        part = F.coalesce(micros - (micros - first) % F.col("_width"), "slice")
+        sliced = sliced.join(busy, [*series, "slice"], "left").select(*rows.columns, part.alias("slice"))
+        most_rows, least_parts = 2 * rows_per_slice, _PARTS_OF_A_BURST
 
 
 def with_earlier(

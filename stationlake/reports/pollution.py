@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.bands import DANGEROUS_PM25, NO2_SCALE, PM25_SCALE, POLLUTED_PM25
-from stationlake.functions.measures import finite
+from stationlake.functions.measures import finite, sums_and_counts
 from stationlake.functions.periods import hour_number
 from stationlake.operators.clipping import clip_outliers
 from stationlake.operators.sequences import trailing
@@ -64,9 +64,9 @@ def rolling_particle_means(readings: DataFrame, hours_needed: int = 18) -> DataF
 
 def hour_weekday_profile(readings: DataFrame) -> DataFrame:
     """Each station's typical week: its means by weekday and hour, and NO2 relative to its own overall level."""
-    parts = {f"{name}_{part}": F.expr(f"{part}({name})") for name in ("no2", "pm25") for part in ("sum", "count")}
+    parts = ["no2_sum", "no2_count", "pm25_sum", "pm25_count"]
     hourly = per_station_hour(with_plausible(readings, "no2", "pm25")).agg(
-        F.count("*").alias("rows"), *(part.alias(name) for name, part in parts.items())
+        F.count("*").alias("rows"), *sums_and_counts("no2", "pm25")
     )
     slots = hourly.groupBy(
         "id_estacion", F.dayofweek("fecha_hora").alias("dia_semana"), F.hour("fecha_hora").alias("hora_del_dia")

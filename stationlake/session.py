@@ -32,7 +32,7 @@ PREFERRED_SETTINGS = {
     # The JVM never compiles a method above this size, so a wider stage is faster in several pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task's rows span few dates. With a writer open for each, they need not be sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # No stream waits for a watermark to emit, and the next batch with data evicts old state anyway.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -93,7 +93,9 @@ def test_late_rows_are_lost_to_the_mark_and_found_by_a_lookback(lake, measured):
 
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
-def test_refreshing_touched_keys_gives_the_full_build(lake, measured, mart):
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_refreshing_touched_keys_gives_the_full_build(lake, measured, monkeypatch, mart, broadcast_keys):
+    monkeypatch.setattr(gold, "BROADCAST_KEYS", broadcast_keys)
     earlier = noons("2024-12-26", 9)
     later = [reading(station, "2024-12-31 12:00", "2025-01-09", nombre="New", pm25=9.0) for station in (1, 2)]
     gold.refresh(lake, mart, measured(*earlier))

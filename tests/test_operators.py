@@ -102,6 +102,17 @@ def test_only_a_busy_day_is_cut_into_several_slices(spark):
     assert tuples(sizes.groupBy("s").agg(F.count("*"), F.max("count") <= 1000)) == [(0, 9, True), (1, 1, True)]
 
 
+def test_a_burst_is_cut_until_every_slice_is_small(spark):
+    day, burst, copies = "id * 86400000", "5000000000 + id * 3", "7000000000"
+    micros = f"CASE WHEN id < 1000 THEN {day} WHEN id < 20000 THEN {burst} ELSE {copies} END"
+    rows = spark.range(30_000).selectExpr("0 AS s", f"timestamp_micros({micros}) AS t")
+    slices = with_time_slice(rows, ["s"], "t", rows_per_slice=1000).groupBy("slice")
+    found = tuples(slices.agg(F.min("t"), F.max("t"), F.count_distinct("t"), F.count("*")))
+    assert all(one[2] < following[1] for one, following in itertools.pairwise(found))
+    assert max(each[3] for each in found) <= 2000
+    assert sum(each[4] for each in found) == 30_000
+
+
 def test_earlier_rows_are_carried_across_slices(spark):
     rows = spark.range(50).selectExpr("id % 2 AS s", "id")
     summed = with_earlier(rows, "sum", F.sum, F.col("id"), series=["s"], order=["id"], slices=F.expr("id div 7"))

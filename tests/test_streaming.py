@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stationlake import schema
 from stationlake.definitions import definition
 from stationlake.plans.marts import DAILY, WEEKLY
+from stationlake.session import CLUSTER_SETTINGS
 from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
 from tests.comparing import assert_same_table, tuples
 from tests.made_up import NAN, arrow, at, frame, put_file, reading, record
@@ -100,6 +101,23 @@ def test_the_watermark_follows_the_loads_and_not_a_row_from_the_future(spark, la
     assert json.loads(commit)["nextBatchWatermarkMs"] / 1000 == (at("2025-01-01 10:45") - timedelta(1)).timestamp()
 
 
+@pytest.fixture
+def cluster_settings(spark):
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    yield
+    for key in CLUSTER_SETTINGS:
+        spark.conf.unset(key)
+
+
+def test_windows_resume_from_the_state_store_of_a_cluster(spark, lake, cluster_settings):
+    for rows in DELIVERIES[:2]:
+        lake.bronze.append(frame(spark, rows))
+        means = windows.ozone_means(lake, lake.bronze.read_stream())
+    assert_same_table(means.toArrow(), expected("ozone_windows", DELIVERIES[0] + DELIVERIES[1]))
+    assert list(Path(lake.checkpoint("ozone_8h")).rglob("*.changelog"))
+
+
 def test_each_raw_file_is_ingested_once_however_late_it_lands(lake):
     put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", [record(1), record("x"), record(1)], "[{")
     put_file(lake.raw_zone, "raw/Port/2025/01/08/11/b.json", [])
