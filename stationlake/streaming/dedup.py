@@ -34,8 +34,10 @@ def distinct_readings(lake: Lake, readings: DataFrame, lateness_hours: int = 48)
     output = lake.load_table("silver", _NAME, _first_arrivals(usable).schema, silver.TIME).create()
 
     def append_new(batch: DataFrame, number: int) -> None:
-        known = output.read_dates(distinct_dates(batch, silver.TIME))
-        output.append(join_on(_first_arrivals(batch), known, _READING, "left_anti"), load_id(_NAME, number))
+        arrivals = _first_arrivals(batch)
+        if output.has_loads():
+            arrivals = join_on(arrivals, output.read_dates(distinct_dates(batch, silver.TIME)), _READING, "left_anti")
+        output.append(arrivals, load_id(_NAME, number))
 
     side_by_side(
         lake.spark,

@@ -94,6 +94,13 @@ def test_restored_files_read_back_whole_or_split_among_tasks(spark, tmp_path, mo
     assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
 
 
+def test_a_failed_write_leaves_no_part_of_a_file(spark, tmp_path):
+    pieces = spark.createDataFrame([("a.json", "1"), ("b.json", "2"), ("b.json", "x")], "file_path string, text string")
+    with pytest.raises(Exception, match="invalid literal"):
+        raw_files.write(pieces.coalesce(1), str(tmp_path), lambda text: str(int(text)))
+    assert files_below(str(tmp_path), "*") == {"a.json"}
+
+
 def test_only_json_files_of_the_hour_are_read(spark, tmp_path):
     for path in ("a/2025/01/08/10/1.json", "b/2025/01/08/10/2.json", "a/2025/01/08/10/3.txt", "a/2025/01/08/11/4.json"):
         put_file(str(tmp_path), f"raw/{path}", "[]")
