@@ -6,7 +6,6 @@ import json
 import os
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -15,11 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationlake import schema
 from stationlake.definitions import definition
-from stationlake.plans.marts import DAILY, WEEKLY
 from stationlake.session import CLUSTER_SETTINGS
+from stationlake.sources import exports
 from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
-from tests.comparing import assert_same_table, tuples
-from tests.made_up import NAN, arrow, at, frame, put_file, reading, record
+from tests.comparing import assert_matches_sql, assert_same_table, tuples
+from tests.made_up import NAN, arrow, at, files_below, frame, put_file, reading, record
 
 NEXT_YEAR = "2026-01-01 10:00"
 DELIVERIES = [
@@ -45,8 +44,8 @@ JOBS = {
     "distinct_readings": dedup.distinct_readings,
     "timely_hourly_mart": windows.hourly_mart,
     "ozone_windows": windows.ozone_means,
-    "live_daily_mart": partial(live_marts.follow, mart=DAILY),
-    "live_weekly_mart": partial(live_marts.follow, mart=WEEKLY),
+    "live_daily_mart": live_marts.follow_daily,
+    "live_weekly_mart": live_marts.follow_weekly,
     "band_alerts": alerts.band_alerts,
     "load_counts": monitor.load_monitor,
 }
@@ -94,6 +93,15 @@ def test_a_stream_is_right_after_every_delivery_despite_stops(spark, lake, name)
         assert spark.read.parquet(lake.path("audit", table)).count() == count
 
 
+@pytest.mark.parametrize("name", ["live_weekly_mart", "load_counts"])
+def test_an_export_of_several_files_is_streamed_in_bounded_batches(spark, lake, odd_export, monkeypatch, name):
+    exports.readings(spark, odd_export).repartition(3).write.parquet(exports.readings_path(lake.root))
+    monkeypatch.setattr(exports, "BOUNDED_BATCHES", {"maxBytesPerTrigger": "1"})
+    result = JOBS[name](lake, exports.readings_stream(spark, lake.root))
+    assert_matches_sql(result.toArrow(), definition(name), odd_export)
+    assert len(files_below(lake.path("checkpoints"), "commits/[0-9]")) == 3
+
+
 def test_the_watermark_follows_the_loads_and_not_a_row_from_the_future(spark, lake):
     lake.bronze.append(frame(spark, DELIVERIES[0]))
     windows.ozone_means(lake, lake.bronze.read_stream())
