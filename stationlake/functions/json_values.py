@@ -64,7 +64,7 @@ def parse_elements(column: str, shape: str = "variant") -> Column:
 
     Null unless the text is exactly one valid JSON value and every element fits ``shape``.
     """
-    is_array = rf"startswith({column}, '[') OR startswith(ltrim(' \t\r\n', {column}), '[')"
+    is_array = rf"startswith({column}, '[') OR startswith(trim(LEADING ' \t\r\n' FROM {column}), '[')"
     parsed = F.expr(parse_value_sql(f"if({is_array}, {column}, concat('[', {column}, ']'))", f"array<{shape}>"))
     return let(parsed, lambda elements: F.when((F.size(elements) == 1) | F.expr(is_array), elements))
 

@@ -28,23 +28,30 @@ _PAIRS_PER_TASK = 1_000_000
 _TILE = [f"tile_{axis}" for axis in AXES]
 
 
-def _is_near(places: np.ndarray, place: Sequence[float], reach: float) -> np.ndarray:
-    offsets = places - place
-    return np.einsum("ij,ij->i", offsets, offsets) <= reach**2
+def _places(rows: pd.DataFrame) -> np.ndarray:
+    """The positions with one row per axis, which numpy runs through much faster than one row per point."""
+    return np.stack([rows[axis] for axis in AXES])
+
+
+def _is_near(places: np.ndarray, spot: Sequence[float], reach: float) -> np.ndarray:
+    return sum((along - at) ** 2 for along, at in zip(places, spot)) <= reach**2
 
 
 def _medians_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
-    """The residents of one spot share a sorted list of the values around it, and each skips its own value."""
+    """Residents with the same points around them share one sorted list of values, and each skips its own value."""
     points, groups = pd.factorize(tile.point)[0], tile.groupby(by).ngroup().to_numpy()
-    places, values = np.empty((points.max() + 1, len(AXES))), np.full((groups.max() + 1, points.max() + 1), np.nan)
-    places[points], values[groups, points] = tile[list(AXES)], tile.value
+    places, values = _places(tile.drop_duplicates("point")), np.full((groups.max() + 1, points.max() + 1), np.nan)
+    values[groups, points] = tile.value
 
     residents = tile[tile.at_home]
     own_groups, own_values = groups[tile.at_home], residents.value.to_numpy()
-    counts, medians = np.zeros(len(residents), np.int64), np.zeros(len(residents))
+    counts, medians, sorted_for = np.zeros(len(residents), np.int64), np.zeros(len(residents)), None
     for spot, rows in residents.groupby(list(AXES)).indices.items():
-        around, group = np.sort(values[:, _is_near(places, spot, reach)]), own_groups[rows]
-        counts[rows] = others = np.count_nonzero(~np.isnan(around), axis=1)[group] - 1
+        near, group = _is_near(places, spot, reach), own_groups[rows]
+        if not np.array_equal(near, sorted_for):
+            around, sorted_for = np.sort(values.compress(near, axis=1)), near
+            sizes = np.count_nonzero(~np.isnan(around), axis=1)
+        counts[rows] = others = sizes[group] - 1
         for middle in ((others - 1) // 2, others // 2):
             past_own = around[group, middle] >= own_values[rows]
             medians[rows] += around[group, np.minimum(middle + past_own, others)] / 2
@@ -54,13 +61,13 @@ def _medians_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.Data
 def _links_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
     """Flood each connected group from its least node, and link all that the flood reaches to that one."""
     tile = tile.sort_values("value")
-    places, nodes = tile[list(AXES)].to_numpy(), tile.value.to_numpy()
+    places, nodes = _places(tile), tile.value.to_numpy()
     roots = nodes.copy()
     for unseen in tile.groupby(by).indices.values():
         while len(unseen):
             root, frontier, unseen = nodes[unseen[0]], [unseen[0]], unseen[1:]
             while frontier and len(unseen):
-                near = _is_near(places[unseen], places[frontier.pop()], reach)
+                near = _is_near(places.take(unseen, axis=1), places[:, frontier.pop()], reach)
                 roots[unseen[near]] = root
                 frontier.extend(unseen[near])
                 unseen = unseen[~near]
