@@ -22,17 +22,20 @@ from stationlake.sources.scratch import materialize
 EDGES_PER_TASK = 1_000_000
 
 
+def join_up(roots: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """``roots``, which holds the least connected node of each of the nodes 0, 1, 2..., after ``edges`` are added."""
+    while len(edges := roots[edges][roots[edges[:, 0]] != roots[edges[:, 1]]]):
+        np.minimum.at(roots, edges.max(axis=1), edges.min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _stars_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges by one from each node to the least node that they connect it with."""
     ends = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
     nodes, places = np.unique(ends, return_inverse=True)
-    roots, edges = np.arange(len(nodes)), places.reshape(ends.shape)
-    while len(edges):
-        np.minimum.at(roots, edges.max(axis=1), edges.min(axis=1))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        edges = roots[edges]
-        edges = edges[edges[:, 0] != edges[:, 1]]
+    roots = join_up(np.arange(len(nodes)), places.reshape(ends.shape))
     yield pd.DataFrame({"high": nodes, "low": nodes[roots]})[nodes != nodes[roots]]
 
 
@@ -68,7 +71,8 @@ def with_component(
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(ordered.where("high <> low").distinct(), "edges")
     tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-    joined = edges.repartition(tasks, "high", "low").mapInPandas(_stars_within_task, "high long, low long")
+    shares = edges.repartition(tasks, "high", "low") if tasks > 1 else edges.coalesce(1)
+    joined = shares.mapInPandas(_stars_within_task, "high long, low long")
     edges = materialize(joined.withColumn("moved", F.lit(tasks > 1)), "edges")
     while not edges.where("moved").isEmpty():
         edges = materialize(_small_star(_large_star(edges)), "edges")
