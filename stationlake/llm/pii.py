@@ -16,12 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.json_values import let
 from stationlake.llm import spans
 from stationlake.llm.boosting import BoostedTrees, boost
 from stationlake.llm.calibration import Calibration, calibrate, logistic
 from stationlake.llm.corpus import whole_text
 from stationlake.llm.pii_formats import ANY_HINT, GENERATORS, KINDS, Generator, features, passes_check
-from stationlake.llm.spans import let
 
 MAX_CANDIDATES = 100_000
 

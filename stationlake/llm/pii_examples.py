@@ -1,6 +1,6 @@
 """Labelled sentences to train the personal-data model on, for corpora that have no labelled spans of their own.
 
-All values are invented from templates, in which ``#`` is a digit, ``?`` a letter, ``^`` a hexadecimal digit and
+All values are invented from templates, in which ``#`` is a digit, ``?`` a letter or two, ``^`` a hexadecimal digit and
 ``~`` the digit that completes Luhn's checksum, which ``!`` spoils. Half of them only look like personal data.
 """
 
@@ -40,7 +40,7 @@ _HARMLESS = (
     "^^:^^:^^:^^:^^:^^", "???::????", "??^::^^?", "::", "# ### ### ### ###", "### ### ### EUR", "$#########",
     "#.##########", "#########.##", "3##.###.###.###", "1##.###.###", "##.###.###", "^^^^a##########f^^^^^",
     "\"##########b^^^^^^\"", "\"^^^^^^c##########\"", "^^^e4##############~d^^^", "^^^^-####-####-####-^^^^^^",
-    "/????/##########", "????@?????", "???? (at) ?????", "####-###-###", "###-####-###",
+    "/????/##########", "????@?????", "???? (at) ?????", "??????[at]????", "####-###-###", "###-####-###",
 )
 
 
@@ -55,7 +55,8 @@ def _pick(salt: str, choices: Sequence[str]) -> Column:
 def _filled(template: Column, salt: str) -> Column:
     def fill(character: Column, place: Column) -> Column:
         alphabet = F.coalesce(*(F.when(character == mark, letters) for mark, letters in _ALPHABETS.items()), character)
-        return F.substring(alphabet, _draw(F.concat(F.lit(salt), place), F.greatest(F.length(alphabet), F.lit(1))) + 1, 1)
+        first = _draw(F.concat(F.lit(salt), place), F.greatest(F.length(alphabet), F.lit(1)))
+        return F.substring(alphabet, first + 1, F.when(character == "?", 1 + _draw(salt, 2)).otherwise(1))
 
     return F.array_join(F.transform(F.split(template, ""), fill), "")
 

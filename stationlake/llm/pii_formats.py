@@ -46,7 +46,8 @@ GENERATORS = (
     Generator(IP, False, r"\[\.\]", r"(?<!\d)\d++(?:(?:\.|\[\.\])\d++){3}"),
     Generator(CARD, False, _DIGIT, r"(?<!\d)(?:\d{12,19}+|\d{4}(?:[ ./-]\d{4}){3}|\d{4}[ ./-]\d{6}[ ./-]\d{4,5})(?!\d)"),
     Generator(PHONE, False, _DIGIT, r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"),
-    Generator(PHONE, False, _DIGIT, r"(?<!\d)\d\d(?:[ .-]\d\d){4}(?!\d)"),
+    Generator(PHONE, False, _DIGIT, r"(?<!\d)\d{3}([ .-])\d{3}\1\d{4}(?!\d)"),
+    Generator(PHONE, False, "0", r"(?<!\d)0(?:\d(?:[ .-]\d\d){4}|\d\d \d{4} \d{4})(?!\d)"),
 )
 
 # One of these is in every text that any hint matches.

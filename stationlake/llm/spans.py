@@ -7,15 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationlake.functions.json_values import let
+
 _CONTEXT_CHARACTERS = 32
 _BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Zero, and then what ``step`` has made of it after each value.
 
