@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The greatest plausible concentration of each pollutant. The least is 0.
 PLAUSIBLE_MAXIMUM = {"so2": 500, "no2": 500, "o3": 500, "co": 500, "pm10": 600, "pm25": 500}
 
+# What instruments send in place of a value.
+ERROR_CODES = (-999, 9999)
+
 
 def finite_sql(value: str) -> str:
     """SQL for ``value``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -19,6 +22,12 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def reportable(pollutant: str) -> Column:
+    """The pollutant's value however high it is. Only error codes, negative and non-finite values become null."""
+    value = finite(pollutant)
+    return F.when((value >= 0) & ~value.isin(*ERROR_CODES), value)
+
+
 def is_plausible(pollutant: str) -> Column:
     """Whether the pollutant's value lies in its plausible range: false for NaN, null for null."""
     return F.expr(f"{pollutant} >= 0 AND {pollutant} <= {PLAUSIBLE_MAXIMUM[pollutant]}")

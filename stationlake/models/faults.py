@@ -1,4 +1,4 @@
-"""Scoring each station-day for likely instrument faults.
+"""Scoring each station-day for likely faults of its six instruments.
 
 There are no labelled faults to learn from, so each instrument's normal behaviour is learned from its own
 days, with medians that the faulty days do not distort. A symptom's *evidence* is how far a day departs
@@ -30,9 +30,11 @@ from stationlake.functions.measures import plausible
 from stationlake.functions.periods import count_slots, hour_number
 from stationlake.plans.series import dated
 from stationlake.reports.spatial import NEIGHBOUR_RADIUS_KM, with_neighbourhoods
+from stationlake.schema import MEASURES
 from stationlake.sources import exports
 
-POLLUTANTS = ("no2", "o3", "pm10", "pm25")
+# Levels are compared as ratios, except near these amounts. CO comes in milligrams and the others in micrograms.
+_NEGLIGIBLE, _NEGLIGIBLE_CO = 1.0, 0.02
 
 # The evidence at which the score reaches one half, and that of a symptom beyond doubt.
 SUSPICIOUS, CERTAIN = 4.0, 12.0
@@ -60,22 +62,25 @@ def _instrument_days(readings: DataFrame) -> DataFrame:
             count_slots(F.when(value.isNotNull(), F.col("hour"))).alias("hours"),
         ).alias(name)
 
+    def logarithm(value: Column) -> Column:
+        return F.log1p(value / F.when(F.col("pollutant") == "co", _NEGLIGIBLE_CO).otherwise(_NEGLIGIBLE))
+
     return (
         dated(readings)
         .withColumn("hour", F.pmod(hour_number("fecha_carg"), F.lit(24)))
         .groupBy("id_estacion", F.to_date("fecha_carg").alias("fecha"), F.expr("hour div 6"))
-        .agg(F.count("*").alias("rows"), *map(quarter, POLLUTANTS))
-        .unpivot(["id_estacion", "fecha", "rows"], POLLUTANTS, "pollutant", "quarter")
+        .agg(F.count("*").alias("rows"), *map(quarter, MEASURES))
+        .unpivot(["id_estacion", "fecha", "rows"], MEASURES, "pollutant", "quarter")
         .select("*", "quarter.*")
         .groupBy("id_estacion", "fecha", "pollutant")
         .agg(
             F.expr("sum(sent) / sum(rows) AS sent"),
             F.expr("1 - try_divide(sum(fit), sum(sent)) AS unfit"),
             F.expr("count_if(hours >= 5 AND low = high) / 4 AS flat"),
-            F.expr("if(sum(hours) >= 12, log1p(sum(total) / sum(fit)), NULL) AS level"),
+            logarithm(F.expr("if(sum(hours) >= 12, sum(total) / sum(fit), NULL)")).alias("level"),
             F.max("high").alias("high"),
         )
-        .withColumn("peak", F.log1p("high") - F.col("level"))
+        .withColumn("peak", logarithm(F.col("high")) - F.col("level"))
     )
 
 
@@ -84,7 +89,7 @@ def _with_surroundings(readings: DataFrame, radius_km: float) -> DataFrame:
     days, near = with_neighbourhoods(readings, _instrument_days(readings), radius_km)
     by = ["fecha", "pollutant"]
     local = near.medians(days.where("level IS NOT NULL"), by, "level").where("neighbours >= 2").drop("level")
-    # Four rows per date of the calendar.
+    # Six rows per date of the calendar.
     network = F.broadcast(days.groupBy(*by).agg(F.percentile_approx("level", 0.5).alias("network_median")))
     surrounded = days.join(network, by).join(local, ["id_estacion", *by], "left")
     return surrounded.withColumn("excess", F.col("level") - F.coalesce("median", "network_median"))

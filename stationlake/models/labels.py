@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,9 @@ from stationlake.schema import MEASURES
 from stationlake.sources import exports
 from stationlake.sources.scratch import materialize
 
-# A quality scale has a handful of labels. Should a feed send more, the rarest share a class while the tree grows.
-_CLASSES = 100
-_TREE_DEPTH = 10
+# The tree of a usual scale, with its handful of labels. More labels get more levels and thresholds.
+_LEAST_DEPTH, _LEAST_THRESHOLDS = 10, 128
+_DEEPEST_IN_MLLIB = 30
 
 # Stands for a missing measure. It lies below every error code, so one split sets it apart.
 _MISSING = -1e9
@@ -28,12 +29,19 @@ def _features() -> Column:
 
 
 def _grow_tree(examples: DataFrame) -> DecisionTreeClassificationModel:
-    frequencies = examples.groupBy("calidad_am").agg(F.sum("count").alias("rows"))
-    common = [row.calidad_am for row in frequencies.orderBy(F.desc("rows"), "calidad_am").head(_CLASSES - 1)]
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(common) + 1}}
-    label = F.array_position(F.lit(common), F.col("calidad_am")).cast("double").alias("label", metadata=classes)
-    learner = DecisionTreeClassifier(weightCol="count", maxDepth=_TREE_DEPTH, maxBins=128, seed=1, leafCol="leaf")
-    return learner.fit(examples.select(_features(), label, "count"))
+    """Every label is a class of its own. Entropy halves a set of labels where Gini would split off one at a time."""
+    numbering = StringIndexer(inputCol="calidad_am", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    labels = len(numbering.labels)
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(labels, 2)}})
+    learner = DecisionTreeClassifier(
+        weightCol="count",
+        impurity="entropy",
+        maxDepth=min(max(_LEAST_DEPTH, 3 * (labels - 1).bit_length()), _DEEPEST_IN_MLLIB),
+        maxBins=max(_LEAST_THRESHOLDS, 8 * labels),
+        seed=1,
+        leafCol="leaf",
+    )
+    return learner.fit(numbering.transform(examples).select(_features(), label, "count"))
 
 
 def predict_labels(readings: DataFrame, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
@@ -54,7 +62,7 @@ def predict_labels(readings: DataFrame, trained_until: datetime = TRAINED_UNTIL)
     tree = _grow_tree(examples)
     placed = tree.transform(examples.select("*", _features()))
     votes = placed.groupBy("leaf", F.col("calidad_am").alias("predicted")).agg(F.sum("count").alias("votes"))
-    # At most 2 ** _TREE_DEPTH rows.
+    # One row per leaf, so no more than the tree that every task holds anyway.
     answers = F.broadcast(greatest_per_key(votes, ["leaf"], ["votes"]))
     answered = tree.transform(later.select("*", _features())).join(answers, "leaf", "left")
     return answered.select(*later.columns, "predicted")

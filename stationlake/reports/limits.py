@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
-from stationlake.functions.measures import is_plausible
+from stationlake.functions.measures import reportable
 from stationlake.functions.periods import hours
-from stationlake.plans.series import per_station_hour, with_plausible
+from stationlake.plans.series import dated, per_station_hour
 from stationlake.sources import exports
 
 # The short-term limit values of Directive 2008/50/EC: for a pollutant and an averaging period, the limit in
@@ -28,10 +28,11 @@ _NEEDED_OF_24, _NEEDED_OF_8 = 18, 6
 
 
 def _hourly_hundredths(readings: DataFrame, *pollutants: str) -> DataFrame:
-    """The hourly means of the plausible values in whole hundredths, so that means of them need no further care."""
+    """The hourly means in whole hundredths, so that means of them need no further care, and the values left out."""
+    dropped = {f"{name}_dropped": F.isnotnull(name) & reportable(name).isNull() for name in pollutants}
     return (
-        per_station_hour(with_plausible(readings, *pollutants))
-        .agg(*exact.totals(*pollutants))
+        per_station_hour(dated(readings).withColumns(dropped | {name: reportable(name) for name in pollutants}))
+        .agg(*exact.totals(*pollutants), *(F.count_if(name).alias(name) for name in dropped))
         .withColumns({pollutant: F.rint(exact.rounded_mean(pollutant) * 100) for pollutant in pollutants})
     )
 
@@ -46,30 +47,32 @@ def _day_against_limit(pollutant: str, period: str) -> Column:
     if period == "hour":
         valid, above, highest = F.count(pollutant), F.count_if(F.col(pollutant) > limit * 100), F.max(pollutant) / 100
     else:
-        highest = _mean_of_hours(pollutant)
-        valid, above = (F.count(pollutant) >= _NEEDED_OF_24).cast("long"), (highest > limit).cast("long")
+        highest = F.when(F.count(pollutant) >= _NEEDED_OF_24, _mean_of_hours(pollutant))
+        valid, above = highest.isNotNull().cast("long"), (highest > limit).eqNullSafe(True).cast("long")
     fields = {"pollutant": pollutant, "period": period, "limit_value": limit, "allowed": allowed}
-    fields |= {"valid": valid, "above": above, "highest": highest}
+    fields |= {"valid": valid, "above": above, "highest": highest, "dropped": F.sum(f"{pollutant}_dropped")}
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def exceedances(readings: DataFrame) -> DataFrame:
     """Per station, year and limit: the valid periods, those above the limit, and whether they are too many.
 
-    An hour's mean is that of its plausible values, to two places. A day's mean is that of its hourly means.
+    An hour's mean is taken to two places, and a day's mean is that of its hourly means. No value is too high to
+    count. Error codes, negative and non-finite values are left out, and counted in ``dropped_values``.
     """
     return (
         _hourly_hundredths(readings, *sorted({pollutant for pollutant, _ in LIMITS}))
         .groupBy("id_estacion", F.to_date("fecha_hora").alias("fecha"))
         .agg(F.array(*(_day_against_limit(*limit) for limit in LIMITS)).alias("limits"))
         .select("id_estacion", F.year("fecha").alias("anio"), F.inline("limits"))
-        .where("valid > 0")
         .groupBy("id_estacion", "anio", "pollutant", "period", "limit_value", "allowed")
         .agg(
             F.sum("valid").alias("valid_periods"),
             F.sum("above").alias("exceedances"),
             F.max("highest").alias("highest_mean"),
+            F.sum("dropped").alias("dropped_values"),
         )
+        .where("valid_periods > 0 OR dropped_values > 0")
         .withColumn("breached", F.col("exceedances") > F.col("allowed"))
     )
 
@@ -80,7 +83,7 @@ def ozone_days(readings: DataFrame) -> DataFrame:
     A running mean is that of the hourly means, and belongs to the day of its last hour.
     """
     return (
-        _hourly_hundredths(readings.where(is_plausible("o3")), "o3")
+        _hourly_hundredths(readings.where(reportable("o3").isNotNull()), "o3")
         # Each hour counts in eight windows, and is copied only after this one shuffle.
         .repartition("id_estacion")
         .groupBy("id_estacion", F.window("fecha_hora", "8 hours", "1 hour"))

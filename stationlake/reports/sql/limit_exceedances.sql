@@ -1,6 +1,5 @@
 WITH grouped AS (
-    SELECT * REPLACE ('' AS nombre, if(so2 BETWEEN 0 AND 500, exact_so2, NULL) AS exact_so2), fecha_hora AS period
-    FROM ${plausible_readings}
+    SELECT * REPLACE ('' AS nombre), fecha_hora AS period FROM ${reportable_readings}
 ), hours AS (
     FROM (SELECT id_estacion, period::DATE AS fecha, mean_no2 AS no2, mean_pm10 AS pm10, mean_so2 AS so2
           FROM ${period_figures})
@@ -12,8 +11,15 @@ WITH grouped AS (
     FROM hours GROUP BY id_estacion, fecha, pollutant HAVING count(*) >= 18
 ), limits (pollutant, period, limit_value, allowed) AS (
     VALUES ('no2', 'hour', 200, 18), ('pm10', 'day', 50, 35), ('so2', 'hour', 350, 24), ('so2', 'day', 125, 3)
+), dropped AS (
+    SELECT id_estacion, fecha, pollutant, period, NULL AS mean
+    FROM (FROM (SELECT objectid AS id_estacion, fecha_carg::DATE AS fecha, no2, pm10, so2 FROM bronze_readings)
+          UNPIVOT (sent FOR pollutant IN (no2, pm10, so2)))
+    JOIN limits USING (pollutant)
+    WHERE fecha IS NOT NULL AND (NOT isfinite(sent) OR sent < 0 OR sent = 9999)
 )
-SELECT id_estacion, year(fecha)::INT AS anio, pollutant, period, limit_value, allowed, count(*) AS valid_periods,
-       count(*) FILTER (mean > limit_value) AS exceedances, max(mean) AS highest_mean, exceedances > allowed AS breached
-FROM means JOIN limits USING (pollutant, period)
+SELECT id_estacion, year(fecha)::INT AS anio, pollutant, period, limit_value, allowed, count(mean) AS valid_periods,
+       count(*) FILTER (mean > limit_value) AS exceedances, max(mean) AS highest_mean,
+       count(*) - count(mean) AS dropped_values, exceedances > allowed AS breached
+FROM (FROM means UNION ALL FROM dropped) JOIN limits USING (pollutant, period)
 GROUP BY id_estacion, anio, pollutant, period, limit_value, allowed

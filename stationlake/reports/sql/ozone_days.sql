@@ -1,5 +1,5 @@
 WITH grouped AS (
-    SELECT * REPLACE ('' AS nombre), fecha_hora AS period FROM ${plausible_readings}
+    SELECT * REPLACE ('' AS nombre), fecha_hora AS period FROM ${reportable_readings}
 ), windows AS (
     SELECT id_estacion, period + to_hours(later) AS last_hour, sum(round(mean_o3 * 100)) / (count(*) * 100) AS mean
     FROM (SELECT *, unnest(range(8)) AS later FROM ${period_figures} WHERE mean_o3 IS NOT NULL)

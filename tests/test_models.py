@@ -32,7 +32,7 @@ def network():
             no2, pm10, o3 = (base * math.exp(weather + chance.gauss(0, 0.1)) for base in (30 * cycle, 25, 50))
             pm25 = pm10 * (0.4 + station / 40) * chance.gauss(1, 0.04)
             label = "Poor" if no2 > 45 or pm10 > 35 else "Fair" if no2 > 25 else "Good"
-            measures = {"no2": no2, "pm10": pm10, "pm25": pm25, "o3": o3}
+            measures = {"no2": no2, "pm10": pm10, "pm25": pm25, "o3": o3, "so2": o3 / 10 + pm25 / 10, "co": pm10 / 100}
             place = point(40 + station / 1000, 0.5)
             rows.append(reading(station, time, calidad_am=label, geo_point_2d=place, **measures))
     odd = [reading(50, "2025-01-02"), reading(50, None, "2025-01-02", no2=1.0), reading(51, "2025-01-02", pm10=0.0)]
@@ -94,6 +94,15 @@ def test_labels_are_learned_from_the_measures_alone(readings):
     assert (labelled.predicted == labelled.calidad_am).mean() >= (labelled.calidad_am == commonest).mean() + 0.25
 
 
+def test_rare_labels_among_very_many_are_learned(spark):
+    def labelled(number, time):
+        return reading(1, time, no2=float(number), calidad_am=f"label {number}")
+
+    training = [labelled(number, "2024-12-01") for number in range(104) for _ in range(20 if number < 99 else 2)]
+    later = [labelled(number, "2025-01-02") for number in range(104)]
+    assert tuples(labels.predict_labels(frame(spark, training + later)), "count_if(predicted = calidad_am)") == [(104,)]
+
+
 def test_models_without_training_rows_still_answer(spark):
     rows = [reading(1, f"2025-01-02 0{hour}:00", no2=1.0 + hour, pm10=2.0, calidad_am="Good") for hour in (0, 6)]
     readings = frame(spark, rows)
@@ -134,6 +143,9 @@ def test_planted_faults_are_found_and_shared_pollution_is_not(spark, network):
         (3, 17, "o3", "implausible"): lambda value, hour: -999.0 if hour < 8 else value,
         (4, 18, "pm10", "dropout"): lambda value, hour: None,
         (5, 19, "pm10", "spike"): lambda value, hour: 300.0 if hour == 3 else value,
+        (6, 20, "so2", "implausible"): lambda value, hour: -999.0,
+        (7, 20, "co", "implausible"): lambda value, hour: 9999.0,
+        (8, 21, "co", "shifted"): lambda value, hour: value * 2,
     }
     rows = [dict(row) for row in network if row["fecha_carg"] and row["objectid"] <= NEWCOMER]
     for row in rows:
