@@ -10,10 +10,13 @@ they overflow on huge values. A *total* therefore keeps a sum as whole numbers,
     the sum in whole thousandths, which is all that ordinary readings need;
 ``fine``
     what rounding to thousandths left over, in whole units of 1e-18;
-``large``
-    the integer parts of values from a million up, scaled down by a power of two so that no sum overflows.
+``millions`` and ``quadrillions``
+    the higher digits of values from a million up, whose lower digits count in thousandths;
+``vast``
+    the values from 1e30 up, scaled down by a power of two so that no sum overflows.
 
-Results are exact while a group's sum stays below 1e12, and have a double's precision beyond that.
+Sums are exact for up to a million values below 1e24, however they cancel, and for far more smaller ones.
+Only values from 1e30 up are added to each other with a double's precision.
 Totals are built with ``totals``, combined with ``merged_totals`` and read with the other functions.
 """
 
@@ -24,27 +27,37 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = ("count", "thousandths", "fine", "large")
-_LARGE_SCALE = "power(2, 64)"
+_PARTS = ("count", "thousandths", "fine", "millions", "quadrillions", "vast")
+_VAST_SCALE = "power(2, 64)"
 
 
 def _total(name: str) -> Column:
-    value = f"`{name}`"
-    # What counts in thousandths: all of an ordinary value, the fraction of a large one, and null if it is not finite.
-    small = f"CASE WHEN abs({value}) < 1e6 THEN {value} WHEN abs({value}) < double('inf') THEN {value} % 1 END"
+    value, size = f"`{name}`", f"abs(`{name}`)"
+
+    def digits(ordinary: str, of: str) -> str:
+        """Some digits of a finite value. From 1e16 up, only a decimal has those of its decimal form."""
+        return (
+            f"CASE WHEN {size} < 1e6 THEN {ordinary} WHEN {size} < 1e16 THEN {of.format(value)}"
+            f" WHEN {size} < 1e30 THEN double({of.format(f'cast({value} AS decimal(31, 0))')})"
+            f" WHEN {size} < double('inf') THEN 0 END"
+        )
+
+    small = digits(value, "{0} % 1000000")
     # Only values with more than three decimals reach this slow path. A cast to decimal takes their decimal form.
     leftover = (
-        f"cast({value} AS decimal(33, 18)) - cast({value} - {small} AS decimal(15, 0))"
-        f" - cast(rint({small} * 1000) / 1000 AS decimal(10, 3))"
+        f"cast({value} AS decimal(33, 18)) - cast({value} - {value} % 1e6 AS decimal(15, 0))"
+        f" - cast(rint({value} % 1e6 * 1000) / 1000 AS decimal(10, 3))"
     )
     return F.expr(
         f"""named_struct(
-            'count', count({small}),
+            'count', count(CASE WHEN {size} < double('inf') THEN 1 END),
             'thousandths', sum(rint({small} * 1000)),
-            'fine', sum(CASE WHEN abs({value}) < 1e6 AND rint({value} * 1000) / 1000 = {value} THEN 0
-                             WHEN abs({value}) < 1e15 THEN double(({leftover}) * 1000000000000000000)
+            'fine', sum(CASE WHEN {size} < 1e6 AND rint({value} * 1000) / 1000 = {value} THEN 0
+                             WHEN {size} < 1e15 THEN double(({leftover}) * 1000000000000000000)
                              ELSE 0 END),
-            'large', sum(({value} - {small}) / {_LARGE_SCALE}))"""
+            'millions', sum({digits("0D", "bigint({0} % 1000000000000000) div 1000000")}),
+            'quadrillions', sum({digits("0D", "({0} - {0} % 1000000000000000) / 1000000000000000")}),
+            'vast', sum(if({size} >= 1e30 AND {size} < double('inf'), {value} / {_VAST_SCALE}, 0)))"""
     )
 
 
@@ -59,24 +72,33 @@ def merged_totals(*names: str) -> list[Column]:
     return [F.expr(f"struct({parts}) AS {name}") for name, parts in sums.items()]
 
 
+def _whole_thousandths(total: str) -> str:
+    """Highest digits first, so that parts which cancel do so before anything is rounded."""
+    return f"(({total}.quadrillions * 1e9 + {total}.millions) * 1e9 + {total}.thousandths)"
+
+
+def _mean(total: str) -> str:
+    ordinary = f"({_whole_thousandths(total)} + {total}.fine / 1e15) / ({total}.count * 1e3)"
+    return f"({ordinary} + try_divide({total}.vast, {total}.count) * {_VAST_SCALE})"
+
+
 def mean(total: str) -> Column:
     """The unrounded mean of a total, null without values."""
-    small = f"({total}.thousandths + {total}.fine / 1e15) / ({total}.count * 1e3)"
-    return F.expr(f"{small} + {total}.large / {total}.count * {_LARGE_SCALE}")
+    return F.expr(_mean(total))
 
 
 def _in_thousandths(total: str) -> str:
     """The sum in thousandths. Any fraction becomes a half, so it stays on its side of every whole number."""
     fine = f"(double(floor({total}.fine / 1e15)) + ceil({total}.fine / 1e15)) * 5e-1"
-    return f"({total}.large * (1e3 * {_LARGE_SCALE}) + {total}.thousandths + {fine})"
+    return f"({_whole_thousandths(total)} + {fine})"
 
 
 def rounded_mean(total: str) -> Column:
     """The mean of a total to two places, halves away from zero."""
     # One step toward infinity moves a tie away from zero, and carries no other quotient across one.
     hundredths = f"rint({_in_thousandths(total)} / ({total}.count * 1e1) * {math.nextafter(1, 2)}D)"
-    is_huge = f"abs({total}.large) > {total}.count * (1e15 / {_LARGE_SCALE})"
-    return F.expr(f"if({is_huge}, {total}.large / {total}.count * {_LARGE_SCALE}, {hundredths} / 100 + 0)")
+    has_no_places = f"{total}.vast <> 0 OR abs({total}.quadrillions) > {total}.count"
+    return F.expr(f"if({has_no_places}, {_mean(total)}, {hundredths} / 100 + 0)")
 
 
 def banding_mean(total: str) -> Column:
@@ -84,4 +106,4 @@ def banding_mean(total: str) -> Column:
 
     The mean as a double may land on a bound that the true mean misses by a hair.
     """
-    return F.expr(f"{_in_thousandths(total)} / ({total}.count * 1e3)")
+    return F.expr(f"({_in_thousandths(total)} + {total}.vast * (1e3 * {_VAST_SCALE})) / ({total}.count * 1e3)")

@@ -7,6 +7,7 @@ import math
 import random
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,20 @@ def test_means_are_exact_on_decimal_forms_however_they_are_split(spark):
         assert mean == pytest.approx(float(true), rel=1e-12, abs=1e-9)
 
 
+def test_huge_values_cancel_exactly_in_any_order(spark):
+    cases = {
+        (1e22, 2000001.0, -1e22): 666667.0,
+        (7e29, -3e29, -4e29, 0.02): 0.01,
+        (1.234567890123e21, -1.234567890122e21, 1.0): 333333333.67,
+        (9007199254740994.0, -9e15, -7199254740993.0): 0.33,
+        (1e300, 3e17, -1e300, -2.99999999e17): 250000000.0,
+    }
+    orders = [(order, mean) for values, mean in cases.items() for order in permutations(values)]
+    rows = [(n, value) for n, (order, _) in enumerate(orders) for value in order]
+    totals = spark.createDataFrame(rows, "n int, x double").groupBy("n").agg(*exact.totals("x"))
+    assert tuples(totals.select("n", exact.rounded_mean("x"))) == [(n, mean) for n, (_, mean) in enumerate(orders)]
+
+
 def test_huge_values_do_not_overflow(spark):
     totals = spark.createDataFrame([(1.5e308,), (1.7e308,)], "x double").agg(*exact.totals("x"))
     assert tuples(totals.select(exact.rounded_mean("x"), exact.mean("x"))) == [pytest.approx((1.6e308, 1.6e308))]
