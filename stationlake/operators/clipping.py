@@ -2,6 +2,7 @@
 
 The input is a histogram, so repeats cost nothing. A series whose histogram is small goes through all its
 passes within one task. Larger ones stay distributed, and each of their passes is a pair of aggregations.
+Both weigh values by their shares and subtract them in halves, so that nothing overflows.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ def _clip_histogram(values: np.ndarray, weights: np.ndarray, limit: float) -> tu
     while values[0] < values[-1]:
         shares, width = weights / weights.sum(), values[-1] / 2 - values[0] / 2
         mean = (values * shares).sum()
-        deviation = np.sqrt((((values - mean) / width) ** 2 * shares).sum()) * width
-        stays = (values >= mean - limit * deviation) & (values <= mean + limit * deviation)
+        deviation = np.sqrt((((values / 2 - mean / 2) / width * 2) ** 2 * shares).sum()) * width
+        with np.errstate(over="ignore"):
+            low, high = (mean / 2 + deviation / 2 * np.array([-limit, limit])) * 2
+        stays = (values >= low) & (values <= high)
         if stays.all() or not stays.any():
             return value_count, weights.sum(), passes, mean, deviation, values[-1]
         values, weights, passes = values[stays], weights[stays], passes + 1
@@ -49,11 +52,12 @@ def _clip_within_tasks(counts: DataFrame, series: Sequence[str], limit: float) -
 def _next_pass(counts: DataFrame, series: list[str], ranges: DataFrame, limit: float) -> DataFrame:
     """The figures of the values within each series' range, and the narrower range that follows from them."""
     remaining = counts.join(ranges, series).where("value BETWEEN low AND high")
+    mean = "sum(value * (count / value_count)) / sum(count / value_count)"
     centres = remaining.groupBy(*series).agg(
-        F.expr("least(greatest(sum(value * count) / sum(count), min(value)), max(value)) AS baseline"),
+        F.expr(f"least(greatest({mean}, min(value)), max(value)) AS baseline"),
         F.expr("max(value) / 2 - min(value) / 2 AS width"),
     )
-    squares = "sum(power(try_divide(value - baseline, width), 2) * count)"
+    squares = "sum(power(try_divide(value / 2 - baseline / 2, width) * 2, 2) * count)"
     return (
         remaining.join(centres, series)
         .groupBy(*series, "value_count", "baseline", "width")
@@ -63,8 +67,8 @@ def _next_pass(counts: DataFrame, series: list[str], ranges: DataFrame, limit: f
             F.min("value").alias("min_kept"),
             F.max("value").alias("max_kept"),
         )
-        .withColumn("low", F.expr(f"greatest(min_kept, baseline - {limit}D * deviation)"))
-        .withColumn("high", F.expr(f"least(max_kept, baseline + {limit}D * deviation)"))
+        .withColumn("low", F.expr(f"greatest(min_kept, (baseline / 2 - deviation / 2 * {limit}D) * 2)"))
+        .withColumn("high", F.expr(f"least(max_kept, (baseline / 2 + deviation / 2 * {limit}D) * 2)"))
         .withColumn("settled", F.expr("low = min_kept AND high = max_kept"))
     )
 

@@ -82,7 +82,8 @@ class Crowd:
         )
         is_own = "(own >= theirs OR below <= cut) AND (own <= theirs OR below + count >= size - cut)"
         shared = ["point", *by, "own AS value", "theirs"]
-        from_core = own.join(middles, ["patch", *by]).selectExpr(*shared, f"weight - int({is_own}) AS weight", "cut")
+        with_middles = salted_join(own, middles, ["patch", *by])
+        from_core = with_middles.selectExpr(*shared, f"weight - int({is_own}) AS weight", "cut")
         from_rim = self._rim_pairs().join(theirs, "other").join(own, ["point", *by])
         return (
             from_core.unionByName(from_rim.selectExpr(*shared, "1 AS weight", "0 AS cut"))

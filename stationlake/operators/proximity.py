@@ -1,77 +1,108 @@
 """Medians and links among the points within a radius, without shuffling pairs of neighbours.
 
 Space is cut into cubic *tiles* a few radii wide. A point is at home in one tile, and visits those of the
-adjacent ones that lie within its reach. A task that gets a tile therefore has all neighbours of its
-residents, and compares their positions in memory. A tile with more points than a task should hold is a
-*crowd*, which ``operators.crowds`` works out across many tasks.
+adjacent ones that lie within its reach. A task that gets a tile's points therefore has all neighbours of its
+residents. The residents of a dense tile are dealt out in *shares*, each of which gets all the tile's points.
+
+Within a task, residents are taken by *patches* much smaller than the radius. The points near a patch's whole
+bounding box are its *core*, which its members share. Only those on its *rim* are tested against each member.
+
+A tile with more points than a task should hold is a *crowd*, which ``operators.crowds`` works out with joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, cartesian, chord_km
+from stationlake.operators.components import join_up
 from stationlake.operators.crowds import Crowd, crowd_of
 from stationlake.sources.scratch import materialize
 
 POINTS_PER_TASK = 50_000
+RESIDENTS_PER_TASK = 2_000
 
 _RADII_PER_TILE = 4
+_PATCHES_PER_RADIUS = 10
+_PIECES_PER_SHARE = 16
+_ROWS_PER_STEP = 256
 # A tile's dates are spread over as many tasks as it has of these, since its work grows with its pairs of points.
 _PAIRS_PER_TASK = 1_000_000
 _TILE = [f"tile_{axis}" for axis in AXES]
+TASK = [*_TILE, "share", "salt"]
+
+
+class _Tile:
+    """One task's rows as a grid, with a line for each value of ``by`` and a column for each point."""
+
+    def __init__(self, rows: pd.DataFrame, by: list[str], reach: float) -> None:
+        self.points, self.groups = pd.factorize(rows.point)[0], rows.groupby(by).ngroup().to_numpy()
+        self.residents, self.reach = np.flatnonzero(rows.at_home), reach
+        # One line per axis, which numpy runs through much faster than one line per point.
+        self.places = np.zeros((len(AXES), self.points.max() + 1))
+        self.places[:, self.points] = [rows[axis] for axis in AXES]
+
+    def grid(self, values: np.ndarray, missing: float) -> np.ndarray:
+        grid = np.full((self.groups.max() + 1, self.points.max() + 1), missing)
+        grid[self.groups, self.points] = values
+        return grid
+
+    def _is_within(self, offsets: Iterator[np.ndarray] | np.ndarray) -> np.ndarray:
+        return sum(along**2 for along in offsets) <= self.reach**2
+
+    def patches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some residents' rows from one patch, its core and rim points, and which of the rim each row is near."""
+        cells = self.places[:, self.points[self.residents]] // (self.reach / _PATCHES_PER_RADIUS)
+        order = np.lexsort(cells)
+        firsts = np.flatnonzero(np.diff(cells[:, order], prepend=np.nan).any(axis=0))
+        for patch in np.split(self.residents[order], firsts)[1:]:
+            members, member_of = np.unique(self.points[patch], return_inverse=True)
+            spots = self.places[:, members]
+            below, above = spots.min(axis=1)[:, None] - self.places, self.places - spots.max(axis=1)[:, None]
+            in_core = self._is_within(np.minimum(below, above))
+            rim = np.flatnonzero(self._is_within(np.maximum(below, above).clip(0)) & ~in_core)
+            near = self._is_within(ours[:, None] - theirs[rim] for ours, theirs in zip(spots, self.places))
+            for low in range(0, len(patch), _ROWS_PER_STEP):
+                step = slice(low, low + _ROWS_PER_STEP)
+                yield patch[step], np.flatnonzero(in_core), rim, near[member_of[step]]
+
+
+def _medians_in_tile(rows: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
+    """A core is sorted once, and cut to the middle values that the rim could still make the median."""
+    tile, own = _Tile(rows, by, reach), rows.value.to_numpy()
+    values, counts, medians = tile.grid(own, np.inf), np.zeros(len(rows), np.int64), np.zeros(len(rows))
+    for patch, core, rim, near in tile.patches():
+        groups, group_of = np.unique(tile.groups[patch], return_inverse=True)
+        shared = np.sort(values[np.ix_(groups, core)])
+        sizes = np.isfinite(shared).sum(axis=1)[group_of]
+        cut = np.maximum((sizes - len(rim)) // 2 - 1, 0)
+        middles = shared[group_of[:, None], cut[:, None] + np.arange(min(len(rim) + 3, len(core) - cut.max()))]
+        beside = np.where(near, values[np.ix_(groups, rim)][group_of], np.inf)
+        around, each = np.sort(np.hstack([middles, beside])), np.arange(len(patch))
+        counts[patch] = others = sizes + np.isfinite(beside).sum(axis=1) - 1
+        for middle in ((others - 1) // 2, others // 2):
+            past_own = around[each, middle - cut] >= own[patch]
+            medians[patch] += around[each, np.minimum(middle + past_own, others) - cut] / 2
+    return rows[["point", *by, "value"]].assign(neighbours=counts, median=medians)[counts > 0]
 
 
-def _places(rows: pd.DataFrame) -> np.ndarray:
-    """The positions with one row per axis, which numpy runs through much faster than one row per point."""
-    return np.stack([rows[axis] for axis in AXES])
-
-
-def _is_near(places: np.ndarray, spot: Sequence[float], reach: float) -> np.ndarray:
-    return sum((along - at) ** 2 for along, at in zip(places, spot)) <= reach**2
-
-
-def _medians_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
-    """Residents with the same points around them share one sorted list of values, and each skips its own value."""
-    points, groups = pd.factorize(tile.point)[0], tile.groupby(by).ngroup().to_numpy()
-    places, values = _places(tile.drop_duplicates("point")), np.full((groups.max() + 1, points.max() + 1), np.nan)
-    values[groups, points] = tile.value
-
-    residents = tile[tile.at_home]
-    own_groups, own_values = groups[tile.at_home], residents.value.to_numpy()
-    counts, medians, sorted_for = np.zeros(len(residents), np.int64), np.zeros(len(residents)), None
-    for spot, rows in residents.groupby(list(AXES)).indices.items():
-        near, group = _is_near(places, spot, reach), own_groups[rows]
-        if not np.array_equal(near, sorted_for):
-            around, sorted_for = np.sort(values.compress(near, axis=1)), near
-            sizes = np.count_nonzero(~np.isnan(around), axis=1)
-        counts[rows] = others = sizes[group] - 1
-        for middle in ((others - 1) // 2, others // 2):
-            past_own = around[group, middle] >= own_values[rows]
-            medians[rows] += around[group, np.minimum(middle + past_own, others)] / 2
-    return residents[["point", *by, "value"]].assign(neighbours=counts, median=medians)[counts > 0]
-
-
-def _links_in_tile(tile: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
-    """Flood each connected group from its least node, and link all that the flood reaches to that one."""
-    tile = tile.sort_values("value")
-    places, nodes = _places(tile), tile.value.to_numpy()
-    roots = nodes.copy()
-    for unseen in tile.groupby(by).indices.values():
-        while len(unseen):
-            root, frontier, unseen = nodes[unseen[0]], [unseen[0]], unseen[1:]
-            while frontier and len(unseen):
-                near = _is_near(places.take(unseen, axis=1), places[:, frontier.pop()], reach)
-                roots[unseen[near]] = root
-                frontier.extend(unseen[near])
-                unseen = unseen[~near]
-    return pd.DataFrame({"one": nodes, "another": roots})[nodes != roots]
+def _links_in_tile(rows: pd.DataFrame, by: list[str], reach: float) -> pd.DataFrame:
+    """A patch's members are all near each other, so one of them is linked with all that any of them is near."""
+    rows = rows.sort_values("value")
+    tile, nodes, roots = _Tile(rows, by, reach), rows.value.to_numpy(), np.arange(len(rows))
+    row_at = tile.grid(roots, -1)
+    for patch, core, rim, near in tile.patches():
+        groups, firsts, group_of = np.unique(tile.groups[patch], return_index=True, return_inverse=True)
+        reached = (np.arange(len(groups))[:, None] == group_of).astype("f4") @ near > 0
+        others = np.hstack([row_at[np.ix_(groups, core)], np.where(reached, row_at[np.ix_(groups, rim)], -1)])
+        roots = join_up(roots, np.column_stack([patch[firsts][np.nonzero(others >= 0)[0]], others[others >= 0]]))
+    return pd.DataFrame({"one": nodes, "another": nodes[roots]})[nodes != nodes[roots]]
 
 
 @dataclass(frozen=True)
@@ -101,10 +132,13 @@ class Neighbourhoods:
         links = self._per_tile(nodes, by, _links_in_tile, "one long, another long")
         return links.unionByName(self.crowd.links(nodes, by)) if self.crowd else links
 
+    def dealt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Rows of a ``point``, once for every task that needs them. The columns of ``TASK`` tell tasks apart."""
+        return rows.join(self.visits, "point").withColumn("salt", F.pmod(F.xxhash64(*by), "salts"))
+
     def _per_tile(self, rows: DataFrame, by: Sequence[str], compute: Callable, columns: str) -> DataFrame:
         by, reach = list(by), self.reach
-        placed = rows.join(self.visits, "point").withColumn("salt", F.pmod(F.xxhash64(*by), "salts"))
-        return placed.groupBy(*_TILE, "salt").applyInPandas(lambda tile: compute(tile, by, reach), columns)
+        return self.dealt(rows, by).groupBy(*TASK).applyInPandas(lambda tile: compute(tile, by, reach), columns)
 
 
 def _visits(placed: DataFrame, reach: float) -> DataFrame:
@@ -117,16 +151,33 @@ def _visits(placed: DataFrame, reach: float) -> DataFrame:
     return placed.withColumn("at_home", at_home)
 
 
+def _in_shares(visits: DataFrame, reach: float, residents_per_task: int) -> DataFrame:
+    """Each visit once for each of its tile's ``shares``, at home in one. A patch stays together unless it is large."""
+    patch = [F.floor(F.col(axis) / (reach / _PATCHES_PER_RADIUS)) for axis in AXES]
+    pieces = F.ceil(F.count("*").over(Window.partitionBy(*_TILE, *patch)) * _PIECES_PER_SHARE / residents_per_task)
+    return (
+        visits.withColumn("home", F.pmod(F.xxhash64(*patch, F.pmod(F.xxhash64("point"), pieces)), "shares"))
+        .withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        .withColumn("at_home", F.expr("at_home AND share = home"))
+        .drop("home", "shares")
+    )
+
+
 def neighbourhoods(
-    points: DataFrame, name: str, radius_km: float, points_per_task: int = POINTS_PER_TASK
+    points: DataFrame,
+    name: str,
+    radius_km: float,
+    points_per_task: int = POINTS_PER_TASK,
+    residents_per_task: int = RESIDENTS_PER_TASK,
 ) -> Neighbourhoods:
     """The neighbourhoods, by great-circle distance, of points that have a unique ``name``, ``lat`` and ``lon``."""
     reach = chord_km(radius_km)
     placed = points.select(F.col(name).alias("point"), cartesian(F.col("lat"), F.col("lon")).alias("place"))
     visits = materialize(_visits(placed.select("point", "place.*"), reach), "visits")
-    tiles = visits.groupBy(*_TILE).agg(F.count("*").alias("points"), F.bool_or("at_home").alias("inhabited"))
-    tiles, is_crowd = tiles.where("inhabited").drop("inhabited"), F.col("points") > points_per_task
+    tiles = visits.groupBy(*_TILE).agg(F.count("*").alias("points"), F.count_if("at_home").alias("residents"))
+    tiles, is_crowd = tiles.where("residents > 0"), F.col("points") > points_per_task
     crowd = None if tiles.where(is_crowd).isEmpty() else crowd_of(visits.join(tiles.where(is_crowd), _TILE), reach)
     salts = F.ceil(F.col("points") ** 2 / _PAIRS_PER_TASK).alias("salts")
-    uncrowded = visits.join(tiles.where(~is_crowd).select(*_TILE, salts), _TILE)
-    return Neighbourhoods(name, reach, materialize(uncrowded, "visits"), crowd)
+    shares = F.ceil(F.col("residents") / residents_per_task).alias("shares")
+    uncrowded = visits.join(tiles.where(~is_crowd).select(*_TILE, salts, shares), _TILE)
+    return Neighbourhoods(name, reach, materialize(_in_shares(uncrowded, reach, residents_per_task), "visits"), crowd)

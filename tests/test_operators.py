@@ -10,6 +10,7 @@ from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from stationlake.operators import checks, merge
 from stationlake.operators.clipping import clip_outliers
 from stationlake.operators.components import with_component
-from stationlake.operators.proximity import neighbourhoods
+from stationlake.operators.proximity import TASK, neighbourhoods
 from stationlake.operators.sequences import (
     equal_value_runs,
     exact_percentile,
@@ -201,6 +202,40 @@ def test_a_crowd_costs_in_proportion_to_its_size(spark, points_per_task):
     assert near_each_other(spark, crowd, points_per_task).links(rows, ["day"], "node").count() <= 8 * len(crowd)
 
 
+def test_one_date_of_a_dense_town_is_shared_among_many_tasks(spark):
+    chance = np.random.default_rng(0)
+    lat, lon, values = chance.uniform(40, 40.18, 40_000), chance.uniform(0, 0.235, 40_000), chance.normal(size=40_000)
+    points = list(zip(range(len(lat)), lat.tolist(), lon.tolist(), values.round(3).tolist()))
+    rows = spark.createDataFrame(points, "point long, lat double, lon double, v double").withColumn("day", F.lit(0))
+    near = neighbourhoods(rows, "point", 5.0)
+    residents = tuples(near.dealt(rows, ["day"]).groupBy(*TASK).agg(F.count_if("at_home").alias("n")), "n")
+    assert len(residents) >= 20 and max(residents) < (3000,)
+    found = tuples(near.medians(rows, ["day"], "v"), "point", "neighbours", "median")
+    assert len(found) == len(points)
+    for own in points[::2000]:
+        others = [other[3] for other in points if other != own and kilometres(own[1:3], other[1:3]) <= 5]
+        assert found[own[0]][1:] == (len(others), statistics.median(others))
+
+
+def test_shares_of_a_tile_change_no_result(spark, crowded_places):
+    places = spark.createDataFrame([(key, *place) for key, place in crowded_places.items()], "id long, lat double, lon double")
+    rows = places.selectExpr("id", "explode(array(2, 3)) AS day").where("id % day > 0")
+    rows = rows.selectExpr("*", "double(hash(id, day) % 50) AS v", "id * 10 + day AS n")
+    whole, shared = (neighbourhoods(places, "id", 5.0, residents_per_task=size) for size in (10_000, 30))
+    assert tuples(shared.medians(rows, ["day"], "v")) == tuples(whole.medians(rows, ["day"], "v"))
+    nodes = [node for (node,) in tuples(rows, "n")]
+    one, other = (least_connected(nodes, tuples(near.links(rows, ["day"], "n"))) for near in (whole, shared))
+    assert one == other
+
+
+@pytest.mark.parametrize("values_per_task", [1000, 1])
+def test_both_ways_of_clipping_agree_on_huge_values(spark, values_per_task):
+    bars = [(0, 1.0, 2), (0, 1e308, 2), (1, -1.7e308, 1), (1, 1.7e308, 99)]
+    counts = spark.createDataFrame(bars, "s int, value double, count long")
+    clipped = tuples(clip_outliers(counts, ["s"], values_per_task=values_per_task), "kept", "baseline", "deviation")
+    assert clipped == [pytest.approx((4, 5e307, 5e307)), (99, 1.7e308, 0)]
+
+
 @pytest.mark.parametrize("values_per_task", [1000, 1])
 def test_clipping_within_tasks_and_across_them_equals_exact_arithmetic(spark, values_per_task):
     chance = random.Random(9)
