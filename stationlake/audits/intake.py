@@ -38,15 +38,18 @@ def feed_health(responses: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Which keys the raw records have, with which JSON types, how often and since when.
 
-    A declared field that a record lacks has the type ``absent``.
+    A declared field that a record lacks has the type ``absent``. A repeated key counts once, with its last value.
     """
     shape = "map<string, variant>"
     # Only a line with a stray number or list among its records is parsed a second time.
     objects = F.coalesce(
         parse_elements("line", shape), F.transform(parse_elements("line"), lambda element: element.try_cast(shape))
     )
-    absent = F.array_except(F.lit(schema.DECLARED.names), F.map_keys("record"))
-    fields = F.arrays_zip(F.concat(F.map_keys("record"), absent).alias("field"), F.map_values("record").alias("value"))
+    keys = F.map_keys("record")
+    absent = F.array_except(F.lit(schema.DECLARED.names), keys)
+    entries = F.arrays_zip(F.concat(keys, absent).alias("field"), F.map_values("record").alias("value"))
+    last_of_each = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.field))
+    fields = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each).otherwise(entries)
     return (
         lines.select("file_path", "landed_at", F.explode(objects).alias("record"))
         .select("file_path", "landed_at", F.inline(fields))

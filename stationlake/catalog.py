@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stationlake.audits import intake, readings, refreshes
 from stationlake.jobs import data_tests
 from stationlake.models import faults, forecast, imputation, labels, profiles
-from stationlake.reports import limits, network, pollution, sketches, spatial, stations
+from stationlake.reports import limits, network, pollution, sketches, spatial, stations, trends
 from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
 
 
@@ -58,6 +58,7 @@ REPORTS = {
     "network-hours": Report(network.hourly_summary),
     "zones": Report(network.zone_emission_summary),
     "worst-stations": Report(network.worst_stations_weekly),
+    "trends": Report(trends.station_trends),
     "map": Report(spatial.grid_daily_map),
     "neighbours": Report(spatial.neighbour_check),
     "regional-episodes": Report(spatial.regional_episodes),
@@ -85,6 +86,8 @@ BRONZE_STREAMS = {
     "band-alerts": alerts.band_alerts,
     "load-monitor": monitor.load_monitor,
 }
+# These take rows in any order, so a backlog reaches them in bounded batches. The others need whole loads.
+UNORDERED_STREAMS = ("daily", "weekly", "load-monitor")
 
 
 def purpose(function: Callable) -> str:

@@ -12,8 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schema, session
-from stationlake.catalog import BRONZE_STREAMS, RAW_STREAMS, REPORTS, purpose
-from stationlake.jobs import bronze, data_tests, end_to_end, gold, landing, reporting, silver_view
+from stationlake.catalog import BRONZE_STREAMS, RAW_STREAMS, REPORTS, UNORDERED_STREAMS, purpose
+from stationlake.jobs import (
+    bronze,
+    data_tests,
+    end_to_end,
+    environments,
+    gold,
+    landing,
+    reporting,
+    silver_view,
+    withdrawals,
+)
+from stationlake.jobs.archive import Archive
 from stationlake.operators.merge import replace_matched, replace_unambiguous
 from stationlake.plans import deltas
 from stationlake.plans.marts import DAILY, HOURLY, MARTS, WEEKLY, WEEKLY_ALIGNED, hourly_with_lookback
@@ -34,8 +45,18 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _init(spark: SparkSession, options: Options) -> None:
-    """Create an environment's raw zone and the empty tables of its bronze layer."""
-    _lake(spark, options).create()
+    """Set up an environment: its raw zone, its empty bronze layer, the silver view and its settings."""
+    environments.set_up(_lake(spark, options), options.city, options.strict_coordinates)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a query on the environment's tables by name or, without one, show those tables."""
+    lake = _lake(spark, options)
+    if options.statement:
+        environments.attach(lake)
+        spark.sql(options.statement).show(truncate=False)
+    else:
+        environments.overview(lake).show(truncate=False)
 
 
 def _land(spark: SparkSession, options: Options) -> None:
@@ -46,8 +67,12 @@ def _land(spark: SparkSession, options: Options) -> None:
 def _load_hour(spark: SparkSession, options: Options) -> None:
     """Append the raw files of the run's hour to an existing bronze table."""
     declared = schema.from_declaration(options.schema.read_text()) if options.schema else schema.DECLARED
-    table = bronze_table(spark, options.output or location_of(spark, options.table), declared, options.table)
-    bronze.load_hour(options.input, table, options.run_time)
+    if options.root:
+        lake = _lake(spark, options)
+        source, target = options.input or lake.raw_zone, lake.bronze.folder.path
+    else:
+        source, target = options.input, options.output or location_of(spark, options.table)
+    bronze.load_hour(source, bronze_table(spark, target, declared, options.table), options.run_time)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -63,14 +88,21 @@ def _load_new(spark: SparkSession, options: Options) -> None:
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
-    """Pack the many small raw files into one new Parquet table of their lines. The files stay."""
-    with raw_files.read_all(spark, _lake(spark, options).raw_zone) as lines:
-        lines.write.parquet(options.archive)
+    """Pack the many small raw files into a verified archive by landing day. The files stay."""
+    archive = Archive(spark, options.archive)
+    for step in raw_files.read_in_steps(spark, _lake(spark, options).raw_zone):
+        with step as lines:
+            archive.add(lines)
 
 
 def _restore(spark: SparkSession, options: Options) -> None:
     """Write the files of an archive back into the raw zone."""
-    raw_files.restore(spark.read.schema(schema.RAW_LINES).parquet(options.archive), _lake(spark, options).raw_zone)
+    Archive(spark, options.archive).restore(_lake(spark, options).raw_zone, options.days)
+
+
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Take readings with error codes or impossible times out of bronze, and correct the marts."""
+    withdrawals.withdraw(_lake(spark, options)).groupBy("mart", "action").count().show()
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
@@ -86,7 +118,9 @@ def _refresh(spark: SparkSession, options: Options) -> None:
         variants[HOURLY] = hourly_with_lookback(options.lookback_hours)
     chosen = [variants.get(mart, mart) for mart in MARTS if mart.name in options.marts]
     rule = replace_unambiguous if options.strict_merge else replace_matched
-    gold.refresh_all(_lake(spark, options), options.run_date, options.full_refresh, chosen, rule, options.loaded_since)
+    lake = _lake(spark, options)
+    lake.change_settings(city=options.city, strict_coordinates=options.strict_coordinates)
+    gold.refresh_all(lake, options.run_date, options.full_refresh, chosen, rule, options.loaded_since)
 
 
 def _upsert_latest(spark: SparkSession, options: Options) -> None:
@@ -101,7 +135,7 @@ def _upsert_latest(spark: SparkSession, options: Options) -> None:
 def _test(spark: SparkSession, options: Options) -> int:
     """Run the data tests on the stored marts. Errors fail the command, and warnings do not."""
     lake = _lake(spark, options)
-    marts = {mart: gold.table(lake, mart).require().read() for mart in (HOURLY, DAILY)}
+    marts = {mart: gold.table(lake, mart).require().read() for mart in data_tests.TESTED_MARTS}
     report = data_tests.report(lake, marts)
     if options.store_failures:
         data_tests.store_failures(lake, marts)
@@ -126,7 +160,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
     if options.name in RAW_STREAMS:
         RAW_STREAMS[options.name](lake)
     else:
-        BRONZE_STREAMS[options.name](lake, lake.bronze.require().read_stream())
+        readings = lake.bronze.require().read_stream(whole_loads=options.name not in UNORDERED_STREAMS)
+        BRONZE_STREAMS[options.name](lake, readings)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -164,29 +199,43 @@ def _add_names(command: argparse.ArgumentParser, functions: Mapping[str, Callabl
     command.formatter_class = argparse.RawDescriptionHelpFormatter
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    settings = command.add_argument_group("settings", "They are stored with the environment and hold for later jobs.")
+    settings.add_argument("--city", help="the marts' ciudad; rebuild them in full after changing it")
+    settings.add_argument(
+        "--strict-coordinates", action=argparse.BooleanOptionalAction, help="let a non-numeric coordinate fail the view"
+    )
+
+
 def _add_intake_commands(add: AddCommand) -> None:
-    add("init", _init)
+    _add_settings(add("init", _init))
     land = add("land", _land, in_lake=False)
     land.add_argument("--responses", required=True, type=_location, help="Parquet data of fetched responses")
     land.add_argument("--raw-zone", required=True, type=_location, help="the folder for the raw files")
 
     load = add("load-hour", _load_hour, in_lake=False)
-    load.add_argument("--input", required=True, type=_location, help="the raw zone, or one city's folder in it")
+    load.add_argument("--input", type=_location, help="the raw zone or a city's folder in it; with --root, optional")
     target = load.add_mutually_exclusive_group(required=True)
-    target.add_argument("--table", type=_location, help="the bronze table by its SQL name, so that views see the load")
+    target.add_argument("--root", type=_location, help="the bronze table of an environment in this lake")
+    target.add_argument("--table", type=_location, help="the bronze table by its name in a metastore")
     target.add_argument("--output", type=_location, help="the bronze table by its folder")
+    load.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="default: %(default)s")
     load.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     load.add_argument("--schema", type=Path, help="a JSON declaration of the fields, if not the usual 18")
 
     add("backfill", _backfill).add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all folders")
     add("load-new", _load_new)
     add("compact", _compact)
-    for command in (add("archive", _archive), add("restore", _restore)):
+    add("withdraw", _withdraw)
+    archive, restore = add("archive", _archive), add("restore", _restore)
+    restore.add_argument("--days", nargs="+", type=date.fromisoformat, help="days of landing; default: all")
+    for command in (archive, restore):
         command.add_argument("--archive", required=True, type=_location, help="the folder of the archive")
 
 
 def _add_mart_commands(add: AddCommand) -> None:
     refresh, names = add("refresh", _refresh), [mart.name for mart in MARTS]
+    _add_settings(refresh)
     refresh.add_argument("--marts", nargs="+", choices=names, default=names, help="default: all")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
     refresh.add_argument("--whole-weeks", action="store_true", help="never recompute a week from part of its rows")
@@ -204,6 +253,7 @@ def _add_mart_commands(add: AddCommand) -> None:
 
 
 def _add_analysis_commands(add: AddCommand) -> None:
+    add("sql", _sql).add_argument("statement", nargs="?")
     _add_names(add("stream", _stream), RAW_STREAMS | BRONZE_STREAMS)
     report = add("report", _report)
     _add_names(report, {name: each.compute for name, each in REPORTS.items()})

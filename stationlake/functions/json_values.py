@@ -80,13 +80,21 @@ def mentions_non_finite(text: Column) -> Column:
     return text.contains("NaN") | text.contains("Infinity")
 
 
+def has_floats(variant: Column) -> Column:
+    """Whether a variant may hold floating-point numbers, as NaN and the infinities are."""
+    return F.schema_of_variant(variant).rlike("DOUBLE|VARIANT")
+
+
+def with_bare_non_finite(text: Column) -> Column:
+    """JSON text that Spark wrote, without the quotes around NaN and infinities."""
+    return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1")
+
+
 def json_text(variant: Column) -> Column:
     """A variant as JSON text. NaN and infinities are bare where the value holds floating-point numbers."""
-    has_floats = F.schema_of_variant(variant).rlike("DOUBLE|VARIANT")
 
     def unquoted(text: Column) -> Column:
-        bare = F.regexp_replace(text, _QUOTED_NON_FINITE, "$1")
-        return F.when(mentions_non_finite(text) & has_floats, bare).otherwise(text)
+        return F.when(mentions_non_finite(text) & has_floats(variant), with_bare_non_finite(text)).otherwise(text)
 
     return let(F.to_json(variant), unquoted)
 

@@ -20,26 +20,29 @@ from stationlake.sources.lake import Lake, sandbox
 from stationlake.sources.scratch import materialize
 from stationlake.sources.tables import save
 
-
-def _grain_checks(mart: Mart) -> list[Check]:
-    return [
-        *map(checks.not_null, (mart.period, *STATION, mart.count)),
-        checks.accepted_values("ciudad", [silver.CITY]),
-        checks.unique_combination([*mart.key, "ciudad"]),
-    ]
-
+TESTED_MARTS = (HOURLY, DAILY)
 
 _DAILY_RANGES = [
     checks.accepted_range(f"promedio_diario_{pollutant}", 0, PLAUSIBLE_MAXIMUM[pollutant], WARN)
     for pollutant in ("no2", "pm10", "pm25")
 ]
-MART_CHECKS = {HOURLY: _grain_checks(HOURLY), DAILY: [*_grain_checks(DAILY), *_DAILY_RANGES]}
+
+
+def mart_checks(mart: Mart, city: str = silver.CITY) -> list[Check]:
+    """The tests of the hourly or the daily mart."""
+    return [
+        *map(checks.not_null, (mart.period, *STATION, mart.count)),
+        checks.accepted_values("ciudad", [city]),
+        checks.unique_combination([*mart.key, "ciudad"]),
+        *(_DAILY_RANGES if mart is DAILY else ()),
+    ]
 
 
 def report(lake: Lake, marts: Mapping[Mart, DataFrame]) -> DataFrame:
     """Run all tests of the given marts, store the report with one row per test, and return it."""
+    city = lake.settings().city
     results = (
-        checks.run_checks(rows, MART_CHECKS[mart]).select(F.lit(mart.name).alias("mart"), "*").drop("number")
+        checks.run_checks(rows, mart_checks(mart, city)).select(F.lit(mart.name).alias("mart"), "*").drop("number")
         for mart, rows in marts.items()
     )
     return save(reduce(DataFrame.unionByName, results), lake.path("audit", "test_report"))
@@ -54,8 +57,8 @@ def store_failures(lake: Lake, marts: Mapping[Mart, DataFrame]) -> DataFrame:
     """Store and return one row for each mart row and each test that it breaks."""
 
     def failures(mart: Mart) -> DataFrame:
-        broken = checks.with_broken_checks(marts[mart], MART_CHECKS[mart]).select("*", F.inline("broken"))
-        return broken.select(
+        judged = checks.with_broken_checks(marts[mart], mart_checks(mart, lake.settings().city))
+        return judged.select("*", F.inline("broken")).select(
             F.lit(mart.name).alias("mart"),
             *("test", "column_name"),
             F.col(mart.period).cast("timestamp").alias("period_start"),
@@ -71,7 +74,8 @@ def publish_gated(lake: Lake, mart: Mart, rows: DataFrame) -> DataFrame:
     The other rows go to the audit layer, with the tests that held them back as ``reason``.
     """
     errors = f"filter(broken, finding -> finding.severity = '{ERROR}')"
-    judged = checks.with_broken_checks(materialize(rows, "candidates"), MART_CHECKS[mart]).withColumns(
+    tests = mart_checks(mart, lake.settings().city)
+    judged = checks.with_broken_checks(materialize(rows, "candidates"), tests).withColumns(
         {
             "warnings": F.expr(f"size(broken) - size({errors})"),
             "reason": F.expr(f"concat_ws(', ', transform({errors}, error -> error.test || ':' || error.column_name))"),
@@ -123,10 +127,10 @@ def _tested_marts(spark: SparkSession, data_dir: str) -> dict[Mart, DataFrame]:
     measurements = silver.measurements(exports.readings(spark, data_dir))
 
     def computed(mart: Mart) -> DataFrame:
-        tested = dict.fromkeys(name for check in MART_CHECKS[mart] for name in check.columns)
+        tested = dict.fromkeys(name for check in mart_checks(mart) for name in check.columns)
         return materialize(mart.build(measurements).select(*tested), mart.name)
 
-    return dict(zip(MART_CHECKS, side_by_side(spark, *(partial(computed, mart) for mart in MART_CHECKS))))
+    return dict(zip(TESTED_MARTS, side_by_side(spark, *(partial(computed, mart) for mart in TESTED_MARTS))))
 
 
 def report_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from stationlake.jobs import gold, silver_view
 from stationlake.plans.marts import MARTS, Mart
 from stationlake.sources import raw_files
 from stationlake.sources.lake import Lake
-from stationlake.sources.tables import save
 
 # The inputs that are kept outside the lake, as Parquet: by the poller, the scheduler and the users.
 OUTSIDE_INPUTS = {"responses": schema.RESPONSES, "job_runs": schema.JOB_RUNS, "declared_tests": schema.DECLARED_TESTS}
@@ -44,4 +43,4 @@ def store_report(lake: Lake, name: str, **locations: str | None) -> DataFrame:
         return lake.spark.read.schema(OUTSIDE_INPUTS[needed]).parquet(locations[needed])
 
     with ExitStack() as open_files:
-        return save(report.compute(*map(read, report.inputs)), lake.path("reports", name))
+        return lake.save_derived(report.compute(*map(read, report.inputs)), name, "reports")

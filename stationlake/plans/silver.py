@@ -47,6 +47,7 @@ def measurements(readings: DataFrame, city: str = CITY, strict_coordinates: bool
     return readings.where(_IS_DATED).selectExpr(*_select_list(city, strict_coordinates), *carried)
 
 
-def view_sql(bronze_table: str, city: str = CITY) -> str:
+def view_sql(bronze_table: str, city: str = CITY, strict_coordinates: bool = False) -> str:
     """The same rows as a query over a catalog table, to be stored as a view."""
-    return f"SELECT {', '.join([*_select_list(city), *BOOKKEEPING])} FROM {bronze_table} WHERE {_IS_DATED}"
+    columns = ", ".join([*_select_list(city, strict_coordinates), *BOOKKEEPING])
+    return f"SELECT {columns} FROM {bronze_table} WHERE {_IS_DATED}"

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
+
 
 class Folder:
     """A path on a Hadoop file system. It handles names and markers only; rows move through Spark."""
@@ -42,13 +45,38 @@ class Folder:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
 
+    def pattern(self, below: str = "") -> str:
+        """A pattern for paths below the folder, whose own name is taken literally."""
+        return _PATTERN_CHARACTERS.sub(r"\\\g<0>", self.path) + (f"/{below}" if below else "")
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match, relative to the folder."""
+        entries = self._files.globStatus(self._parse(self.pattern(pattern))) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
+
     def names(self, relative: str = "", pattern: str = "*") -> list[str]:
         """The matching names directly below a folder, none if it is missing."""
-        entries = self._files.globStatus(self._parse(self._at(relative), pattern)) or ()
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [path.rpartition("/")[2] for path in self.matches(f"{relative}/{pattern}".lstrip("/"))]
 
     def has_match(self, pattern: str) -> bool:
-        return bool(self._files.globStatus(self._at(pattern)))
+        return bool(self._files.globStatus(self._parse(self.pattern(pattern))))
+
+    def notes(self, topic: str) -> list[str]:
+        """What has been noted on a topic."""
+        return [name.removeprefix(f"_{topic}.") for name in self.names(pattern=f"_{topic}.*")]
+
+    def note(self, topic: str, text: str) -> None:
+        """Keep a short fact with the folder, as the name of an empty file that readers skip."""
+        self.touch(f"_{topic}.{text}")
+
+    def read_text(self, relative: str) -> str:
+        with closing(self._files.open(self._at(relative))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, relative: str, text: str) -> None:
+        with closing(self._files.create(self._at(relative), True)) as stream:
+            stream.write(text.encode())
 
     def make(self, relative: str = "") -> None:
         self._files.mkdirs(self._at(relative))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import atexit
+import json
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Self
 
@@ -15,15 +16,30 @@ from pyspark.sql.types import StructType
 
 from stationlake import schema
 from stationlake.functions.periods import as_utc
+from stationlake.plans.silver import CITY
 from stationlake.session import configure
 from stationlake.sources import exports, scratch
 from stationlake.sources.folders import Folder
-from stationlake.sources.tables import DatedTable, LoadTable, register_folder, sql_text
+from stationlake.sources.tables import DatedTable, LoadTable, register_folder, save, sql_text
 
 DEFAULT_ENVIRONMENT = "dev"
 
-# The layers that have a namespace in SQL.
-SQL_LAYERS = ("bronze", "silver", "gold")
+_SETTINGS_FILE = "settings.json"
+_DERIVED_TABLES = "derived"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What every job of an environment must agree on: the marts' ``ciudad``, and whether a bad coordinate fails."""
+
+    city: str = CITY
+    strict_coordinates: bool = False
+
+
+def _name_part(word: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_]+", word):
+        raise ValueError(f"{word!r} cannot be part of a namespace: use letters, digits and underscores")
+    return word
 
 
 def bronze_table(
@@ -50,8 +66,7 @@ class Lake:
         if not self.root:
             raise ValueError("a lake needs a root folder")
         for word in (self.name, self.environment):
-            if not re.fullmatch(r"[A-Za-z0-9_]+", word):
-                raise ValueError(f"{word!r} cannot be part of a namespace: use letters, digits and underscores")
+            _name_part(word)
         configure(self.spark)
 
     def create(self) -> Self:
@@ -61,16 +76,56 @@ class Lake:
             table.create()
         return self
 
+    def settings(self) -> Settings:
+        """The settings that are stored with the environment, or else the defaults."""
+        home = Folder(self.spark, self.path())
+        return Settings(**json.loads(home.read_text(_SETTINGS_FILE))) if home.exists(_SETTINGS_FILE) else Settings()
+
+    def change_settings(self, **changes: object) -> None:
+        """Store the given settings for all later jobs. One that is ``None`` stays as it is."""
+        self.bronze.require()
+        changed = replace(self.settings(), **{name: value for name, value in changes.items() if value is not None})
+        if changed != self.settings():
+            Folder(self.spark, self.path()).write_text(_SETTINGS_FILE, json.dumps(asdict(changed)))
+
     def path(self, *names: str) -> str:
         return "/".join((self.root.rstrip("/"), self.environment, *names))
 
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}_{self.environment}"
 
-    def create_namespace(self, layer: str) -> str:
-        location = sql_text(Folder(self.spark, self.path(layer)).location())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
-        return self.namespace(layer)
+    def derived_namespace(self, layer: str | None = None) -> str:
+        """Where a derived table belongs. Gold is the default, and a layer other than silver extends its name."""
+        if layer in (None, "silver", "gold"):
+            return self.namespace(layer or "gold")
+        return f"{self.namespace('gold')}_{_name_part(layer.strip())}"
+
+    def create_namespace(self, layer: str, name: str | None = None) -> str:
+        name, location = name or self.namespace(layer), Folder(self.spark, self.path(layer)).location()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+        return name
+
+    def save_derived(self, rows: DataFrame, table: str, layer: str | None = None) -> DataFrame:
+        """Replace a plain table of a layer, make it known to SQL in its ``derived_namespace``, and return it."""
+        layer = _name_part((layer or "gold").strip())
+        _name_part(table.replace("-", "_"))
+        saved = save(rows, self.path(layer, table))
+        Folder(self.spark, self.path()).note(_DERIVED_TABLES, f"{layer}.{table}")
+        self._register_derived(layer, table)
+        return saved
+
+    def register_derived(self) -> None:
+        """Make all tables that ``save_derived`` has stored known to SQL."""
+        for noted in Folder(self.spark, self.path()).notes(_DERIVED_TABLES):
+            self._register_derived(*noted.split("."))
+
+    def _register_derived(self, layer: str, table: str) -> None:
+        name = f"{self.create_namespace(layer, self.derived_namespace(layer))}.{table.replace('-', '_')}"
+        folder = Folder(self.spark, self.path(layer, table))
+        # The table is external, so this forgets only its former columns.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if folder.has_match("*.parquet"):
+            register_folder(name, folder, self.spark.read.parquet(folder.path).schema)
 
     def load_table(self, layer: str, table: str, columns: StructType, dated_by: str | None = None) -> LoadTable:
         return LoadTable(self.spark, self.path(layer, table), columns, dated_by)
@@ -100,8 +155,8 @@ class Lake:
 
     def register_bronze(self) -> str:
         """Make all bronze rows known to SQL, and return the name under which to read them."""
+        table = self.bronze.require()
         self.create_namespace("bronze")
-        table = self.bronze
         table.register()
         return table.sql_name
 
@@ -146,7 +201,7 @@ def sandbox(spark: SparkSession, data_dir: str | None = None) -> Sandbox:
     @atexit.register
     def drop_own_namespaces() -> None:
         if SparkSession.getActiveSession():
-            for layer in SQL_LAYERS:
-                spark.sql(f"DROP DATABASE IF EXISTS {lake.namespace(layer)} CASCADE")
+            for namespace in spark.sql(f"SHOW DATABASES LIKE '{lake.name}_*'").collect():
+                spark.sql(f"DROP DATABASE IF EXISTS {namespace[0]} CASCADE")
 
     return lake.create()

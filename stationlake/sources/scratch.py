@@ -36,9 +36,22 @@ def new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and gives the planner true sizes."""
-    path = new_folder(rows.sparkSession, purpose).join("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for one of many steps: the table is removed when the step is over."""
+    folder = WorkFolder(rows.sparkSession, shared_folder(rows.sparkSession), purpose)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    rows.write.parquet(folder.join("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.join("rows"))
 
 
 @contextmanager

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -25,6 +27,9 @@ NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 # A backlog is worked off in steps, each of which is committed on its own.
 BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SQL_NAMES = "sql_name"
+
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty frame that the planner knows to be empty."""
@@ -38,12 +43,37 @@ def sql_text(text: str) -> str:
 
 
 def register_folder(name: str, folder: Folder, columns: StructType, partitions: Sequence[str] = ()) -> None:
-    """Make a Parquet folder, with the partitions that it has now, known to SQL as an external table."""
-    layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    storage = f"USING parquet {layout} LOCATION {sql_text(folder.location())}"
-    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) {storage}")
-    if partitions:
-        folder.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    """Make a Parquet folder, with the partitions that it has now, known to SQL as an external table.
+
+    Only the first registration walks the whole folder. Later ones list its top level and enter what is new.
+    """
+    spark = folder.spark
+    if not spark.catalog.tableExists(name):
+        layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        storage = f"USING parquet {layout} LOCATION {sql_text(folder.location())}"
+        spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) {storage}")
+        if partitions:
+            spark.catalog.recoverPartitions(name)
+    elif partitions:
+        present = set(folder.names(pattern=f"{partitions[0]}=*"))
+        known = {row.partition.partition("/")[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        _add_partitions(name, folder, present - known, partitions)
+        if known - present:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_sql, known - present))}")
+        spark.catalog.refreshTable(name)
+
+
+def _partition_sql(path: str) -> str:
+    levels = (level.split("=") for level in path.split("/"))
+    values = (f"{column} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _add_partitions(name: str, folder: Folder, tops: Iterable[str], partitions: Sequence[str]) -> None:
+    """Enter the partitions within some top-level folders."""
+    below = "".join(f"/{column}=*" for column in partitions[1:])
+    if paths := [path for top in tops for path in folder.matches(top + below)]:
+        folder.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_sql, paths))}")
 
 
 def location_of(spark: SparkSession, name: str) -> str:
@@ -63,17 +93,75 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _by_date(rows: DataFrame, partition: str, dated_by: str, rebalance: bool = True) -> DataFrameWriter:
+def _by_date(rows: DataFrame, partition: str, dated_by: str) -> DataFrameWriter:
     """Rebalancing gathers a small date in one file and spreads a large one over many tasks."""
-    dated = rows.withColumn(partition, F.to_date(dated_by))
-    return (dated.hint("rebalance", partition) if rebalance else dated).write.partitionBy(partition)
+    return rows.withColumn(partition, F.to_date(dated_by)).hint("rebalance", partition).write.partitionBy(partition)
+
+
+class _ChangingTable:
+    """Changes to the stored partitions of a table.
+
+    A change is first written in full to a hidden folder and then marked ready. Only then does it touch
+    the table, in steps that can be repeated. So a change that stops early has changed nothing, and one
+    that stops late is completed by ``recover``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stored_columns: StructType, partitions: list[str]) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self._stored_columns = stored_columns
+        self._partitions = partitions
+
+    def require(self) -> Self:
+        """Refuse to go on without the table, so that a mistyped path neither reads as empty nor starts another."""
+        self.folder.require()
+        return self
+
+    def recover(self) -> None:
+        """Complete a change that an earlier run had prepared but not finished."""
+        for work in self.folder.names(pattern="_merge-*"):
+            if self.folder.exists(f"{work}/_READY") and not self.folder.exists(f"{work}/_APPLIED"):
+                logger.warning("completing %s, which an earlier run left in %s", work, self.folder.path)
+                self._apply(work)
+                self.folder.touch(f"{work}/_APPLIED")
+
+    @contextmanager
+    def _change(self) -> Iterator[WorkFolder]:
+        self.recover()
+        with WorkFolder(self.spark, self.folder.path, "_merge").removed_on_failure() as work:
+            yield work
+        work.touch("_READY")
+        self._apply(work.name)
+        work.remove("_READY")
+        work.remove()
+
+    def _rewrite(self, paths: Iterable[str], rows: DataFrame) -> None:
+        """Make ``rows`` all that the partitions at ``paths`` hold, be it nothing."""
+        with self._change() as work:
+            rows.hint("rebalance", *self._partitions).write.partitionBy(self._partitions).parquet(work.join("merged"))
+            for path in set(paths) - set(self._paths_in(f"{work.name}/merged")):
+                work.touch(f"emptied/{path}")
+
+    def _paths_in(self, relative: str) -> list[str]:
+        pattern = "/".join([relative, *(f"{column}=*" for column in self._partitions)])
+        return [path.removeprefix(f"{relative}/") for path in self.folder.matches(pattern)]
+
+    def _apply(self, work: str) -> None:
+        if self._paths_in(f"{work}/merged"):
+            rows = self.spark.read.schema(self._stored_columns).parquet(self.folder.join(f"{work}/merged"))
+            writer = rows.write.partitionBy(self._partitions).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder.path, mode="overwrite")
+        for path in self._paths_in(f"{work}/emptied"):
+            writer = no_rows(self.spark, self._stored_columns).write.partitionBy(self._partitions)
+            writer.option("partitionOverwriteMode", "static").parquet(self.folder.join(path), mode="overwrite")
+            self.folder.touch(f"{path}/_SUCCESS")
 
 
-class LoadTable:
-    """An append-only table. Each load is a folder that appears at once and whole, or not at all.
+class LoadTable(_ChangingTable):
+    """A table that grows by loads. Each load is a folder that appears at once and whole, or not at all.
 
-    With ``dated_by``, each load is partitioned by the date of that column. Once the table has been
-    registered under its ``sql_name``, SQL and all views over it see each later load as well.
+    With ``dated_by``, each load is partitioned by the date of that column. The folder remembers the
+    ``sql_name`` that it was registered under, so SQL and all views over it see each later load, whoever makes it.
     """
 
     def __init__(
@@ -84,42 +172,53 @@ class LoadTable:
         dated_by: str | None = None,
         sql_name: str | None = None,
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        partitions = StructType([StructField("load", StringType()), *[StructField(DAY, DateType())] * bool(dated_by)])
+        super().__init__(spark, path, StructType([*columns, *partitions]), partitions.names)
         self.columns = columns
         self.dated_by = dated_by
         self.sql_name = sql_name
-        self._partitions = [StructField("load", StringType())] + ([StructField(DAY, DateType())] if dated_by else [])
-        self._stored_columns = StructType([*columns, *self._partitions])
 
     def create(self) -> LoadTable:
         """Make the table, empty, unless it exists."""
         self.folder.make()
         return self
 
-    def require(self) -> LoadTable:
-        """Refuse to go on without the table, so that a mistyped path does not start a second one."""
-        self.folder.require()
-        return self
-
     def has_loads(self) -> bool:
         return self.folder.has_match("load=*")
 
+    def load_ids(self) -> list[str]:
+        return [name.removeprefix("load=") for name in self.folder.names(pattern="load=*")]
+
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
         path = self.folder.join(f"load={load_id}" if load_id else "")
         return self.spark.read.schema(self.columns).parquet(path, recursiveFileLookup=True)
 
+    def read_partitioned(self) -> DataFrame:
+        """All rows with their partition columns, on which filters skip files."""
+        return self.spark.read.schema(self._stored_columns).parquet(self.folder.path)
+
     def read_dates(self, dates: Sequence[str]) -> DataFrame:
         """The undated rows and those of the given dates, from all loads. No file of another date is opened."""
-        rows = self.spark.read.schema(self._stored_columns).parquet(self.folder.path)
+        rows = self.read_partitioned()
         return rows.where(F.col(DAY).isin(list(dates)) | F.col(DAY).isNull()).selectExpr(*self.columns.names)
 
-    def read_stream(self) -> DataFrame:
-        """The table as a stream. Each batch holds the whole loads that appeared since the last one."""
-        reader = self.spark.readStream.schema(self.columns).options(**NO_FILE_IS_TOO_OLD)
+    def read_stream(self, whole_loads: bool = True) -> DataFrame:
+        """The table as a stream: of all whole loads that appeared since the last batch, or else of bounded batches."""
+        options = NO_FILE_IS_TOO_OLD if whole_loads else NO_FILE_IS_TOO_OLD | BOUNDED_BATCHES
+        reader = self.spark.readStream.schema(self.columns).options(**options)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
+    def delete(self, condition: Column, places: DataFrame) -> None:
+        """Delete the rows that meet ``condition`` from the partitions that ``places`` names. No others are touched."""
+        self.recover()
+        levels = (F.expr(f"'{name}=' || ifnull(string({name}), '{_NULL_PARTITION}')") for name in self._partitions)
+        path = F.concat_ws("/", *levels)
+        paths = [row[0] for row in places.select(path).distinct().collect()]
+        self._rewrite(paths, self.read_partitioned().where(path.isin(paths) & ~condition.eqNullSafe(True)))
+        for name in self._sql_names():
+            self.spark.catalog.refreshTable(name)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` as one load, unless the table has a load of that id, and return the stored load.
 
@@ -137,14 +236,18 @@ class LoadTable:
                 writer.parquet(draft.path, mode="append")
             self.folder.move(draft.name, f"load={load_id}")
             logger.info("appended load %s to %s", load_id, self.folder.path)
-        if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
-            self.register()
+        for name in self._sql_names():
+            _add_partitions(name, self.folder, [f"load={load_id}"], self._partitions)
         return self.read(load_id)
 
     def register(self) -> None:
         """Make the table and its present loads known to SQL under its ``sql_name``."""
-        partitions = [each.name for each in self._partitions]
-        register_folder(self.sql_name, self.require().folder, self._stored_columns, partitions)
+        self.require().folder.note(_SQL_NAMES, self.sql_name)
+        register_folder(self.sql_name, self.folder, self._stored_columns, self._partitions)
+
+    def _sql_names(self) -> list[str]:
+        names = {self.sql_name, *self.folder.notes(_SQL_NAMES)} - {None}
+        return [name for name in names if self.spark.catalog.tableExists(name)]
 
 
 def _fitted(column: StructField, given: set[str]) -> str:
@@ -154,32 +257,22 @@ def _fitted(column: StructField, given: set[str]) -> str:
     return f"cast({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
-class DatedTable:
-    """A table partitioned by the date of one of its columns, which can be replaced or merged into.
-
-    A merge is first written in full to a hidden folder and then marked ready. Only then does it touch
-    the table, in steps that can be repeated. So a merge that stops early has changed nothing, and one
-    that stops late is completed by ``recover``.
-    """
+class DatedTable(_ChangingTable):
+    """A table partitioned by the date of one of its columns, which can be replaced or merged into."""
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, dated_by: str) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        is_date = isinstance(columns[dated_by].dataType, DateType)
         self.columns = columns
         self.dated_by = dated_by
-        if isinstance(columns[dated_by].dataType, DateType):
-            self.partition, self._stored_columns = dated_by, columns
-        else:
-            self.partition, self._stored_columns = DAY, StructType([*columns, StructField(DAY, DateType())])
-
-    def require(self) -> DatedTable:
-        """Refuse to go on without the table, which would otherwise read as empty."""
-        self.folder.require()
-        return self
+        self.partition = dated_by if is_date else DAY
+        stored_columns = columns if is_date else StructType([*columns, StructField(DAY, DateType())])
+        super().__init__(spark, path, stored_columns, [self.partition])
 
     def dates(self) -> list[str]:
         """The dates that have rows, in ascending order."""
-        return self._dates_in("")
+        once_emptied = (path.removesuffix("/_SUCCESS") for path in self.folder.matches(f"{self.partition}=*/_SUCCESS"))
+        empty = {path.partition("=")[2] for path in once_emptied if not self.folder.has_match(f"{path}/*.parquet")}
+        return [day for day in self._dates_in("") if day not in empty]
 
     def is_built(self) -> bool:
         """Whether the last ``overwrite`` ran to its end and the table has rows."""
@@ -191,10 +284,9 @@ class DatedTable:
             return self._read("", sorted(set(dates) & set(self.dates())))
         return self._read("") if self.folder.exists() else no_rows(self.spark, self.columns)
 
-    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace all earlier content. Rows that are clustered by date already need no rebalancing."""
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder.path, mode="overwrite")
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all earlier content."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path, mode="overwrite")
         self.folder.touch("_SUCCESS")
         logger.info("built %s in full", self.folder.path)
 
@@ -205,34 +297,24 @@ class DatedTable:
         gain rows get new files beside their old ones, and all other dates are neither read nor written.
         Returns the dates of the updates.
         """
-        return self._change(lambda work: self._prepare(work, updates, key, rule))
+        with self._change() as work:
+            self._prepare(work, updates, key, rule)
+            return self._dates_in(f"{work.name}/updates")
 
     def insert(self, rows: DataFrame) -> list[str]:
         """As ``merge``, for rows whose keys are known to be new. No stored row is read."""
-        return self._change(lambda work: self._stage(work, rows))
+        with self._change() as work:
+            self._stage(work, rows)
+            return self._dates_in(f"{work.name}/updates")
 
-    def recover(self) -> None:
-        """Complete a merge that an earlier run had prepared but not finished."""
-        for work in self.folder.names(pattern="_merge-*"):
-            if self.folder.exists(f"{work}/_READY") and not self.folder.exists(f"{work}/_APPLIED"):
-                logger.warning("completing %s, which an earlier run left in %s", work, self.folder.path)
-                self._apply(work)
-                self.folder.touch(f"{work}/_APPLIED")
+    def replace_dates(self, dates: Sequence[str], rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for these dates, be it nothing."""
+        dated = rows.selectExpr(*self.columns.names).withColumn(self.partition, F.to_date(self.dated_by))
+        self._rewrite((f"{self.partition}={day}" for day in dates), dated)
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to SQL."""
-        register_folder(name, self.folder, self._stored_columns, [self.partition])
-
-    def _change(self, prepare: Callable[[WorkFolder], None]) -> list[str]:
-        self.recover()
-        with WorkFolder(self.spark, self.folder.path, "_merge").removed_on_failure() as work:
-            prepare(work)
-        dates = self._dates_in(f"{work.name}/updates")
-        work.touch("_READY")
-        self._apply(work.name)
-        work.remove("_READY")
-        work.remove()
-        return dates
+        register_folder(name, self.folder, self._stored_columns, self._partitions)
 
     def _stage(self, work: WorkFolder, updates: DataFrame) -> None:
         self._writer(updates).parquet(work.join("updates"))
@@ -249,9 +331,7 @@ class DatedTable:
     def _apply(self, work: str) -> None:
         rewritten = self._dates_in(f"{work}/merged")
         extended = sorted(set(self._dates_in(f"{work}/updates")) - set(rewritten))
-        if rewritten:
-            writer = self._writer(self._read(f"{work}/merged"), rebalance=False)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode="overwrite")
+        super()._apply(work)
         for day in extended:
             partition = f"{self.partition}={day}"
             staged = f"{work}/updates/{partition}"
@@ -274,5 +354,5 @@ class DatedTable:
         rows = self.spark.read.schema(self._stored_columns).option("basePath", base).parquet(*paths)
         return rows.selectExpr(*self.columns.names)
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        return _by_date(rows.selectExpr(*self.columns.names), self.partition, self.dated_by, rebalance)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _by_date(rows.selectExpr(*self.columns.names), self.partition, self.dated_by)

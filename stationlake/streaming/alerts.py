@@ -71,10 +71,10 @@ def band_alerts(lake: Lake, readings: DataFrame) -> DataFrame:
                 lambda: save(current, state_after(number)),
             )
 
-    drain(lake, _NAME, usable, advance)
+    drain(lake, _NAME, usable, advance, [alerts.folder])
     return alerts.read()
 
 
 def band_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``band_alerts`` of an export's loads, with a stop and a restart among them."""
-    return replay_in_order(spark, data_dir, band_alerts, ["pm25"])
+    return replay_in_order(spark, data_dir, band_alerts)

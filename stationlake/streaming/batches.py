@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,18 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schema
 from stationlake.sources import exports
+from stationlake.sources.folders import Folder
 from stationlake.sources.lake import Lake, sandbox
 from stationlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A table was written under another checkpoint, whose batch numbers mean other rows."""
+
+
+def stream_id(lake: Lake, name: str) -> str:
+    """The id that Spark gave the checkpoint ``name`` when it began it."""
+    return json.loads(Folder(lake.spark, lake.checkpoint(name)).read_text("metadata"))["id"]
+
+
+def _claim(table: Folder, own_id: str) -> None:
+    if set(table.notes("stream")) - {own_id}:
+        raise ForeignCheckpoint(f"{table.path} belongs to another checkpoint: restore that, or reset the table too")
+    table.note("stream", own_id)
+
+
 def drain(
-    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    tables: Sequence[Folder],
+    output_mode: str = "append",
 ) -> None:
-    """Hand each available batch and its number to ``handle``, under the lake's checkpoint ``name``."""
+    """Hand each available batch and its number to ``handle``, under the lake's checkpoint ``name``.
+
+    The ``tables`` rely on these numbers, so they store the checkpoint's id and refuse any other.
+    """
 
     def in_own_session(batch: DataFrame, number: int) -> None:
+        for table in tables:
+            _claim(table, stream_id(lake, name))
         # A stateful stream's session has adaptive execution off, and the table writes rely on it.
         handle(no_rows(lake.spark, batch.schema).union(batch), number)
         logger.info("stream %s has written batch %d", name, number)
@@ -38,25 +65,23 @@ def load_id(name: str, number: int) -> str:
 def set_aside(lake: Lake, name: str, stream: DataFrame) -> None:
     """Append the available rows of a stream to the audit table ``name``."""
     table = lake.load_table("audit", name, stream.schema).create()
-    drain(lake, name, stream, lambda batch, number: table.append(batch, load_id(name, number)))
+    drain(lake, name, stream, lambda batch, number: table.append(batch, load_id(name, number)), [table.folder])
 
 
 def replay_in_order(
     spark: SparkSession,
     data_dir: str,
     job: Callable[[Lake, DataFrame], DataFrame],
-    columns: Sequence[str],
     stop_at: datetime = exports.FIRST_RUN_AT,
 ) -> DataFrame:
     """Feed an export's bronze rows to a job that needs whole loads in the order of loading.
 
     The files of an export have no such order. So the loads before ``stop_at`` are delivered first, and
-    the others after the job has stopped. Besides station and times, only ``columns`` are delivered.
-    Returns the job's result after it has resumed.
+    the others after the job has stopped. Returns the job's result after it has resumed.
     """
     lake = sandbox(spark)
     deliveries = lake.load_table("bronze", "deliveries", schema.READINGS).create()
     for loads in exports.readings_around(spark, data_dir, stop_at):
-        deliveries.append(loads.select("objectid", "fecha_carg", *columns, "loaded_at"))
+        deliveries.append(loads)
         result = job(lake, deliveries.read_stream())
     return result

@@ -11,6 +11,7 @@ from stationlake.plans import silver
 from stationlake.schema import MEASURES
 from stationlake.session import side_by_side
 from stationlake.sources.lake import Lake
+from stationlake.sources.scratch import cached
 from stationlake.sources.tables import distinct_dates
 from stationlake.streaming.batches import drain, load_id, replay_in_order, set_aside
 
@@ -34,14 +35,15 @@ def distinct_readings(lake: Lake, readings: DataFrame, lateness_hours: int = 48)
     output = lake.load_table("silver", _NAME, _first_arrivals(usable).schema, silver.TIME).create()
 
     def append_new(batch: DataFrame, number: int) -> None:
-        arrivals = _first_arrivals(batch)
-        if output.has_loads():
-            arrivals = join_on(arrivals, output.read_dates(distinct_dates(batch, silver.TIME)), _READING, "left_anti")
-        output.append(arrivals, load_id(_NAME, number))
+        with cached(_first_arrivals(batch)) as arrivals:
+            new = arrivals
+            if output.has_loads():
+                new = join_on(arrivals, output.read_dates(distinct_dates(arrivals, silver.TIME)), _READING, "left_anti")
+            output.append(new, load_id(_NAME, number))
 
     side_by_side(
         lake.spark,
-        lambda: drain(lake, _NAME, usable, append_new),
+        lambda: drain(lake, _NAME, usable, append_new, [output.folder]),
         lambda: set_aside(lake, "unusable_readings", readings.where(~in_time)),
     )
     return output.read()
@@ -49,4 +51,4 @@ def distinct_readings(lake: Lake, readings: DataFrame, lateness_hours: int = 48)
 
 def distinct_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``distinct_readings`` of an export's loads, with a stop and a restart among them."""
-    return replay_in_order(spark, data_dir, distinct_readings, MEASURES)
+    return replay_in_order(spark, data_dir, distinct_readings)

@@ -1,6 +1,6 @@
 """Raw files as a stream: each is loaded exactly once, in whichever hour folder and however late it lands.
 
-A stream knows only of the files that it has loaded itself, so do not start one on files that other jobs loaded.
+Records that bronze already holds, from another job or from an earlier checkpoint, are not added again.
 """
 
 from __future__ import annotations
@@ -8,47 +8,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.jobs import bronze
 from stationlake.plans import records
 from stationlake.plans.marts import HOURLY
 from stationlake.session import side_by_side
 from stationlake.sources import exports, raw_files
 from stationlake.sources.lake import Lake, sandbox
-from stationlake.sources.raw_files import FILES_PER_BATCH
-from stationlake.streaming.batches import drain, load_id
+from stationlake.sources.raw_files import BYTES_PER_STEP
+from stationlake.streaming.batches import drain, load_id, stream_id
 from stationlake.streaming.live_marts import LiveMart, mart_inputs
 
 
-def _load_batch(lake: Lake, batch: DataFrame, load: str) -> DataFrame:
-    """Append a batch's records, rejects and file names to their tables, and return the new bronze rows."""
-    with raw_files.lines_of(batch) as lines:
-        appended, *_ = side_by_side(
-            lake.spark,
-            lambda: lake.append_readings(records.accepted(lines), load),
-            lambda: lake.quarantine.append(records.rejected(lines), load),
-            lambda: lake.loaded_files.append(lines.where("line_no = 1"), load),
-        )
+def _load_batch(lake: Lake, name: str, lines: DataFrame, number: int) -> DataFrame:
+    """Append a batch's records, rejects and file names to their tables, and return all its good records.
+
+    While the stream has made every load itself, its checkpoint is proof that the files are new.
+    """
+    own = f"{name}-{stream_id(lake, name)}"
+    load, files = load_id(own, number), lines.where("line_no = 1")
+    if any(not other.startswith(own) for other in lake.bronze.load_ids()):
+        bronze.load_missing(lake, lines, load_id=load)
+        lake.loaded_files.append(files.join(lake.loaded_files.read(), "file_path", "left_anti"), load)
+        return records.accepted(lines).withColumn("loaded_at", F.current_timestamp())
+    appended, *_ = side_by_side(
+        lake.spark,
+        lambda: lake.append_readings(records.accepted(lines), load),
+        lambda: lake.quarantine.append(records.rejected(lines), load),
+        lambda: lake.loaded_files.append(files, load),
+    )
     return appended
 
 
-def ingest(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> None:
+def ingest(lake: Lake, bytes_per_batch: int = BYTES_PER_STEP) -> None:
     """Load the new raw files: good records into bronze, and all else into quarantine."""
 
     def load(batch: DataFrame, number: int) -> None:
-        _load_batch(lake, batch, load_id("ingest", number))
+        with raw_files.lines_of(batch) as lines:
+            _load_batch(lake, "ingest", lines, number)
 
     lake.bronze.require()
-    drain(lake, "ingest", raw_files.read_stream(lake.spark, lake.raw_zone, files_per_batch), load)
+    drain(lake, "ingest", raw_files.read_stream(lake.spark, lake.raw_zone, bytes_per_batch), load, tables=[])
 
 
-def ingest_to_hourly(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """As ``ingest``, but also add each load to the live hourly mart, which is returned."""
+def ingest_to_hourly(lake: Lake, bytes_per_batch: int = BYTES_PER_STEP) -> DataFrame:
+    """As ``ingest``, but also add each file's records to the live hourly mart, which is returned."""
     live = LiveMart(lake, HOURLY)
 
     def load(batch: DataFrame, number: int) -> None:
-        live.add(mart_inputs(_load_batch(lake, batch, load_id(live.name, number))), number)
+        with raw_files.lines_of(batch) as lines:
+            live.add(mart_inputs(lake, _load_batch(lake, live.name, lines, number)), number)
 
     lake.bronze.require()
-    drain(lake, live.name, raw_files.read_stream(lake.spark, lake.raw_zone, files_per_batch), load)
+    drain(lake, live.name, raw_files.read_stream(lake.spark, lake.raw_zone, bytes_per_batch), load, [live.folder])
     return live.read().drop("last_loaded_at")
 
 

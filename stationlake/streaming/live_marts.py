@@ -15,9 +15,10 @@ from stationlake.streaming.batches import drain
 from stationlake.streaming.running_totals import RunningTotals
 
 
-def mart_inputs(readings: DataFrame) -> DataFrame:
+def mart_inputs(lake: Lake, readings: DataFrame) -> DataFrame:
     """The silver columns that the summaries need. A batch is read whole, so a stream must drop the others first."""
-    return silver.measurements(readings).select(silver.TIME, *STATION, *schema.MEASURES, "loaded_at")
+    measurements = silver.measurements(readings, lake.settings().city)
+    return measurements.select(silver.TIME, *STATION, *schema.MEASURES, "loaded_at")
 
 
 class LiveMart:
@@ -26,9 +27,10 @@ class LiveMart:
     def __init__(self, lake: Lake, mart: Mart) -> None:
         self.name = f"{mart.name}_live"
         self._mart = mart
-        example, figures = self._summaries(mart_inputs(no_rows(lake.spark, schema.READINGS))), mart.figures()
+        example, figures = self._summaries(mart_inputs(lake, no_rows(lake.spark, schema.READINGS))), mart.figures()
         merged = [*merged_summary(), F.max("last_loaded_at").alias("last_loaded_at")]
         self._totals = RunningTotals(lake, self.name, example, [*mart.grain, *STATION], merged, figures)
+        self.folder = self._totals.table.folder
         self._published = self._totals.table.columns.names[: len(figures)]
 
     def add(self, measurements: DataFrame, batch: int) -> None:
@@ -46,7 +48,7 @@ class LiveMart:
 def follow(lake: Lake, readings: DataFrame, mart: Mart) -> DataFrame:
     """Bring a live mart up to date with a stream of bronze rows, in any order, and return it."""
     live = LiveMart(lake, mart)
-    drain(lake, live.name, mart_inputs(readings), live.add)
+    drain(lake, live.name, mart_inputs(lake, readings), live.add, [live.folder])
     return live.read()
 
 

@@ -54,7 +54,7 @@ def load_monitor(lake: Lake, readings: DataFrame, late_after_hours: int = 3) ->
         touched = per_station.add(batch.groupBy(*key).agg(*sums), number)
         counts.merge(hourly_counts(touched), ["load_hour"])
 
-    drain(lake, _NAME, flagged, count)
+    drain(lake, _NAME, flagged, count, [per_station.table.folder])
     return counts.read()
 
 

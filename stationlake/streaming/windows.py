@@ -14,7 +14,6 @@ from stationlake.functions.periods import hour_start, hours
 from stationlake.plans.marts import HOURLY, STATION, summary
 from stationlake.plans.series import dated
 from stationlake.plans.silver import TIME
-from stationlake.schema import MEASURES
 from stationlake.session import side_by_side
 from stationlake.sources.lake import Lake
 from stationlake.streaming.batches import drain, replay_in_order, set_aside
@@ -35,7 +34,7 @@ def _with_watermark(rows: DataFrame, time: str, delay_hours: int) -> DataFrame:
 def _keep_windows(lake: Lake, name: str, windows: DataFrame, key: list[str]) -> DataFrame:
     """Merge every window into a gold table whenever it changes, so that open windows show as well."""
     table = lake.dated_table("gold", name, windows.schema, key[0])
-    drain(lake, name, windows, lambda changed, _: table.merge(changed, key), output_mode="update")
+    drain(lake, name, windows, lambda changed, _: table.merge(changed, key), [table.folder], output_mode="update")
     return table.read()
 
 
@@ -43,7 +42,7 @@ def hourly_mart(lake: Lake, readings: DataFrame, open_hours: int = 3) -> DataFra
     """The hourly mart of the rows loaded within ``open_hours`` of their hour's end. The others go to a side table."""
     in_time = F.coalesce(F.col("loaded_at") < hour_start("fecha_carg") + hours(1 + open_hours), F.lit(False))
     windows = (
-        _with_watermark(mart_inputs(readings.where(in_time)), TIME, open_hours)
+        _with_watermark(mart_inputs(lake, readings.where(in_time)), TIME, open_hours)
         .groupBy(F.window(TIME, "1 hour"), *STATION)
         .agg(*summary())
         .withColumn(HOURLY.period, F.col("window.start"))
@@ -73,9 +72,9 @@ def ozone_means(lake: Lake, readings: DataFrame, lateness_hours: int = 24) -> Da
 
 def hourly_mart_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``hourly_mart`` of an export's loads, with a stop and a restart among them."""
-    return replay_in_order(spark, data_dir, hourly_mart, ["nombre", *MEASURES])
+    return replay_in_order(spark, data_dir, hourly_mart)
 
 
 def ozone_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ozone_means`` of an export's loads, with a stop and a restart among them."""
-    return replay_in_order(spark, data_dir, ozone_means, ["o3"])
+    return replay_in_order(spark, data_dir, ozone_means)

@@ -52,6 +52,14 @@ def record(station: object, measured: str = "2025-01-08T10:00:00Z", **fields) ->
     return {"objectid": station, "nombre": "Quay", "fecha_carg": measured, **fields}
 
 
+def lines_of(spark: SparkSession, *texts: str) -> DataFrame:
+    rows = (
+        {"file_path": "a.json", "line_no": number, "landed_at": at("2025-01-08"), "line": text}
+        for number, text in enumerate(texts)
+    )
+    return frame(spark, rows, schema.RAW_LINES)
+
+
 def put_file(root: str, relative: str, *lines: object) -> None:
     """Write a raw file. Lines that are not text yet become JSON."""
     path = Path(root, relative)

@@ -79,11 +79,9 @@ def test_bronze_refuses_a_row_without_a_station(spark, lake):
     assert lake.bronze.read().isEmpty()
 
 
-@pytest.mark.parametrize("largest_whole_file", [raw_files.LARGEST_WHOLE_FILE, 100, 0])
-def test_restored_files_read_back_whole_or_split_among_tasks(spark, tmp_path, monkeypatch, largest_whole_file):
-    monkeypatch.setattr(raw_files, "LARGEST_WHOLE_FILE", largest_whole_file)
+def test_restored_files_read_back_whole_or_split_among_tasks(spark, tmp_path):
     lines = [("raw/large.json", number, f"{number} " + "x" * 200) for number in range(1, 8001)]
-    for path in ("raw/São Brás/a+b.json", "raw/_hidden/.50%25 [x]*.json", "raw/../up.json"):
+    for path in ("raw/São Brás/a+b.json", "raw/_hidden/.50%25 [x]*.json", "raw/../up.json", "raw/a:b/%3A%41%.json"):
         lines += [(path, 1, ""), (path, 2, "ñ\r"), (path, 3, "")]
     archive = spark.createDataFrame(lines, "file_path string, line_no int, line string")
     raw_files.restore(archive, str(tmp_path / "raw zone"))
@@ -94,6 +92,35 @@ def test_restored_files_read_back_whole_or_split_among_tasks(spark, tmp_path, mo
     assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
 
 
+@pytest.mark.parametrize("padding", [0, 9 * 2**20])
+def test_a_byte_order_mark_and_line_ends_are_read_alike_at_any_size(spark, tmp_path, padding):
+    (tmp_path / "a.json").write_bytes(b"\xef\xbb\xbf[1]\r\n\r\n\n" + b" " * padding + b"[2]\n\n")
+    with raw_files.read_all(spark, str(tmp_path)) as lines:
+        assert tuples(lines, "line_no", "trim(line)") == [(1, "[1]\r"), (2, "\r"), (3, ""), (4, "[2]"), (5, "")]
+
+
+def test_steps_cover_every_day_and_every_stray_file_once(spark, tmp_path):
+    days = ["raw/a/2025/01/07/10/1.json", "raw/b/2025/01/07/11/2.json", "raw/a/2025/01/08/10/3.json"]
+    strays = ["4.json", "raw/a/2025/02/31/10/5.json"]
+    for path in days + strays:
+        put_file(str(tmp_path), path, "[]")
+
+    def steps(bytes_per_step):
+        for step in raw_files.read_in_steps(spark, str(tmp_path), bytes_per_step=bytes_per_step):
+            with step as lines:
+                yield [path for (path,) in tuples(lines, "file_path")]
+
+    assert list(steps(1)) == [strays, days[:2], days[2:]]
+    assert list(steps(8)) == [sorted(strays + days[:2]), days[2:]]
+
+
+def test_an_emptied_date_is_gone_until_it_gets_rows_again(spark, table):
+    table.replace_dates(["2025-01-02", "2025-01-03"], levels(spark, (2, 9, 9)))
+    assert (contents(table), table.dates()) == ([(1, 1, 0), (2, 9, 9)], ["2025-01-01", "2025-01-02"])
+    table.merge(levels(spark, (3, 1, 5)), KEY)
+    assert (contents(table)[-1], table.dates()[-1]) == ((3, 1, 5), "2025-01-03")
+
+
 def test_a_failed_write_leaves_no_part_of_a_file(spark, tmp_path):
     pieces = spark.createDataFrame([("a.json", "1"), ("b.json", "2"), ("b.json", "x")], "file_path string, text string")
     with pytest.raises(Exception, match="invalid literal"):

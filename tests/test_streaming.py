@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationlake import schema
 from stationlake.definitions import definition
+from stationlake.jobs import bronze
 from stationlake.session import CLUSTER_SETTINGS
 from stationlake.sources import exports
-from stationlake.streaming import alerts, dedup, ingest, live_marts, monitor, windows
+from stationlake.sources.lake import Lake
+from stationlake.streaming import alerts, batches, dedup, ingest, live_marts, monitor, windows
 from tests.comparing import assert_matches_sql, assert_same_table, tuples
 from tests.made_up import NAN, arrow, at, files_below, frame, put_file, reading, record
 
@@ -25,7 +27,7 @@ DELIVERIES = [
     [
         reading(1, "2025-01-01 10:00", "2025-01-01 10:45", pm25=0.01, o3=1.0),
         reading(2, NEXT_YEAR, "2025-01-01 10:45", pm25=7.0, o3=2.0),
-        reading(2, None, "2025-01-01 10:45"),
+        reading(2, None, "2025-01-01 10:45", geo_point_2d="{}", direccion="Quay 1", calidad_am="Good"),
     ],
     [
         reading(1, "2025-01-01 10:00", "2025-01-01 11:45", pm25=0.01, o3=1.0, no2=NAN),
@@ -49,7 +51,7 @@ JOBS = {
     "band_alerts": alerts.band_alerts,
     "load_counts": monitor.load_monitor,
 }
-SET_ASIDE = {"distinct_readings": ("unusable_readings", 2), "timely_hourly_mart": ("hourly_late_rows", 3)}
+SET_ASIDE = {"distinct_readings": ("unusable_readings", [2, 10]), "timely_hourly_mart": ("hourly_late_rows", [2, 7, 10])}
 
 
 @contextmanager
@@ -89,8 +91,46 @@ def test_a_stream_is_right_after_every_delivery_despite_stops(spark, lake, name)
         assert_same_table(JOBS[name](lake, lake.bronze.read_stream()).toArrow(), expected(name, delivered))
     assert_same_table(JOBS[name](lake, lake.bronze.read_stream()).toArrow(), expected(name, delivered))
     if name in SET_ASIDE:
-        table, count = SET_ASIDE[name]
-        assert spark.read.parquet(lake.path("audit", table)).count() == count
+        assert_set_aside_whole(lake, name)
+
+
+def assert_set_aside_whole(lake, name):
+    table, places = SET_ASIDE[name]
+    rows = [row for delivery in DELIVERIES for row in delivery]
+    expected_rows = arrow([rows[place] for place in places], schema.READINGS)
+    assert_same_table(lake.spark.read.parquet(lake.path("audit", table)).drop("load").toArrow(), expected_rows)
+
+
+@pytest.mark.parametrize(
+    "name, query",
+    [("distinct_readings", dedup.distinct_readings_query), ("timely_hourly_mart", windows.hourly_mart_query)],
+)
+def test_a_replay_sets_whole_rows_aside(spark, lake, monkeypatch, name, query):
+    frame(spark, [row for delivery in DELIVERIES for row in delivery]).write.parquet(exports.readings_path(lake.root))
+    monkeypatch.setattr(batches, "sandbox", lambda _: lake)
+    query(spark, lake.root)
+    assert_set_aside_whole(lake, name)
+
+
+@pytest.mark.parametrize("name", ["live_daily_mart", "band_alerts"])
+def test_a_table_refuses_a_new_checkpoint(spark, lake, monkeypatch, name):
+    lake.bronze.append(frame(spark, DELIVERIES[0]))
+    JOBS[name](lake, lake.bronze.read_stream())
+    monkeypatch.setattr(Lake, "checkpoint", lambda self, stream: self.path("new_checkpoints", stream))
+    with pytest.raises(Exception, match="another checkpoint"):
+        JOBS[name](lake, lake.bronze.read_stream())
+
+
+def test_ingesting_after_other_loads_or_under_a_new_checkpoint_adds_just_what_is_missing(lake, monkeypatch):
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", [record(1), record("x"), record(2)])
+    bronze.load_hour(lake.raw_zone, lake.bronze, at("2025-01-08 10:45"))
+    ingest.ingest(lake)
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/11/b.json", record(3))
+    monkeypatch.setattr(Lake, "checkpoint", lambda self, stream: self.path("new_checkpoints", stream))
+    ingest.ingest(lake)
+    assert tuples(ingest.ingest_to_hourly(lake), "id_estacion", "total_mediciones_hora") == [(1, 1), (2, 1), (3, 1)]
+    assert tuples(lake.bronze.read(), "objectid") == [(1,), (2,), (3,)]
+    assert (lake.quarantine.read().count(), lake.loaded_files.read().count()) == (1, 2)
 
 
 @pytest.mark.parametrize("name", ["live_weekly_mart", "load_counts"])
@@ -130,8 +170,8 @@ def test_each_raw_file_is_ingested_once_however_late_it_lands(lake):
     put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", [record(1), record("x"), record(1)], "[{")
     put_file(lake.raw_zone, "raw/Port/2025/01/08/11/b.json", [])
     with stopping_before_the_commit():
-        ingest.ingest(lake, files_per_batch=1)
-    ingest.ingest(lake, files_per_batch=1)
+        ingest.ingest(lake, bytes_per_batch=1)
+    ingest.ingest(lake, bytes_per_batch=1)
     put_file(lake.raw_zone, "raw/Port/2024/01/01/00/c.json", record(2))
     os.utime(Path(lake.raw_zone, "raw/Port/2024/01/01/00/c.json"), (1e9, 1e9))
     ingest.ingest(lake)
