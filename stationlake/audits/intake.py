@@ -48,7 +48,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     keys = F.map_keys("record")
     absent = F.array_except(F.lit(schema.DECLARED.names), keys)
     entries = F.arrays_zip(F.concat(keys, absent).alias("field"), F.map_values("record").alias("value"))
-    last_of_each = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.field))
+    last_of_each = F.filter(entries, lambda one, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), one.field))
     fields = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each).otherwise(entries)
     return (
         lines.select("file_path", "landed_at", F.explode(objects).alias("record"))

@@ -77,10 +77,12 @@ def two_environments_query(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def run_jobs(environment: str) -> DataFrame:
-        first, second, third, fourth = (replace(home, environment=environment, name=f"{home.name}_{n}") for n in range(4))
+        lake = replace(home, environment=environment)
+        first, second, third, fourth = (replace(lake, name=f"{lake.name}_{job}") for job in range(4))
         set_up(first, REPLAYED_CITIES[environment])
         second.bronze.append(loads[environment])
         gold.refresh_all(third)
         return overview(fourth)
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(run_jobs, environment) for environment in loads)))
+    overviews = side_by_side(spark, *(partial(run_jobs, environment) for environment in loads))
+    return reduce(DataFrame.unionByName, overviews)

@@ -89,7 +89,8 @@ class _Correction:
         )
 
     def apply(self) -> None:
-        self.table.replace_dates(self.dates, with_key_not_in(self.stored, self.gone, self.mart.key).unionByName(self.after))
+        untouched = with_key_not_in(self.stored, self.gone, self.mart.key)
+        self.table.replace_dates(self.dates, untouched.unionByName(self.after))
         if self.table.spark.catalog.tableExists(self.sql_name):
             self.table.register(self.sql_name)
 
@@ -104,7 +105,8 @@ def _carry_out(lake: Lake, withdrawal: str) -> None:
     if changes := [each.changes().select(change_log(lake).columns.names) for each in corrections if each.mart.grain]:
         change_log(lake).append(reduce(DataFrame.unionByName, changes), withdrawal)
     places = rows.selectExpr("bronze_load AS load", f"date(fecha_carg) AS {schema.DAY}")
-    side_by_side(lake.spark, partial(lake.bronze.delete, is_impossible(), places), *(each.apply for each in corrections))
+    delete = partial(lake.bronze.delete, is_impossible(), places)
+    side_by_side(lake.spark, delete, *(each.apply for each in corrections))
     withdrawn(lake).folder.note(_FINISHED, withdrawal)
 
 

@@ -47,7 +47,7 @@ def station_trends(readings: DataFrame, least_hours: int = 18, least_days: int =
 
     def slopes_from(day: Column, place: Column) -> Column:
         later_days = F.slice("series", place + 2, F.size("series"))
-        return F.transform(later_days, lambda later: (later.hundredths - day.hundredths) / (100 * (later.day - day.day)))
+        return F.transform(later_days, lambda then: (then.hundredths - day.hundredths) / (100 * (then.day - day.day)))
 
     day = F.struct(F.unix_date("fecha").alias("day"), "hundredths")
     slopes, score, z = F.col("slopes"), F.col("kendall_s"), F.col("z")

@@ -19,7 +19,7 @@ from tests.made_up import INF, NAN, at, frame, lines_of, reading, record
 
 
 def hourly(station, pollutant, values, start="2025-01-01"):
-    return [reading(station, at(start) + timedelta(hours=hour), **{pollutant: value}) for hour, value in enumerate(values)]
+    return [reading(station, at(start) + timedelta(hours=n), **{pollutant: value}) for n, value in enumerate(values)]
 
 
 def build(started, minutes=10, status="ok", job="mart_build"):
@@ -99,7 +99,8 @@ def test_a_repeated_key_counts_once_with_its_last_type(spark, wrapping):
         ("no2", "string", True, 1),
         ("objectid", "number", True, 1),
     ]
-    assert dict(tuples(drift.where("declared").groupBy("field").sum("records"))) == dict.fromkeys(schema.DECLARED.names, 2)
+    per_field = drift.where("declared").groupBy("field").sum("records")
+    assert dict(tuples(per_field)) == dict.fromkeys(schema.DECLARED.names, 2)
 
 
 def test_the_rows_lost_to_marks_are_those_that_real_runs_lose(spark, lake):
@@ -111,7 +112,8 @@ def test_the_rows_lost_to_marks_are_those_that_real_runs_lose(spark, lake):
     assert [row[1:] for row in tuples(lost)] == [(1, 0, 1, 1, 1), (1, 0, 1, 1, 0), (5, 1, 1, 2, 0)]
     for mart in (DETAIL, HOURLY, DAILY):
         stored = replayed(lake, mart, readings, runs).groupBy(F.to_date(mart.period)).agg(F.sum(mart.measurements()))
-        assert tuples(stored) == [row for row in tuples(lost, "fecha", f"row_count - pending - lost_{mart.name}") if row[1]]
+        taken = lost.selectExpr("fecha", f"row_count - pending - lost_{mart.name} AS taken")
+        assert tuples(stored) == tuples(taken.where("taken > 0"))
 
 
 def test_the_damage_to_weeks_is_what_real_runs_leave(spark, lake):

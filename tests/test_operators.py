@@ -218,7 +218,8 @@ def test_one_date_of_a_dense_town_is_shared_among_many_tasks(spark):
 
 
 def test_shares_of_a_tile_change_no_result(spark, crowded_places):
-    places = spark.createDataFrame([(key, *place) for key, place in crowded_places.items()], "id long, lat double, lon double")
+    points = [(number, *place) for number, place in crowded_places.items()]
+    places = spark.createDataFrame(points, "id long, lat double, lon double")
     rows = places.selectExpr("id", "explode(array(2, 3)) AS day").where("id % day > 0")
     rows = rows.selectExpr("*", "double(hash(id, day) % 50) AS v", "id * 10 + day AS n")
     whole, shared = (neighbourhoods(places, "id", 5.0, residents_per_task=size) for size in (10_000, 30))

@@ -51,7 +51,11 @@ JOBS = {
     "band_alerts": alerts.band_alerts,
     "load_counts": monitor.load_monitor,
 }
-SET_ASIDE = {"distinct_readings": ("unusable_readings", [2, 10]), "timely_hourly_mart": ("hourly_late_rows", [2, 7, 10])}
+# The side tables, and the places of their rows among all that are delivered.
+SET_ASIDE = {
+    "distinct_readings": ("unusable_readings", [2, 10]),
+    "timely_hourly_mart": ("hourly_late_rows", [2, 7, 10]),
+}
 
 
 @contextmanager

@@ -105,7 +105,7 @@ def test_shuffled_input_gives_few_files_per_date_but_a_hot_date_more(spark, lake
 
 
 def test_an_archive_survives_a_stop_restores_chosen_days_and_notices_a_changed_source(spark, tmp_path):
-    texts = [(RAW_FILE, 1, "2025-01-08 23:59", " ñ"), (RAW_FILE, 2, "2025-01-09", ""), ("b.json", 1, "2025-01-09", "[]")]
+    texts = [(RAW_FILE, 1, "2025-01-08 23:59", " ñ"), (RAW_FILE, 2, "2025-01-09", ""), ("b", 1, "2025-01-09", "[]")]
     rows = [dict(zip(schema.RAW_LINES.names, (path, number, at(time), line))) for path, number, time, line in texts]
     archive, lines = Archive(spark, str(tmp_path / "archive")), frame(spark, rows, schema.RAW_LINES)
     with stopping_at(DatedTable, "_apply"):
@@ -128,7 +128,7 @@ def test_an_archive_survives_a_stop_restores_chosen_days_and_notices_a_changed_s
 
 @pytest.mark.parametrize("owner", [LoadTable, DatedTable])
 def test_after_a_withdrawal_the_marts_equal_full_builds_despite_a_stop(spark, lake, owner):
-    good = [reading(1, "2025-01-01 10:00", no2=2.0), reading(1, "2024-12-01", "2025-12-01"), reading(3, None, "2025-01-01")]
+    good = [reading(1, "2025-01-01 10:00", no2=2.0), *(reading(3, time, "2025-12-01") for time in ("2024-12-01", None))]
     bad = [reading(1, "2025-01-01 10:30", no2=9999.0), reading(2, None, "2025-01-01", co=-999.0)]
     lake.bronze.append(frame(spark, good + bad))
     lake.bronze.append(frame(spark, [reading(2, "2026-01-01", "2025-01-01", nombre=None)]))
