@@ -74,7 +74,12 @@ class BoostedTrees(NamedTuple):
 
 
 def boost(
-    features: np.ndarray, positives: np.ndarray, negatives: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.4
+    features: np.ndarray,
+    positives: np.ndarray,
+    negatives: np.ndarray,
+    trees: int = 30,
+    depth: int = 4,
+    rate: float = 0.4,
 ) -> BoostedTrees:
     """Fit to distinct rows of small, non-negative whole numbers, each with its count of either class."""
     grown, margins, totals = [], np.zeros(len(features)), positives + negatives

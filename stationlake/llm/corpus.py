@@ -59,7 +59,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, name: str, folder: WorkFolder | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back. The shuffle files behind them are released at once."""
+    """Write ``rows`` to the shared folder and read them back. The shuffle files behind them are released at once.
+
+    An aggregate is staged before it is joined back to its rows, because only then can Spark split a hot key.
+    """
     spark = rows.sparkSession
     path = (folder or new_folder(spark, "corpus")).join(name)
     before = spark.conf.get(_RELEASE_SHUFFLES)

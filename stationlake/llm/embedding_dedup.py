@@ -79,7 +79,8 @@ def _search_cell(cell: pa.Table, quantiser: Quantiser, threshold: float) -> pa.T
 
 def _cells(coded: DataFrame, vectors_per_cell: int) -> DataFrame:
     """Deal residents and visitors out, so that any two of one list meet in exactly one cell."""
-    visits = coded.select("node", "copies", "vector", F.col("probes")[0].alias("home"), F.explode("probes").alias("list"))
+    residents = coded.withColumns({"home": F.col("probes")[0], "list": F.col("probes")[0]})
+    visits = residents.select("node", "copies", "vector", "home", F.explode("probes").alias("list"))
     # One row per list, and there are fewer lists than vectors in the bounded sample.
     shares = visits.groupBy("list").agg(
         F.ceil(F.count_if(F.col("home") == F.col("list")) / vectors_per_cell).alias("rows"),
@@ -87,14 +88,16 @@ def _cells(coded: DataFrame, vectors_per_cell: int) -> DataFrame:
     )
 
     def dealt(vectors: DataFrame, own: str, all_of: str) -> DataFrame:
-        placed = vectors.join(F.broadcast(shares.where("rows > 0")), "list").withColumn(own, F.pmod(F.xxhash64("node"), own))
+        sized = vectors.join(F.broadcast(shares.where("rows > 0")), "list")
+        placed = sized.withColumn(own, F.pmod(F.xxhash64("node"), own))
         return placed.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
 
-    residents = coded.withColumns({"home": F.col("probes")[0], "list": F.col("probes")[0]})
     return dealt(residents, "rows", "columns").unionByName(dealt(visits, "columns", "rows"), allowMissingColumns=True)
 
 
-def _search(classes: DataFrame, count: int, threshold: float, recall: float, max_sample: int, per_cell: int) -> DataFrame:
+def _search(
+    classes: DataFrame, count: int, threshold: float, recall: float, max_sample: int, per_cell: int
+) -> DataFrame:
     """Search ``count`` distinct vectors of one length."""
     lot = F.xxhash64("vector")
     drawn = classes.where(F.pmod(lot, count) < max_sample).orderBy(lot).limit(max_sample).select("vector").toArrow()
@@ -139,12 +142,13 @@ def near_duplicate_vectors(
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     usable = rows.where(_has_direction(F.col("vector")))
-    classes = numbered(usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id")), "vectors")
+    distinct = usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    classes = numbered(distinct, "vectors")
     searches = [
         _search(classes.where(F.size("vector") == length), count, threshold, recall, max_sample, vectors_per_cell)
         for length, count in classes.groupBy(F.size("vector")).count().where("count > 1").collect()
     ]
-    twins = classes.where("copies > 1").select("node", F.col("node").alias("root"), (F.col("copies") - 1).alias("links"))
+    twins = classes.where("copies > 1").selectExpr("node", "node AS root", "copies - 1 AS links")
     findings = staged(reduce(DataFrame.unionByName, searches, twins), "findings")
     degrees = findings.groupBy("node").agg(F.sum("links").alias("n_links"))
     groups = with_least_id(classes.select("node", "least_id"), findings.select("node", "root")).join(degrees, "node")

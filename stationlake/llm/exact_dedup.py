@@ -64,11 +64,9 @@ class DigestIndex:
         fresh = self.unseen(groups).select("digest", "best.doc_id", F.lit(delivery))
         fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
         stays = F.when(F.col("delivery") == delivery, F.col("best.node")).alias("stays")
-        # Stored, so that the last join is between two plain shuffles, where Spark can split a hot digest.
         known = groups.join(self.entries().hint("merge"), "digest").select("digest", "keep_id", "group_size", stays)
-        return rows.join(staged(known, "verdicts"), "digest").select(
-            "doc_id", "keep_id", "group_size", F.col("node").eqNullSafe(F.col("stays")).alias("kept"), "digest", *ROW_KEY
-        )
+        judged = rows.join(staged(known, "verdicts"), "digest")
+        return judged.selectExpr("doc_id", "keep_id", "group_size", "node <=> stays AS kept", "digest", *ROW_KEY)
 
     def add(self, docs: DataFrame, delivery: str | None = None) -> DataFrame:
         """Enter the texts of ``docs``. Each row gets ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.

@@ -31,7 +31,8 @@ _NEVER = 2.0
 
 def _proposals(text: Column, generators: Sequence[Generator], describe: Callable[[Column, Column], Column]) -> Column:
     """``describe(generator, match)`` for every match of every generator."""
-    table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in one._asdict().items())) for one in generators))
+    entries = ([F.lit(value).alias(name) for name, value in one._asdict().items()] for one in generators)
+    table = F.array(*map(F.struct, entries))
 
     def propose(generator: Column) -> Column:
         return F.transform(spans.matches(text, generator["pattern"]), lambda match: describe(generator, match))
@@ -55,7 +56,7 @@ class Detector:
         kind, strict = generator["kind"], generator["strict"]
         needed = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))[kind]
         likely = self.calibration.probability(self.trees.margin(features(kind, match))) >= needed
-        span = F.struct(kind.alias("kind"), match["start"].alias("start"), match["end"].alias("end"), strict.alias("strict"))
+        span = F.struct(kind.alias("kind"), *(match[at].alias(at) for at in ("start", "end")), strict.alias("strict"))
         return F.when(F.when(strict, passes_check(kind, match["value"])).otherwise(likely), span)
 
     def find(self, text: Column | str = "text") -> Column:
@@ -107,10 +108,11 @@ def train(examples: DataFrame, precision: float = 0.99, max_candidates: int = MA
 
     def labelled(generator: Column, match: Column) -> Column:
         def same(span: Column) -> Column:
-            return (span["kind"] == generator["kind"]) & (span["start"] == match["start"]) & (span["end"] == match["end"])
+            return (span.kind == generator.kind) & (span.start == match.start) & (span.end == match.end)
 
         right = F.exists("spans", same).eqNullSafe(True)
-        return F.struct(generator["kind"].alias("kind"), features(generator["kind"], match).alias("features"), right.alias("right"))
+        described = features(generator.kind, match)
+        return F.struct(generator.kind.alias("kind"), described.alias("features"), right.alias("right"))
 
     proposals = _proposals(whole_text(), [generator for generator in GENERATORS if not generator.strict], labelled)
     candidates = examples.select((F.crc32(whole_text()) % _FOLDS == 0).alias("held_out"), F.inline(proposals))
@@ -124,7 +126,8 @@ def train(examples: DataFrame, precision: float = 0.99, max_candidates: int = MA
     margins = trees.margins(described)
     calibration = calibrate(np.column_stack([margins, positives, negatives])[held_out])
     outcomes = np.array([logistic(margins * calibration.slope + calibration.intercept), positives, negatives])
-    return Detector(trees, calibration, {kind: _threshold(*outcomes[:, held_out & (kinds == kind)], precision) for kind in KINDS})
+    thresholds = {kind: _threshold(*outcomes[:, held_out & (kinds == kind)], precision) for kind in KINDS}
+    return Detector(trees, calibration, thresholds)
 
 
 def redact_documents(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -133,5 +136,6 @@ def redact_documents(docs: DataFrame, detector: Detector) -> DataFrame:
     row = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("redacted") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        changed = F.col("redacted") != F.col("row.text")
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     return rows.select(row.alias("row")).select("row.*")

@@ -75,10 +75,11 @@ def invented_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     word = F.when(cue == "personal", _pick("word", PERSONAL_CUES)).when(cue == "other", _pick("word", OTHER_CUES))
     announcement = F.concat(word, _pick("link", (" ", ": ", " no. ", " ?? ")))
     opening = _pick("opening", ("", "???? ?? ", "?????, ", "???.\n", "?? ## ", "??? | "))
+    closing = _pick("closing", ("", ".", " ??? ????", ", ?????", " ### ??", "!! ???", "\n????"))
     parts = spark.range(count).select(
         _filled(F.concat_ws("", opening, announcement), "before").alias("before"),
         _filled(case[0], "value").alias("value"),
-        _filled(_pick("closing", ("", ".", " ??? ????", ", ?????", " ### ??", "!! ???", "\n????")), "after").alias("after"),
+        _filled(closing, "after").alias("after"),
         F.when(case[2].contains(cue), case[1]).alias("kind"),
     )
     remainder = luhn_remainder(F.translate("value", "~!", "00"))

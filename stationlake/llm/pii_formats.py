@@ -44,8 +44,11 @@ GENERATORS = (
     ),
     Generator(IP, False, ":", r"(?<![\p{XDigit}:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}+){2,7}+"),
     Generator(IP, False, r"\[\.\]", r"(?<!\d)\d++(?:(?:\.|\[\.\])\d++){3}"),
-    Generator(CARD, False, _DIGIT, r"(?<!\d)(?:\d{12,19}+|\d{4}(?:[ ./-]\d{4}){3}|\d{4}[ ./-]\d{6}[ ./-]\d{4,5})(?!\d)"),
-    Generator(PHONE, False, _DIGIT, r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"),
+    Generator(CARD, False, _DIGIT, r"(?<!\d)(?:\d{12,19}+|\d{4}[ ./-]\d{6}[ ./-]\d{4,5})(?!\d)"),
+    Generator(CARD, False, _DIGIT, r"(?<!\d)\d{4}(?:[ ./-]\d{4}){3}(?!\d)"),
+    Generator(
+        PHONE, False, _DIGIT, r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+    ),
     Generator(PHONE, False, _DIGIT, r"(?<!\d)\d{3}([ .-])\d{3}\1\d{4}(?!\d)"),
     Generator(PHONE, False, "0", r"(?<!\d)0(?:\d(?:[ .-]\d\d){4}|\d\d \d{4} \d{4})(?!\d)"),
 )
@@ -69,8 +72,8 @@ _FOUR_OCTETS = rf"^{_OCTET}(?:\[?\.\]?{_OCTET}){{3}}$"
 # A feature is the number of matches of one of these, in the value or in the text before or after it.
 _FEATURE_PATTERNS = {
     "value": (
-        "(?s).", r"\d", r"\d+", r"\p{L}", " ", r"\.", "-", ":", "::", r"\(\d", r"^\+", "^0", "^[2-6]", r"^(?:19|20)\d\d\D",
-        r"\D\d{4}$", r"^\d{3}\D\d{3}\D", r"(?i)(?:\.|dot\W ?)\p{L}{2,}+$", _FOUR_OCTETS,
+        "(?s).", r"\d", r"\d+", r"\p{L}", " ", r"\.", "-", ":", "::", r"\(\d", r"^\+", "^0", "^[2-6]",
+        r"^(?:19|20)\d\d\D", r"\D\d{4}$", r"^\d{3}\D\d{3}\D", r"(?i)(?:\.|dot\W ?)\p{L}{2,}+$", _FOUR_OCTETS,
     ),
     "before": (
         r"[\p{L}\w]\z", r"\d[.,:/-]\z", r"\d \z", r"[#$€£=/\"-]\z",

@@ -58,7 +58,8 @@ class Quantiser:
         self.centres = _k_means(sample[held_out:], lists)
         examples = sample[-_CODEBOOK_EXAMPLES:]
         residuals = examples - self.centres[_nearest(examples, self.centres)[:, 0]]
-        self.subspaces = [slice(low, low + _SUBSPACE_DIMENSIONS) for low in range(0, sample.shape[1], _SUBSPACE_DIMENSIONS)]
+        firsts = range(0, sample.shape[1], _SUBSPACE_DIMENSIONS)
+        self.subspaces = [slice(first, first + _SUBSPACE_DIMENSIONS) for first in firsts]
         self.codebooks = [_k_means(residuals[:, subspace], _CODEWORDS) for subspace in self.subspaces]
         self.probes = self._sufficient_probes(sample[: held_out + 1], threshold, recall)
 

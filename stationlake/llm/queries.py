@@ -87,8 +87,8 @@ def bpe_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and the verdict."""
-    score = quality_model(spark, data_dir).score(spark)
-    scored = corpus.read(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    docs, model = corpus.read(spark, data_dir, "documents"), quality_model(spark, data_dir)
+    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score(spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
@@ -110,7 +110,10 @@ def personal_data_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.read(spark, data_dir, "documents")
     strict = F.filter("found", lambda span: span.strict)
     return docs.select("doc_id", pii.train(invented_examples(spark)).find().alias("found")).select(
-        "doc_id", *map(number_of, KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
+        "doc_id",
+        *map(number_of, KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
     )
 
 

@@ -31,7 +31,8 @@ def word_pieces(sentencepiece_file: str) -> list[str]:
     for number in range(model.vocab_size()):
         piece = model.id_to_piece(number)
         text = piece.removeprefix("▁")
-        if text and "▁" not in text and not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number)):
+        is_special = model.is_control(number) or model.is_unknown(number) or model.is_byte(number)
+        if text and "▁" not in text and not is_special:
             spelled |= {text, CONTINUATION + text} if len(text) == 1 else {CONTINUATION * (text == piece) + text}
     return sorted(spelled)
 

@@ -59,14 +59,16 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _grams(urls: DataFrame, order: int) -> DataFrame:
     """A row for every character of a URL and for its end, with the ``order`` characters before it."""
     padded = F.concat(F.lit(_BEFORE_URL * order), "url", F.lit(_AFTER_URL))
-    return urls.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}})).")))).drop("url")
+    grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))
+    return urls.withColumn("gram", F.explode(grams)).drop("url")
 
 
 def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
     """For every gram of any URL, how much likelier the blocked URLs make its last character than the allowed."""
     labels = (BLOCK, ALLOW)
     weights = {label: F.when(~F.col("held_out") & (F.col("label") == label), F.col("copies")) for label in labels}
-    seen = _grams(urls, order).groupBy("gram").agg(*(F.sum(weights[label].otherwise(0)).alias(label) for label in labels))
+    totals = (F.sum(weight.otherwise(0)).alias(label) for label, weight in weights.items())
+    seen = _grams(urls, order).groupBy("gram").agg(*totals)
     endings = staged(seen, "grams").withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
     endings = endings.withColumn("ending", F.right("gram", "size"))
     counts = endings.groupBy("ending").agg(*(F.sum(label).alias(label) for label in labels))
@@ -84,7 +86,8 @@ def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
 
     def log_probability(label: str) -> Column:
         steps = F.col(f"mixtures.{label}")
-        return F.log(F.aggregate(steps, F.lit(_UNSEEN_CHARACTER), lambda below, step: step.own + step.passed_on * below))
+        mixed = F.aggregate(steps, F.lit(_UNSEEN_CHARACTER), lambda below, step: step.own + step.passed_on * below)
+        return F.log(mixed)
 
     mixtures = counts.join(contexts, "context").select("ending", *(mixture(label).alias(label) for label in labels))
     return (
@@ -124,13 +127,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, block_ab
     back in the whole, lowered URL. If either model has nothing to count, all such URLs are allowed.
 
     A null URL is judged as the empty one. Repeated rows and null ids get a verdict each and weigh in the counts.
-    Other columns are ignored, and no pages give no rows.
+    Other columns are ignored, and no pages give no rows. The rules become one expression, which suits hundreds.
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", F.lower(whole_text("url")).alias("url"), host.alias("host"), path.alias("path"))
     fit = _longest_rule(F.col("host"), F.col("path"), rules)
     ruled = parsed.withColumns({"rule": fit["rule"], "label": fit["label"]})
-    scores = score_urls(ruled, order).groupBy("url").agg(*(F.max(name).alias(name) for name in ("score", "block_probability")))
+    figures = (F.max(name).alias(name) for name in ("score", "block_probability"))
+    scores = staged(score_urls(ruled, order).groupBy("url").agg(*figures), "scores")
     learned = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return ruled.join(scores, "url").select(
         "page_id", "host", "path", "rule", F.coalesce("label", learned).alias("verdict"), "score", "block_probability"

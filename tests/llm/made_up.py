@@ -28,7 +28,8 @@ def edited(text: str, changes: int, seed: object) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map().alias("notes").cast("map<string,int>"))
+    notes = F.create_map().cast("map<string, int>").alias("notes")
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), notes)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

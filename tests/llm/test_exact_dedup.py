@@ -10,7 +10,8 @@ from stationlake.llm.exact_dedup import DigestIndex
 from tests.llm.made_up import as_set, documents
 
 LONG = "long " * 400_000
-ROWS = [(1, "a"), (3, "a"), (3, "a"), (None, "a"), (2, "A"), (2, "a "), (4, None), (5, ""), (None, "b"), (6, LONG), (7, LONG)]
+ROWS = [(1, "a"), (3, "a"), (3, "a"), (None, "a"), (2, "A"), (2, "a ")]
+ROWS += [(4, None), (5, ""), (None, "b"), (6, LONG), (7, LONG)]
 
 
 def test_the_largest_id_stays_once(spark):

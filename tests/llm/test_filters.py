@@ -16,7 +16,8 @@ from tests.llm.made_up import as_set, documents, prose, with_clashing_columns
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(list(rows), "page_id long, url string")).withColumn("host", F.lit(1))
+    table = spark.createDataFrame(list(rows), "page_id long, url string")
+    return with_clashing_columns(table).withColumn("host", F.lit(1))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -72,14 +73,17 @@ def test_urls_without_a_rule_follow_those_that_they_resemble(spark):
     chance = random.Random(0)
     words = {BLOCK: ["casino", "pills", "xx-win", "free-cash"], ALLOW: ["library", "history", "garden", "recipes"]}
     hosts = [("bad.test", BLOCK), ("good.test", ALLOW)] * 150 + [("new.test", BLOCK), ("new.test", ALLOW)] * 40
-    urls = [f"http://{host}/{'/'.join(chance.choices(words[kind], k=3))}/{chance.randrange(999)}" for host, kind in hosts]
+    urls = [
+        f"http://{host}/{'/'.join(chance.choices(words[kind], k=3))}/{chance.randrange(999)}" for host, kind in hosts
+    ]
     judged = judge_urls(pages(spark, enumerate(urls)), [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test")])
     assert dict(judged.select("page_id", "verdict").collect()) == dict(enumerate(kind for _, kind in hosts))
 
 
 def test_without_examples_of_both_verdicts_other_urls_are_allowed(spark):
     rows = [(1, "http://a.net/"), (2, "http://a.ne/")]
-    assert as_set(judge_urls(pages(spark, rows), [Rule(BLOCK, "net")]).select("page_id", "verdict")) == [(1, BLOCK), (2, ALLOW)]
+    judged = judge_urls(pages(spark, rows), [Rule(BLOCK, "net")])
+    assert as_set(judged.select("page_id", "verdict")) == [(1, BLOCK), (2, ALLOW)]
     assert judge_urls(pages(spark, []), []).collect() == []
 
 
@@ -91,7 +95,8 @@ def test_calibration_recovers_a_known_curve():
 
 
 def test_held_out_quality_is_predicted(spark, corpus_dir):
-    scored = queries.quality_scores_query(spark, corpus_dir).join(corpus.read(spark, corpus_dir, "labels"), "doc_id").collect()
+    labels = corpus.read(spark, corpus_dir, "labels")
+    scored = queries.quality_scores_query(spark, corpus_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     for label, least in ((0, 0.9), (1, 0.99)):
         assert np.mean([row.predicted == label for row in scored if row.held_out and row.quality == label]) >= least
@@ -101,7 +106,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, corpus_dir, tmp_path):
     flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, 1 - F.col("quality")).otherwise(F.col("quality"))
     corpus.read(spark, corpus_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     corpus.read(spark, corpus_dir, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    assert (queries.quality_model(spark, corpus_dir).vectors == queries.quality_model(spark, str(tmp_path)).vectors).all()
+    original, misled = (queries.quality_model(spark, folder) for folder in (corpus_dir, str(tmp_path)))
+    assert (original.vectors == misled.vectors).all()
 
 
 def test_quality_of_odd_rows(spark):
@@ -114,7 +120,8 @@ def test_quality_of_odd_rows(spark):
     docs = documents(spark, [*rows, rows[0], (200, None), (201, ""), (None, "no id")])
     model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     texts = [None, " ", prose("new", 80), junk("new", 80), prose("start", 2000) + " " + junk("end", 300_000)]
-    null, blank, good, bad, mostly_bad = (row[0] for row in documents(spark, enumerate(texts)).select(model.score(spark)).collect())
+    scores = documents(spark, enumerate(texts)).select(model.score(spark)).collect()
+    null, blank, good, bad, mostly_bad = (row[0] for row in scores)
     assert null == blank == pytest.approx(0.75, abs=0.02)
     assert good > 0.9 and bad < 0.1 and mostly_bad < 0.1
 

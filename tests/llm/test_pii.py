@@ -88,10 +88,10 @@ def test_accuracy_on_unseen_examples(spark, detector):
 
 
 def test_long_runs_and_many_spans(spark, detector):
-    runs = ["7" * 300_000, "a" * 300_000 + " @", "1." * 50_000 + "300", "+" + "1 " * 100_000, "a@" + "b." * 100_000 + "c"]
-    found = redacted(spark, detector, [*runs[:2], *runs[3:], "é a@b.co " * 3000, runs[2][-2003:]])
-    assert found[:5] == [runs[0], runs[1], runs[3], "[EMAIL]", "é [EMAIL] " * 3000]
-    assert found[5] == "[IP]." * 250 + "300"
+    cases = {text: text for text in ("7" * 300_000, "a" * 300_000 + " @", "+" + "1 " * 100_000)}
+    cases |= {"a@" + "b." * 100_000 + "c": "[EMAIL]", "é a@b.co " * 3000: "é [EMAIL] " * 3000}
+    cases["1." * 1000 + "300"] = "[IP]." * 250 + "300"
+    assert redacted(spark, detector, cases) == list(cases.values())
 
 
 def test_redacting_documents_keeps_rows_and_columns(spark, detector):

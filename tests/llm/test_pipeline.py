@@ -13,7 +13,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, corpus_dir, corpus_texts, t
     one, two, three = [text for text in clean if len(text) > 3000][:3]
     # The junk and the address are made up.
     junk, personal = one.upper().replace(" ", "!! "), f"{three} jane.doe@example.com"
-    rows = [(1, one), (2, one), (2, one), (3, two), (4, edited(two, 1, 0)), (5, junk), (None, personal), (6, None), (7, "")]
+    rows = [(1, one), (2, one), (2, one), (3, two), (4, edited(two, 1, 0))]
+    rows += [(5, junk), (None, personal), (6, None), (7, "")]
     expected = {"quality": rows[:5] + rows[6:], "exact_dedup": [*rows[2:5], rows[6], rows[8]]}
     expected["near_dedup"] = [(2, one), (3, two), (7, ""), (None, personal)]
     expected["pii"] = [(2, one), (3, two), (7, ""), (None, f"{three} [EMAIL]")]

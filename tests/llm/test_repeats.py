@@ -34,11 +34,11 @@ def cleaned(spark, rows, **options) -> list[tuple]:
     return as_set((row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in found)
 
 
+REPETITIVE = st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 70, bytes(range(90, 140))])
+
+
 @settings(deadline=None, database=None)
-@given(
-    st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 70, bytes(range(90, 140))]), min_size=1, max_size=25),
-    st.integers(8, 60),
-)
+@given(st.lists(REPETITIVE, min_size=1, max_size=25), st.integers(8, 60))
 def test_deep_shallow_sorting_equals_a_plain_stable_sort(parts, depth):
     text = b"".join(parts) + b"z" * depth
     count = len(text) - depth + 1
@@ -64,7 +64,8 @@ def test_only_later_occurrences_of_the_full_length_go(spark):
 @pytest.mark.parametrize(("length", "suffixes_per_sort"), [(100, 400_000), (100, 150), (8, 400_000), (37, 1)])
 def test_odd_corpus_equals_brute_force(spark, length, suffixes_per_sort):
     passage, base = prose("passage", 60), prose("base", 300)
-    texts = [None, "", "é" * 49, "é" * 50, "é" * 51, "a" * 70_000, "ab" * 400, base, base, prose("long", 30_000) + passage]
+    texts = [None, "", "é" * 49, "é" * 50, "é" * 51, "a" * 70_000, "ab" * 400, base, base]
+    texts += [prose("long", 30_000) + passage]
     texts += [edited(base, 4, seed) for seed in range(40)]
     texts += [prose(seed, 20) + passage[: 20 + 7 * seed] + prose(-seed, 20) for seed in range(50)]
     random.Random(1).shuffle(texts)

@@ -41,7 +41,7 @@ def library_ids(tokenizer, text: str | None) -> list[int]:
 
 
 def test_encoding_and_decoding_equal_the_library(spark, codec, tokenizer):
-    characters = [chr(point) for point in [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 997)]]
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 997)]))
     every_character = [" ".join(f"A{one}1{one}{one}'s" for one in characters[low::40]) for low in range(40)]
     texts = ODD_TEXTS + every_character
     encoded = documents(spark, enumerate(texts)).select("doc_id", codec.encode("text").alias("ids"))
@@ -74,7 +74,8 @@ def test_bpe_query_equals_the_library(spark, corpus_dir, corpus_texts, tokenizer
 
 
 def test_pieces_of_a_small_corpus(spark, codec):
-    pieces = packing.pack(documents(spark, [(7, "a b c"), (None, None), (5, "a b c d e f g"), (5, "")]), codec, length=4)
+    docs = documents(spark, [(7, "a b c"), (None, None), (5, "a b c d e f g"), (5, "")])
+    pieces = packing.pack(docs, codec, length=4)
     assert [tuple(row) for row in pieces.drop("ids").orderBy("sequence_id", "offset").collect()] == [
         (7, 0, 4, 4, 0, 0),
         (None, 0, 1, 1, 1, 0),
