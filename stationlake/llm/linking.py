@@ -1,9 +1,11 @@
 """From buckets of candidates to connected groups, without listing the pairs of a bucket.
 
-Each node is first tried against one leader, which joins up nearly all true groups in linear work. After that a
-bucket stays open only while it holds several components. Its *outsiders*, the members outside its largest
-component, take turns as pivots. A pivot is tried against every member of another component and then leaves. So any
-two nodes that share a bucket end up connected or have been compared, however large the bucket is.
+Each node is first tried against the most central one that it shares a bucket with, which joins up nearly all true
+groups in linear work. After that a bucket stays open only while it holds several components. Its *outsiders*, the
+members outside its largest component, take turns as pivots. A pivot is tried against every member of another
+component and then leaves. So any two nodes that share a bucket end up connected or have been compared.
+
+Large buckets are salted, and a cheap test within their join keeps hopeless pairs from ever becoming rows.
 """
 
 from __future__ import annotations
@@ -11,13 +13,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.corpus import staged
 from stationlake.operators.components import with_component
 
-PIVOTS_PER_BUCKET = 16
+PIVOTS_PER_BUCKET = 128
+
+_MEMBERS_PER_SALT = 64
+
+
+def _first_guesses(members: DataFrame) -> DataFrame:
+    """Each node with a leader. The nearer a node is to the middle of its group, the more large buckets it is in."""
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    leaders = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
+    led = members.join(staged(leaders, "leaders"), "bucket")
+    return led.groupBy("node").agg(F.max("leader").node.alias("other")).where("node <> other")
 
 
 def _open_buckets(members: DataFrame, links: DataFrame, pivots: int) -> DataFrame:
@@ -27,32 +39,49 @@ def _open_buckets(members: DataFrame, links: DataFrame, pivots: int) -> DataFram
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / _MEMBERS_PER_SALT).alias("salts"),
     )
     outside = F.col("component") != F.col("largest")
     drawn = F.pmod(F.xxhash64("node", F.lit(pivots)), 2**30) / 2**30 * F.col("outsiders") < pivots
-    return placed.join(buckets.where("outsiders > 0"), "bucket").select(
-        "bucket", "node", "component", (outside & drawn).alias("pivot"), (outside & ~drawn).alias("waiting")
+    return placed.join(staged(buckets.where("outsiders > 0"), "buckets"), "bucket").select(
+        "bucket", "node", "component", "salts", (outside & drawn).alias("pivot"), (outside & ~drawn).alias("waiting")
+    )
+
+
+def _pivot_pairs(members: DataFrame, could_link: Column) -> DataFrame:
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), "salts"))
+    pivots = members.where("pivot").selectExpr(
+        "bucket",
+        "explode(sequence(0L, salts - 1)) AS salt",
+        "node AS other",
+        "component AS its_component",
+        "summary AS its_summary",
     )
+    pairs = salted.join(pivots, ["bucket", "salt"]).where(F.expr("component <> its_component") & could_link)
+    return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
 
 
 def link_buckets(
-    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], pivots: int = PIVOTS_PER_BUCKET
+    members: DataFrame,
+    summaries: DataFrame,
+    could_link: Column,
+    confirm: Callable[[DataFrame], DataFrame],
+    pivots: int = PIVOTS_PER_BUCKET,
 ) -> DataFrame:
     """Enough confirmed links to connect the nodes just as all true links within buckets would.
 
-    ``members`` has ``bucket``, ``node`` and the bucket's least node ``leader``. ``confirm`` filters pairs of
-    ``node`` and ``other``. ``pivots`` is their number per bucket in the first pass; it does not change the groups.
+    ``members`` has ``bucket``, ``node`` and the bucket's ``size``, and ``summaries`` a small
+    ``summary`` of each ``node``. ``could_link`` tests a ``summary`` against ``its_summary`` and must hold for
+    every true link. ``confirm`` filters pairs of ``node`` and ``other``. ``pivots`` is their number per bucket
+    in the first pass; it does not change the groups.
     """
-    guesses = members.groupBy("node").agg(F.min("leader").alias("other")).where("node <> other")
-    links = staged(confirm(guesses), "links")
+    links = staged(confirm(_first_guesses(members)), "links")
     for turn in count():
         members = staged(_open_buckets(members, links, pivots * 4**turn), "open")
         any_pivot, any_waiting = members.agg(F.max("pivot"), F.max("waiting")).first()
         if any_pivot:
-            leading = members.where("pivot").selectExpr("bucket", "node AS other", "component AS its_component")
-            pairs = members.join(leading, "bucket").where("component <> its_component")
-            ordered = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-            links = links.unionByName(staged(confirm(ordered.distinct()), "links"))
+            pairs = _pivot_pairs(members.join(summaries, "node"), could_link)
+            links = links.unionByName(staged(confirm(pairs), "links"))
         if not any_waiting:
             return links
         members = members.where("NOT pivot")
@@ -61,4 +90,5 @@ def link_buckets(
 def with_least_id(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes``, which have a ``node`` and a ``least_id``, with the least id in their group as ``component_id``."""
     placed = with_component(classes, "node", links)
-    return placed.join(placed.groupBy("component").agg(F.min("least_id").alias("component_id")), "component")
+    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return placed.join(staged(least, "least"), "component")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.batches import hash_strings, lists, mix, on_texts, split_words
@@ -27,6 +27,7 @@ from stationlake.llm.linking import link_buckets, with_least_id
 
 _UNIVERSE = 1 << 20
 _SHINGLES_PER_STEP = 512
+_PARITY_WORDS = 64
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 
 
@@ -73,6 +74,21 @@ def _sketch(texts: pa.Array, size: int, minhash: CirculantMinHash) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(map(len, sets)), digests, buckets], ["n_shingles", "digest", "buckets"])
 
 
+def _parities(texts: pa.Array, size: int) -> pa.Array:
+    """A bitmap of each set, in which every shingle flips one bit."""
+    bits, sets = 64 * _PARITY_WORDS, _hashed_shingles(texts, size)
+    odd = [np.bincount((shingles % bits).astype(int), minlength=bits) % 2 == 1 for shingles in sets]
+    return lists(np.packbits(odd).view(np.int64), np.arange(len(odd) + 1) * _PARITY_WORDS)
+
+
+def _could_link(threshold: Fraction) -> Column:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes do."""
+    bits = " + ".join(f"bit_count(summary.bits[{word}] ^ its_summary.bits[{word}])" for word in range(_PARITY_WORDS))
+    ours, theirs = F.col("summary.n_shingles"), F.col("its_summary.n_shingles")
+    share = (1 - threshold) / (1 + threshold)
+    return F.greatest(F.abs(ours - theirs), F.expr(bits)) * share.denominator <= (ours + theirs) * share.numerator
+
+
 def _shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[ahead:] for ahead in range(min(size, len(words)))), strict=False))
@@ -91,10 +107,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction)
             verdicts.append(common >= threshold * (len(ours) + len(theirs) - common))
         return pa.array(verdicts, pa.bool_())
 
-    with_texts = pairs.join(texts, "node").join(texts.toDF("other", "its_size", "its_text"), "other")
-    sizes = ("n_shingles", "its_size")
-    possible = with_texts.where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
-    return possible.where(F.arrow_udf(similar, "boolean")("text", "its_text")).select("node", "other")
+    with_texts = pairs.join(texts, "node").join(texts.toDF("other", "its_text"), "other")
+    return with_texts.where(F.arrow_udf(similar, "boolean")("text", "its_text")).select("node", "other")
 
 
 def _grouped(docs: DataFrame, size: int, threshold: float, bands: int, rows: int) -> DataFrame:
@@ -104,15 +118,20 @@ def _grouped(docs: DataFrame, size: int, threshold: float, bands: int, rows: int
     sketches = staged(keyed.withColumn("sketch", sketch).select("doc_id", *ROW_KEY, "sketch.*"), "sketches")
 
     first = F.min(F.struct(*ROW_KEY, F.col("doc_id").alias("least_id"), "n_shingles", "buckets")).alias("first")
-    classes = numbered(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
+    distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
+    classes = numbered(distinct.select("digest", "first.*"), "sets")
     banded = classes.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    members = staged(banded.join(shared.drop("size"), "bucket"), "members")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = staged(banded.join(staged(shared, "buckets"), "bucket"), "members")
 
     candidates = classes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node", "n_shingles")
-    texts = keyed.join(candidates, ROW_KEY).select("node", "n_shingles", F.col("text").cast("binary"))
-    texts = staged(texts.dropDuplicates(["node"]), "texts")
-    links = link_buckets(members, partial(_confirm, texts=texts, size=size, threshold=Fraction(f"{threshold:.6f}")))
+    bitmap = on_texts(partial(_parities, size=size), "array<long>", "text").alias("bits")
+    candidates = keyed.join(candidates, ROW_KEY).dropDuplicates(["node"])
+    summary = F.struct("n_shingles", bitmap).alias("summary")
+    candidates = staged(candidates.select("node", "text", summary), "candidates")
+    texts, exactly = candidates.select("node", F.col("text").cast("binary")), Fraction(f"{threshold:.6f}")
+    confirm = partial(_confirm, texts=texts, size=size, threshold=exactly)
+    links = link_buckets(members, candidates.select("node", "summary"), _could_link(exactly), confirm)
 
     groups = with_least_id(classes.select("digest", "node", F.struct(*ROW_KEY, "least_id").alias("least_id")), links)
     own = F.struct(*ROW_KEY, F.col("doc_id").alias("least_id"))
