@@ -7,7 +7,7 @@ from normal, on the scale of robust standard deviations:
 ``implausible``
     error codes, negative values and NaN among the values sent;
 ``frozen``
-    quarters of the day without any change, beyond what the instrument usually shows;
+    quarters of the day without any change, the more so the rarer they are on its other days;
 ``spike``
     a peak far higher above the day's mean than usual;
 ``shifted``
@@ -45,6 +45,9 @@ _MAD_TO_DEVIATION = 1.4826
 # A daily peak is the largest of many values, so its ordinary scatter has a long upper tail.
 _LEVEL_NOISE, _PEAK_NOISE = math.log(1.4) / SUSPICIOUS, math.log(2) / SUSPICIOUS
 
+# The chance of a flat quarter for an instrument of which nothing else is known.
+_FLAT_BY_CHANCE = 0.02
+
 _INSTRUMENT = ("id_estacion", "pollutant")
 
 
@@ -76,7 +79,8 @@ def _instrument_days(readings: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(sent) / sum(rows) AS sent"),
             F.expr("1 - try_divide(sum(fit), sum(sent)) AS unfit"),
-            F.expr("count_if(hours >= 5 AND low = high) / 4 AS flat"),
+            F.expr("count_if(hours >= 5) AS quarters"),
+            F.expr("count_if(hours >= 5 AND low = high) AS flat"),
             logarithm(F.expr("if(sum(hours) >= 12, sum(total) / sum(fit), NULL)")).alias("level"),
             F.max("high").alias("high"),
         )
@@ -119,11 +123,19 @@ def _drift(trait: str) -> Column:
     return F.when(is_known, F.abs(recent - _usual(F.when(F.col("age") < 7, F.col(trait)))) / _LEVEL_NOISE)
 
 
+def _frozen() -> Column:
+    """A coarse instrument is often flat by chance. That chance is learned from the other days on which it moved."""
+    moved, instrument = F.col("flat") < F.col("quarters"), Window.partitionBy(*_INSTRUMENT)
+    flat, quarters = (F.when(moved, F.col(name)).otherwise(0) for name in ("flat", "quarters"))
+    chance = (F.sum(flat).over(instrument) - flat + _FLAT_BY_CHANCE) / (F.sum(quarters).over(instrument) - quarters + 1)
+    return F.sqrt(-2 * F.col("flat") * F.log(chance))
+
+
 def _evidence() -> dict[str, Column]:
     relative = ("excess", "imbalance")
     return {
         "implausible": CERTAIN * F.sqrt("unfit"),
-        "frozen": CERTAIN * F.sqrt(F.greatest(F.col("flat") - F.least(_usual("flat"), F.lit(0.5)), F.lit(0))),
+        "frozen": _frozen(),
         "spike": _departure("peak", _PEAK_NOISE),
         "shifted": F.least(*(F.abs(_departure(trait, _LEVEL_NOISE)) for trait in relative)),
         "drift": F.least(*map(_drift, relative)),
