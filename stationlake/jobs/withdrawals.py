@@ -13,7 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stationlake import schema
 from stationlake.functions.measures import ERROR_CODES
@@ -47,12 +47,6 @@ def is_impossible() -> Column:
     return reduce(or_, (F.col(name).isin(*ERROR_CODES) for name in schema.MEASURES), mistimed).eqNullSafe(True)
 
 
-def withdrawn(lake: Lake) -> LoadTable:
-    """The whole rows that were taken out of bronze, each with the ``bronze_load`` that it was part of."""
-    columns = StructType([*lake.bronze.columns, StructField("bronze_load", StringType())])
-    return lake.load_table("bronze", "withdrawn", columns)
-
-
 def change_log(lake: Lake) -> LoadTable:
     """The rows of the hourly, daily and weekly marts that withdrawals changed, before and after."""
     return lake.load_table("audit", "withdrawal_changes", StructType.fromDDL(_CHANGE_LOG))
@@ -96,7 +90,7 @@ class _Correction:
 
 
 def _carry_out(lake: Lake, withdrawal: str) -> None:
-    rows, city = withdrawn(lake).read(withdrawal), lake.settings().city
+    rows, city = lake.withdrawn.read(withdrawal), lake.settings().city
     remaining = silver.measurements(lake.bronze.read_partitioned().where(~is_impossible()), city)
     built = [mart for mart in MARTS if gold.table(lake, mart).folder.exists()]
     corrections = side_by_side(
@@ -107,17 +101,17 @@ def _carry_out(lake: Lake, withdrawal: str) -> None:
     places = rows.selectExpr("bronze_load AS load", f"date(fecha_carg) AS {schema.DAY}")
     delete = partial(lake.bronze.delete, is_impossible(), places)
     side_by_side(lake.spark, delete, *(each.apply for each in corrections))
-    withdrawn(lake).folder.note(_FINISHED, withdrawal)
+    lake.withdrawn.folder.note(_FINISHED, withdrawal)
 
 
 def withdraw(lake: Lake) -> DataFrame:
     """Move the impossible rows of bronze to ``withdrawn``, correct the marts, and return the whole change log.
 
     Partitions without such rows are not touched. The others get new files, which a stream that follows bronze
-    would take for new rows, so such streams must be reset afterwards.
+    would take for new rows, so such streams refuse to go on until they are reset. No backfill brings the rows back.
     """
     lake.bronze.require().recover()
-    table, log = withdrawn(lake).create(), change_log(lake).create()
+    table, log = lake.withdrawn.create(), change_log(lake).create()
     for unfinished in sorted(set(table.load_ids()) - set(table.folder.notes(_FINISHED))):
         _carry_out(lake, unfinished)
     impossible = lake.bronze.read_partitioned().where(is_impossible()).withColumnRenamed("load", "bronze_load")

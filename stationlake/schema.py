@@ -46,6 +46,8 @@ READINGS = StructType([*DECLARED, *_columns(loaded_at=_TIME)])
 # What a bronze table keeps about each record besides its declared fields.
 PROVENANCE = StructType([*_columns(loaded_at=_TIME), *ORIGIN])
 QUARANTINE = StructType([*ORIGIN, *_columns(reason=_TEXT, good_after=_LONG, raw_text=_TEXT)])
+# The whole rows that were taken out of bronze, each with the load that it was part of.
+WITHDRAWN = StructType([*DECLARED, *PROVENANCE, *_columns(bronze_load=_TEXT)])
 LOADED_FILES = StructType(_columns(file_path=_TEXT, landed_at=_TIME))
 
 RAW_LINES = StructType(_columns(file_path=_TEXT, line_no=_INT, landed_at=_TIME, line=_TEXT))

@@ -122,10 +122,9 @@ class Lake:
     def _register_derived(self, layer: str, table: str) -> None:
         name = f"{self.create_namespace(layer, self.derived_namespace(layer))}.{table.replace('-', '_')}"
         folder = Folder(self.spark, self.path(layer, table))
-        # The table is external, so this forgets only its former columns.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         if folder.has_match("*.parquet"):
-            register_folder(name, folder, self.spark.read.parquet(folder.path).schema)
+            location = folder.location().replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
 
     def load_table(self, layer: str, table: str, columns: StructType, dated_by: str | None = None) -> LoadTable:
         return LoadTable(self.spark, self.path(layer, table), columns, dated_by)
@@ -153,6 +152,10 @@ class Lake:
     def loaded_files(self) -> LoadTable:
         return self.load_table("bronze", "loaded_files", schema.LOADED_FILES)
 
+    @property
+    def withdrawn(self) -> LoadTable:
+        return self.load_table("bronze", "withdrawn", schema.WITHDRAWN)
+
     def register_bronze(self) -> str:
         """Make all bronze rows known to SQL, and return the name under which to read them."""
         table = self.bronze.require()

@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 
 class ForeignCheckpoint(RuntimeError):
-    """A table was written under another checkpoint, whose batch numbers mean other rows."""
+    """A stream's checkpoint and its table no longer describe the same rows."""
 
 
 def stream_id(lake: Lake, name: str) -> str:
@@ -27,10 +27,13 @@ def stream_id(lake: Lake, name: str) -> str:
     return json.loads(Folder(lake.spark, lake.checkpoint(name)).read_text("metadata"))["id"]
 
 
-def _claim(table: Folder, own_id: str) -> None:
+def _claim(table: Folder, own_id: str, withdrawals: int) -> None:
     if set(table.notes("stream")) - {own_id}:
         raise ForeignCheckpoint(f"{table.path} belongs to another checkpoint: restore that, or reset the table too")
+    if set(table.notes("withdrawals")) - {str(withdrawals)}:
+        raise ForeignCheckpoint(f"a withdrawal has rewritten bronze: reset {table.path} and its checkpoint")
     table.note("stream", own_id)
+    table.note("withdrawals", str(withdrawals))
 
 
 def drain(
@@ -40,15 +43,17 @@ def drain(
     handle: Callable[[DataFrame, int], object],
     tables: Sequence[Folder],
     output_mode: str = "append",
+    follows_bronze: bool = True,
 ) -> None:
     """Hand each available batch and its number to ``handle``, under the lake's checkpoint ``name``.
 
-    The ``tables`` rely on these numbers, so they store the checkpoint's id and refuse any other.
+    The ``tables`` rely on these numbers, so they store the checkpoint's id and refuse any other. They also
+    refuse the files that a later withdrawal has rewritten in bronze, whose rows they have already seen.
     """
 
     def in_own_session(batch: DataFrame, number: int) -> None:
         for table in tables:
-            _claim(table, stream_id(lake, name))
+            _claim(table, stream_id(lake, name), len(lake.withdrawn.load_ids()) if follows_bronze else 0)
         # A stateful stream's session has adaptive execution off, and the table writes rely on it.
         handle(no_rows(lake.spark, batch.schema).union(batch), number)
         logger.info("stream %s has written batch %d", name, number)

@@ -59,7 +59,8 @@ def ingest_to_hourly(lake: Lake, bytes_per_batch: int = BYTES_PER_STEP) -> DataF
             live.add(mart_inputs(lake, _load_batch(lake, live.name, lines, number)), number)
 
     lake.bronze.require()
-    drain(lake, live.name, raw_files.read_stream(lake.spark, lake.raw_zone, bytes_per_batch), load, [live.folder])
+    files = raw_files.read_stream(lake.spark, lake.raw_zone, bytes_per_batch)
+    drain(lake, live.name, files, load, [live.folder], follows_bronze=False)
     return live.read().drop("last_loaded_at")
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 import stationlake
 from stationlake import schema
 from stationlake.cli import main
-from stationlake.jobs import environments, gold, withdrawals
+from stationlake.jobs import bronze, environments, gold, withdrawals
 from stationlake.jobs.archive import Archive, ArchiveMismatch
 from stationlake.plans import silver
 from stationlake.plans.marts import DETAIL, MARTS
 from stationlake.sources import exports
 from stationlake.sources.lake import Lake
 from stationlake.sources.tables import DatedTable, LoadTable
+from stationlake.streaming import monitor
 from tests.comparing import assert_same_rows, tuples
 from tests.made_up import at, files_below, frame, point, put_file, reading, record, stopping_at
 
@@ -91,17 +92,22 @@ def test_two_environments_hold_their_own_rows_and_city(spark, odd_export):
     assert by_key["dev", "silver"][4:] == by_key["dev", "detail"][4:] != by_key["prod", "detail"][4:]
 
 
-def test_shuffled_input_gives_few_files_per_date_but_a_hot_date_more(spark, lake):
+def test_shuffled_input_gives_one_file_per_date_but_a_hot_date_several(spark, lake):
     hot_or_not = F.expr("timestamp_seconds(if(id % 2 = 0, 0, id % 40) * 86400 + id div 2) AS fecha_carg")
     rows = spark.range(0, 60_000, 1, 16).select(F.xxhash64("id").alias("objectid"), hot_or_not)
     readings = rows.unionByName(frame(spark, []), allowMissingColumns=True)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    # As on a cluster, there are far more partitions than dates.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.shuffle.partitions": "1000"}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for setting in settings.items():
+            spark.conf.set(*setting)
         folder = gold.refresh(lake, DETAIL, silver.measurements(readings)).folder
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        for setting in before.items():
+            spark.conf.set(*setting)
     hot, *others = (len(files_below(folder.join(name))) for name in folder.names(pattern="dia=*"))
-    assert hot > 2 >= max(others)
+    assert hot > 1 and others == [1] * 20
 
 
 def test_an_archive_survives_a_stop_restores_chosen_days_and_notices_a_changed_source(spark, tmp_path):
@@ -139,9 +145,19 @@ def test_after_a_withdrawal_the_marts_equal_full_builds_despite_a_stop(spark, la
     for _ in range(2):
         changes = tuples(withdrawals.withdraw(lake), "id_estacion", "action", "total_after", "no2_before", "no2_after")
         assert changes == [(1, "updated", 1, 5000.5, 2.0)] * 3 + [(2, "deleted", 0, None, None)] * 3
-    assert withdrawals.withdrawn(lake).read().count() == 3 and untouched <= files_below(lake.root)
+    assert lake.withdrawn.read().count() == 3 and untouched <= files_below(lake.root)
     assert_same_rows(spark.table(lake.bronze.sql_name).select(schema.READINGS.names), frame(spark, good))
     for mart in MARTS:
         expected = mart.build(silver.measurements(frame(spark, good)))
         assert_same_rows(spark.table(f"air_quality_gold_dev.{mart.name}").select(expected.columns), expected)
         assert gold.table(lake, mart).dates()[-1] <= "2025-01-01"
+
+
+def test_a_withdrawal_is_neither_undone_by_a_backfill_nor_doubled_by_a_stream(lake):
+    put_file(lake.raw_zone, RAW_FILE, [record(1, None), record(2, None, no2=-999)])
+    bronze.backfill(lake)
+    monitor.load_monitor(lake, lake.bronze.read_stream())
+    withdrawals.withdraw(lake)
+    assert bronze.backfill(lake).isEmpty()
+    with pytest.raises(Exception, match="withdrawal has rewritten"):
+        monitor.load_monitor(lake, lake.bronze.read_stream())
