@@ -102,11 +102,16 @@ class QualityModel:
         def mean(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             return sums(values, bounds) / np.maximum(np.diff(bounds), 1)
 
+        def word_logits(words: pa.Array) -> list[np.ndarray]:
+            features, bounds = _features(words)
+            return [mean(label[features], bounds) for label in projected.value]
+
         def probabilities(texts: pa.Array) -> pa.Array:
             words = _read_words(texts)
-            features, bounds = _features(words.distinct)
-            logits = [mean(mean(label[features], bounds)[words.codes], words.bounds) for label in projected.value]
-            return pa.array(_softmax(np.column_stack(logits) + bias)[:, 1])
+            steps = portions(pc.binary_length(words.distinct).to_numpy(), _BYTES_PER_STEP)
+            by_word = np.hstack([word_logits(words.distinct[step]) for step in steps])
+            logits = np.column_stack([mean(label[words.codes], words.bounds) for label in by_word])
+            return pa.array(_softmax(logits + bias)[:, 1])
 
         return on_texts(probabilities, "double", F.make_valid_utf8(text))
 

@@ -63,14 +63,22 @@ def reaches(spans: Column) -> Column:
     return running(spans["end"], lambda reach, end: F.greatest(reach, end))
 
 
+def _cut_out(blocks: Column, start: Column, length: Column) -> Column:
+    """A part of a text that is given in blocks. In the text itself, each position would be counted from its start."""
+    nearby = F.slice(blocks, (start / _BLOCK).cast("int") + 1, (length / _BLOCK).cast("int") + 2)
+    return F.substring(F.array_join(nearby, ""), start % _BLOCK + 1, length)
+
+
 def replace(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
     """``text`` with a marker for each span that covers anything new. Spans may overlap, but must be in order."""
 
-    def rewrite(reached: Column) -> Column:
+    def rewrite(reached: Column, blocks: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
-            between = F.substring(text, reached[at] + 1, F.greatest(span["start"] - reached[at], F.lit(0)))
+            between = _cut_out(blocks, reached[at], F.greatest(span["start"] - reached[at], F.lit(0)))
             return F.when(span["end"] > reached[at], F.concat(between, marker(span)))
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(reached, -1) + 1))
 
-    return F.when(F.size(spans) > 0, let(reaches(spans), rewrite)).otherwise(text)
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+    rewritten = let(reaches(spans), lambda reached: let(in_blocks, lambda blocks: rewrite(reached, blocks)))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -89,7 +89,7 @@ def test_accuracy_on_unseen_examples(spark, detector):
 
 def test_long_runs_and_many_spans(spark, detector):
     cases = {text: text for text in ("7" * 300_000, "a" * 300_000 + " @", "+" + "1 " * 100_000)}
-    cases |= {"a@" + "b." * 100_000 + "c": "[EMAIL]", "é a@b.co " * 3000: "é [EMAIL] " * 3000}
+    cases |= {"a@" + "b." * 100_000 + "c": "[EMAIL]", "🙂 a@b.co " * 50_000: "🙂 [EMAIL] " * 50_000}
     cases["1." * 1000 + "300"] = "[IP]." * 250 + "300"
     assert redacted(spark, detector, cases) == list(cases.values())
 
