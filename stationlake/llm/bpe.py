@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from itertools import count
 from pathlib import Path
 
@@ -16,7 +17,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
@@ -30,7 +30,7 @@ _SHORT_WORD_BYTES = 64
 _NO_MERGE = np.iinfo(np.int32).max
 # Characters that every Unicode version composes, lowers and classes alike: Latin, Cyrillic, common punctuation,
 # kana, Chinese and Hangul. Only the tokenizer's own tables are trusted with the others.
-_SETTLED = "!-~¡-ɏЀ-џ‐-‧、。ぁ-ゔァ-ヺ一-龥가-힣"
+_SETTLED = "!-~¡-įı-ɏЀ-џ‐-‧、。ぁ-ゔァ-ヺ一-龥가-힣"
 
 
 def _byte_symbols() -> list[str]:
@@ -129,14 +129,13 @@ class _Splitter:
     """Normalises chunks of text without white space, and cuts them into words and special tokens."""
 
     def __init__(self, path: str, settings: dict) -> None:
-        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        specials = [regex.escape(token) for token in sorted(self.specials, key=len, reverse=True)]
-        self.special = regex.compile(f"({'|'.join(specials) or '(?!)'})")
+        specials = [re.escape(token) for token in sorted(self.specials, key=len, reverse=True)]
+        self.special = re.compile(f"({'|'.join(specials) or '(?!)'})")
         self.delicate = "|".join([f"[^{_SETTLED}]", *specials])
-        self.word_or_end = regex.compile(f"({pattern})| ")
         self.normalizer = Tokenizer.from_file(path).normalizer
-        self.cutter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self.cutter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
 
     def _split_delicate(self, chunk: str) -> list[str]:
         words = []
@@ -150,9 +149,9 @@ class _Splitter:
     def split(self, chunks: pa.Array) -> pa.Array:
         """A list of words for each chunk. Some are empty."""
         delicate = pc.match_substring_regex(chunks, self.delicate)
-        plain = " ".join([*pc.if_else(delicate, "", chunks).to_numpy(zero_copy_only=False), ""])
-        words = pa.array(self.word_or_end.findall(plain.lower()), pa.string())
-        split = lists(words, np.append(0, np.flatnonzero(pc.binary_length(words).to_numpy() == 0) + 1))
+        plain = pc.utf8_lower(pc.if_else(delicate, "", chunks))
+        spaced = pc.replace_substring_regex(plain, self.pattern, r"\0 ")
+        split = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(spaced))
         others = pa.array([self._split_delicate(chunk) for chunk in chunks.filter(delicate).to_pylist()], split.type)
         places = np.arange(len(chunks))
         places[delicate.to_numpy(zero_copy_only=False)] = len(chunks) + np.arange(len(others))
