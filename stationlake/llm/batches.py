@@ -107,4 +107,5 @@ def on_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colum
         blocks = portions(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
         return pa.concat_arrays([function(texts[block]) for block in blocks])
 
-    return F.arrow_udf(in_blocks, returns)(whole_text(text))
+    # Spark would compute a deterministic function again wherever its result feeds another one.
+    return F.arrow_udf(in_blocks, returns).asNondeterministic()(whole_text(text))
