@@ -70,10 +70,10 @@ def link_buckets(
 ) -> DataFrame:
     """Enough confirmed links to connect the nodes just as all true links within buckets would.
 
-    ``members`` has ``bucket``, ``node`` and the bucket's ``size``, and ``summaries`` a small
-    ``summary`` of each ``node``. ``could_link`` tests a ``summary`` against ``its_summary`` and must hold for
-    every true link. ``confirm`` filters pairs of ``node`` and ``other``. ``pivots`` is their number per bucket
-    in the first pass; it does not change the groups.
+    ``members`` has ``bucket``, ``node`` and the bucket's ``size``, and ``summaries`` a small ``summary`` of each
+    ``node``. ``could_link`` tests a ``summary`` against ``its_summary`` and must hold for every true link.
+    ``confirm`` filters pairs of ``node`` and ``other``. ``pivots`` is their number per bucket in the first pass;
+    it does not change the groups.
     """
     links = staged(confirm(_first_guesses(members)), "links")
     for turn in count():

@@ -111,30 +111,40 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction)
     return with_texts.where(F.arrow_udf(similar, "boolean")("text", "its_text")).select("node", "other")
 
 
+def _classes(sketches: DataFrame) -> DataFrame:
+    """One numbered row for each distinct set, with the key and the id of its first document."""
+    first = F.min(F.struct(*ROW_KEY, "doc_id", "n_shingles", "buckets")).alias("first")
+    distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
+    return numbered(distinct.select("digest", "first.*"), "sets")
+
+
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    banded = classes.select("node", F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return staged(banded.join(staged(shared, "buckets"), "bucket"), "members")
+
+
+def _links(keyed: DataFrame, classes: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Fetch one text for each class that shares a bucket, and link the classes on those."""
+    members = _shared_buckets(classes)
+    wanted = classes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node", "n_shingles")
+    summary = F.struct("n_shingles", on_texts(partial(_parities, size=size), "array<long>", "text").alias("bits"))
+    fetched = keyed.join(wanted, ROW_KEY).dropDuplicates(["node"])
+    candidates = staged(fetched.select("node", "text", summary.alias("summary")), "candidates")
+    texts = candidates.select("node", F.col("text").cast("binary"))
+    confirm = partial(_confirm, texts=texts, size=size, threshold=threshold)
+    return link_buckets(members, candidates.select("node", "summary"), _could_link(threshold), confirm)
+
+
 def _grouped(docs: DataFrame, size: int, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Each row with its ``own`` key and id, and those of the ``first`` row of its group."""
     minhash = broadcast(docs.sparkSession, CirculantMinHash(bands, rows))
     sketch = on_texts(lambda texts: _sketch(texts, size, minhash.value), _SKETCH, "text")
     keyed = docs.select(F.col("doc_id").cast("long"), *row_key(), "text")
     sketches = staged(keyed.withColumn("sketch", sketch).select("doc_id", *ROW_KEY, "sketch.*"), "sketches")
-
-    first = F.min(F.struct(*ROW_KEY, F.col("doc_id").alias("least_id"), "n_shingles", "buckets")).alias("first")
-    distinct = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
-    classes = numbered(distinct.select("digest", "first.*"), "sets")
-    banded = classes.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = staged(banded.join(staged(shared, "buckets"), "bucket"), "members")
-
-    candidates = classes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node", "n_shingles")
-    bitmap = on_texts(partial(_parities, size=size), "array<long>", "text").alias("bits")
-    candidates = keyed.join(candidates, ROW_KEY).dropDuplicates(["node"])
-    summary = F.struct("n_shingles", bitmap).alias("summary")
-    candidates = staged(candidates.select("node", "text", summary), "candidates")
-    texts, exactly = candidates.select("node", F.col("text").cast("binary")), Fraction(f"{threshold:.6f}")
-    confirm = partial(_confirm, texts=texts, size=size, threshold=exactly)
-    links = link_buckets(members, candidates.select("node", "summary"), _could_link(exactly), confirm)
-
-    groups = with_least_id(classes.select("digest", "node", F.struct(*ROW_KEY, "least_id").alias("least_id")), links)
-    own = F.struct(*ROW_KEY, F.col("doc_id").alias("least_id"))
+    classes, own = _classes(sketches), F.struct(*ROW_KEY, "doc_id")
+    links = _links(keyed, classes, size, Fraction(f"{threshold:.6f}"))
+    groups = with_least_id(classes.select("digest", "node", own.alias("least_id")), links)
     placed = sketches.join(groups.select("digest", "component_id"), "digest", "left")
     return placed.select("doc_id", "n_shingles", own.alias("own"), F.coalesce("component_id", own).alias("first"))
 
@@ -152,7 +162,7 @@ def near_duplicates(
     repeat, and ``kept`` says whether its id is the group's. A null id is the least only in a group of null ids.
     Other columns are ignored, and no documents give no rows.
     """
-    least = F.col("first.least_id")
+    least = F.col("first.doc_id")
     return _grouped(docs, shingle_words, threshold, bands, rows).select(
         "doc_id", "n_shingles", least.alias("component_id"), least.eqNullSafe(F.col("doc_id")).alias("kept")
     )
