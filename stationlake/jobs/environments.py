@@ -66,7 +66,7 @@ def overview(lake: Lake) -> DataFrame:
 
 
 def two_environments_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up, load, build and survey ``prod`` with an export's bronze rows and ``dev`` with its raw records.
+    """Set up, load, build and describe ``prod`` with an export's bronze rows and ``dev`` with its raw records.
 
     Each of the four jobs works under namespaces of its own, so like a new process it knows only the stored files.
     """
