@@ -16,7 +16,8 @@ they overflow on huge values. A *total* therefore keeps a sum as whole numbers,
     the values from 1e30 up, scaled down by a power of two so that no sum overflows.
 
 Sums are exact for up to a million values below 1e24, however they cancel, and for far more smaller ones.
-Only values from 1e30 up are added to each other with a double's precision.
+Only values from 1e30 up are added to each other with a double's precision. A mean is rounded exactly while its
+sum ends below 1e12, and has a double's precision beyond that.
 Totals are built with ``totals``, combined with ``merged_totals`` and read with the other functions.
 """
 
@@ -33,31 +34,21 @@ _VAST_SCALE = "power(2, 64)"
 
 def _total(name: str) -> Column:
     value, size = f"`{name}`", f"abs(`{name}`)"
-
-    def digits(ordinary: str, of: str) -> str:
-        """Some digits of a finite value. From 1e16 up, only a decimal has those of its decimal form."""
-        return (
-            f"CASE WHEN {size} < 1e6 THEN {ordinary} WHEN {size} < 1e16 THEN {of.format(value)}"
-            f" WHEN {size} < 1e30 THEN double({of.format(f'cast({value} AS decimal(31, 0))')})"
-            f" WHEN {size} < double('inf') THEN 0 END"
-        )
-
-    small = digits(value, "{0} % 1000000")
-    # Only values with more than three decimals reach this slow path. A cast to decimal takes their decimal form.
-    leftover = (
-        f"cast({value} AS decimal(33, 18)) - cast({value} - {value} % 1e6 AS decimal(15, 0))"
-        f" - cast(rint({value} % 1e6 * 1000) / 1000 AS decimal(10, 3))"
-    )
+    is_finite, is_ordinary = f"{size} < double('inf')", f"{size} < 1e6 AND rint({value} * 1000) / 1000 = {value}"
+    # Only large values and those with over three decimals reach these slow casts, which take their decimal form.
+    rounded = f"cast({value} AS decimal(34, 3))"
+    leftover = f"cast({value} AS decimal(33, 18)) - cast({value} AS decimal(19, 3))"
+    is_large = f"{size} >= 1e5 AND {size} < 1e30"
     return F.expr(
         f"""named_struct(
-            'count', count(CASE WHEN {size} < double('inf') THEN 1 END),
-            'thousandths', sum(rint({small} * 1000)),
-            'fine', sum(CASE WHEN {size} < 1e6 AND rint({value} * 1000) / 1000 = {value} THEN 0
-                             WHEN {size} < 1e15 THEN double(({leftover}) * 1000000000000000000)
-                             ELSE 0 END),
-            'millions', sum({digits("0D", "bigint({0} % 1000000000000000) div 1000000")}),
-            'quadrillions', sum({digits("0D", "({0} - {0} % 1000000000000000) / 1000000000000000")}),
-            'vast', sum(if({size} >= 1e30 AND {size} < double('inf'), {value} / {_VAST_SCALE}, 0)))"""
+            'count', count(CASE WHEN {is_finite} THEN 1 END),
+            'thousandths', sum(CASE WHEN {is_ordinary} THEN rint({value} * 1000)
+                                    WHEN {size} < 1e30 THEN double({rounded} % 1000000 * 1000)
+                                    WHEN {is_finite} THEN 0 END),
+            'fine', sum(if({size} < 1e15 AND NOT ({is_ordinary}), double(({leftover}) * 1000000000000000000), 0)),
+            'millions', sum(if({is_large}, double({rounded} % 1000000000000000 div 1000000), 0)),
+            'quadrillions', sum(if({is_large}, double({rounded} div 1000000000000000), 0)),
+            'vast', sum(CASE WHEN {size} < 1e30 THEN 0 WHEN {is_finite} THEN {value} / {_VAST_SCALE} END))"""
     )
 
 
@@ -77,28 +68,26 @@ def _whole_thousandths(total: str) -> str:
     return f"(({total}.quadrillions * 1e9 + {total}.millions) * 1e9 + {total}.thousandths)"
 
 
-def _mean(total: str) -> str:
-    ordinary = f"({_whole_thousandths(total)} + {total}.fine / 1e15) / ({total}.count * 1e3)"
-    return f"({ordinary} + try_divide({total}.vast, {total}.count) * {_VAST_SCALE})"
+def _vast_mean(total: str) -> str:
+    return f"{total}.vast / {total}.count * {_VAST_SCALE}"
 
 
 def mean(total: str) -> Column:
     """The unrounded mean of a total, null without values."""
-    return F.expr(_mean(total))
+    return F.expr(f"({_whole_thousandths(total)} + {total}.fine / 1e15) / ({total}.count * 1e3) + {_vast_mean(total)}")
 
 
 def _in_thousandths(total: str) -> str:
     """The sum in thousandths. Any fraction becomes a half, so it stays on its side of every whole number."""
-    fine = f"(double(floor({total}.fine / 1e15)) + ceil({total}.fine / 1e15)) * 5e-1"
+    fine = f"(floor({total}.fine / 1e15) + ceil({total}.fine / 1e15)) * 5e-1"
     return f"({_whole_thousandths(total)} + {fine})"
 
 
 def rounded_mean(total: str) -> Column:
     """The mean of a total to two places, halves away from zero."""
     # One step toward infinity moves a tie away from zero, and carries no other quotient across one.
-    hundredths = f"rint({_in_thousandths(total)} / ({total}.count * 1e1) * {math.nextafter(1, 2)}D)"
-    has_no_places = f"{total}.vast <> 0 OR abs({total}.quadrillions) > {total}.count"
-    return F.expr(f"if({has_no_places}, {_mean(total)}, {hundredths} / 100 + 0)")
+    step = f"if(abs({total}.quadrillions) > {total}.count, 1, {math.nextafter(1, 2)}D)"
+    return F.expr(f"rint({_in_thousandths(total)} / ({total}.count * 1e1) * {step}) / 100 + {_vast_mean(total)}")
 
 
 def banding_mean(total: str) -> Column:

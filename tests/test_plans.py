@@ -36,6 +36,16 @@ def test_a_mart_shuffles_at_most_once_and_reads_only_its_columns(spark, odd_expo
     assert not re.search(r"ReadSchema: .*(geo_|mediciones|direccion)", plan)
 
 
+@pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
+def test_the_generated_code_of_a_mart_is_small_enough_to_be_compiled(spark, odd_export, capsys, mart):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mart.build(silver.measurements(exports.readings(spark, odd_export))).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
 def test_an_incremental_run_prunes_bronze_through_the_view(spark, lake, plan_of, mart):
     lake.append_readings(frame(spark, [reading(1, "2025-01-05 10:00")]))

@@ -102,7 +102,8 @@ def assert_set_aside_whole(lake, name):
     table, places = SET_ASIDE[name]
     rows = [row for delivery in DELIVERIES for row in delivery]
     expected_rows = arrow([rows[place] for place in places], schema.READINGS)
-    assert_same_table(lake.spark.read.parquet(lake.path("audit", table)).drop("load").toArrow(), expected_rows)
+    stored = lake.spark.read.parquet(lake.path("audit", table)).select(schema.READINGS.names)
+    assert_same_table(stored.toArrow(), expected_rows)
 
 
 @pytest.mark.parametrize(
