@@ -100,12 +100,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds))
 
 
+def in_blocks(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply ``function`` to blocks of whole texts of a few megabytes, and hand back the memory that it used."""
+    results = [function(texts[block]) for block in portions(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
+
+
 def on_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
-    """Apply ``function`` to blocks of whole texts of a few megabytes. Null counts as empty."""
+    """``in_blocks`` as a column. Null counts as empty."""
 
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        blocks = portions(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
-        return pa.concat_arrays([function(texts[block]) for block in blocks])
+    def per_batch(texts: pa.Array) -> pa.Array:
+        return in_blocks(function, texts)
 
     # Spark would compute a deterministic function again wherever its result feeds another one.
-    return F.arrow_udf(in_blocks, returns).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(per_batch, returns).asNondeterministic()(whole_text(text))

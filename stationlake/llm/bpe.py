@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Callable
 from itertools import count
 from pathlib import Path
 
@@ -193,17 +194,17 @@ class Codec:
         self._tokens = {number: token for token, number in (settings["model"]["vocab"] | splitter.specials).items()}
         self._word_end = settings["model"]["end_of_word_suffix"]
 
-    def encode_to_bytes(self, text: Column | str) -> Column:
-        """The ids as one binary value, each a little-endian unsigned 32-bit number."""
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """For use within tasks: a function that turns each text into its ids as little-endian 32-bit numbers."""
         tables = self._tables
-        return on_texts(lambda texts: _encode(texts, *tables.value), "binary", text)
+        return lambda texts: _encode(texts, *tables.value)
 
     def encode(self, text: Column | str) -> Column:
         """The ids as an array. None are added, and a special token in the text gets its own id."""
-        tables = self._tables
+        encoder = self.encoder()
 
         def as_lists(texts: pa.Array) -> pa.Array:
-            data, bounds = unpack(_encode(texts, *tables.value))
+            data, bounds = unpack(encoder(texts))
             return lists(data.view(ID_TYPE).astype(np.int32), bounds // ID_TYPE.itemsize)
 
         return on_texts(as_lists, "array<int>", text)

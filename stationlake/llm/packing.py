@@ -7,30 +7,39 @@ where it crosses the end of a window. No token is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import bounds_of
+from stationlake.llm.batches import in_blocks, unpack
 from stationlake.llm.bpe import ID_TYPE, Codec
-from stationlake.llm.corpus import staged
+from stationlake.llm.corpus import staged, whole_text
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 
+_ENCODED = "doc_id long, part int, within long, doc_tokens long, ids binary"
+
 
 def _as_bytes(token: int) -> bytes:
     return token.to_bytes(ID_TYPE.itemsize, "little")
 
 
-def _with_running_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_partition(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[pa.Array], pa.Array], end_id: int
+) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        bounds = total + bounds_of(batch["doc_tokens"].to_numpy())
+        ids = pc.binary_join_element_wise(in_blocks(encoder, batch["text"]), _as_bytes(end_id), b"")
+        bounds = total + unpack(ids)[1] // ID_TYPE.itemsize
         total = bounds[-1]
-        yield batch.append_column("within", pa.array(bounds[:-1]))
+        placed = {"within": bounds[:-1], "doc_tokens": np.diff(bounds), "ids": ids}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], **placed})
 
 
 def pack(docs: DataFrame, codec: Codec, length: int = SEQUENCE_LENGTH, end_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -44,12 +53,9 @@ def pack(docs: DataFrame, codec: Codec, length: int = SEQUENCE_LENGTH, end_id: i
     Every row is packed, also a repeated one or one with a null id. A null or empty text is ``end_id`` alone, and
     a long one spans as many sequences as it needs. Other columns are ignored. No documents give no pieces.
     """
-    ids = F.concat(codec.encode_to_bytes("text"), F.lit(_as_bytes(end_id)))
-    encoded = docs.select("doc_id", ids.alias("ids")).withColumns(
-        {"doc_tokens": (F.length("ids") / ID_TYPE.itemsize).cast("long"), "part": F.spark_partition_id()}
-    )
-    placed = encoded.withColumn("within", F.col("doc_tokens")).schema
-    stored = staged(encoded.mapInArrow(_with_running_total, placed), "encoded")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("part"))
+    encode = partial(_encode_partition, encoder=codec.encoder(), end_id=end_id)
+    stored = staged(texts.mapInArrow(encode, _ENCODED), "encoded")
 
     # One row per partition, which bounds both the window and the broadcast.
     totals = stored.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
