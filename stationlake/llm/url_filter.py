@@ -89,10 +89,11 @@ def _log_ratios(urls: DataFrame, order: int) -> DataFrame:
         mixed = F.aggregate(steps, F.lit(_UNSEEN_CHARACTER), lambda below, step: step.own + step.passed_on * below)
         return F.log(mixed)
 
-    mixtures = counts.join(contexts, "context").select("ending", *(mixture(label).alias(label) for label in labels))
+    in_context = counts.join(contexts.hint("merge"), "context")
+    mixtures = in_context.select("ending", *(mixture(label).alias(label) for label in labels))
     return (
         endings.drop(*labels)
-        .join(mixtures, "ending")
+        .join(mixtures.hint("merge"), "ending")
         .groupBy("gram")
         .agg(F.sort_array(F.collect_list(F.struct("size", *labels))).alias("mixtures"))
         .select("gram", F.round((log_probability(BLOCK) - log_probability(ALLOW)) * _UNITS).cast("long").alias("ratio"))
@@ -106,7 +107,9 @@ def score_urls(labelled: DataFrame, order: int = 4) -> DataFrame:
     """
     urls = labelled.groupBy("url", "label").agg(F.count("*").alias("copies"))
     urls = numbered(urls.withColumn("held_out", F.crc32("url") % _FOLDS == 0), "urls")
-    ratios = _grams(urls.select("node", "url"), order).join(staged(_log_ratios(urls, order), "ratios"), "gram")
+    # Spark takes exploded rows to be as small as their source, and would broadcast them without the hint.
+    grams = _grams(urls.select("node", "url"), order).hint("merge")
+    ratios = grams.join(staged(_log_ratios(urls, order), "ratios"), "gram")
     means = ratios.groupBy("node").agg((F.sum("ratio") / F.count("*") / _UNITS).alias("score"))
     scored = staged(urls.join(means, "node"), "scores")
 
