@@ -5,15 +5,18 @@ groups in linear work. After that a bucket stays open only while it holds severa
 members outside its largest component, take turns as pivots. A pivot is tried against every member of another
 component and then leaves. So any two nodes that share a bucket end up connected or have been compared.
 
-Large buckets are salted, and a cheap test within their join keeps hopeless pairs from ever becoming rows.
+Large buckets are salted, and a cheap test within each task keeps hopeless pairs from ever becoming rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.corpus import staged
@@ -21,7 +24,10 @@ from stationlake.operators.components import with_component
 
 PIVOTS_PER_BUCKET = 128
 
-_MEMBERS_PER_SALT = 64
+_MEMBERS_PER_SALT = 512
+_CELL = ("bucket", "salt")
+
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _first_guesses(members: DataFrame) -> DataFrame:
@@ -48,36 +54,56 @@ def _open_buckets(members: DataFrame, links: DataFrame, pivots: int) -> DataFram
     )
 
 
-def _pivot_pairs(members: DataFrame, could_link: Column) -> DataFrame:
-    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), "salts"))
-    pivots = members.where("pivot").selectExpr(
-        "bucket",
-        "explode(sequence(0L, salts - 1)) AS salt",
-        "node AS other",
-        "component AS its_component",
-        "summary AS its_summary",
+def _compare(batches: Iterator[pa.RecordBatch], could_link: Screen) -> Iterator[pa.RecordBatch]:
+    """Hold the members of one bucket and salt, which come first, and let its pivots pass by them."""
+    cell = None
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in (*_CELL, "passing")])
+        summaries = batch["summary"].flatten().to_numpy().reshape(len(batch), -1)
+        rows, nodes, others = np.column_stack([batch["node"], batch["component"], summaries]), [], []
+        firsts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        for (*key, passing), run in zip(keys[firsts].tolist(), np.split(rows, firsts[1:]), strict=True):
+            if key != cell:
+                cell, held = key, rows[:0]
+            if not passing:
+                held = np.vstack([held, run])
+            for pivot in run if passing else ():
+                nodes.append(pivot[0])
+                others.append(held[(held[:, 1] != pivot[1]) & could_link(pivot[2:], held[:, 2:]), 0])
+        if nodes:
+            yield pa.record_batch({"node": np.repeat(nodes, list(map(len, others))), "other": np.concatenate(others)})
+
+
+def _pivot_pairs(members: DataFrame, could_link: Screen) -> DataFrame:
+    held = "array(struct(pmod(xxhash64(node), salts) AS salt, 0 AS passing))"
+    passing = "if(pivot, transform(sequence(0L, salts - 1), each -> struct(each AS salt, 1 AS passing)), array())"
+    return (
+        members.selectExpr("bucket", "node", "component", "summary", f"inline(concat({held}, {passing}))")
+        .repartition(*_CELL)
+        .sortWithinPartitions(*_CELL, "passing")
+        .mapInArrow(partial(_compare, could_link=could_link), "node long, other long")
+        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .distinct()
     )
-    pairs = salted.join(pivots, ["bucket", "salt"]).where(F.expr("component <> its_component") & could_link)
-    return pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
 
 
 def link_buckets(
     members: DataFrame,
     summaries: DataFrame,
-    could_link: Column,
+    could_link: Screen,
     confirm: Callable[[DataFrame], DataFrame],
     pivots: int = PIVOTS_PER_BUCKET,
 ) -> DataFrame:
     """Enough confirmed links to connect the nodes just as all true links within buckets would.
 
-    ``members`` has ``bucket``, ``node`` and the bucket's ``size``, and ``summaries`` a small ``summary`` of each
-    ``node``. ``could_link`` tests a ``summary`` against ``its_summary`` and must hold for every true link.
-    ``confirm`` filters pairs of ``node`` and ``other``. ``pivots`` is their number per bucket in the first pass;
-    it does not change the groups.
+    ``members`` has ``bucket``, ``node`` and the bucket's ``size``, and ``summaries`` a short array of longs as the
+    ``summary`` of each ``node``. ``could_link`` tests one summary against a matrix of others and must hold for every
+    true link. ``confirm`` filters pairs of ``node`` and ``other``. ``pivots`` is their number per bucket in the
+    first pass; it does not change the groups.
     """
     links = staged(confirm(_first_guesses(members)), "links")
     for turn in count():
-        members = staged(_open_buckets(members, links, pivots * 4**turn), "open")
+        members = staged(_open_buckets(members, links, pivots * 16**turn), "open")
         any_pivot, any_waiting = members.agg(F.max("pivot"), F.max("waiting")).first()
         if any_pivot:
             pairs = _pivot_pairs(members.join(summaries, "node"), could_link)

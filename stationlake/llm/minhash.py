@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.batches import hash_strings, lists, mix, on_texts, split_words
@@ -74,19 +74,21 @@ def _sketch(texts: pa.Array, size: int, minhash: CirculantMinHash) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(map(len, sets)), digests, buckets], ["n_shingles", "digest", "buckets"])
 
 
-def _parities(texts: pa.Array, size: int) -> pa.Array:
-    """A bitmap of each set, in which every shingle flips one bit."""
+def _summaries(texts: pa.Array, size: int) -> pa.Array:
+    """The size of each set, and then its bitmap, in which every shingle flips one bit."""
     bits, sets = 64 * _PARITY_WORDS, _hashed_shingles(texts, size)
     odd = [np.bincount((shingles % bits).astype(int), minlength=bits) % 2 == 1 for shingles in sets]
-    return lists(np.packbits(odd).view(np.int64), np.arange(len(odd) + 1) * _PARITY_WORDS)
+    summaries = np.column_stack([list(map(len, sets)), np.packbits(odd, axis=1).view(np.int64)])
+    return lists(summaries.ravel(), np.arange(len(sets) + 1) * summaries.shape[1])
 
 
-def _could_link(threshold: Fraction) -> Column:
-    """Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes do."""
-    bits = " + ".join(f"bit_count(summary.bits[{word}] ^ its_summary.bits[{word}])" for word in range(_PARITY_WORDS))
-    ours, theirs = F.col("summary.n_shingles"), F.col("its_summary.n_shingles")
-    share = (1 - threshold) / (1 + threshold)
-    return F.greatest(F.abs(ours - theirs), F.expr(bits)) * share.denominator <= (ours + theirs) * share.numerator
+def _could_link(one: np.ndarray, others: np.ndarray, share: Fraction) -> np.ndarray:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes do.
+
+    ``share`` is the part of their two sizes that they may differ in.
+    """
+    bits = np.bitwise_count((others[:, 1:] ^ one[1:]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return np.maximum(bits, abs(others[:, 0] - one[0])) * share.denominator <= (others[:, 0] + one[0]) * share.numerator
 
 
 def _shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
@@ -128,12 +130,13 @@ def _links(keyed: DataFrame, classes: DataFrame, size: int, threshold: Fraction)
     """Fetch one text for each class that shares a bucket, and link the classes on those."""
     members = _shared_buckets(classes)
     wanted = classes.join(members.select("node").distinct(), "node").select(*ROW_KEY, "node", "n_shingles")
-    summary = F.struct("n_shingles", on_texts(partial(_parities, size=size), "array<long>", "text").alias("bits"))
+    summary = on_texts(partial(_summaries, size=size), "array<long>", "text")
     fetched = keyed.join(wanted, ROW_KEY).dropDuplicates(["node"])
     candidates = staged(fetched.select("node", "text", summary.alias("summary")), "candidates")
     texts = candidates.select("node", F.col("text").cast("binary"))
     confirm = partial(_confirm, texts=texts, size=size, threshold=threshold)
-    return link_buckets(members, candidates.select("node", "summary"), _could_link(threshold), confirm)
+    could_link = partial(_could_link, share=(1 - threshold) / (1 + threshold))
+    return link_buckets(members, candidates.select("node", "summary"), could_link, confirm)
 
 
 def _grouped(docs: DataFrame, size: int, threshold: float, bands: int, rows: int) -> DataFrame:
