@@ -83,7 +83,8 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _load_new(spark: SparkSession, options: Options) -> None:
     """Load only the raw measurements whose station and time bronze does not hold yet."""
     lake = _lake(spark, options)
-    with raw_files.read_all(spark, lake.raw_zone) as lines:
+    zone, days = lake.raw_zone, options.days
+    with raw_files.read_days(spark, zone, days) if days else raw_files.read_all(spark, zone) as lines:
         bronze.load_new_only(lines, lake)
 
 
@@ -223,8 +224,8 @@ def _add_intake_commands(add: AddCommand) -> None:
     load.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     load.add_argument("--schema", type=Path, help="a JSON declaration of the fields, if not the usual 18")
 
-    add("backfill", _backfill).add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all folders")
-    add("load-new", _load_new)
+    for command in (add("backfill", _backfill), add("load-new", _load_new)):
+        command.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all folders")
     add("compact", _compact)
     add("withdraw", _withdraw)
     archive, restore = add("archive", _archive), add("restore", _restore)

@@ -102,6 +102,13 @@ def test_archived_files_are_restored_and_loaded_in_another_environment(spark, la
     assert tuples(spark.read.parquet(copy.path("gold", "daily_published")), "total_mediciones_dia") == [(1,)]
 
 
+def test_new_measurements_are_loaded_from_the_named_days_only(lake):
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", [record(1)])
+    put_file(lake.raw_zone, "raw/Port/2025/01/09/10/b.json", [record(2), record(2)])
+    main(["load-new", "--root", lake.root, "--days", "2025-01-09", "2025-01-10"])
+    assert tuples(lake.bronze.read(), "objectid") == [(2,)]
+
+
 def test_reports_find_their_inputs_in_and_outside_the_lake(spark, lake, tmp_path):
     def report(name, *options):
         main(["report", name, "--root", lake.root, *options])
