@@ -52,6 +52,14 @@ def _values(tree: Tree, features: np.ndarray) -> np.ndarray | float:
     return np.where(features[:, tree.feature] <= tree.limit, _values(tree.low, features), _values(tree.high, features))
 
 
+def tree_from_lists(tree: list | float) -> Tree:
+    """A tree from the nested lists that JSON makes of it."""
+    if not isinstance(tree, list):
+        return float(tree)
+    feature, limit, low, high = tree
+    return Split(int(feature), int(limit), tree_from_lists(low), tree_from_lists(high))
+
+
 def _expression(tree: Tree) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"

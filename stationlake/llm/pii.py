@@ -9,16 +9,17 @@ Detection is one column expression, trees included. It runs in the JVM, row by r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.json_values import let
 from stationlake.llm import spans
-from stationlake.llm.boosting import BoostedTrees, boost
+from stationlake.llm.boosting import BoostedTrees, boost, tree_from_lists
 from stationlake.llm.calibration import Calibration, calibrate, logistic
 from stationlake.llm.corpus import whole_text
 from stationlake.llm.pii_formats import ANY_HINT, GENERATORS, KINDS, Generator, features, passes_check
@@ -52,6 +53,18 @@ class Detector:
     calibration: Calibration
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the detector as one line of JSON in the new folder ``path``, to redact later deliveries alike."""
+        line = json.dumps({"trees": self.trees.trees, "calibration": self.calibration, "thresholds": self.thresholds})
+        spark.range(1, numPartitions=1).select(F.lit(line)).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Detector:
+        """The detector that ``save`` stored."""
+        stored = json.loads(spark.read.text(path).first().value)
+        trees = BoostedTrees([tree_from_lists(tree) for tree in stored["trees"]])
+        return cls(trees, Calibration(*stored["calibration"]), stored["thresholds"])
+
     def _judged(self, generator: Column, match: Column) -> Column:
         kind, strict = generator["kind"], generator["strict"]
         needed = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))[kind]

@@ -91,6 +91,18 @@ class QualityModel:
     output: np.ndarray
     bias: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as Parquet in the new folder ``path``, to score later deliveries without labels."""
+        weights = pa.table({name: [values.ravel()] for name, values in vars(self).items()})
+        spark.createDataFrame(weights).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` stored."""
+        stored = spark.read.parquet(path).select("vectors", "output", "bias").toArrow()
+        vectors, output, bias = (column[0].values.to_numpy() for column in stored.columns)
+        return cls(vectors.reshape(_BUCKETS, _DIMENSIONS), output.reshape(_DIMENSIONS, -1), bias)
+
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability of label 1, from the whole text and nothing else, without a shuffle.
 
