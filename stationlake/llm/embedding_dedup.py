@@ -3,7 +3,8 @@
 Every distinct vector is a *resident* of one inverted list and a *visitor* of the few nearest ones. Within a list,
 table lookups give the distance from each visitor to each resident's code. A pair is ruled out if that distance is
 too long even after allowing for the code's known error, so only the choice of lists can miss a link. The exact
-cosine decides on the others.
+cosine decides on the others. In and around a dense group, vectors also visit as many further lists as it takes to
+miss none.
 
 Lists are cut into cells of a bounded number of residents and visitors. A cell returns counts of links and a
 spanning forest, never its pairs. Equal vectors are one node from the start.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.batches import binaries, lists, unpack
+from stationlake.llm.batches import binaries, bounds_of, list_bounds, lists, unpack
 from stationlake.llm.corpus import broadcast, numbered, staged
 from stationlake.llm.linking import with_least_id
 from stationlake.llm.quantiser import Quantiser, unit_vectors
@@ -41,9 +42,13 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _encode(vectors: pa.Array, quantiser: Quantiser) -> pa.Array:
-    probes, codes, errors = quantiser.encode(unit_vectors(_matrix(vectors)))
+    units = unit_vectors(_matrix(vectors))
+    probes, codes, errors = quantiser.encode(units)
+    further, counts = quantiser.further_probes(units, probes)
     rows = np.arange(len(vectors) + 1)
-    fields = [lists(probes.ravel(), rows * probes.shape[1]), binaries(codes.ravel(), rows * codes.shape[1]), errors]
+    nearest = rows * probes.shape[1]
+    probed = lists(np.insert(probes.ravel(), np.repeat(nearest[1:], counts), further), nearest + bounds_of(counts))
+    fields = [probed, binaries(codes.ravel(), rows * codes.shape[1]), errors]
     return pa.StructArray.from_arrays(fields, ["probes", "code", "error"])
 
 
@@ -60,17 +65,27 @@ def _close_pairs(residents: pa.Table, visitors: pa.Table, quantiser: Quantiser,
         yield rows[resident], low + columns[visitor]
 
 
+def _visited(probes: pa.Array, homes: np.ndarray) -> np.ndarray:
+    """Whether each row of ``probes`` holds each of the sorted, distinct ``homes``."""
+    rows, probed = np.repeat(np.arange(len(probes)), np.diff(list_bounds(probes))), probes.flatten().to_numpy()
+    asked = np.isin(probed, homes)
+    visited = np.zeros((len(probes), len(homes)), bool)
+    visited[rows[asked], np.searchsorted(homes, probed[asked])] = True
+    return visited
+
+
 def _search_cell(cell: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
     residents, visitors = cell.filter(cell["code"].is_valid()), cell.filter(cell["code"].is_null())
     both = pa.concat_tables([residents, visitors])
     nodes, copies, homes = (both[name].to_numpy() for name in ("node", "copies", "home"))
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     if len(residents) and len(visitors):
-        probes = _matrix(residents["probes"])
+        distinct_homes, home_places = np.unique(homes, return_inverse=True)
+        visited = _visited(residents["probes"].combine_chunks(), distinct_homes)
         for resident, place in _close_pairs(residents, visitors, quantiser, threshold):
             visitor = len(residents) + place
             # Where each visits the other's list, only the visit of the smaller node counts.
-            counted = (nodes[visitor] < nodes[resident]) | (probes[resident] != homes[visitor, None]).all(axis=1)
+            counted = (nodes[visitor] < nodes[resident]) | ~visited[resident, home_places[visitor]]
             pairs = np.column_stack([resident, visitor])[counted]
             np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1]].ravel())
             roots = join_up(roots, pairs)
@@ -133,7 +148,9 @@ def near_duplicate_vectors(
     Rows are linked if the cosine of their ``embedding``, in double precision, is at least ``threshold``. No link
     is false. The index is fitted on at most ``max_sample`` vectors, drawn by hash, and holds all. It has the
     square root of their number in lists, at most one for four sampled vectors, so raise the sample for very large
-    tables. It probes enough lists to find ``recall`` of the pairs that lie right at the threshold.
+    tables. In the tight lists of a dense group it finds every link. Elsewhere it probes enough lists to find ``recall``
+    of the pairs that lie right at the threshold, and of the sample's weakest links. A ``recall`` of one misses no link
+    at all, but may send a vector to most lists.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing. Vectors link
     only with others of their length. Each row is a vector of its own, so a repeated row links with its twin. A

@@ -13,6 +13,8 @@ _CODEBOOK_EXAMPLES = 8192
 _LLOYD_STEPS = 6
 _TRIALS = 4096
 _ROWS_PER_STEP = 512
+# Room for the rounding of single-precision squared distances.
+_SLACK = 1e-4
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -49,8 +51,34 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _turned_pairs(vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the vectors, and each turned by the threshold's angle in a random direction."""
+    chance = np.random.default_rng(0)
+    ones = vectors[chance.integers(len(vectors), size=_TRIALS)]
+    aside = chance.normal(size=ones.shape)
+    aside = unit_vectors(aside - (aside * ones).sum(axis=1, keepdims=True) * ones)
+    return ones, threshold * ones + np.sqrt(1 - threshold**2) * aside
+
+
+def _weakest_links(sample: np.ndarray, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in ``rows`` that link with another of the sample, and the farthest such other of each."""
+    partners = np.empty(len(rows), np.int64)
+    for low in range(0, len(rows), _ROWS_PER_STEP):
+        step = rows[low : low + _ROWS_PER_STEP]
+        cosines = sample[step] @ sample.T
+        cosines[cosines < threshold] = np.inf
+        cosines[np.arange(len(step)), step] = np.inf
+        partners[low : low + _ROWS_PER_STEP] = np.where(cosines.min(axis=1) < np.inf, cosines.argmin(axis=1), -1)
+    return sample[rows[partners >= 0]], sample[partners[partners >= 0]]
+
+
 class Quantiser:
-    """Fitted on a shuffled sample, to find at least ``recall`` of the pairs whose cosine is just ``threshold``."""
+    """Fitted on a shuffled sample, to find pairs whose cosine is at least ``threshold``.
+
+    A dense group is cut into many *tight* lists, whose members link across all of them, so no fixed number of probes
+    is enough for it. Such lists are ``exhaustive``: every link with an end in one is found. For the other links,
+    ``probes`` is fitted to find ``recall`` of the weakest. With a ``recall`` of one, all lists are exhaustive.
+    """
 
     def __init__(self, sample: np.ndarray, lists: int, threshold: float, recall: float) -> None:
         # A centre lies close to the vectors that it was fitted on, so probes are measured on others.
@@ -61,29 +89,35 @@ class Quantiser:
         firsts = range(0, sample.shape[1], _SUBSPACE_DIMENSIONS)
         self.subspaces = [slice(first, first + _SUBSPACE_DIMENSIONS) for first in firsts]
         self.codebooks = [_k_means(residuals[:, subspace], _CODEWORDS) for subspace in self.subspaces]
-        self.probes = self._sufficient_probes(sample[: held_out + 1], threshold, recall)
-
-    def _sufficient_probes(self, sample: np.ndarray, threshold: float, recall: float) -> int:
-        """Turn sample vectors by the threshold's angle, and see how many lists it takes to find them again."""
+        self.longest_link = np.sqrt(2 - 2 * threshold)
+        # The mean squared distance of unit vectors from their mean is one less the mean's squared length.
+        tight = 1 - (self.centres**2).sum(axis=1) <= self.longest_link**2 + _SLACK
+        self.exhaustive = tight | (recall == 1)
+        self.probes = self._sufficient_probes(sample, held_out + 1, threshold, recall)
+
+    def _sufficient_probes(self, sample: np.ndarray, held_out: int, threshold: float, recall: float) -> int:
+        """Enough lists both for random turns of the held-out vectors and for their real links."""
         if sample.shape[1] == 1:
             return len(self.centres)
-        chance = np.random.default_rng(0)
-        ones = sample[chance.integers(len(sample), size=_TRIALS)]
-        aside = chance.normal(size=ones.shape)
-        aside = unit_vectors(aside - (aside * ones).sum(axis=1, keepdims=True) * ones)
-        others = threshold * ones + np.sqrt(1 - threshold**2) * aside
+        uncovered = np.flatnonzero(~self.exhaustive[_nearest(sample[:held_out], self.centres)[:, 0]])
+        trials = _turned_pairs(sample[:held_out], threshold), _weakest_links(sample, uncovered, threshold)
+        return max(self._probes_to_find(ones, others, recall) for ones, others in trials if len(ones))
+
+    def _probes_to_find(self, ones: np.ndarray, others: np.ndarray, recall: float) -> int:
+        """How many lists it takes until, in ``recall`` of the pairs, one probes the list of the other."""
         needed = []
-        for trials in np.split(np.arange(_TRIALS), _TRIALS // _ROWS_PER_STEP):
+        for low in range(0, len(ones), _ROWS_PER_STEP):
+            trials = slice(low, low + _ROWS_PER_STEP)
             ours, theirs = (_squared_distances(side[trials].astype("f4"), self.centres) for side in (ones, others))
             ranks = [
                 (probing <= np.take_along_axis(probing, probed.argmin(axis=1)[:, None], axis=1)).sum(axis=1)
                 for probing, probed in ((ours, theirs), (theirs, ours))
             ]
             needed.append(np.minimum(*ranks))
-        return int(np.quantile(needed, recall, method="higher"))
+        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each vector: the lists that it probes, its own first; its code; and how far off the code is."""
+        """For each vector: the nearest lists, which it probes, its own first; its code; and how far off the code is."""
         probes = _nearest(vectors, self.centres, self.probes)
         residuals = vectors - self.centres[probes[:, 0]]
         codes = np.empty((len(vectors), len(self.subspaces)), np.uint8)
@@ -92,6 +126,25 @@ class Quantiser:
             residuals[:, subspace] -= codebook[code]
         return probes, codes, np.linalg.norm(residuals, axis=1)
 
+    def further_probes(self, vectors: np.ndarray, nearest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the vectors must probe beyond ``nearest`` for the exhaustive lists: end to end, and how many for each.
+
+        A link between two lists crosses the plane halfway between their centres, so one of its ends lies within half
+        the longest link of that plane. That end probes the other list, however far the list's members are spread.
+        """
+        further, counts = [], []
+        for low in range(0, len(vectors), _ROWS_PER_STEP):
+            probed = nearest[low : low + _ROWS_PER_STEP]
+            homes = probed[:, :1]
+            distances = _squared_distances(vectors[low : low + _ROWS_PER_STEP].astype("f4"), self.centres)
+            apart = np.sqrt(_squared_distances(self.centres[homes[:, 0]], self.centres) + _SLACK)
+            to_plane = (distances - np.take_along_axis(distances, homes, axis=1) - _SLACK) / (2 * apart)
+            needed = (to_plane <= self.longest_link / 2) & (self.exhaustive | self.exhaustive[homes])
+            np.put_along_axis(needed, probed, False, axis=1)
+            further.append(np.nonzero(needed)[1].astype(np.int32))
+            counts.append(needed.sum(axis=1))
+        return np.concatenate(further), np.concatenate(counts)
+
     def squared_distances(self, home: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """From each coded vector of a list to each exact query, as a sum of one table entry per subspace."""
         residuals = (queries - self.centres[home]).astype("f4")
