@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stationlake.session import START_SETTINGS, configure
 from stationlake.sources.lake import Lake
@@ -47,3 +48,15 @@ def lake(spark: SparkSession, tmp_path: Path) -> Iterator[Lake]:
     yield created
     for namespace in spark.catalog.listDatabases(f"{created.name}_*"):
         spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+
+
+@pytest.fixture
+def no_central_listing(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Refuse Spark's readers of text and binary files, which keep an entry for every file in one process."""
+
+    def refuse(*_, **__):
+        raise AssertionError("raw files were listed in one process")
+
+    for reader in (DataFrameReader, DataStreamReader):
+        for method in ("text", "load"):
+            monkeypatch.setattr(reader, method, refuse)
