@@ -196,3 +196,17 @@ def test_raw_files_reach_the_hourly_mart_once(lake):
         ingest.ingest_to_hourly(lake)
     assert tuples(ingest.ingest_to_hourly(lake), "promedio_no2", "total_mediciones_hora") == [(0.02, 2), (9.0, 1)]
     assert lake.bronze.read().count() == 3
+
+
+def test_a_backlog_is_listed_in_tasks_and_ingested_in_bounded_batches(lake, no_central_listing):
+    for station in range(3):
+        put_file(lake.raw_zone, f"raw/Port/2025/01/08/10/{station}.json", record(station))
+    ingest.ingest(lake, bytes_per_batch=2 * len(json.dumps(record(0))))
+    assert tuples(lake.bronze.read(), "objectid") == [(0,), (1,), (2,)]
+    assert [lake.bronze.read(load).count() for load in lake.bronze.load_ids()] == [2, 1]
+
+
+def test_ingesting_refuses_a_checkpoint_without_its_arrivals(lake):
+    put_file(lake.checkpoint("ingest"), "offsets/0", "v1")
+    with pytest.raises(batches.ForeignCheckpoint, match="arrivals"):
+        ingest.ingest(lake)
