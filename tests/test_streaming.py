@@ -210,3 +210,11 @@ def test_ingesting_refuses_a_checkpoint_without_its_arrivals(lake):
     put_file(lake.checkpoint("ingest"), "offsets/0", "v1")
     with pytest.raises(batches.ForeignCheckpoint, match="arrivals"):
         ingest.ingest(lake)
+
+
+def test_the_hourly_mart_adds_up_batches_of_files_that_tasks_list(lake, no_central_listing):
+    for town, level in (("Port", 0.01), ("Vila", 0.02)):
+        put_file(lake.raw_zone, f"raw/{town}/2025/01/08/10/a.json", record(1, no2=level))
+    mart = ingest.ingest_to_hourly(lake, bytes_per_batch=1)
+    assert tuples(mart, "promedio_no2", "total_mediciones_hora") == [(0.02, 2)]
+    assert len(lake.bronze.load_ids()) == 2
