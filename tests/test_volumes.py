@@ -8,7 +8,8 @@ import pytest
 
 from stationlake.jobs import gold, withdrawals
 from stationlake.plans.marts import DETAIL
-from tests.made_up import frame, reading
+from stationlake.sources.tables import lie_by_date
+from tests.made_up import files_below, frame, reading
 
 STATIONS, ROWS = 500, 40_000
 
@@ -60,3 +61,11 @@ def test_a_withdrawal_shuffles_only_what_it_must(spark, lake, polls, monkeypatch
     gold.refresh_all(lake, marts=[DETAIL])
     assert shuffled_rows(spark, lambda: withdrawals.withdraw(lake)) < most_rows
     assert lake.bronze.read().count() == gold.table(lake, DETAIL).read().count() == ROWS
+
+
+def test_the_detail_mart_is_built_from_dated_bronze_without_a_shuffle(spark, lake, polls):
+    lake.bronze.append(polls)
+    assert shuffled_rows(spark, lambda: gold.refresh_all(lake, marts=[DETAIL])) < 100
+    stored = gold.table(lake, DETAIL)
+    assert (stored.read().count(), len(files_below(stored.folder.path))) == (ROWS, 2)
+    assert not lie_by_date(polls.repartition(4), "fecha_carg")
