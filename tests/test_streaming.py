@@ -218,3 +218,19 @@ def test_the_hourly_mart_adds_up_batches_of_files_that_tasks_list(lake, no_centr
     mart = ingest.ingest_to_hourly(lake, bytes_per_batch=1)
     assert tuples(mart, "promedio_no2", "total_mediciones_hora") == [(0.02, 2)]
     assert len(lake.bronze.load_ids()) == 2
+
+
+def test_the_hourly_replay_keeps_neither_a_copy_of_the_export_nor_state(spark, lake, monkeypatch):
+    rows = [row for delivery in DELIVERIES for row in delivery]
+    frame(spark, rows).coalesce(1).write.parquet(exports.readings_path(lake.root))
+    monkeypatch.setattr(batches, "sandbox", lambda _: lake)
+    marts = []
+
+    def run(*arguments):
+        marts.append(windows.hourly_mart(*arguments).toArrow())
+
+    batches.replay_in_order(spark, lake.root, run, at("2025-01-01 11:00"))
+    for mart, delivered in zip(marts, (DELIVERIES[0], rows), strict=True):
+        assert_same_table(mart, expected("timely_hourly_mart", delivered))
+    assert not files_below(lake.path("bronze"))
+    assert not files_below(lake.checkpoint("hourly_timely"), "state/**/*")
