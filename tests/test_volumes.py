@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import random
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from stationlake import schema
+from stationlake.audits import refreshes
 from stationlake.jobs import gold, withdrawals
 from stationlake.plans.marts import DETAIL
+from stationlake.sources import exports
 from stationlake.sources.tables import lie_by_date
-from tests.made_up import files_below, frame, reading
+from tests.made_up import arrow, files_below, frame, reading
 
 STATIONS, ROWS = 500, 40_000
 
+# These keep a whole task's share of the readings in a sort or an aggregate.
+HOLDING_THEIR_SHARE = [
+    refreshes.reconcile_query,
+]
+
 
 def stages_of(spark, job):
     """The figures of each stage that ``job`` runs."""
@@ -69,3 +80,25 @@ def test_the_detail_mart_is_built_from_dated_bronze_without_a_shuffle(spark, lak
     stored = gold.table(lake, DETAIL)
     assert (stored.read().count(), len(files_below(stored.folder.path))) == (ROWS, 2)
     assert not lie_by_date(polls.repartition(4), "fecha_carg")
+
+
+@pytest.fixture(scope="module")
+def heavy_export(tmp_path_factory):
+    """An export of four files of 10 MB each."""
+    data_dir = str(tmp_path_factory.mktemp("heavy"))
+    folder = Path(exports.readings_path(data_dir))
+    folder.mkdir()
+    for station in range(4):
+        row = reading(station, "2025-01-01 10:00", mediciones=random.Random(station).randbytes(5_000_000).hex())
+        pq.write_table(arrow([row], schema.READINGS), folder / f"{station}.parquet", compression="none")
+    return data_dir
+
+
+@pytest.mark.parametrize("query", HOLDING_THEIR_SHARE, ids=lambda query: query.__name__)
+def test_more_input_makes_more_tasks_even_for_a_single_core(spark, heavy_export, query):
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        stages = stages_of(spark, lambda: query(spark, heavy_export).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords() == 4) == 4
