@@ -11,7 +11,7 @@ import pytest
 
 from stationlake import schema
 from stationlake.audits import refreshes
-from stationlake.jobs import gold, withdrawals
+from stationlake.jobs import bronze, gold, withdrawals
 from stationlake.plans.marts import DETAIL
 from stationlake.sources import exports
 from stationlake.sources.tables import lie_by_date
@@ -102,3 +102,8 @@ def test_more_input_makes_more_tasks_even_for_a_single_core(spark, heavy_export,
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert max(stage.numTasks() for stage in stages if stage.inputRecords() == 4) == 4
+
+
+def test_compaction_does_not_shuffle_the_description_with_every_row(spark, lake, polls):
+    assert shuffled_bytes(spark, lambda: bronze.compact(polls.union(polls), lake)) < 128 * ROWS
+    assert spark.read.parquet(lake.path("bronze", "compacted")).count() == ROWS
