@@ -11,7 +11,7 @@ import pytest
 
 from stationlake import schema
 from stationlake.audits import refreshes
-from stationlake.jobs import bronze, gold, withdrawals
+from stationlake.jobs import bronze, gold, gold_replays, withdrawals
 from stationlake.plans.marts import DETAIL
 from stationlake.sources import exports
 from stationlake.sources.tables import lie_by_date
@@ -22,6 +22,7 @@ STATIONS, ROWS = 500, 40_000
 # These keep a whole task's share of the readings in a sort or an aggregate.
 HOLDING_THEIR_SHARE = [
     refreshes.reconcile_query,
+    gold_replays.hourly_late_rows_query,
 ]
 
 
