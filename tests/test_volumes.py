@@ -23,6 +23,7 @@ STATIONS, ROWS = 500, 40_000
 HOLDING_THEIR_SHARE = [
     refreshes.reconcile_query,
     gold_replays.hourly_late_rows_query,
+    gold_replays.upsert_latest_query,
 ]
 
 
