@@ -24,6 +24,7 @@ HOLDING_THEIR_SHARE = [
     refreshes.reconcile_query,
     gold_replays.hourly_late_rows_query,
     gold_replays.upsert_latest_query,
+    gold_replays.hourly_build_query,
 ]
 
 
