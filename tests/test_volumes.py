@@ -25,6 +25,7 @@ HOLDING_THEIR_SHARE = [
     gold_replays.hourly_late_rows_query,
     gold_replays.upsert_latest_query,
     gold_replays.hourly_build_query,
+    gold_replays.hourly_refresh_query,
 ]
 
 
