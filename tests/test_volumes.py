@@ -26,6 +26,7 @@ HOLDING_THEIR_SHARE = [
     gold_replays.upsert_latest_query,
     gold_replays.hourly_build_query,
     gold_replays.hourly_refresh_query,
+    gold_replays.run_all_query,
 ]
 
 
