@@ -27,6 +27,7 @@ HOLDING_THEIR_SHARE = [
     gold_replays.hourly_build_query,
     gold_replays.hourly_refresh_query,
     gold_replays.run_all_query,
+    gold_replays.hourly_lookback_query,
 ]
 
 
