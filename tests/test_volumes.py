@@ -13,7 +13,7 @@ from stationlake import schema
 from stationlake.audits import refreshes
 from stationlake.jobs import bronze, gold, gold_replays, withdrawals
 from stationlake.plans.marts import DETAIL
-from stationlake.reports import stations
+from stationlake.reports import limits, stations
 from stationlake.sources import exports
 from stationlake.sources.tables import lie_by_date
 from tests.made_up import arrow, files_below, frame, reading
@@ -30,6 +30,7 @@ HOLDING_THEIR_SHARE = [
     gold_replays.run_all_query,
     gold_replays.hourly_lookback_query,
     stations.history_query,
+    limits.exceedances_query,
 ]
 
 
