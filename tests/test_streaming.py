@@ -234,3 +234,13 @@ def test_the_hourly_replay_keeps_neither_a_copy_of_the_export_nor_state(spark, l
         assert_same_table(mart, expected("timely_hourly_mart", delivered))
     assert not files_below(lake.path("bronze"))
     assert not files_below(lake.checkpoint("hourly_timely"), "state/**/*")
+
+
+def test_the_ozone_replay_reads_the_export_in_place(spark, lake, monkeypatch, cluster_settings):
+    rows = [row for delivery in DELIVERIES for row in delivery]
+    frame(spark, rows).coalesce(1).write.parquet(exports.readings_path(lake.root))
+    monkeypatch.setattr(batches, "sandbox", lambda _: lake)
+    means = batches.replay_in_order(spark, lake.root, windows.ozone_means, at("2025-01-01 12:00"))
+    assert_same_table(means.toArrow(), expected("ozone_windows", rows))
+    assert len(files_below(lake.checkpoint("ozone_8h"), "commits/[0-9]")) == 2
+    assert not files_below(lake.path("bronze"))
