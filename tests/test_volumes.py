@@ -31,6 +31,7 @@ HOLDING_THEIR_SHARE = [
     gold_replays.hourly_lookback_query,
     stations.history_query,
     limits.exceedances_query,
+    stations.latest_status_query,
 ]
 
 
