@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import random
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from stationlake import schema
 from stationlake.audits import refreshes
 from stationlake.jobs import bronze, gold, gold_replays, withdrawals
 from stationlake.plans.marts import DETAIL
 from stationlake.reports import limits, stations
-from stationlake.sources import exports
+from stationlake.sources import exports, raw_files
 from stationlake.sources.tables import lie_by_date
-from tests.made_up import arrow, files_below, frame, reading
+from tests.comparing import tuples
+from tests.made_up import arrow, files_below, frame, put_file, reading, record
 
 STATIONS, ROWS = 500, 40_000
 
@@ -117,3 +122,31 @@ def test_more_input_makes_more_tasks_even_for_a_single_core(spark, heavy_export,
 def test_compaction_does_not_shuffle_the_description_with_every_row(spark, lake, polls):
     assert shuffled_bytes(spark, lambda: bronze.compact(polls.union(polls), lake)) < 128 * ROWS
     assert spark.read.parquet(lake.path("bronze", "compacted")).count() == ROWS
+
+
+def test_a_backfill_does_not_gather_the_origins_of_a_large_table_in_one_process(spark, lake):
+    name = "raw/Port/2025/01/08/10/a.json"
+    stored = spark.range(0, 200_000, 1, 1).selectExpr(
+        "1L AS objectid", f"'{name}' AS file_path", "int(id div 100 + 2) AS line_no", "int(id % 100) AS position"
+    )
+    lake.append_readings(stored)
+    put_file(lake.raw_zone, name, record(2), record(1, None))
+    assert sum(stage.resultSize() for stage in stages_of(spark, lambda: bronze.backfill(lake))) < 1_000_000
+    assert tuples(lake.bronze.read().groupBy("objectid").count()) == [(1, 200_000), (2, 1)]
+
+
+@pytest.mark.parametrize("days", [None, [date(2025, 1, 8)]])
+def test_a_backfill_names_the_compressed_files_of_one_day_in_parts(lake, monkeypatch, days):
+    folder, named, read = Path(lake.raw_zone, "raw/Port/2025/01/08/10"), [], DataFrameReader.text
+    folder.mkdir(parents=True)
+    for station in range(12):
+        (folder / f"{station}.json.gz").write_bytes(gzip.compress(json.dumps(record(station)).encode()))
+
+    def counted(reader, paths, **options):
+        named.append(len(paths))
+        return read(reader, paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "text", counted)
+    monkeypatch.setattr(raw_files, "NAMED_FILES_PER_STEP", 6)
+    assert tuples(bronze.backfill(lake, days), "objectid") == [(station,) for station in range(12)]
+    assert max(named) < sum(named) == 12
