@@ -10,11 +10,13 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationlake import schema
 from stationlake.definitions import definition
 from stationlake.jobs import bronze
+from stationlake.plans import records
 from stationlake.session import CLUSTER_SETTINGS
 from stationlake.sources import exports
 from stationlake.sources.lake import Lake
@@ -244,3 +246,17 @@ def test_the_ozone_replay_reads_the_export_in_place(spark, lake, monkeypatch, cl
     assert_same_table(means.toArrow(), expected("ozone_windows", rows))
     assert len(files_below(lake.checkpoint("ozone_8h"), "commits/[0-9]")) == 2
     assert not files_below(lake.path("bronze"))
+
+
+def test_a_stream_parses_only_faulty_lines_a_second_time(lake, monkeypatch):
+    verdicts = F.when(F.col("line").contains("Sound"), F.raise_error("parsed again")).otherwise(records._verdicts())
+    monkeypatch.setattr(records, "_verdicts", lambda: verdicts)
+    lines = [[record(1, nombre="Sound"), record(2)], [record(3), record(None), record(4), 5], "[{", "", "[]"]
+    put_file(lake.raw_zone, "raw/Port/2025/01/08/10/a.json", *lines)
+    assert tuples(ingest.ingest_to_hourly(lake), "id_estacion") == [(1,), (2,), (3,), (4,)]
+    assert tuples(lake.quarantine.read(), "line_no", "position", "reason") == [
+        (2, 1, "bad_objectid"),
+        (2, 3, "not_object"),
+        (3, -1, "bad_json"),
+        (4, -1, "bad_json"),
+    ]
