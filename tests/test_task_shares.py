@@ -69,3 +69,7 @@ def test_recomputing_touched_hours(narrow, lake, measurements):
     since = at("2025-01-01 01:00")
     written = in_bounded_shares(narrow, lambda: gold.refresh_touched(lake, marts.HOURLY, measurements, since))
     assert tuples(written.groupBy("action").count()) == [("inserted", ROWS - STATIONS)]
+
+
+def test_picking_the_latest_versions(narrow, lake, measurements):
+    assert in_bounded_shares(narrow, lambda: gold.upsert_latest(lake, measurements)).read().count() == ROWS
