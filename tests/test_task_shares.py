@@ -73,3 +73,7 @@ def test_recomputing_touched_hours(narrow, lake, measurements):
 
 def test_picking_the_latest_versions(narrow, lake, measurements):
     assert in_bounded_shares(narrow, lambda: gold.upsert_latest(lake, measurements)).read().count() == ROWS
+
+
+def test_building_the_hourly_mart(narrow, lake, measurements):
+    assert in_bounded_shares(narrow, lambda: gold.refresh(lake, marts.HOURLY, measurements)).read().count() == ROWS
