@@ -77,3 +77,9 @@ def test_picking_the_latest_versions(narrow, lake, measurements):
 
 def test_building_the_hourly_mart(narrow, lake, measurements):
     assert in_bounded_shares(narrow, lambda: gold.refresh(lake, marts.HOURLY, measurements)).read().count() == ROWS
+
+
+def test_adding_a_backlog_to_a_small_hourly_mart(narrow, lake, measurements):
+    gold.refresh(lake, marts.HOURLY, measurements.where("id_estacion = 0 AND hour(loaded_at) = 0"))
+    stored = in_bounded_shares(narrow, lambda: gold.refresh(lake, marts.HOURLY, measurements))
+    assert stored.read().count() == 1 + ROWS - STATIONS
