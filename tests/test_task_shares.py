@@ -83,3 +83,10 @@ def test_adding_a_backlog_to_a_small_hourly_mart(narrow, lake, measurements):
     gold.refresh(lake, marts.HOURLY, measurements.where("id_estacion = 0 AND hour(loaded_at) = 0"))
     stored = in_bounded_shares(narrow, lambda: gold.refresh(lake, marts.HOURLY, measurements))
     assert stored.read().count() == 1 + ROWS - STATIONS
+
+
+def test_accounting_for_the_stored_marts(narrow, lake, measurements):
+    for mart in marts.MARTS:
+        gold.table(lake, mart).overwrite(mart.build(measurements))
+    account = in_bounded_shares(narrow, lambda: tuples(gold.partition_account(lake), "stations", "measurements"))
+    assert account == [(STATIONS, ROWS)] * len(marts.MARTS)
