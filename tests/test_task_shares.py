@@ -90,3 +90,11 @@ def test_accounting_for_the_stored_marts(narrow, lake, measurements):
         gold.table(lake, mart).overwrite(mart.build(measurements))
     account = in_bounded_shares(narrow, lambda: tuples(gold.partition_account(lake), "stations", "measurements"))
     assert account == [(STATIONS, ROWS)] * len(marts.MARTS)
+
+
+def test_merging_a_few_recomputed_hours_into_a_large_mart(narrow, lake, measurements):
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mart = marts.hourly_with_lookback(2)
+    gold.table(lake, mart).overwrite(mart.build(measurements))
+    stored = in_bounded_shares(narrow, lambda: gold.refresh(lake, mart, measurements.where("id_estacion = 0")))
+    assert stored.read().count() == ROWS
