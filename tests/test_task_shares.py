@@ -7,6 +7,7 @@ import pytest
 from stationlake import session
 from stationlake.jobs import gold
 from stationlake.plans import marts, silver
+from stationlake.reports import stations
 from stationlake.sources.lake import Lake
 from tests.comparing import tuples
 from tests.made_up import at, frame
@@ -98,3 +99,8 @@ def test_merging_a_few_recomputed_hours_into_a_large_mart(narrow, lake, measurem
     gold.table(lake, mart).overwrite(mart.build(measurements))
     stored = in_bounded_shares(narrow, lambda: gold.refresh(lake, mart, measurements.where("id_estacion = 0")))
     assert stored.read().count() == ROWS
+
+
+def test_deriving_the_station_history(narrow, readings):
+    versions = in_bounded_shares(narrow, lambda: tuples(stations.history(readings), "version", "instants"))
+    assert versions == [(1, HOURS)] * STATIONS
