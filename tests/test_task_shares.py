@@ -7,7 +7,7 @@ import pytest
 from stationlake import session
 from stationlake.jobs import gold
 from stationlake.plans import marts, silver
-from stationlake.reports import stations
+from stationlake.reports import limits, stations
 from stationlake.sources.lake import Lake
 from tests.comparing import tuples
 from tests.made_up import at, frame
@@ -104,3 +104,8 @@ def test_merging_a_few_recomputed_hours_into_a_large_mart(narrow, lake, measurem
 def test_deriving_the_station_history(narrow, readings):
     versions = in_bounded_shares(narrow, lambda: tuples(stations.history(readings), "version", "instants"))
     assert versions == [(1, HOURS)] * STATIONS
+
+
+def test_counting_exceedances(narrow, readings):
+    found = in_bounded_shares(narrow, lambda: tuples(limits.exceedances(readings), "pollutant", "exceedances"))
+    assert found == [("no2", HOURS)] * STATIONS
