@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config(map=START_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests read the figures of their stages, which Spark would begin to forget after a thousand.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

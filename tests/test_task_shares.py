@@ -109,3 +109,22 @@ def test_deriving_the_station_history(narrow, readings):
 def test_counting_exceedances(narrow, readings):
     found = in_bounded_shares(narrow, lambda: tuples(limits.exceedances(readings), "pollutant", "exceedances"))
     assert found == [("no2", HOURS)] * STATIONS
+
+
+def test_the_latest_status_does_not_hold_a_tasks_readings(narrow):
+    def memory(count):
+        rows = narrow.range(0, count, 1, 1).selectExpr(
+            "id % 2 AS objectid", "timestamp_seconds(id) AS fecha_carg", "fecha_carg AS loaded_at", "double(id) AS no2"
+        )
+        readings = rows.unionByName(frame(narrow, []), allowMissingColumns=True)
+        stages = stages_of(narrow, lambda: stations.latest_status(readings).collect())
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert memory(3_000_000) < 1.5 * memory(1000)
+
+
+@pytest.mark.parametrize("broadcast_stations", [0, stations.BROADCAST_STATIONS])
+def test_the_latest_status_is_the_same_for_any_number_of_stations(readings, monkeypatch, broadcast_stations):
+    monkeypatch.setattr(stations, "BROADCAST_STATIONS", broadcast_stations)
+    board = tuples(stations.latest_status(readings.union(readings)), "id_estacion", silver.TIME)
+    assert board == [(station, at("2025-01-01 05:00")) for station in range(STATIONS)]
